@@ -1,0 +1,95 @@
+"""Per-key memory across batches that a hot key cannot overload.
+
+Rows are thinned to one per key inside each Arrow batch before they are shuffled to the state store.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, StructField, StructType, TimestampType
+
+from paysieve.functions.numbers import draw_index
+from paysieve.operators.relational import union_all
+from paysieve.streaming.job import StreamSettings
+
+
+def _one_per_key(rows: pa.Table, key: str, order: Sequence[str], direction: str) -> pa.Table:
+    ordered = rows.sort_by([(name, direction) for name in order])
+    positions = pa.table({"key": ordered[key], "position": np.arange(len(ordered))})
+    return ordered.take(positions.group_by("key", use_threads=False).aggregate([("position", "min")])["position_min"])
+
+
+def _thin(stream: DataFrame, key: str, order: Sequence[str], direction: str) -> DataFrame:
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _one_per_key(pa.Table.from_batches([batch]), key, order, direction).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
+def first_in_batch(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's row of lowest ``seq`` within every micro-batch.
+
+    ``dropDuplicates`` keeps an arbitrary one of the rows that share a batch. After this step it keeps the first.
+    """
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if partition := list(batches):
+            yield from _one_per_key(pa.Table.from_batches(partition), key, ["seq"], "ascending").to_batches()
+
+    return _thin(stream, key, ["seq"], "ascending").repartition(key).mapInArrow(finish, stream.schema)
+
+
+def with_remembered(
+    stream: DataFrame,
+    key: str,
+    order: Sequence[str],
+    values: Sequence[str],
+    settings: StreamSettings,
+    forget_seconds: int | None = None,
+) -> DataFrame:
+    """Add to every batch, for each of its keys, the last row by ``order`` from earlier batches.
+
+    The added rows have ``is_remembered``, and let a batch operator go on where the previous batch ended.
+    They hold the key, ``order`` and ``values`` columns, none of which may be null. With ``forget_seconds``
+    a row is forgotten that long after its ``arrived_at``. Keys are kept in shards, so that one call into
+    Python serves many of them.
+    """
+    columns = [key, *order, *values]
+    times = [name for name in columns if stream.schema[name].dataType == TimestampType()]
+    plain = stream.select(*columns).withColumns({name: F.unix_micros(name) for name in times})
+    newest = _thin(plain, key, order, "descending").withColumn("shard", draw_index(settings.state_shards, key))
+    forgets = forget_seconds is not None
+    if forgets:
+        clocked = newest.withColumn("clock", F.timestamp_micros("arrived_at"))
+        newest = clocked.withWatermark("clock", f"{forget_seconds + settings.disorder_seconds} seconds")
+
+    def remember(_shard: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = [pd.DataFrame(dict(zip(columns, state.get)))] if state.exists else []
+        arrived = [chunk[columns] for chunk in chunks if len(chunk)]
+        if known and arrived:
+            yield known[0][known[0][key].isin(pd.concat(arrived)[key])]
+        kept = pd.concat(known + arrived).sort_values(list(order)).drop_duplicates(key, keep="last")
+        if forgets:
+            kept = kept[kept["arrived_at"] > state.getCurrentWatermarkMs() * 1000]
+        if kept.empty:
+            state.remove()
+            return
+        state.update(tuple(kept[name].tolist() for name in columns))
+        if forgets:
+            state.setTimeoutTimestamp(int(kept["arrived_at"].max()) // 1000 + 1)
+
+    remembered = newest.groupBy("shard").applyInPandasWithState(
+        remember,
+        outputStructType=plain.schema,
+        stateStructType=StructType([StructField(field.name, ArrayType(field.dataType)) for field in plain.schema]),
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.EventTimeTimeout if forgets else GroupStateTimeout.NoTimeout,
+    )
+    remembered = remembered.withColumns({name: F.timestamp_micros(name) for name in times})
+    return union_all(stream.withColumn("is_remembered", F.lit(False)), remembered.withColumn("is_remembered", F.lit(True)))

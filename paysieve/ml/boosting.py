@@ -34,12 +34,12 @@ class TreeSettings:
     weighting: Literal["positive", "balanced", "none"] = "none"
     row_share: float = 1.0
     feature_share: float = 1.0
-    min_leaf_rows: int = 1
+    min_leaf_rows: int = 10
     bins: int = 128
     seed: int = 42
 
 
-WEIGHTED_TREES = TreeSettings(weighting="positive", row_share=0.8, feature_share=0.8, min_leaf_rows=5)
+WEIGHTED_TREES = TreeSettings(weighting="positive", row_share=0.8, feature_share=0.8, min_leaf_rows=20)
 BALANCED_TREES = TreeSettings(weighting="balanced", min_leaf_rows=20)
 PLAIN_TREES = TreeSettings()
 

@@ -65,11 +65,11 @@ def with_entity_risk(
 ) -> DataFrame:
     """Flag payments whose device or address has several users in their scope, or whose merchant is risky.
 
-    ``scope`` defaults to the payment's time slot. ``peers`` may give the same payments from a table that is
-    cheaper to read than ``payments``.
+    ``scope`` defaults to the payment's time slot; a payment without one shares nothing. ``peers`` may give
+    the same payments from a table that is cheaper to read than ``payments``.
     """
     scope = time_slot() if scope is None else scope
-    peers = (payments if peers is None else peers).withColumn("_scope", scope)
+    peers = (payments if peers is None else peers).withColumn("_scope", scope).dropna(subset="_scope")
     flagged = payments.withColumn("_scope", scope)
     for entity, name in (("device_id", "shared_device"), ("ip_address", "shared_ip")):
         has_several_users = F.min("user_id") != F.max("user_id")

@@ -13,12 +13,11 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def is_json_object(text: ColumnLike) -> Column:
     """True if the whole text is one JSON object.
 
-    The text is parsed as the first element of an array. The marker that follows it is reached only if the
+    The text is parsed as the first element of an array. The two that follow it are reached only if the
     text is complete and has nothing left over.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":"reached"}]'))
-    elements = F.from_json(wrapped, "array<struct<_end:string>>", _STRICT)
-    return holds(elements == F.expr("array(struct(string(null) AS _end), struct('reached' AS _end))"))
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null,{}]")), "array<struct<>>", _STRICT)
+    return holds(elements == F.array(F.struct(), F.lit(None), F.struct()))
 
 
 def json_object(text: ColumnLike, fields: Mapping[str, str]) -> Column:

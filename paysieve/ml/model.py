@@ -142,6 +142,11 @@ def require_model(table: DataFrame | None) -> Model:
     return model
 
 
+def read_model_file(spark: SparkSession, path: str) -> Model:
+    """A bare JSON model that was trained elsewhere. It has no scaler, and flags from 0.5."""
+    return Model((Forest.from_json(spark.read.text(path, wholetext=True).first().value, FEATURES),))
+
+
 def with_member_scores(df: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Add the scores of three stored models, in one pass. The first model stands in for absent ones."""
     if not models:
@@ -152,6 +157,11 @@ def with_member_scores(df: DataFrame, models: Sequence[Model]) -> DataFrame:
     return scored.withColumns({name: F.col(MEMBER_SCORES[0]) for name in MEMBER_SCORES[len(models) :]})
 
 
+def align_scores(scores: DataFrame, key: str) -> DataFrame:
+    """From rows of ``(key, member, score)``, one row with all members' scores for each key that has them all."""
+    return scores.groupBy(key).agg(*(F.max(F.when(F.col("member") == name, F.col("score"))).alias(name) for name in MEMBER_SCORES)).dropna()
+
+
 def with_blended_score(df: DataFrame) -> DataFrame:
     return df.withColumn("fraud_score", blend([F.col(name) for name in MEMBER_SCORES]))
 

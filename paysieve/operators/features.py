@@ -165,5 +165,5 @@ def zero_filled(df: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
 def merge_feature_tables(base: DataFrame, tables: Sequence[DataFrame], key: str) -> DataFrame:
     """Add the columns of separately stored feature tables, each with one row per ``key``, to ``base``."""
     for table in tables:
-        base = attach(base, table.select(key, *(name for name in table.columns if name not in base.columns)), [key])
+        base = base.join(table.select(key, *(name for name in table.columns if name not in base.columns)), key, "left")
     return base

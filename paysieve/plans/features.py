@@ -1,12 +1,15 @@
 """Feature tables of the labelled history and of the live payments."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from paysieve.ml.splitting import with_train_flag
 from paysieve.operators import features, verdicts
 from paysieve.operators.history import with_event_time
-from paysieve.ml.splitting import with_train_flag
-from paysieve.plans.common import publish, timed_history, timed_payments
+from paysieve.plans.common import output_folder, publish, timed_history, timed_payments
 from paysieve.schemas import FEATURES, LABEL
+from paysieve.session import concurrently
 from paysieve.sources.folders import materialize
 from paysieve.sources.tables import read_table
 
@@ -43,6 +46,14 @@ def running_velocity(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return publish(counted.select(*columns), out_dir, "velocity_features")
 
 
+def merge_stored_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the temporal, statistical and velocity tables side by side, and join them to every history row."""
+    folder = output_folder(spark, out_dir)
+    stages = [partial(stage, spark, data_dir, folder) for stage in (calendar_features, deviation_features, running_velocity)]
+    base = read_table(spark, data_dir, "labelled_history").select("row_no", "transaction_id", "user_id", "amount", LABEL)
+    return features.merge_feature_tables(base, concurrently(spark, stages), "row_no")
+
+
 def training_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The 14 features and the label of every past payment, from lifetime counts and whole-table statistics."""
     described = features.running_features(timed_payments(spark, data_dir)).fillna({LABEL: 0})

@@ -87,6 +87,13 @@ SELECT row_no, user_id, count(*) {_SO_FAR} AS running_count, {_RUNNING_AMOUNT} A
 FROM {SPLIT_HISTORY} WHERE user_id IS NOT NULL
 """
 
+MERGED_FEATURE_TABLES = f"""
+SELECT * FROM (SELECT row_no, transaction_id, user_id, amount, target_fraud FROM labelled_history)
+LEFT JOIN ({CALENDAR_FEATURES}) USING (row_no)
+LEFT JOIN (SELECT * EXCLUDE (user_id) FROM ({DEVIATION_FEATURES})) USING (row_no)
+LEFT JOIN (SELECT * EXCLUDE (user_id) FROM ({RUNNING_VELOCITY})) USING (row_no)
+"""
+
 _LIFETIME = f"count(*) {_SO_FAR} AS tx_count_1h, tx_count_1h AS tx_count_24h, {_RUNNING_AMOUNT} AS amount_last_1h"
 
 TRAINING_FEATURES = f"""

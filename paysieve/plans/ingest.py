@@ -13,9 +13,9 @@ from paysieve.operators.history import with_event_time
 from paysieve.plans.common import SAMPLE_KEYS, output_folder, replayed
 from paysieve.schemas import PAYLOAD_FIELDS
 from paysieve.session import concurrently
-from paysieve.sources import files
+from paysieve.sources import files, topics
 from paysieve.sources.folders import materialize
-from paysieve.sources.outputs import BatchLog, Snapshot
+from paysieve.sources.outputs import Snapshot
 from paysieve.sources.tables import read_table
 from paysieve.streaming import ingest
 from paysieve.streaming.alerts import start_heuristic_alerts
@@ -33,7 +33,7 @@ def publish_sealed_messages(
 ) -> DataFrame:
     """Write every payment as a message, sealed unless ``keys`` is None, and show what each one opens to."""
     payments = read_table(spark, data_dir, "card_transactions", spread=True)
-    written = BatchLog(spark, f"{output_folder(spark, out_dir)}/messages").append(messages.to_messages(payments, keys))
+    written = topics.write_folder(messages.to_messages(payments, keys), f"{output_folder(spark, out_dir)}/messages")
     fields = ["transaction_id", "amount", "timestamp"]
     if keys is None:
         opened = messages.parse_payloads(written.withColumn("payload", F.col("token")), fields)

@@ -57,14 +57,11 @@ def score_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensemble_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The three newest models' scores of every transaction, and their blend.
-
-    The members score the same row in one pass, so their scores are aligned without a join.
-    """
+    """The three newest models' scores of every transaction, stored per member, and their stored blend."""
     folder = output_folder(spark, out_dir)
     scored = models.with_member_scores(_latest_inputs(spark, data_dir), _ensemble(spark, data_dir))
-    members = publish(scored.select("transaction_id", *MEMBER_SCORES), folder, "member_scores")
-    return publish(models.with_blended_score(members), folder, "scores")
+    members = publish(scored.unpivot("transaction_id", list(MEMBER_SCORES), "member", "score"), folder, "member_scores")
+    return publish(models.with_blended_score(models.align_scores(members, "transaction_id")), folder, "scores")
 
 
 def explain_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

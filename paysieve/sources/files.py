@@ -1,6 +1,7 @@
 """CSV and JSON files: the labelled history, uploads for audit, and exported records."""
 
 import csv
+import re
 from collections.abc import Iterator, Mapping
 from typing import Any
 
@@ -47,11 +48,15 @@ def read_csv(
         names = [name.lower() for name in next(csv.reader([header]))]
         schema = ", ".join(f"_{index} {columns.get(name, 'string')}" for index, name in enumerate(names))
         cells = {name: F.col(f"_{names.index(name)}") if name in names else F.lit(defaults.get(name)) for name in columns}
-        table = spark.read.options(**_CSV_DIALECT).schema(schema).csv(files)
+        table = spark.read.options(**_CSV_DIALECT).schema(schema).csv([_without_wildcards(file) for file in files])
         tables.append(table.select(*(cells[name].cast(kind).alias(name) for name, kind in columns.items())))
     return union_all(*tables)
 
 
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
     """The files under ``path``, grouped by their first line. Only each file's first block is scanned."""
     lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''")

@@ -88,6 +88,7 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
+        self._appended: int | None = None
         self.path = path
 
     def last_batch(self) -> int | None:
@@ -98,15 +99,16 @@ class BatchLog:
 
         A stream passes its own ``batch_id``, so that a replayed batch is stored once.
         """
+        last = self.last_batch() if self._appended is None else self._appended
         if batch_id is None:
-            last = self.last_batch()
             batch_id = 0 if last is None else last + 1
+        if last is not None and batch_id < last:
+            raise FileExistsError(f"{self.path} is past batch {batch_id}; it belongs to another checkpoint")
         target = f"{self.path}/batch_id={batch_id}"
-        if not folders.exists(self._spark, target):
+        if batch_id != last:
             with folders.staged(self._spark, target) as folder:
                 df.write.parquet(folder.path)
-        elif batch_id != self.last_batch():
-            raise FileExistsError(f"{self.path} is past batch {batch_id}; it belongs to another checkpoint")
+        self._appended = batch_id
         return self._spark.read.schema(df.schema).parquet(target)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:

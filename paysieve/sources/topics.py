@@ -8,6 +8,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from paysieve.operators.messages import parse_payloads
+from paysieve.schemas import PAYMENT_FIELDS, TRANSACTION_SCHEMA
+from paysieve.sources.outputs import BatchLog
 
 _PARTITION_BITS = 16
 
@@ -43,11 +48,22 @@ def read_topic(spark: SparkSession, source: KafkaTopic, value_column: str) -> Da
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load(), value_column)
 
 
-def read_folder(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_payments(spark: SparkSession, source: KafkaTopic) -> DataFrame:
+    """A topic of plain JSON payments as a stream of typed deliveries."""
+    parsed = parse_payloads(read_topic(spark, source, "payload"), PAYMENT_FIELDS)
+    return parsed.select(*StructType.fromDDL(TRANSACTION_SCHEMA).names)
+
+
+def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet files under ``path`` as a stream of a fixed schema, from the earliest one."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
+def write_folder(messages: DataFrame, path: str) -> DataFrame:
+    """Append messages to a folder, stamped with their arrival as a broker would; return them as read back."""
+    return BatchLog(messages.sparkSession, path).append(messages.withColumn("arrived_at", F.current_timestamp()))
+
+
 def write_topic(messages: DataFrame, target: KafkaTopic, value_column: str = "token") -> None:
     records = messages.select(F.col("msg_key").alias("key"), F.col(value_column).alias("value"))
     records.write.format("kafka").options(topic=target.topic, **target.connection()).save()

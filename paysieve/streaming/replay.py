@@ -51,12 +51,17 @@ class Replay:
         if not folders.exists(self.spark, self._waiting):
             rows = log.withColumn("portion", self._portion)
             if clock:
-                marker = self.spark.range(0, 1, numPartitions=1)
-                rows = union_all(rows, marker.select(end_of_log().alias(clock), F.lit(len(cuts)).alias("portion")))
+                rows = union_all(rows, self._end_marker().withColumn("portion", F.lit(len(cuts))))
             with folders.staged(self.spark, self._waiting) as staging:
                 rows.write.partitionBy("portion").parquet(staging.path)
         folders.create(self.spark, self._inbox)
 
+    def _end_marker(self) -> DataFrame:
+        return self.spark.range(0, 1, numPartitions=1).select(end_of_log().alias(self._clock))
+
+    def _waiting_portions(self) -> list[int]:
+        return folders.numbered_children(self.spark, self._waiting, "portion")
+
     def _even_cuts(self, order: str) -> list[int]:
         portions = max(2, math.ceil(self.rows / (_PORTION_ROWS_PER_CORE * self.spark.sparkContext.defaultParallelism)))
         fractions = [step / portions for step in range(1, portions)]
@@ -78,15 +83,22 @@ class Replay:
 
     def release(self) -> bool:
         """Move the next portion into the inbox; False if none is left."""
-        waiting = folders.numbered_children(self.spark, self._waiting, "portion")
+        waiting = self._waiting_portions()
         if waiting:
             folders.move(self.spark, f"{self._waiting}/portion={waiting[0]}", f"{self._inbox}/{waiting[0]}")
         return bool(waiting)
 
+    def repeat_end_marker(self) -> None:
+        """Tell a restarted job again that the log has ended. A checkpoint has only the slowest source's watermark."""
+        if self._clock and not self._waiting_portions():
+            self._end_marker().write.mode("append").parquet(f"{self._inbox}/end")
+
 
 def start_replay(start: Callable[..., StreamJob], replays: Sequence[Replay], folder: str) -> StreamJob:
     """Call ``start(*streams, settings)`` with settings that suit the logs, and with outputs under ``folder``."""
     spark, rows = replays[0].spark, sum(replay.rows for replay in replays)
+    for replay in replays:
+        replay.repeat_end_marker()
     settings = StreamSettings(
         output=f"{folder}/output",
         checkpoint=f"{folder}/checkpoint",

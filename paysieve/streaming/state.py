@@ -82,7 +82,7 @@ def with_remembered(
             return
         state.update(tuple(kept[name].tolist() for name in columns))
         if forgets:
-            state.setTimeoutTimestamp(int(kept["arrived_at"].max()) // 1000 + 1)
+            state.setTimeoutTimestamp(int(kept["arrived_at"].min()) // 1000 + 1)
 
     remembered = newest.groupBy("shard").applyInPandasWithState(
         remember,

@@ -15,7 +15,7 @@ from paysieve import schemas
 from paysieve.schemas import COMPONENTS, FEATURES
 from tests.helpers import at, write_table
 
-AMOUNTS = [0.0, 0.01, 4.99, 5.0, -20.5, 899.99, 900.0, 999.99, 1000.0, 1000.01, 4500.0, 4500.01, 9000.0, 10000.01]
+AMOUNTS = [0.0, 0.01, 4.99, 5.0, -20.5, 899.99, 900.0, 999.99, 1000.0, 1000.01, 4500.0, 4500.01, 9000.0, 50000.01]
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 BAD_TIMES = [None, "", "n/a", "2025-02-30 10:00:00", "2025-03-03 24:00:00", " 2025-03-03 10:00:00", "2025-03-03"]
 BAD_JSON = ["", "null", "[{}]", "timeout", '{"transaction_id": "t1"', '{"transaction_id": "t1"} x', "{'a': 1}", "{}"]

@@ -72,3 +72,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(_is_same(*pair, tolerance) for pair in zip(got, wanted)), f"{got} != {wanted}"
+
+
+def finite_or(value, default=None):
+    """The value, unless it is null or a number that is not finite."""
+    return default if value is None or (isinstance(value, float) and not math.isfinite(value)) else value

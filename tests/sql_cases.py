@@ -54,6 +54,7 @@ SQL_OF_QUERY = {
     features.terminal_fraud_rates: features_sql.TERMINAL_FRAUD_RATES,
     features.deviation_features: features_sql.DEVIATION_FEATURES,
     features.running_velocity: features_sql.RUNNING_VELOCITY,
+    features.merge_stored_features: features_sql.MERGED_FEATURE_TABLES,
     features.training_features: features_sql.TRAINING_FEATURES,
     features.trailing_features: features_sql.TRAILING_FEATURES,
     features.serving_features: features_sql.SERVING_FEATURES,

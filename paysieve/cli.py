@@ -48,7 +48,8 @@ def _topic(location: str, config: Config) -> topics.KafkaTopic | None:
 def _messages(spark: SparkSession, location: str, config: Config, value_column: str) -> DataFrame:
     if topic := _topic(location, config):
         return topics.read_topic(spark, topic, value_column)
-    return topics.read_folder(spark, location, f"seq bigint, msg_key string, {value_column} string, arrived_at timestamp")
+    schema = f"seq bigint, msg_key string, {value_column} string, arrived_at timestamp"
+    return topics.read_folder(spark, location, schema)
 
 
 def _payments(spark: SparkSession, location: str, config: Config) -> DataFrame:
@@ -107,10 +108,12 @@ def score(spark: SparkSession, args: Namespace, config: Config) -> StreamJob:
     settings = _settings(args, config)
     scorer = scoring.Scorer(_deployment(spark, args), config.verdict, args.shadow, config.drift)
     if args.key_file:
-        return scoring.start_sealed_scoring(_messages(spark, args.source, config, "token"), settings, scorer, _keys(args))
+        sealed = _messages(spark, args.source, config, "token")
+        return scoring.start_sealed_scoring(sealed, settings, scorer, _keys(args))
     if args.cache:
         read_cache = partial(BatchLog(spark, args.cache).read, schemas.CACHE_WRITE_SCHEMA)
-        return scoring.start_notice_scoring(_messages(spark, args.source, config, "notice"), settings, scorer, read_cache)
+        notices = _messages(spark, args.source, config, "notice")
+        return scoring.start_notice_scoring(notices, settings, scorer, read_cache)
     return scoring.start_transaction_scoring(_payments(spark, args.source, config), settings, scorer)
 
 

@@ -4,6 +4,7 @@ A token is URL-safe base64 of: version (1 byte), time (8), IV (16), AES-128-CBC
 """
 
 import base64
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -16,7 +17,7 @@ _HEADER_BYTES = 9
 _BLOCK_BYTES = 16
 _SIGNATURE_BYTES = 32
 _SHA256_BLOCK_BYTES = 64
-_URL_SAFE_BASE64 = r"\A[A-Za-z0-9_-]++={0,2}\z"
+_URL_SAFE_BASE64 = r"\A[\w-]++={0,2}\z"
 
 
 @dataclass(frozen=True)
@@ -55,13 +56,20 @@ def seal(text: Column, keys: SealingKeys, issued_at: int, nonce: Column) -> Colu
     iv = F.substring(hmac_sha256(seed, b"iv:" + keys.encryption), 1, _BLOCK_BYTES)
     iv_and_ciphertext = F.aes_encrypt(text, F.lit(keys.encryption), F.lit("CBC"), F.lit("PKCS"), iv)
     body = F.concat(header, iv_and_ciphertext)
-    return F.translate(F.base64(F.concat(body, hmac_sha256(body, keys.signing))), "+/\r\n", "-_")
+    standard = F.base64(F.concat(body, hmac_sha256(body, keys.signing)))
+    return _replace(standard, {"\r\n": "", "+": "-", "/": "_"})
+
+
+def _replace(text: Column, replacements: Mapping[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 def token_bytes(token: ColumnLike) -> Column:
     """The bytes of a token; null unless it is padded URL-safe base64."""
     token = column(token)
-    standard = F.replace(F.replace(token, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))
+    standard = _replace(token, {"-": "+", "_": "/"})
     return F.when(token.rlike(_URL_SAFE_BASE64) & (F.octet_length(token) % 4 == 0), F.unbase64(standard))
 
 

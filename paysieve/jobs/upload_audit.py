@@ -19,7 +19,9 @@ def append_detections(lines: DataFrame, detections: BatchLog, rules: Sequence[Ru
     return detections.append(as_detections(hits, parsed))
 
 
-def audit_uploads(lines: DataFrame, detections_path: str, report_path: str, rules: Sequence[Rule] | None = None) -> DataFrame:
+def audit_uploads(
+    lines: DataFrame, detections_path: str, report_path: str, rules: Sequence[Rule] | None = None
+) -> DataFrame:
     """Append the hits to the detections table and return them.
 
     For the senders, ``report_path`` gets the ``hits`` as JSON records, and the ``refused`` uploads with the

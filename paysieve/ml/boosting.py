@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paysieve.ml.forest import Forest, Tree
 from paysieve.ml.splitting import class_balance
 from paysieve.schemas import LABEL
-from paysieve.sources.folders import scratch_path, shared_folder
+from paysieve.sources.folders import enable_checkpoints, scratch_path
 
 # Every tree level is one job, so small inputs get few tasks and large ones get tasks that fit in memory.
 _MIN_TASK_ROWS = 10_000
@@ -62,7 +62,7 @@ def fit_forest(training: DataFrame, features: Sequence[str], settings: TreeSetti
     if rows == 0:
         return Forest((), tuple(features))
 
-    shared_folder(spark)
+    enable_checkpoints(spark)
     tasks = max(2, min(rows // _MIN_TASK_ROWS, spark.sparkContext.defaultParallelism), rows // _MAX_TASK_ROWS)
     # Stored models compare 32-bit floats, so the trees are grown on the values that they will be given.
     inputs = F.array(*(F.col(name).cast("float").cast("double") for name in features))
@@ -70,7 +70,8 @@ def fit_forest(training: DataFrame, features: Sequence[str], settings: TreeSetti
         training.select(inputs.alias("inputs"), LABEL)
         .repartition(tasks)
         .sortWithinPartitions("inputs", LABEL)
-        .select(array_to_vector("inputs").alias("features"), LABEL, row_weight(settings.weighting, balance).alias("weight"))
+        .select(array_to_vector("inputs").alias("features"), LABEL)
+        .withColumn("weight", row_weight(settings.weighting, balance))
         .checkpoint()
     )
     learner = GBTClassifier(

@@ -60,6 +60,7 @@ class ModelStore:
         folder = self._snapshot.folder()
         if self._loaded is None or self._loaded[0] != folder:
             table = self._spark.read.parquet(f"{folder}/model")
-            profiles = self._spark.read.parquet(f"{folder}/profiles") if exists(self._spark, f"{folder}/profiles") else None
+            has_profiles = exists(self._spark, f"{folder}/profiles")
+            profiles = self._spark.read.parquet(f"{folder}/profiles") if has_profiles else None
             self._loaded = folder, Deployment(require_model(table), profiles, table.select("definition").first()[0])
         return self._loaded[1]

@@ -45,7 +45,7 @@ def _leaves(tree: Tree, rows: np.ndarray) -> Iterator[_Leaf]:
             continue
         feature = tree.split_indices[node]
         bit = 1 << [*shares, feature].index(feature)
-        goes_left = tree.goes_left(node, rows[:, feature])
+        goes_left = tree.goes_left(node, rows)
         cover = tree.sum_hessian[left] + tree.sum_hessian[right]
         for child, fails in ((left, ~goes_left), (right, goes_left)):
             share = shares.get(feature, 1.0) * (tree.sum_hessian[child] / cover if cover else 0.5)

@@ -38,22 +38,17 @@ class Tree:
     def from_arrays(cls, arrays: Mapping[str, Sequence]) -> "Tree":
         return cls(**{name: np.asarray(arrays[name], dtype) for name, dtype in _TREE_ARRAYS.items()})
 
-    def goes_left(self, nodes: np.ndarray | int, inputs: np.ndarray) -> np.ndarray:
-        is_below = inputs < self.split_conditions.astype(np.float32)[nodes]
-        is_missing = np.isnan(inputs)
-        return is_below | (is_missing & (self.default_left[nodes] == 1)) if is_missing.any() else is_below
-
-    def leaf_values(self, rows: np.ndarray) -> np.ndarray:
-        """The value of the leaf that each row reaches. All rows descend one level per step."""
-        is_split = self.left_children >= 0
-        stay = np.arange(len(is_split))
-        successors = np.where(is_split, [self.right_children, self.left_children], stay).T.ravel()
-        inputs = np.where(is_split, self.split_indices, 0)
-        row_starts = np.arange(len(rows)) * rows.shape[1]
-        nodes = np.zeros(len(rows), np.intp)
-        while is_split.take(nodes).any():
-            nodes = successors.take(2 * nodes + self.goes_left(nodes, rows.take(row_starts + inputs.take(nodes))))
-        return self.split_conditions.take(nodes)
+    def goes_left(self, node: int, rows: np.ndarray) -> np.ndarray:
+        inputs, condition = rows[:, self.split_indices[node]], np.float32(self.split_conditions[node])
+        return ~(inputs >= condition) if self.default_left[node] == 1 else inputs < condition
+
+    def reached_leaves(self, rows: np.ndarray, node: int = 0) -> np.ndarray:
+        """The leaf that each row reaches from ``node``. Testing every split on whole columns beats branching."""
+        if self.left_children[node] < 0:
+            return np.int32(node)
+        left = self.reached_leaves(rows, self.left_children[node])
+        right = self.reached_leaves(rows, self.right_children[node])
+        return right + self.goes_left(node, rows) * (left - right)
 
 
 @dataclass(frozen=True, eq=False)
@@ -97,5 +92,5 @@ class Forest:
         """The log-odds of fraud for a float32 matrix of inputs, in which NaN is missing."""
         margins = np.full(len(rows), self.base_margin)
         for tree in self.trees:
-            margins += tree.leaf_values(rows)
+            margins += tree.split_conditions.take(tree.reached_leaves(rows))
         return margins

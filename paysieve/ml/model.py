@@ -32,8 +32,8 @@ class NoModelError(LookupError):
 
 
 def input_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
-    """Float columns as a row-major matrix in which null is NaN."""
-    return np.column_stack([values.to_numpy(zero_copy_only=False) for values in columns])
+    """Float columns as a column-major matrix in which null is NaN."""
+    return np.stack([values.to_numpy(zero_copy_only=False) for values in columns]).T
 
 
 def sigmoid(margin: Column) -> Column:
@@ -159,7 +159,8 @@ def with_member_scores(df: DataFrame, models: Sequence[Model]) -> DataFrame:
 
 def align_scores(scores: DataFrame, key: str) -> DataFrame:
     """From rows of ``(key, member, score)``, one row with all members' scores for each key that has them all."""
-    return scores.groupBy(key).agg(*(F.max(F.when(F.col("member") == name, F.col("score"))).alias(name) for name in MEMBER_SCORES)).dropna()
+    by_member = (F.max(F.when(F.col("member") == name, F.col("score"))).alias(name) for name in MEMBER_SCORES)
+    return scores.groupBy(key).agg(*by_member).dropna()
 
 
 def with_blended_score(df: DataFrame) -> DataFrame:

@@ -21,7 +21,10 @@ class AmountScaler:
     iqr: float | None = 1.0
 
     def columns(self) -> list[Column]:
-        return [F.lit(self.median).cast("double").alias("amount_median"), F.lit(self.iqr).cast("double").alias("amount_iqr")]
+        return [
+            F.lit(self.median).cast("double").alias("amount_median"),
+            F.lit(self.iqr).cast("double").alias("amount_iqr"),
+        ]
 
     def scale(self, amount: ColumnLike = "amount") -> Column:
         median, iqr = self.columns()
@@ -42,7 +45,7 @@ def fit_scaler(training: DataFrame) -> AmountScaler:
         return AmountScaler(None, None)
 
     places = [1 + fraction * (count - 1) for fraction in _QUARTILES]
-    found = values_at_ranks(amounts, ["amount"], [cut(place) for place in places for cut in (math.floor, math.ceil)], count)
+    found = values_at_ranks(amounts, ["amount"], [*map(math.floor, places), *map(math.ceil, places)], count)
 
     def interpolate(place: float) -> float:
         (below,), (above,) = found[math.floor(place)], found[math.ceil(place)]

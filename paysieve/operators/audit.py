@@ -95,12 +95,17 @@ def with_hourly_bursts(payments: DataFrame, keys: Sequence[str] = ("user_id",))
 
 
 def audit(
-    payments: DataFrame, rules: Sequence[Rule] | None = None, scope: Sequence[str] = (), tiebreak: str = "seq"
+    payments: DataFrame,
+    rules: Sequence[Rule] | None = None,
+    scope: Sequence[str] = (),
+    tiebreak: str = "seq",
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
     """The payments that break a rule, with ``fraud_reason``; of an id's hits, only the earliest.
 
     ``payments`` needs an ``exact_amount`` (see :func:`in_cents`). Rows that differ in the ``scope``
     columns, such as the lines of two uploads, are audited apart. Repeated rows count towards the bursts.
+    Rules may read any column, but only the returned ``columns`` are carried through the last shuffle.
     """
     rules = standard_rules() if rules is None else rules
     hits = (
@@ -110,7 +115,7 @@ def audit(
         .withColumn("batch_sum", F.col("batch_sum").cast("double"))
         .drop("exact_amount", "hour_bucket")
     )
-    return first_per_key(hits, [*scope, "transaction_id"], ["event_time", tiebreak])
+    return first_per_key(hits.select(*columns), [*scope, "transaction_id"], ["event_time", tiebreak])
 
 
 def backtest(history: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:

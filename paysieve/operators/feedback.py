@@ -5,17 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.functions.columns import has_text, holds
+from paysieve.functions.columns import holds
 from paysieve.functions.json_text import json_object
 from paysieve.functions.numbers import draw_index, exact, finite_or, is_finite
 from paysieve.functions.times import DAY, add_seconds, utc_date
 from paysieve.operators import features
-from paysieve.operators.relational import attach, first_per_key, last_per_key, with_costly_column
+from paysieve.operators.relational import attach, last_per_key, with_costly_column
 from paysieve.schemas import FEATURES, LABEL, SNAPSHOT_KEYS
 from paysieve.session import shuffle_partitions
 
 FEEDBACK_DAYS = 7
 
+_LANES_PER_PARTITION = 16
+
 
 def snapshot_values(df: DataFrame) -> list[Column]:
     """The snapshot's numbers, named by their keys. What is null, not finite or not in ``df`` is 0."""
@@ -70,17 +72,15 @@ def reviewed(feedback: DataFrame) -> DataFrame:
     return feedback.where(F.col("confirmed_fraud").isin(0, 1)).withColumn(LABEL, F.col("confirmed_fraud"))
 
 
-def new_feedback(verdicts: DataFrame, stored: DataFrame, scored_at: Column, arrival: Sequence[str]) -> DataFrame:
-    """Feedback rows for the ids that ``stored`` lacks, from each id's first verdict by ``arrival``.
+def as_feedback(verdicts: DataFrame, last_id: int, scored_at: Column) -> DataFrame:
+    """Verdicts as unreviewed feedback rows.
 
-    Ids are numbered in interleaved lanes above the greatest stored one, so no task numbers them all.
+    They are numbered above ``last_id`` in interleaved lanes, so that no task has to number them all.
     """
-    last_id = stored.agg(F.max("feedback_id")).first()[0] or 0
-    lanes = shuffle_partitions(verdicts.sparkSession)
+    lanes = _LANES_PER_PARTITION * shuffle_partitions(verdicts.sparkSession)
     lane = draw_index(lanes, "transaction_id")
     place = F.row_number().over(Window.partitionBy(lane).orderBy("transaction_id")).cast("bigint")
-    first = first_per_key(verdicts.where(has_text("transaction_id")), ["transaction_id"], arrival)
-    return with_snapshot(first.join(stored, "transaction_id", "left_anti")).select(
+    return with_snapshot(verdicts).select(
         (last_id + place * lanes + lane).alias("feedback_id"),
         "transaction_id",
         "amount",

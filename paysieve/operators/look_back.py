@@ -51,12 +51,14 @@ def ledger_entries(
     """
     age = F.col("_age")
     enters = age == 0
+    decimals = {f"_exact_{measure.summed}": exact(measure.summed) for measure in measures if measure.summed}
     changes = []
     for measure in measures:
-        value = exact(measure.summed) if measure.summed else F.lit(1).cast("bigint")
+        value = F.col(f"_exact_{measure.summed}") if measure.summed else F.lit(1).cast("bigint")
         changes.append(F.when(enters, value).when(age == measure.seconds, -value).alias(measure.name))
     ages = sorted({0, *(measure.seconds for measure in measures)})
-    return df.withColumn("_age", F.explode(F.lit(ages))).select(
+    aged = df.withColumns(decimals).withColumn("_age", F.explode(F.lit(ages)))
+    return aged.select(
         *keys,
         add_seconds("event_time", age).alias("entry_time"),
         enters.alias("enters"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from paysieve.functions.columns import ColumnLike, column
-from paysieve.operators.relational import attach
+from paysieve.operators.relational import attach, with_costly_column
 from paysieve.session import shuffle_partitions
 
 # Session setting: the fewest rows for which a piece of its own pays off.
@@ -30,57 +30,63 @@ _SAMPLES_PER_PIECE = 16
 _CUT_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-@dataclass(frozen=True)
-class _Pieces:
-    """Which rows belong to a key that is cut, and which piece of it they are in."""
-
-    is_cut: Column
-    number: Column
-
-
 def sort_key(order: Sequence[ColumnLike]) -> Column:
     """The order columns as one comparable value: ascending, nulls first."""
     return F.struct(*(column(part).alias(f"_{index}") for index, part in enumerate(order)))
 
 
-def _find_pieces(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], rows: int) -> _Pieces | None:
-    """Cut the heavy keys of ``df``; None if there are none."""
+def with_bin(df: DataFrame, name: str, value: ColumnLike, edges: Column, max_edges: int) -> DataFrame:
+    """Add how many of the ascending ``edges`` are at or below ``value``; 0 if either is null.
+
+    Each step of the binary search is a projection of its own, which keeps it in generated code.
+    """
+    passed = F.col("_passed")
+    df = df.withColumns({"_searched": column(value), "_passed": F.lit(0)})
+    for step in (2**power for power in reversed(range(max_edges.bit_length()))):
+        is_reached = F.get(edges, passed + (step - 1)) <= F.col("_searched")
+        df = df.withColumn("_passed", F.when(is_reached, passed + step).otherwise(passed))
+    return with_costly_column(df, name, passed).drop("_searched", "_passed")
+
+
+@dataclass(frozen=True, eq=False)
+class _Cuts:
+    """The ascending ``points`` at which heavy keys are cut, to be compared with a row's ``position``."""
+
+    points: Column
+    count: int
+    position: Column
+    is_heavy: Column
+
+    def number_pieces(self, df: DataFrame) -> DataFrame:
+        return with_bin(df, "_piece", F.when(self.is_heavy, self.position), self.points, self.count)
+
+
+def _find_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], rows: int) -> _Cuts | None:
+    """Cut the keys that fill a whole stride of a sorted sample; None if no key does."""
     spark = df.sparkSession
     min_rows = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(_MIN_PIECE_ROWS)))
-    wanted = min(rows // min_rows, _PIECES_PER_PARTITION * shuffle_partitions(spark), _MAX_PIECES)
-    if wanted < 2:
+    pieces = min(rows // min_rows, _PIECES_PER_PARTITION * shuffle_partitions(spark), _MAX_PIECES)
+    if pieces < 2:
         return None
 
-    stride = min(_SAMPLES_PER_PIECE, rows // wanted)
+    stride = min(_SAMPLES_PER_PIECE, rows // pieces)
     key_hash = F.xxhash64(F.lit(0), *keys)
     position = sort_key([key_hash, *order])
-    sample = df.select(position.alias("position")).sample(fraction=wanted * stride / rows, seed=0)
+    sample = df.select(position.alias("position")).sample(fraction=pieces * stride / rows, seed=0)
 
     def ends_a_full_stride(point: Column, index: Column) -> Column:
-        return (index % stride == 0) & (F.get("points", index - stride)["_0"] == point["_0"])
+        return (index % stride == 0) & (F.get("sorted", index - stride)["_0"] == point["_0"])
 
     found = (
-        sample.agg(F.sort_array(F.collect_list("position")).alias("points"))
-        .select(F.filter("points", ends_a_full_stride).alias("cuts"))
-        .select(F.to_json("cuts", _CUT_FORMAT).alias("text"), F.col("cuts._0").alias("key_hashes"))
+        sample.agg(F.sort_array(F.collect_list("position")).alias("sorted"))
+        .select(F.filter("sorted", ends_a_full_stride).alias("points"))
+        .select(F.to_json("points", _CUT_FORMAT).alias("text"), F.col("points._0").alias("key_hashes"))
         .first()
     )
     if not found.key_hashes:
         return None
-
-    cuts = F.from_json(F.lit(found.text), ArrayType(sample.schema[0].dataType), _CUT_FORMAT)
-    is_cut = key_hash.isin(sorted(set(found.key_hashes)))
-    return _Pieces(is_cut, F.when(is_cut, count_at_or_below(cuts, position, len(found.key_hashes))))
-
-
-def count_at_or_below(ascending: Column, value: Column, max_length: int) -> Column:
-    """How many elements of a sorted array are at or below ``value``, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(max_length.bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, passed + step - 1) <= value, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    points = F.from_json(F.lit(found.text), ArrayType(sample.schema[0].dataType), _CUT_FORMAT)
+    return _Cuts(points, len(found.key_hashes), position, key_hash.isin(sorted(set(found.key_hashes))))
 
 
 def with_running(
@@ -95,33 +101,33 @@ def with_running(
     """Add running sums and running maxima over each key's rows in ascending ``order``.
 
     Nulls are skipped, and an aggregate is null until it has met a value. Null is a key like any other.
-    ``outline`` may give a cheaper table with about the same keys and order to sample the pieces from.
+    ``outline`` may give a cheaper table with about the same keys and order to take the sample from.
     """
-    aggregates = {name: (F.sum, value, _add) for name, value in (sums or {}).items()}
-    aggregates |= {name: (F.max, value, F.greatest) for name, value in (maxima or {}).items()}
+    folds = {name: (F.sum, value, _add) for name, value in (sums or {}).items()}
+    folds |= {name: (F.max, value, F.greatest) for name, value in (maxima or {}).items()}
     so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
 
     outline = df if outline is None else outline
-    pieces = _find_pieces(outline, keys, order, outline.count())
-    if pieces is None:
+    cuts = _find_cuts(outline, keys, order, outline.count())
+    if cuts is None:
         in_key = so_far.partitionBy(*keys)
-        return df.withColumns({name: fold(value).over(in_key) for name, (fold, value, _) in aggregates.items()})
+        return df.withColumns({name: fold(value).over(in_key) for name, (fold, value, _) in folds.items()})
 
     piece_keys = [*keys, "_piece"]
-    df = df.withColumn("_piece", pieces.number)
     in_piece = so_far.partitionBy(*piece_keys)
     earlier_pieces = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     totals, carries, own, combined = [], [], {}, {}
-    for name, (fold, value, combine) in aggregates.items():
+    for name, (fold, value, combine) in folds.items():
         totals.append(fold(value).alias(name))
         carries.append(fold(name).over(earlier_pieces).alias(f"_carried_{name}"))
         own[f"_own_{name}"] = fold(value).over(in_piece)
         combined[name] = combine(F.col(f"_carried_{name}"), F.col(f"_own_{name}"))
 
-    # At most two rows per cut, so at most 2 * _MAX_PIECES rows, whatever the size of the input.
-    carried = df.where(pieces.is_cut).groupBy(*piece_keys).agg(*totals).select(*piece_keys, *carries)
-    joined = attach(df.withColumns(own), F.broadcast(carried), piece_keys)
-    return joined.withColumns(combined).drop("_piece", *own, *(f"_carried_{name}" for name in aggregates))
+    # At most two rows per cut, so about 2 * _MAX_PIECES rows at most, whatever the size of the input.
+    piece_totals = cuts.number_pieces(df.where(cuts.is_heavy)).groupBy(*piece_keys).agg(*totals)
+    carried = F.broadcast(piece_totals.select(*piece_keys, *carries))
+    joined = attach(cuts.number_pieces(df).withColumns(own), carried, piece_keys)
+    return joined.withColumns(combined).drop("_piece", *own, *(f"_carried_{name}" for name in folds))
 
 
 def _add(left: Column, right: Column) -> Column:
@@ -139,9 +145,9 @@ def values_at_ranks(df: DataFrame, order: Sequence[ColumnLike], ranks: Iterable[
     Only the pieces that hold these ranks are shuffled and sorted.
     """
     ranks = sorted(set(ranks))
-    pieces = _find_pieces(df, [], order, rows)
-    values = df.select(sort_key(order).alias("value"), (pieces.number if pieces else F.lit(0)).alias("piece"))
-    sizes = sorted(values.groupBy("piece").count().collect()) if pieces else [(0, rows)]
+    cuts = _find_cuts(df, [], order, rows)
+    pieces = cuts.number_pieces(df) if cuts else df.withColumn("_piece", F.lit(0))
+    sizes = sorted(pieces.groupBy("_piece").count().collect()) if cuts else [(0, rows)]
 
     rows_before, passed = {}, 0
     for piece, size in sizes:
@@ -149,12 +155,12 @@ def values_at_ranks(df: DataFrame, order: Sequence[ColumnLike], ranks: Iterable[
             rows_before[piece] = passed
         passed += size
 
-    offset = F.coalesce(*(F.when(F.col("piece") == piece, before) for piece, before in rows_before.items()))
-    last_rank = offset + F.sum("count").over(Window.partitionBy("piece").orderBy("value"))
+    offset = F.coalesce(*(F.when(F.col("_piece") == piece, before) for piece, before in rows_before.items()))
+    last_rank = offset + F.sum("count").over(Window.partitionBy("_piece").orderBy("value"))
     is_held = F.col("rank").between(F.col("last_rank") - F.col("count") + 1, F.col("last_rank"))
     found = (
-        values.where(F.col("piece").isin(list(rows_before)))
-        .groupBy("piece", "value")
+        pieces.where(F.col("_piece").isin(list(rows_before)))
+        .groupBy("_piece", sort_key(order).alias("value"))
         .count()
         .withColumn("last_rank", last_rank)
         .withColumn("rank", F.explode(F.lit(ranks)))

@@ -19,9 +19,14 @@ _PAYMENT = ("transaction_id", "user_id", "amount")
 _HIT = (*_PAYMENT, "event_time", "batch_velocity", "batch_sum", "fraud_reason")
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "upload_lines", spread=True)
+
+
 def audit_transactions(spark: SparkSession, data_dir: str, rules: Sequence[Rule] | None = None) -> DataFrame:
     """The transactions that break an audit rule, and why."""
-    return audit.audit(audit.in_cents(read_table(spark, data_dir, "card_transactions").select("seq", *_PAYMENT, "event_time")), rules).select("seq", *_HIT)
+    payments = audit.in_cents(read_table(spark, data_dir, "card_transactions"))
+    return audit.audit(payments, rules, columns=["seq", *_HIT])
 
 
 def hourly_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +42,12 @@ def audit_rule_backtest(spark: SparkSession, data_dir: str, rules: Sequence[Rule
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload can be audited, and how many of its lines are unusable."""
-    return uploads.validate_uploads(read_table(spark, data_dir, "upload_lines"))
+    return uploads.validate_uploads(_lines(spark, data_dir))
 
 
 def clean_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded lines as typed rows, with each user's average and rolling hourly spend within the upload."""
-    parsed = uploads.parse_uploads(read_table(spark, data_dir, "upload_lines")).drop("terminal_id", "extra_cells")
+    parsed = uploads.parse_uploads(_lines(spark, data_dir)).drop("terminal_id", "extra_cells")
     return uploads.with_upload_features(materialize(parsed, "uploads")).select(
         *_LINE, *_PAYMENT, "event_time", "notes", "is_high_risk_hr", "avg_amount", "avg_diff_ratio", "hourly_sum"
     )
@@ -51,14 +56,13 @@ def clean_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The uploaded lines that break an audit rule. They are also stored as detections and reported as JSON."""
     folder = output_folder(spark, out_dir)
-    hits = upload_audit.audit_uploads(read_table(spark, data_dir, "upload_lines"), f"{folder}/detections", f"{folder}/report")
+    hits = upload_audit.audit_uploads(_lines(spark, data_dir), f"{folder}/detections", f"{folder}/report")
     return hits.select(*_LINE, *_HIT)
 
 
 def append_detections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The detections table, in the training layout, after the hits of all uploads have been appended."""
     detections = BatchLog(spark, f"{output_folder(spark, out_dir)}/detections")
-    upload_audit.append_detections(read_table(spark, data_dir, "upload_lines"), detections)
-    return detections.read().select(
-        *_LINE, *_PAYMENT, "terminal_id", "time_label", "tx_count_1h", "avg_diff_ratio", "is_high_risk_hr", "target_fraud"
-    )
+    upload_audit.append_detections(_lines(spark, data_dir), detections)
+    training = ["terminal_id", "time_label", "tx_count_1h", "avg_diff_ratio", "is_high_risk_hr", "target_fraud"]
+    return detections.read().select(*_LINE, *_PAYMENT, *training)

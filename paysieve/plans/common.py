@@ -30,7 +30,8 @@ def publish(df: DataFrame, out_dir: str | None, name: str, file_format: str = "p
 
 def timed_history(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``row_no``, ``event_time`` and the given columns of the history rows with a readable time, parsed once."""
-    return materialize(timed(read_table(spark, data_dir, "labelled_history")).select("row_no", "event_time", *columns), "history")
+    readable = timed(read_table(spark, data_dir, "labelled_history"))
+    return materialize(readable.select("row_no", "event_time", *columns), "history")
 
 
 def timed_payments(spark: SparkSession, data_dir: str) -> DataFrame:

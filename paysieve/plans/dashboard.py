@@ -31,11 +31,10 @@ def fraud_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priority_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The published list of the last 1000 flagged payments above 50,000."""
-    details = ["amount", "fraud_score", "scored_at"]
-    verdicts = read_table(spark, data_dir, "feedback_labels").select("feedback_id", "transaction_id", "is_fraud", *details)
+    verdicts = read_table(spark, data_dir, "feedback_labels").drop("features_json")
     stored = Snapshot(spark, f"{output_folder(spark, out_dir)}/alerts", "json")
     alerts = stored.merge(verdicts, partial(views.priority_alerts, arrival=["feedback_id"]))
-    return alerts.select("transaction_id", "alert_rank", *details)
+    return alerts.select("transaction_id", "alert_rank", "amount", "fraud_score", "scored_at")
 
 
 def system_summary(spark: SparkSession, data_dir: str, keys: SealingKeys = SAMPLE_KEYS) -> DataFrame:

@@ -14,26 +14,29 @@ from paysieve.sources.folders import materialize
 from paysieve.sources.tables import read_table
 
 
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labelled_history")
+
+
 def calendar_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hour, weekday, weekend, night flag and circular hour of every past payment."""
-    dated = features.with_calendar(with_event_time(read_table(spark, data_dir, "labelled_history")))
-    columns = ["row_no", "event_time", "hour_of_day", "day_of_week", "is_weekend", "is_high_risk_hr", "hour_sin", "hour_cos"]
-    return publish(dated.select(*columns), out_dir, "temporal_features")
+    times = with_event_time(_history(spark, data_dir).select("row_no", "time_text"))
+    return publish(features.with_calendar(times), out_dir, "temporal_features")
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's usual spend and its spread."""
-    return features.user_profiles(read_table(spark, data_dir, "labelled_history"))
+    return features.user_profiles(_history(spark, data_dir))
 
 
 def terminal_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of fraud at every terminal."""
-    return features.terminal_fraud_rates(read_table(spark, data_dir, "labelled_history"))
+    return features.terminal_fraud_rates(_history(spark, data_dir))
 
 
 def deviation_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How unusual every past payment's amount is for its user."""
-    history = read_table(spark, data_dir, "labelled_history")
+    history = _history(spark, data_dir)
     described = features.with_deviation(history, features.user_profiles(history))
     columns = ["row_no", "user_id", "user_amount_mean", "user_amount_std", "amount_z_score", "avg_diff_ratio"]
     return publish(described.select(*columns), out_dir, "statistical_features")
@@ -41,17 +44,17 @@ def deviation_features(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def running_velocity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every past payment's position in its user's history, and the spend up to it."""
-    counted = features.with_running_velocity(timed_history(spark, data_dir, "user_id", "amount").dropna(subset="user_id"))
-    columns = ["row_no", "user_id", "running_count", "running_amount", "amount_x_tx_count"]
-    return publish(counted.select(*columns), out_dir, "velocity_features")
+    payments = timed_history(spark, data_dir, "user_id", "amount").dropna(subset="user_id")
+    return publish(features.with_running_velocity(payments).drop("event_time", "amount"), out_dir, "velocity_features")
 
 
 def merge_stored_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the temporal, statistical and velocity tables side by side, and join them to every history row."""
     folder = output_folder(spark, out_dir)
-    stages = [partial(stage, spark, data_dir, folder) for stage in (calendar_features, deviation_features, running_velocity)]
-    base = read_table(spark, data_dir, "labelled_history").select("row_no", "transaction_id", "user_id", "amount", LABEL)
-    return features.merge_feature_tables(base, concurrently(spark, stages), "row_no")
+    stages = (calendar_features, deviation_features, running_velocity)
+    tables = concurrently(spark, [partial(stage, spark, data_dir, folder) for stage in stages])
+    base = _history(spark, data_dir).select("row_no", "transaction_id", "user_id", "amount", LABEL)
+    return features.merge_feature_tables(base, tables, "row_no")
 
 
 def training_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,6 +71,8 @@ def trailing_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14 features of every live payment as the scorer defines them."""
-    deliveries = read_table(spark, data_dir, "card_transactions").select("seq", "transaction_id", "user_id", "amount", "event_time")
+    needed = ["seq", "transaction_id", "user_id", "amount", "event_time"]
+    deliveries = read_table(spark, data_dir, "card_transactions").select(*needed)
     paid = materialize(verdicts.payments(deliveries), "payments")
-    return verdicts.with_serving_features(paid, user_profiles(spark, data_dir)).select("transaction_id", "user_id", *FEATURES)
+    described = verdicts.with_serving_features(paid, user_profiles(spark, data_dir))
+    return described.select("transaction_id", "user_id", *FEATURES)

@@ -51,7 +51,8 @@ def apply_feedback_edits(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def unscored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that have no stored verdict yet."""
-    payments = read_table(spark, data_dir, "card_transactions").select("transaction_id", "seq", "user_id", "amount", "event_time")
+    columns = ["transaction_id", "seq", "user_id", "amount", "event_time"]
+    payments = read_table(spark, data_dir, "card_transactions").select(*columns)
     return deliveries.unscored_transactions(payments, _feedback(spark, data_dir))
 
 
@@ -64,10 +65,13 @@ def merge_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def assemble_training_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The anonymised card data and the last week's feedback as one stored history."""
     cards = read_table(spark, data_dir, "card_dataset")
-    return assemble_history(cards, read_optional_table(spark, data_dir, "feedback_labels"), output_folder(spark, out_dir))
+    verdicts = read_optional_table(spark, data_dir, "feedback_labels")
+    return assemble_history(cards, verdicts, output_folder(spark, out_dir))
 
 
 def archive_scored_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The archive, by day, of the stream of verdicts."""
     archived = replayed(_feedback(spark, data_dir), start_archive, out_dir, order="feedback_id")
-    return archived.select("transaction_id", "archive_date", "amount", "is_fraud", "fraud_score", "features_json", "scored_at")
+    return archived.select(
+        "transaction_id", "archive_date", "amount", "is_fraud", "fraud_score", "features_json", "scored_at"
+    )

@@ -12,7 +12,6 @@ from paysieve.operators import deliveries, hydration, messages
 from paysieve.operators.history import with_event_time
 from paysieve.plans.common import SAMPLE_KEYS, output_folder, replayed
 from paysieve.schemas import PAYLOAD_FIELDS
-from paysieve.session import concurrently
 from paysieve.sources import files, topics
 from paysieve.sources.folders import materialize
 from paysieve.sources.outputs import Snapshot
@@ -25,7 +24,8 @@ from paysieve.streaming.replay import Replay, run_replay
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cached JSON payloads as typed columns."""
     columns = ("event_time" if name == "timestamp" else name.lower() for name in PAYLOAD_FIELDS)
-    return messages.parse_payloads(read_table(spark, data_dir, "cached_payloads", spread=True)).select("seq", "is_valid", *columns)
+    parsed = messages.parse_payloads(read_table(spark, data_dir, "cached_payloads", spread=True))
+    return parsed.select("seq", "is_valid", *columns)
 
 
 def publish_sealed_messages(
@@ -66,11 +66,12 @@ def json_records_export(spark: SparkSession, data_dir: str, out_dir: str | None
     """Export the payments as JSON lines and as JSON arrays; show each line's record beside the arrays' values."""
     payments = read_table(spark, data_dir, "card_transactions", spread=True).drop("arrived_at")
     records = payments.withColumn("event_time", time_label("event_time")).withColumnRenamed("event_time", "time_label")
-    layouts = {"lines": False, "arrays": True}
     export = Snapshot(spark, f"{output_folder(spark, out_dir)}/json_records")
     with export.publishing() as folder:
-        concurrently(spark, [partial(files.write_json_records, records, f"{folder}/{name}", layout) for name, layout in layouts.items()])
-    lines, arrays = (files.read_json_records(spark, f"{export.folder()}/{name}", records.schema, layout) for name, layout in layouts.items())
+        files.write_json_records(records, f"{folder}/lines")
+        files.write_json_records(records, f"{folder}/arrays", as_arrays=True)
+    lines = files.read_json_records(spark, f"{export.folder()}/lines", records.schema)
+    arrays = files.read_json_records(spark, f"{export.folder()}/arrays", records.schema, as_arrays=True)
     return lines.select("seq", json_record(*lines.columns).alias("json_record")).join(arrays, "seq")
 
 
@@ -78,7 +79,8 @@ def gateway_ingest_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, keys: SealingKeys = SAMPLE_KEYS
 ) -> DataFrame:
     """What the gateway makes of every sealed message: refused with a reason, or stored and announced."""
-    return replayed(read_table(spark, data_dir, "sealed_messages", spread=True), partial(ingest.start_gateway, keys=keys), out_dir)
+    sealed = read_table(spark, data_dir, "sealed_messages", spread=True)
+    return replayed(sealed, partial(ingest.start_gateway, keys=keys), out_dir)
 
 
 def hydrate_notices_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

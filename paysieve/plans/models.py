@@ -37,7 +37,8 @@ def _latest_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reviewed_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.reviewed_cases(read_table(spark, data_dir, "feedback_labels"), read_table(spark, data_dir, "feature_log"))
+    feedback = read_table(spark, data_dir, "feedback_labels")
+    return evaluation.reviewed_cases(feedback, read_table(spark, data_dir, "feature_log"))
 
 
 def _reviewed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +110,8 @@ def evaluate_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None =
     scored = models.with_member_scores(_reviewed_inputs(spark, data_dir), _ensemble(spark, data_dir))
     scores = publish(models.with_blended_score(scored).select("transaction_id", LABEL, "fraud_score"), folder, "scores")
     ratios = ["accuracy", "precision_score", "recall_score", "f1_score", "f2_score", "roc_auc", "average_precision"]
-    return evaluation.evaluate(scores, folder).select("threshold", "tp", "fp", "fn", "tn", *ratios, "error_cost", "passes_gate")
+    judged = evaluation.evaluate(scores, folder)
+    return judged.select("threshold", "tp", "fp", "fn", "tn", *ratios, "error_cost", "passes_gate")
 
 
 def promote_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

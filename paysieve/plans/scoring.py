@@ -21,7 +21,8 @@ _VERDICT = ("fraud_score", "is_fraud", "fraud_reason")
 
 def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     deployment = stored_deployment(spark, data_dir)
-    paid = materialize(verdicts.payments(read_table(spark, data_dir, "card_transactions").drop("arrived_at")), "payments")
+    deliveries = read_table(spark, data_dir, "card_transactions").drop("arrived_at")
+    paid = materialize(verdicts.payments(deliveries), "payments")
     return verdicts.hybrid_verdicts(paid, deployment.profiles, deployment.model)
 
 
@@ -32,7 +33,8 @@ def _scorer(spark: SparkSession, data_dir: str, shadow: bool = False) -> Scorer:
 
 def hybrid_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment's verdict, with reasons from the model, the distance rule and the ring and merchant rules."""
-    return _verdicts(spark, data_dir).select(*_PAYMENT, "event_time", *_VERDICT, "lat", "lon", "ip_address", "distance_km")
+    place = ["lat", "lon", "ip_address", "distance_km"]
+    return _verdicts(spark, data_dir).select(*_PAYMENT, "event_time", *_VERDICT, *place)
 
 
 def recent_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,7 +46,8 @@ def recent_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def user_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every user's payments, spend and flagged payments, stored in user order so that lookups skip row groups."""
-    return publish(monitoring.user_summary(_verdicts(spark, data_dir)).sortWithinPartitions("user_id"), out_dir, "user_summary")
+    summary = monitoring.user_summary(_verdicts(spark, data_dir))
+    return publish(summary.sortWithinPartitions("user_id"), out_dir, "user_summary")
 
 
 def write_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.numbers import finite, is_finite
 from paysieve.jobs import training, tuning
-from paysieve.jobs.feedback_loop import run_feedback_loop
+from paysieve.jobs.feedback_loop import FeedbackLoop
 from paysieve.jobs.training import TrainingConfig
 from paysieve.ml import scaling, splitting
 from paysieve.ml.boosting import BALANCED_TREES, PLAIN_TREES, WEIGHTED_TREES, TreeSettings
@@ -41,7 +41,9 @@ def robust_scale(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     scaler = scaling.fit_scaler(split.where("is_train"))
     publish(scaler.to_table(spark), out_dir, "scaler")
     amount = finite("amount")
-    return split.select("row_no", "is_train", amount.alias("raw_amount"), scaler.scale(amount).alias("scaled_amount"), *scaler.columns())
+    return split.select(
+        "row_no", "is_train", amount.alias("raw_amount"), scaler.scale(amount).alias("scaled_amount"), *scaler.columns()
+    )
 
 
 def robust_scale_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,35 +77,28 @@ def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many interpolated frauds as it takes to even out the classes of the card data."""
     frauds = _card_points(spark, data_dir, 1).toDF("key", "vector")
     samples = interpolate(frauds, _card_points(spark, data_dir, 0).count() - frauds.count())
-    return samples.toDF("sample_no", "base_row_no", "neighbour_row_no", "gap", "components").withColumn("class_label", F.lit(1))
+    named = samples.toDF("sample_no", "base_row_no", "neighbour_row_no", "gap", "components")
+    return named.withColumn("class_label", F.lit(1))
 
 
 def prepare_training_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split, scale, balance and store the training and test sets; describe what was stored, per set and class."""
     folder = output_folder(spark, out_dir)
-    train, test, scaler = training.prepare_sets(training.running_examples(timed_payments(spark, data_dir), folder), folder)
-
-    def describe(rows: DataFrame, split_name: str) -> DataFrame:
-        classes = (
-            F.struct(
-                F.lit(label).alias(LABEL),
-                F.count_if((F.col(LABEL) == label) & ~F.col("is_synthetic")).alias("original_rows"),
-                F.count_if((F.col(LABEL) == label) & F.col("is_synthetic")).alias("synthetic_rows"),
-                F.avg(F.when((F.col(LABEL) == label) & ~F.col("is_synthetic"), F.col("amount"))).alias("mean_scaled_amount"),
-            )
-            for label in (0, 1)
-        )
-        return rows.agg(F.array(*classes).alias("classes")).select(F.lit(split_name).alias("split_name"), F.inline("classes"))
-
-    sets = union_all(describe(train, "train"), describe(test.withColumn("is_synthetic", F.lit(False)), "test"))
-    return sets.select("*", *scaler.columns())
+    examples = training.running_examples(timed_payments(spark, data_dir), folder)
+    train, test, scaler = training.prepare_sets(examples, folder)
+    described = (
+        training.describe_set(rows).select(F.lit(name).alias("split_name"), "*", *scaler.columns())
+        for name, rows in {"train": train, "test": test}.items()
+    )
+    return union_all(*described)
 
 
 def _train_on_history(
     spark: SparkSession, data_dir: str, out_dir: str | None, settings: TreeSettings, oversample: bool = False
 ) -> DataFrame:
     folder = output_folder(spark, out_dir)
-    return training.train_model(training.trailing_examples(timed_payments(spark, data_dir), folder), settings, folder, oversample)
+    examples = training.trailing_examples(timed_payments(spark, data_dir), folder)
+    return training.train_model(examples, settings, folder, oversample)
 
 
 def train_weighted_trees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -139,23 +134,31 @@ def retrain_daily(
 ) -> DataFrame:
     """Run the daily training job on history and feedback, and return the published ensemble's test scores."""
     feedback = read_optional_table(spark, data_dir, "feedback_labels")
-    return training.retrain(read_table(spark, data_dir, "labelled_history"), feedback, output_folder(spark, out_dir), config)
+    labelled = read_table(spark, data_dir, "labelled_history")
+    return training.retrain(labelled, feedback, output_folder(spark, out_dir), config)
 
 
 def serve_retrained_model_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: TreeSettings = WEIGHTED_TREES
 ) -> DataFrame:
-    """Train and publish a model, then score the live stream with nothing but what was published."""
+    """Train and publish a model, then score the live stream with nothing but what was published.
+
+    A run that resumes in the same ``out_dir`` keeps the published model.
+    """
     folder = output_folder(spark, out_dir)
-    store = training.train_live_model(read_table(spark, data_dir, "labelled_history"), f"{folder}/training", settings)
+    store = training.model_store(spark, f"{folder}/training")
+    if store.is_empty():
+        training.train_live_model(read_table(spark, data_dir, "labelled_history"), f"{folder}/training", settings)
     start = partial(start_transaction_scoring, scorer=Scorer(store.load, VerdictPolicy(use_model_threshold=True)))
     scored = replayed(read_table(spark, data_dir, "card_transactions", spread=True), start, folder, "arrived_at")
     threshold = F.lit(store.load().model.threshold).alias("threshold")
-    return scored.select("transaction_id", "amount", "fraud_score", threshold, F.col("is_model_hit").cast("int").alias("is_fraud"))
+    is_fraud = F.col("is_model_hit").cast("int").alias("is_fraud")
+    return scored.select("transaction_id", "amount", "fraud_score", threshold, is_fraud)
 
 
 def feedback_loop_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score, learn and promote day by day; one row per day tells how the models did."""
-    tables = (read_table(spark, data_dir, name) for name in ("card_transactions", "labelled_history", "feedback_labels"))
     first_model = require_model(read_optional_table(spark, data_dir, "tree_models"))
-    return run_feedback_loop(*tables, first_model, output_folder(spark, out_dir))
+    deliveries = read_table(spark, data_dir, "card_transactions")
+    loop = FeedbackLoop(read_table(spark, data_dir, "labelled_history"), output_folder(spark, out_dir))
+    return loop.run(deliveries, read_table(spark, data_dir, "feedback_labels"), first_model)

@@ -24,7 +24,8 @@ def sliding_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that a one-minute event-time watermark would find late, and the windows they would miss."""
-    return windows.late_arrivals(read_table(spark, data_dir, "card_transactions").select("seq", "transaction_id", "event_time"))
+    deliveries = read_table(spark, data_dir, "card_transactions")
+    return windows.late_arrivals(deliveries.select("seq", "transaction_id", "event_time"))
 
 
 def trailing_velocity_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,4 +38,4 @@ def trailing_velocity_stream(spark: SparkSession, data_dir: str, out_dir: str |
 def window_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every user's sliding-window count, spend and last-seen values, with one minute of lateness."""
     payments = read_table(spark, data_dir, "card_transactions", spread=True)
-    return replayed(payments, start_window_state, out_dir, "arrived_at").drop("window_end")
+    return replayed(payments, start_window_state, out_dir, "arrived_at")

@@ -42,12 +42,12 @@ def read_csv(
     Header names match in any case. A column that a file lacks takes its default, or null. Empty cells, and
     cells that do not fit their type, are null.
     """
-    defaults = defaults or {}
+    absent = {name: F.lit((defaults or {}).get(name)) for name in columns}
     tables = [spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items()))]
     for header, files in _files_by_header(spark, path):
         names = [name.lower() for name in next(csv.reader([header]))]
         schema = ", ".join(f"_{index} {columns.get(name, 'string')}" for index, name in enumerate(names))
-        cells = {name: F.col(f"_{names.index(name)}") if name in names else F.lit(defaults.get(name)) for name in columns}
+        cells = absent | {name: F.col(f"_{names.index(name)}") for name in names}
         table = spark.read.options(**_CSV_DIALECT).schema(schema).csv([_without_wildcards(file) for file in files])
         tables.append(table.select(*(cells[name].cast(kind).alias(name) for name, kind in columns.items())))
     return union_all(*tables)

@@ -88,12 +88,17 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="paysieve-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="paysieve-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Have ``checkpoint()`` and MLlib cut their lineage in the shared folder."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
 _open_scopes: list[NewFolder] = []
 
 

@@ -22,7 +22,10 @@ _LOGGED_ALERTS = 20
 def start_heuristic_alerts(
     messages: DataFrame, settings: StreamSettings, huge_amount: float = 10_000, night_count: int = 5
 ) -> StreamJob:
-    """From JSON messages ``(seq, payload, arrived_at)``, store the windows that end in a huge or a night burst payment."""
+    """From JSON messages ``(seq, payload, arrived_at)``, store an alert for each suspicious window.
+
+    A user's window is suspicious if its latest payment is huge, or is made at night in a burst.
+    """
     payments = parse_payloads(messages, ["transaction_id", "user_id", "amount", "timestamp"])
     usable = keep_rows(payments, F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     runs = closed_window_runs(on_arrival_clock(usable, settings), settings, ["transaction_id", "amount", "event_time"])
@@ -47,20 +50,23 @@ def start_shared_entity_alerts(payments: DataFrame, settings: StreamSettings) ->
         due_at(slotted, add_seconds("slot_start", entities.SLOT_SECONDS + windows.LATENESS_SECONDS))
         .groupBy("slot_start", *entities.ENTITY_KEYS, DUE)
         .agg(F.sort_array(F.collect_set("user_id")).alias("user_ids"), F.count("*").alias("tx_count"))
-        .select("slot_start", *entities.ENTITY_KEYS, F.size("user_ids").cast("bigint").alias("user_count"), "user_ids", "tx_count")
+        .withColumn("user_count", F.size("user_ids").cast("bigint"))
         .where(F.col("user_count") > 1)
+        .select("slot_start", *entities.ENTITY_KEYS, "user_count", "user_ids", "tx_count")
     )
     return to_files(alerts, settings, "alerts")
 
 
 def start_blocklist_marking(payments: DataFrame, settings: StreamSettings, blocklist: DataFrame) -> StreamJob:
     """Store every payment with ``is_ring_fraud`` and the rings that its address is listed under."""
-    marked = entities.with_blocklist(payments, blocklist)
-    is_ring_fraud = flag(F.col("is_blocklisted")).alias("is_ring_fraud")
-    return to_files(marked.select("seq", "transaction_id", "ip_address", is_ring_fraud, "ring_names"), settings, "marked")
+    marked = entities.with_blocklist(payments, blocklist).withColumn("is_ring_fraud", flag(F.col("is_blocklisted")))
+    columns = ["seq", "transaction_id", "ip_address", "is_ring_fraud", "ring_names"]
+    return to_files(marked.select(*columns), settings, "marked")
 
 
-def start_travel_alerts(payments: DataFrame, settings: StreamSettings, max_kmh: float = travel.MAX_SPEED_KMH) -> StreamJob:
+def start_travel_alerts(
+    payments: DataFrame, settings: StreamSettings, max_kmh: float = travel.MAX_SPEED_KMH
+) -> StreamJob:
     """Store an alert for every payment that is too far from its user's last known location.
 
     A late payment is judged too, but does not displace a newer location.

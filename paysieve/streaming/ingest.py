@@ -26,7 +26,8 @@ def start_gateway(sealed: DataFrame, settings: StreamSettings, keys: SealingKeys
     """
     if keys is None:
         raise ValueError("the gateway does not start without keys")
-    payloads, notices, refused = (settings.log(sealed.sparkSession, name) for name in ("payloads", "notices", "refused"))
+    spark = sealed.sparkSession
+    payloads, notices, refused = (settings.log(spark, name) for name in ("payloads", "notices", "refused"))
 
     def store(opened: DataFrame, batch_id: int) -> None:
         payloads.append(messages.cache_writes(opened), batch_id)
@@ -64,7 +65,9 @@ def gateway_report(payloads: DataFrame, notices: DataFrame, refused: DataFrame)
     return union_all(accepted, refused.select("seq", "status"))
 
 
-def start_hydration(notices: DataFrame, writes: DataFrame, settings: StreamSettings, slot_seconds: int = 100) -> StreamJob:
+def start_hydration(
+    notices: DataFrame, writes: DataFrame, settings: StreamSettings, slot_seconds: int = 100
+) -> StreamJob:
     """Join the notice stream to the stream of cache writes, within the lifetime of a payload.
 
     An interval join would pair every notice with every live write of its key. Instead, both streams wait

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from paysieve.session import cached, temporary_settings
 from paysieve.sources.outputs import BatchLog, Snapshot
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 _KEPT_VIEW_VERSIONS = 30
 
 
@@ -77,7 +79,7 @@ def to_files(stream: DataFrame, settings: StreamSettings, name: str, partition_b
 
 
 def for_each_batch(
-    stream: DataFrame, settings: StreamSettings, name: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame, settings: StreamSettings, name: str, handle: BatchHandler, mode: str = "append"
 ) -> StreamingQuery:
     """Call ``handle`` with every batch that has rows.
 
@@ -98,7 +100,7 @@ def to_log(
     settings: StreamSettings,
     name: str,
     transform: Callable[[DataFrame], DataFrame],
-    on_stored: Callable[[DataFrame, int], None] | None = None,
+    on_stored: BatchHandler | None = None,
     mode: str = "append",
 ) -> StreamJob:
     """Store what ``transform`` makes of each batch, once, in the table ``name``; then call ``on_stored``."""

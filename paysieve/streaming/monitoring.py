@@ -28,7 +28,8 @@ def start_drift_monitor(
     latest = settings.view(payments.sparkSession, "latest_health")
     clocked = on_arrival_clock(keep_rows(payments, is_finite("amount")), settings)
     intervals = clocked.withColumn("batch_start", floor_time("arrived_at", interval_seconds))
-    means = due_at(intervals, add_seconds("batch_start", interval_seconds)).groupBy("batch_start", DUE).agg(*amount_statistics())
+    closing = due_at(intervals, add_seconds("batch_start", interval_seconds))
+    means = closing.groupBy("batch_start", DUE).agg(*amount_statistics())
 
     def publish(health: DataFrame, batch_id: int) -> None:
         latest.publish(health.orderBy(F.desc("batch_start")).limit(1), batch_id)

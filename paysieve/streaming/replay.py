@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.columns import array_literal
 from paysieve.functions.times import MICROS
-from paysieve.operators.ordered import count_at_or_below
+from paysieve.operators.ordered import with_bin
 from paysieve.operators.relational import union_all
 from paysieve.session import STATE_STORE_SETTINGS, shuffle_partitions, temporary_settings
 from paysieve.sources import folders
@@ -47,9 +47,9 @@ class Replay:
         self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
 
         cuts = sorted(self._even_cuts(order) if cuts is None else cuts)
-        self._portion = count_at_or_below(array_literal(cuts, "bigint"), F.col(order), len(cuts) + 1)
+        self._portions = with_bin(log, "portion", order, array_literal(cuts, "bigint"), len(cuts))
         if not folders.exists(self.spark, self._waiting):
-            rows = log.withColumn("portion", self._portion)
+            rows = self._portions
             if clock:
                 rows = union_all(rows, self._end_marker().withColumn("portion", F.lit(len(cuts))))
             with folders.staged(self.spark, self._waiting) as staging:
@@ -74,16 +74,17 @@ class Replay:
             return 0
         micros = F.unix_micros(self._clock)
         newest, worst = -math.inf, 0
-        for _, earliest, latest in sorted(self._log.groupBy(self._portion).agg(F.min(micros), F.max(micros)).collect()):
+        spans = self._portions.groupBy("portion").agg(F.min(micros), F.max(micros)).collect()
+        for _, earliest, latest in sorted(spans):
             worst, newest = max(worst, newest - earliest), max(newest, latest)
         return math.ceil(worst / MICROS)
 
     def stream(self) -> DataFrame:
         return read_folder(self.spark, self._inbox, self._log.schema)
 
-    def release(self) -> bool:
-        """Move the next portion into the inbox; False if none is left."""
-        waiting = self._waiting_portions()
+    def release(self, up_to: float = math.inf) -> bool:
+        """Move the next portion into the inbox; False if none is left, or none with a number ``up_to`` that."""
+        waiting = [portion for portion in self._waiting_portions() if portion <= up_to]
         if waiting:
             folders.move(self.spark, f"{self._waiting}/portion={waiting[0]}", f"{self._inbox}/{waiting[0]}")
         return bool(waiting)

@@ -10,13 +10,17 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, StructField, StructType, TimestampType
 
 from paysieve.functions.numbers import draw_index
 from paysieve.operators.relational import union_all
+from paysieve.session import shuffle_partitions
 from paysieve.streaming.job import StreamSettings
 
+_GROUPS_PER_PARTITION = 32
+
 
 def _one_per_key(rows: pa.Table, key: str, order: Sequence[str], direction: str) -> pa.Table:
     ordered = rows.sort_by([(name, direction) for name in order])
@@ -37,12 +41,14 @@ def first_in_batch(stream: DataFrame, key: str) -> DataFrame:
 
     ``dropDuplicates`` keeps an arbitrary one of the rows that share a batch. After this step it keeps the first.
     """
+    groups = _GROUPS_PER_PARTITION * shuffle_partitions(stream.sparkSession)
+    thinned = _thin(stream, key, ["seq"], "ascending").withColumn("_group", draw_index(groups, key))
+    in_utc = to_arrow_schema(stream.schema)
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if partition := list(batches):
-            yield from _one_per_key(pa.Table.from_batches(partition), key, ["seq"], "ascending").to_batches()
+    def finish(rows: pa.Table) -> pa.Table:
+        return _one_per_key(rows.drop_columns("_group"), key, ["seq"], "ascending").cast(in_utc)
 
-    return _thin(stream, key, ["seq"], "ascending").repartition(key).mapInArrow(finish, stream.schema)
+    return thinned.groupBy("_group").applyInArrow(finish, stream.schema)
 
 
 def with_remembered(
@@ -91,5 +97,5 @@ def with_remembered(
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout if forgets else GroupStateTimeout.NoTimeout,
     )
-    remembered = remembered.withColumns({name: F.timestamp_micros(name) for name in times})
-    return union_all(stream.withColumn("is_remembered", F.lit(False)), remembered.withColumn("is_remembered", F.lit(True)))
+    restored = {"is_remembered": F.lit(True), **{name: F.timestamp_micros(name) for name in times}}
+    return union_all(stream.withColumn("is_remembered", F.lit(False)), remembered.withColumns(restored))

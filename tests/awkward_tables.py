@@ -57,7 +57,9 @@ def random_model_json(rng: random.Random, trees: int = 4, depth: int = 4, inputs
             else:
                 children, left_cover = len(pending), cover * rng.randrange(1, 16) / 16
                 pending += [(level + 1, left_cover), (level + 1, cover - left_cover)]
-                nodes.append((children, children + 1, rng.randrange(inputs), rng.randrange(-2, 12) / 4, rng.randrange(2), cover))
+                nodes.append(
+                    (children, children + 1, rng.randrange(inputs), rng.randrange(-2, 12) / 4, rng.randrange(2), cover)
+                )
         return dict(zip(names, zip(*nodes)))
 
     booster = {"model": {"trees": [grow() for _ in range(trees)]}}
@@ -93,7 +95,9 @@ class _Maker:
 
     def payment(self, arrived_at: datetime) -> dict:
         delay = self.key(0, [1, 5, 10, 59.999999, 60, 60.000001, -30, 120, 3600], [3660, 86_400, -7200])
-        lat, lon = self.key((40.0, -100.0), [(40.5, -99.0), (51.5, -0.1), (-39.8, 81.4)], [(None, 1.0), (math.nan, 2.0)])
+        lat, lon = self.key(
+            (40.0, -100.0), [(40.5, -99.0), (51.5, -0.1), (-39.8, 81.4)], [(None, 1.0), (math.nan, 2.0)]
+        )
         user = self.user()
         return {
             "transaction_id": self.transaction_id(),
@@ -117,7 +121,9 @@ class _Maker:
             stored_at = self.clock(index, 25)
             fields = self.payment(stored_at)
             fields["timestamp"] = self.time_text(fields.pop("event_time") or stored_at)
-            fields = {name: value for name, value in fields.items() if not isinstance(value, float) or math.isfinite(value)}
+            fields = {
+                name: value for name, value in fields.items() if not isinstance(value, float) or math.isfinite(value)
+            }
             oddities = [{"user_id": "7"}, {"user_id": 7.5}, {"amount": "12"}, {"amount": {"x": 1}}, {"user_id": 2**70}]
             fields |= self.key({"V3": 1, "v4": 2.5}, [{}, {"tx_count_1h": 2**40, "nested": {"amount": 1}}], oddities)
             payload = self.key(json.dumps(fields), [json.dumps(fields, ensure_ascii=False, indent=1)], BAD_JSON)
@@ -133,7 +139,9 @@ class _Maker:
 
     def labelled_history(self):
         for row_no in self.positions(400):
-            time = self.key(at(hours=3), [at(hours=self.pick([0, 1, 24, 143]), minutes=self.pick(range(0, 61, 15)))], [at(-1e6)])
+            time = self.key(
+                at(hours=3), [at(hours=self.pick([0, 1, 24, 143]), minutes=self.pick(range(0, 61, 15)))], [at(-1e6)]
+            )
             terminal, label = self.key(1, list(range(2, 9)), [None]), self.key(1, [0], [None])
             yield row_no, self.transaction_id(), self.user(), self.amount(), terminal, self.time_text(time), label
         for row_no, amount in enumerate([10.1, 20.2, -30.3], start=9000):
@@ -141,7 +149,9 @@ class _Maker:
 
     def card_dataset(self):
         for row_no in self.positions(300):
-            vector = self.key([1.0] * 28, [[float(self.pick([0, 1, 1e6])) for _ in range(3)] + [0.5] * 25], [[None] * 28])
+            vector = self.key(
+                [1.0] * 28, [[float(self.pick([0, 1, 1e6])) for _ in range(3)] + [0.5] * 25], [[None] * 28]
+            )
             yield row_no, self.key(1.5, [row_no / 8], NOT_FINITE), *vector, self.amount(), self.key(1, [0], [None])
 
     def upload_lines(self):
@@ -170,7 +180,9 @@ class _Maker:
         for index, feedback_id in enumerate(self.positions(160)):
             amount = self.key(50_000.01, [50_000.0, 12.5, 75.0], [math.nan, math.inf])
             score = self.key(0.15, [0.1, 0.29, 0.57, 0.69, self.rng.random()], NOT_FINITE)
-            snapshot = self.key('{"V1": 2, "amount": 1}', ['{"hour_sin": "x", "v2": 1, "V28": -1e-3}'], [None, *BAD_JSON])
+            snapshot = self.key(
+                '{"V1": 2, "amount": 1}', ['{"hour_sin": "x", "v2": 1, "V28": -1e-3}'], [None, *BAD_JSON]
+            )
             scored_at = self.key(at(hours=168), [at(), at(seconds=-0.000001), at(hours=index)], [at(-500)])
             confirmed = self.key(1, [0], [None, 2]), scored_at, self.key(None, [at(minutes=2)], [at(900)])
             yield feedback_id, f"t{index}", amount, self.pick([0, 1]), score, snapshot, *confirmed
@@ -184,7 +196,9 @@ class _Maker:
         for edit_id in self.positions(400):
             transaction_id = self.key("t1", [f"t{number}" for number in range(130, 190)], [None, ""])
             kind = self.key("add", ["insert", "set", "delete", "confirm"], [None, "SET"])
-            edit = edit_id, transaction_id, kind, self.amount(), self.key(1, [0], [None, 2]), at(minutes=self.pick(range(5))), None
+            edit = edit_id, transaction_id, kind, self.amount(), self.key(1, [0], [None, 2]), at(
+                minutes=self.pick(range(5))
+            ), None
             yield from [edit] * self.pick([1, 1, 2])
 
     def ip_blocklist(self):
@@ -192,7 +206,9 @@ class _Maker:
 
     def tree_models(self):
         versions = [(7, at(hours=1), 0.0), (3, at(hours=1), 2.0), (5, at(hours=2), 50.0), (1, at(minutes=20), 1.0)]
-        return [(version, start, 1.0, iqr, 0.1 * version, random_model_json(self.rng)) for version, start, iqr in versions]
+        return [
+            (version, start, 1.0, iqr, 0.1 * version, random_model_json(self.rng)) for version, start, iqr in versions
+        ]
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:

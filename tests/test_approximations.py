@@ -10,6 +10,7 @@ from paysieve.ml.oversampling import balance_classes
 from paysieve.ml.scaling import approximate_quartiles
 from paysieve.operators.entities import approximate_entity_users
 from paysieve.plans import entities, models, training
+from paysieve.plans.common_sql import FEEDBACK
 from paysieve.plans.entities_sql import SHARED_ENTITIES
 from paysieve.plans.models_sql import RANKING_METRICS
 from paysieve.plans.training_sql import NEAREST_FRAUDS, SCALED_AMOUNTS
@@ -80,7 +81,9 @@ def test_new_frauds_lie_between_a_fraud_and_a_near_neighbour(spark, medium_data)
 
     assert sorted(samples.sample_no) == list(range(1, others - frauds + 1))
     assert set(zip(samples.base_row_no, samples.neighbour_row_no)) <= set(zip(near.row_no, near.neighbour_row_no))
-    base, neighbour = (cards.loc[samples[end], list(COMPONENTS)].to_numpy() for end in ("base_row_no", "neighbour_row_no"))
+    base, neighbour = (
+        cards.loc[samples[end], list(COMPONENTS)].to_numpy() for end in ("base_row_no", "neighbour_row_no")
+    )
     assert np.stack(samples.components) == pytest.approx(base + samples.gap.to_numpy()[:, None] * (neighbour - base))
     assert samples.gap.between(0, 1, inclusive="left").all() and abs(samples.gap.mean() - 0.5) < 0.05
     assert samples.base_row_no.nunique() == frauds
@@ -93,7 +96,9 @@ def test_nothing_is_oversampled_without_frauds(spark, empty_data):
 
 @pytest.mark.parametrize(("labels", "added"), [([0, 0, 1, 1, 1, 1, 1], [0, 0, 0]), ([1, 0, 0, 0], [])])
 def test_the_smaller_class_is_filled_up_if_it_has_two_rows(spark, labels, added):
-    rows = table(spark, [(n, float(n), label) for n, label in enumerate(labels)], "n int, amount double, target_fraud int")
+    rows = table(
+        spark, [(n, float(n), label) for n, label in enumerate(labels)], "n int, amount double, target_fraud int"
+    )
     synthetic = records(balance_classes(rows, ["amount"], "n").where("is_synthetic"))
     assert [row["target_fraud"] for row in synthetic] == added
     assert all(0 <= row["amount"] <= 1 for row in synthetic)
@@ -102,18 +107,24 @@ def test_the_smaller_class_is_filled_up_if_it_has_two_rows(spark, labels, added)
 def test_histogram_ranking_metrics_hold_for_squeezed_and_tied_scores(spark):
     raw = F.randn(1) + 1.5 * F.col("target_fraud")
     scores = F.array(0.5 + raw * 1e-9, F.floor(raw), F.exp(10 * raw))[F.col("day")]
-    cases = spark.range(240_000).select((F.col("id") % 3).cast("int").alias("day"), F.expr("int(rand(2) < 0.2) AS target_fraud"))
+    cases = spark.range(240_000).select(
+        (F.col("id") % 3).cast("int").alias("day"), F.expr("int(rand(2) < 0.2) AS target_fraud")
+    )
     cases = cases.withColumn("fraud_score", scores).checkpoint()
     for row in metrics.approximate_ranking_metrics(cases, ["day"]).collect():
-        assert row[1:] == pytest.approx(tuple(metrics.ranking_metrics(cases.where(F.col("day") == row.day)).first()), abs=1e-3)
+        assert row[1:] == pytest.approx(
+            tuple(metrics.ranking_metrics(cases.where(F.col("day") == row.day)).first()), abs=1e-3
+        )
 
 
 def test_daily_ranking_metrics(spark, awkward_data):
     days = records(models.ranking_metrics_approx(spark, awkward_data))
     assert len(days) > 5
     for day in days:
-        of_day = f"(SELECT * FROM feedback_labels WHERE CAST(make_timestamp(epoch_us(scored_at)) AS DATE) = '{day.pop('score_date')}')"
-        assert [pytest.approx(day)] == run_sql(RANKING_METRICS.replace("feedback_labels", of_day), awkward_data).to_pylist()
+        of_day = f"(SELECT * FROM {FEEDBACK} WHERE CAST(scored_at AS DATE) = '{day.pop('score_date')}')"
+        assert [pytest.approx(day)] == run_sql(
+            RANKING_METRICS.replace("feedback_labels", of_day), awkward_data
+        ).to_pylist()
 
 
 def test_entity_user_estimates_from_one_user_to_very_many(spark):
@@ -138,7 +149,9 @@ def test_approximate_quartiles_keep_their_rank_error(spark):
 
 
 def test_approximate_scaler_uses_the_finite_training_amounts(spark, awkward_data, empty_data):
-    amounts = run_sql(f"SELECT raw_amount FROM ({SCALED_AMOUNTS}) WHERE is_train", awkward_data).to_pandas().raw_amount.dropna()
+    amounts = run_sql(
+        f"SELECT raw_amount FROM ({SCALED_AMOUNTS}) WHERE is_train", awkward_data
+    ).to_pandas().raw_amount.dropna()
     count, *quartiles, _ = training.robust_scale_approx(spark, awkward_data).first()
     assert count == len(amounts)
     for part, estimate in zip((0.25, 0.5, 0.75), quartiles):

@@ -56,7 +56,14 @@ def test_the_gateway_feeds_the_notice_scorer(spark, small_data, tmp_path):
     key_file.write_bytes(base64.urlsafe_b64encode(SAMPLE_KEYS.signing + SAMPLE_KEYS.encryption))
     read_table(spark, small_data, "sealed_messages").write.parquet(str(tmp_path / "topic/earlier"))
     # These arrive now, long after their event times: too late to count, but they close all earlier windows.
-    run(spark, config, "publish", payments=table_path(small_data, "card_transactions"), target=tmp_path / "topic", key_file=key_file)
+    run(
+        spark,
+        config,
+        "publish",
+        payments=table_path(small_data, "card_transactions"),
+        target=tmp_path / "topic",
+        key_file=key_file,
+    )
 
     def locations(source, name):
         return {"source": tmp_path / source, "output": tmp_path / name, "checkpoint": tmp_path / f"{name}-checkpoint"}
@@ -64,7 +71,9 @@ def test_the_gateway_feeds_the_notice_scorer(spark, small_data, tmp_path):
     with run(spark, config, "gateway", key_file=key_file, **locations("topic", "gateway")) as gateway:
         gateway.drain()
     inputs = {"model": table_path(small_data, "tree_models"), "history": table_path(small_data, "labelled_history")}
-    with run(spark, config, "score", cache=tmp_path / "gateway/payloads", **inputs, **locations("gateway/notices", "scorer")) as scorer:
+    with run(
+        spark, config, "score", cache=tmp_path / "gateway/payloads", **inputs, **locations("gateway/notices", "scorer")
+    ) as scorer:
         scorer.drain()
 
     tables = {

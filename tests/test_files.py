@@ -12,7 +12,9 @@ from tests.helpers import finite_or, records, table, values
 
 
 def test_each_history_file_is_read_by_its_own_header(spark, tmp_path):
-    (tmp_path / "old + 100%.csv").write_text('Amount,ROW_NO,Branch,Transaction_ID\r\n1.5,1,x," a,""b"""\r\noops,2,y,\r\n')
+    (tmp_path / "old + 100%.csv").write_text(
+        'Amount,ROW_NO,Branch,Transaction_ID\r\n1.5,1,x," a,""b"""\r\noops,2,y,\r\n'
+    )
     (tmp_path / "new[1].csv").write_text("﻿row_no,terminal_id,amount\n3,77,2.5\n4,,\n")
     loaded = files.read_history_csv(spark, str(tmp_path)).select("row_no", "transaction_id", "amount", "terminal_id")
     assert sorted(loaded.collect()) == [
@@ -54,7 +56,9 @@ def test_json_records_round_trip_in_both_layouts(spark, awkward_data, tmp_path):
     expected = []
     for row in records(read_table(spark, awkward_data, "card_transactions").drop("arrived_at"), "seq"):
         time = row.pop("event_time")
-        expected.append({name: finite_or(value) for name, value in row.items()} | {"time_label": time and f"{time:%F %T}"})
+        expected.append(
+            {name: finite_or(value) for name, value in row.items()} | {"time_label": time and f"{time:%F %T}"}
+        )
 
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         scanned = records(json_records_export(spark, awkward_data, str(tmp_path)), "seq")

@@ -60,7 +60,21 @@ def test_money_adds_up_exactly(spark):
 
 def test_a_json_object_is_the_whole_text(check):
     objects = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"_end": "reached"}']
-    others = [None, "", "null", "3", "[{}]", "{} x", "{}{}", "{},{}", "{}]", '{"a": NaN}', "{'a': 1}", '{"a": 1', '{"a": 01}']
+    others = [
+        None,
+        "",
+        "null",
+        "3",
+        "[{}]",
+        "{} x",
+        "{}{}",
+        "{},{}",
+        "{}]",
+        '{"a": NaN}',
+        "{'a': 1}",
+        '{"a": 1',
+        '{"a": 01}',
+    ]
     check(is_json_object("x"), [(text, text in objects) for text in objects + others])
 
 

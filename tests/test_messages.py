@@ -39,7 +39,9 @@ def test_keys_stay_out_of_plans_and_logs(spark, awkward_data, capsys):
 
 def test_published_messages_open_to_their_rows(spark, awkward_data):
     published = records(ingest.publish_sealed_messages(spark, awkward_data), "seq")
-    for row, message in zip(records(read_table(spark, awkward_data, "card_transactions"), "seq"), published, strict=True):
+    for row, message in zip(
+        records(read_table(spark, awkward_data, "card_transactions"), "seq"), published, strict=True
+    ):
         row["timestamp"] = row["event_time"] and f"{row['event_time']:%Y-%m-%dT%H:%M:%S.%f}"
         assert json.loads(message["payload"]) == {name: finite_or(row[name]) for name in PAYMENT_FIELDS}
         assert message["msg_key"] == (None if row["user_id"] is None else str(row["user_id"]))
@@ -67,7 +69,9 @@ def sealed_data(spark, tmp_path):
         b"": "bad_json",
     }
     plain = table(spark, list(enumerate(texts)), "n int, text binary")
-    tokens = values(plain.withColumn("token", seal(F.col("text").cast("string"), SAMPLE_KEYS, 0, F.col("n"))), "token", "n")
+    tokens = values(
+        plain.withColumn("token", seal(F.col("text").cast("string"), SAMPLE_KEYS, 0, F.col("n"))), "token", "n"
+    )
     good, body = tokens[0], base64.urlsafe_b64decode(tokens[0])[:-32]
     bad_tokens = [
         *(None, "", '{"transaction_id": "a"}', good[:-4], good + "\n", good[:40] + good[40:60].swapcase() + good[60:]),

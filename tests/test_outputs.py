@@ -79,7 +79,9 @@ def test_feedback_insert_adds_absent_ids_once(spark, awkward_data, tmp_path):
     added = first.where("is_new")
     expected = f"""SELECT transaction_id, amount, is_fraud, fraud_score
         FROM ({scoring_sql.HYBRID_VERDICTS}) ANTI JOIN feedback_labels USING (transaction_id)"""
-    assert_same_rows(added.select("transaction_id", "amount", "is_fraud", "fraud_score"), run_sql(expected, awkward_data))
+    assert_same_rows(
+        added.select("transaction_id", "amount", "is_fraud", "fraud_score"), run_sql(expected, awkward_data)
+    )
     inputs = {row["transaction_id"]: row for row in run_sql(SERVING_FEATURES, awkward_data).to_pylist()}
     for row in records(added):
         snapshot = {key: inputs[row["transaction_id"]].get(key) or 0.0 for key in SNAPSHOT_KEYS}
@@ -92,7 +94,9 @@ def test_feedback_insert_adds_absent_ids_once(spark, awkward_data, tmp_path):
 
 def test_snapshots_hold_37_finite_numbers(spark, awkward_data):
     logged = records(read_table(spark, awkward_data, "feature_log"), "seq")
-    for row, snapshot in zip(logged, records(feedback_plans.feature_snapshots(spark, awkward_data), "seq"), strict=True):
+    for row, snapshot in zip(
+        logged, records(feedback_plans.feature_snapshots(spark, awkward_data), "seq"), strict=True
+    ):
         expected = {key: finite_or(row.get(key), 0.0) for key in SNAPSHOT_KEYS}
         assert snapshot["snapshot_values"] == list(expected.values())
         assert json.loads(snapshot["features_json"]) == expected

@@ -126,7 +126,9 @@ def test_the_published_threshold_is_used_on_request(features):
 
 
 def test_distance_limit_is_a_parameter(spark):
-    points = table(spark, [(km, math.degrees(km / 6371), 0.0) for km in (100, 2999, 3001, 5000)], "km int, lat double, lon double")
+    points = table(
+        spark, [(km, math.degrees(km / 6371), 0.0) for km in (100, 2999, 3001, 5000)], "km int, lat double, lon double"
+    )
     flagged = with_distance_from_center(points, center=(0.0, 0.0), max_km=3000)
     assert values(flagged, "is_impossible_travel", "km") == [False, False, True, True]
     assert values(with_distance_from_center(points.select("km")), "distance_km") == [0.0] * 4
@@ -134,6 +136,14 @@ def test_distance_limit_is_a_parameter(spark):
 
 def test_drift_status_boundaries(spark):
     warning, critical = "DRIFT_WARNING", "DRIFT_CRITICAL"
-    expected = {None: "UNKNOWN", 24.0: warning, 25.0: "OK", 75.0: "OK", 75.01: warning, 100.0: warning, 100.01: critical}
+    expected = {
+        None: "UNKNOWN",
+        24.0: warning,
+        25.0: "OK",
+        75.0: "OK",
+        75.01: warning,
+        100.0: warning,
+        100.01: critical,
+    }
     statuses = with_drift(table(spark, [(mean,) for mean in expected], "current_mean double"))
     assert {row["current_mean"]: row["status"] for row in records(statuses)} == expected

@@ -67,7 +67,10 @@ def test_a_hot_key_is_split_when_its_statistics_are_joined_back(spark, skewed):
 @pytest.mark.parametrize("include_current", [True, False])
 def test_running_aggregates_equal_a_plain_window(spark, tiny_pieces, include_current):
     rng = random.Random(3)
-    rows = [(rng.choice([None, "a", "a", "b", str(n)]), rng.choice([None, 1, 2]), n, rng.choice([None, -n, n])) for n in range(300)]
+    rows = [
+        (rng.choice([None, "a", "a", "b", str(n)]), rng.choice([None, 1, 2]), n, rng.choice([None, -n, n]))
+        for n in range(300)
+    ]
     df = table(spark, rows, "key string, day int, seq int, value bigint")
     frame = Window.partitionBy("key").orderBy("day", "seq").rowsBetween(Window.unboundedPreceding, include_current - 1)
     value = F.col("value")
@@ -86,7 +89,9 @@ def test_values_at_ranks_with_heavy_ties(spark, tiny_pieces):
 
 def test_look_back_leaves_out_later_ties_and_rows_a_full_span_older(spark):
     rows = [(1, 7, at(), 10.0), (3, 7, at(hours=1), 1.0), (2, 7, at(hours=1), None), (4, 7, at(2, seconds=-1e-6), 0.5)]
-    counted = with_look_back(table(spark, rows, "seq int, user_id int, event_time timestamp, amount double"), [COUNT_1H, SPEND_1H])
+    counted = with_look_back(
+        table(spark, rows, "seq int, user_id int, event_time timestamp, amount double"), [COUNT_1H, SPEND_1H]
+    )
     assert values(counted, "tx_count_1h", "seq") == [1, 1, 2, 3]
     assert values(counted, "amount_last_1h", "seq") == [10.0, 0.0, 1.0, 1.5]
 

@@ -75,7 +75,10 @@ def stream_cases(spark, data_dir):
     }
 
 
-JOBS = "scoring notice_scoring hydration look_back windows redeliveries travel heuristics sharing blocklist drift totals archive"
+JOBS = (
+    "scoring notice_scoring hydration look_back windows redeliveries travel heuristics sharing blocklist drift totals "
+    "archive"
+).split()
 
 
 @pytest.fixture(scope="module")
@@ -87,7 +90,7 @@ def crashed(spark, awkward_data, tmp_path_factory):
         return run_with_crashes(start, logs, folder), sql, folder
 
     pool = ThreadPoolExecutor(max_workers=5)
-    runs = {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in JOBS.split()}
+    runs = {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in JOBS}
     yield lambda name: runs[name].result()
     pool.shutdown(cancel_futures=True)
 
@@ -96,7 +99,7 @@ def published(spark, folder: Path, name: str) -> list[dict]:
     return [json.loads(line) for line in values(Snapshot(spark, str(folder / "output" / name), "text").read(), "value")]
 
 
-@pytest.mark.parametrize("name", JOBS.split())
+@pytest.mark.parametrize("name", JOBS)
 def test_cuts_restarts_and_replayed_batches_change_nothing(crashed, awkward_data, name):
     result, sql, _ = crashed(name)
     expected = run_sql(sql, awkward_data)
@@ -132,7 +135,11 @@ def test_the_scorer_keeps_feedback_views_and_totals_exact_through_crashes(spark,
     assert_same_rows(feedback.select(*shared), scored.select(*shared))
     assert feedback.select("feedback_id").distinct().count() == scored.count()
 
-    for name, view in [("recent", views.recent_verdicts), ("alerts", views.priority_alerts), ("feature_log", views.trim_feature_log)]:
+    for name, view in [
+        ("recent", views.recent_verdicts),
+        ("alerts", views.priority_alerts),
+        ("feature_log", views.trim_feature_log),
+    ]:
         expected = view(scored)
         assert not expected.isEmpty()
         assert_same_rows(Snapshot(spark, str(folder / "output" / name), "json").read(expected.schema), expected)
@@ -151,7 +158,9 @@ def test_a_payment_scored_in_many_windows_is_fed_back_once(spark, crashed):
 def test_monitors_publish_their_latest_figures(spark, crashed):
     running, _, folder = crashed("totals")
     last = records(running, "scored_at")[-1]
-    assert published(spark, folder, "totals") == [{f"{kind}_count": last[f"running_{kind}"] for kind in ("total", "fraud", "clean")}]
+    assert published(spark, folder, "totals") == [
+        {f"{kind}_count": last[f"running_{kind}"] for kind in ("total", "fraud", "clean")}
+    ]
 
     health, _, folder = crashed("drift")
     latest = Snapshot(spark, str(folder / "output/latest_health"), "json").read(health.schema)

@@ -116,7 +116,10 @@ def test_the_stream_serves_the_published_model_with_its_training_features(spark,
         {"threshold": threshold, "is_fraud": (F.col("fraud_score") >= threshold).cast("int")}
     )
     assert_same_rows(served, expected.select(*served.columns))
-    large, usual = (served.where(size).agg(F.avg("fraud_score")).first()[0] for size in ("amount > 4500", "amount BETWEEN 10 AND 100"))
+    large, usual = (
+        served.where(size).agg(F.avg("fraud_score")).first()[0]
+        for size in ("amount > 4500", "amount BETWEEN 10 AND 100")
+    )
     assert large > usual
 
 
@@ -130,7 +133,9 @@ def test_the_loop_scores_each_payment_once_and_serves_only_winners(spark, traine
         assert tomorrow["serving_version"] == today["challenger_version" if today["is_promoted"] else "serving_version"]
 
     known = values(paid, "transaction_id") + values(read_table(spark, small_data, "feedback_labels"), "transaction_id")
-    assert sorted(values(FeedbackTable(spark, f"{folder}/output/feedback").read(), "transaction_id")) == sorted(set(known))
+    assert sorted(
+        values(FeedbackTable(spark, f"{folder}/output/feedback").read(), "transaction_id")
+    ) == sorted(set(known))
 
 
 def test_no_test_label_influences_a_score(spark, small_data, tmp_path):

@@ -28,6 +28,7 @@ from paysieve.sources import files, folders, topics
 from paysieve.sources.outputs import BatchLog
 from paysieve.streaming import alerts, ingest, monitoring, scoring, velocity
 from paysieve.streaming.job import StreamJob, StreamSettings
+from paysieve.streaming.scorer import Scorer
 
 # The stream jobs that need nothing but the payments.
 _WATCHERS = {
@@ -106,7 +107,7 @@ def gateway(spark: SparkSession, args: Namespace, config: Config) -> StreamJob:
 def score(spark: SparkSession, args: Namespace, config: Config) -> StreamJob:
     """Score a stream: of payments, of sealed messages (--key-file) or of notices (--cache)."""
     settings = _settings(args, config)
-    scorer = scoring.Scorer(_deployment(spark, args), config.verdict, args.shadow, config.drift)
+    scorer = Scorer(_deployment(spark, args), config.verdict, args.shadow, config.drift, forget_ids=args.forget_ids)
     if args.key_file:
         sealed = _messages(spark, args.source, config, "token")
         return scoring.start_sealed_scoring(sealed, settings, scorer, _keys(args))
@@ -163,7 +164,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(audit, ["uploads", "detections", "report"])
     command(publish, ["payments", "target"], ["key-file"])
     command(gateway, [*stream, "key-file"])
-    command(score, stream, ["model", "history", "key-file", "cache"]).add_argument("--shadow", action="store_true")
+    switches = command(score, stream, ["model", "history", "key-file", "cache"])
+    switches.add_argument("--shadow", action="store_true", help="allow every payment, but record the signals")
+    switches.add_argument("--forget-ids", action="store_true", help="remember an id only while it can be redelivered")
     command(heuristics, stream)
     command(watch, stream).add_argument("job", choices=_WATCHERS)
     command(retrain, ["history", "output"], ["feedback"])

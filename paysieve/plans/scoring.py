@@ -13,7 +13,7 @@ from paysieve.sources.folders import materialize
 from paysieve.sources.outputs import Snapshot
 from paysieve.sources.tables import read_table
 from paysieve.streaming import scoring
-from paysieve.streaming.scoring import Scorer
+from paysieve.streaming.scorer import Scorer
 
 _PAYMENT = ("transaction_id", "user_id", "amount")
 _VERDICT = ("fraud_score", "is_fraud", "fraud_reason")

@@ -19,7 +19,8 @@ from paysieve.operators.verdicts import VerdictPolicy
 from paysieve.plans.common import output_folder, publish, replayed, timed_history, timed_payments
 from paysieve.schemas import COMPONENTS, LABEL
 from paysieve.sources.tables import read_optional_table, read_table
-from paysieve.streaming.scoring import Scorer, start_transaction_scoring
+from paysieve.streaming.scorer import Scorer
+from paysieve.streaming.scoring import start_transaction_scoring
 
 # The share of true neighbours that the approximate search aims at.
 NEIGHBOUR_RECALL = 0.96

@@ -28,6 +28,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Sealing keys are binary literals in query plans; this keeps them out of plan text and logs.
     "spark.sql.redaction.string.regex": "(0x|X')[0-9A-F]{32,}",
+    # One batch of the scorer generates more classes than the default cache holds, and would recompile them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     **STATE_STORE_SETTINGS,
 }

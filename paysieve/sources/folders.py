@@ -7,6 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysieve.session import temporary_settings
+
+_SCOPE_SETTING = "spark.paysieve.scratchScope"
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -99,25 +103,23 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
 
 
-_open_scopes: list[NewFolder] = []
-
-
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of the ``with`` block, the scratch tables that this process wrote during it.
+    """Remove, at the end of the ``with`` block, the scratch tables that the session wrote during it.
 
     DataFrames built inside the block may read those tables, so use or store them before it ends.
     """
-    _open_scopes.append(NewFolder(spark, shared_folder(spark), "paysieve"))
+    folder = NewFolder(spark, shared_folder(spark), "paysieve")
     try:
-        yield
+        with temporary_settings(spark, {_SCOPE_SETTING: folder.path}):
+            yield
     finally:
-        _open_scopes.pop().remove()
+        folder.remove()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing uses yet."""
-    parent = _open_scopes[-1].path if _open_scopes else f"{shared_folder(spark)}/paysieve"
+    parent = spark.conf.get(_SCOPE_SETTING, None) or f"{shared_folder(spark)}/paysieve"
     return NewFolder(spark, parent, label).path
 
 

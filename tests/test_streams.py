@@ -13,13 +13,14 @@ from paysieve.operators import messages, views
 from paysieve.plans import dashboard_sql, entities_sql, feedback_sql, ingest_sql, scoring_sql, velocity_sql
 from paysieve.plans.common import SAMPLE_KEYS, stored_deployment
 from paysieve.plans.scoring import score_sealed_stream, shadow_score_stream
-from paysieve.schemas import FEATURES
+from paysieve.schemas import FEATURES, TRANSACTION_SCHEMA
 from paysieve.sources.feedback_table import FeedbackTable
 from paysieve.sources.outputs import BatchLog, Snapshot
 from paysieve.sources.tables import read_table
 from paysieve.streaming import alerts, ingest, monitoring, scoring, velocity
 from paysieve.streaming.replay import Replay, run_replay, start_replay
-from tests.helpers import assert_same_rows, records, run_sql, values
+from paysieve.streaming.scorer import Scorer
+from tests.helpers import assert_same_rows, at, records, run_sql, table, values
 
 
 def forget_last_commits(folder: Path) -> None:
@@ -55,7 +56,7 @@ def stream_cases(spark, data_dir):
     notices, writes = (read("ready_notices"), "arrived_at"), (read("cached_payloads"), "stored_at")
     payloads = [(read("cached_payloads").withColumnRenamed("stored_at", "arrived_at"), "arrived_at")]
     deployment = stored_deployment(spark, data_dir)
-    scorer = scoring.Scorer(lambda: deployment)
+    scorer = Scorer(lambda: deployment)
     score_notices = partial(scoring.start_notice_scoring, scorer=scorer, read_cache=lambda: read("cached_payloads"))
     mark_listed = partial(alerts.start_blocklist_marking, blocklist=read("ip_blocklist"))
     return {
@@ -200,13 +201,28 @@ def test_sealed_messages_are_scored_like_their_payments(spark, awkward_data, tmp
 
 def test_a_newly_published_model_takes_over_without_a_restart(spark, small_data, tmp_path):
     models, log = read_table(spark, small_data, "tree_models"), read_table(spark, small_data, "feature_log")
-    table = BatchLog(spark, str(tmp_path / "models"))
+    stored = BatchLog(spark, str(tmp_path / "models"))
     replay = Replay(log.select("seq", "transaction_id", *FEATURES, "logged_at"), str(tmp_path / "source"))
-    with start_replay(partial(scoring.start_feature_scoring, read_models=table.read), [replay], str(tmp_path)) as job:
+    with start_replay(partial(scoring.start_feature_scoring, read_models=stored.read), [replay], str(tmp_path)) as job:
         for published_now in ("model_version = 1", "model_version > 1"):
-            table.append(models.where(published_now))
+            stored.append(models.where(published_now))
             replay.release()
             job.drain()
     versions = values(job.result(), "model_version", "seq")
     assert set(versions[: len(versions) // 2 - 2]) == {None, 1}
     assert versions[-1] == max(values(models, "model_version"))
+
+
+def test_a_row_behind_the_watermark_is_dropped_whole(spark, tmp_path):
+    """If it were only kept from entering, it would still leave an hour later and unbalance its user for good."""
+    rows = [
+        {"seq": seq, "user_id": 7, "amount": 1.0, "event_time": at(0, minute), "arrived_at": at(0, minute)}
+        for seq, minute in enumerate([30, 31, 0, 200])
+    ]
+    replay = Replay(table(spark, rows, TRANSACTION_SCHEMA), str(tmp_path / "source"), "arrived_at", cuts=[1, 2])
+
+    def start_without_tolerance(stream, settings):
+        return velocity.start_trailing_velocity(stream, replace(settings, disorder_seconds=0))
+
+    counted = run_replay(start_without_tolerance, [replay], str(tmp_path))
+    assert sorted(counted.select("seq", "tx_count_1h", "tx_count_24h").collect()) == [(0, 1, 1), (1, 2, 2), (3, 1, 3)]

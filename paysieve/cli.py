@@ -1,6 +1,7 @@
 """Run the fraud jobs from the command line or through spark-submit.
 
-A table is a Parquet file or folder. A message source or target is a folder or kafka://SERVERS/TOPIC.
+A table is a Parquet file or folder; labelled payments may also be a path that ends in .csv.
+A message source or target is a folder or kafka://SERVERS/TOPIC.
 """
 
 import argparse
@@ -59,6 +60,15 @@ def _payments(spark: SparkSession, location: str, config: Config) -> DataFrame:
     return topics.read_folder(spark, location, schemas.TRANSACTION_SCHEMA)
 
 
+def _history(spark: SparkSession, location: str) -> DataFrame:
+    return files.read_history_csv(spark, location) if location.endswith(".csv") else spark.read.parquet(location)
+
+
+def _feedback(spark: SparkSession, location: str | None) -> DataFrame | None:
+    is_there = location is not None and folders.exists(spark, location)
+    return spark.read.schema(schemas.FEEDBACK_SCHEMA).parquet(location) if is_there else None
+
+
 def _keys(args: Namespace) -> SealingKeys | None:
     return SealingKeys.from_fernet_key(Path(args.key_file).read_text().strip()) if args.key_file else None
 
@@ -79,7 +89,7 @@ def _deployment(spark: SparkSession, args: Namespace) -> Callable[[], Deployment
         if args.model is None:
             raise ValueError("give --history, or as --model a model store that has its own user profiles")
         return ModelStore(spark, args.model).load
-    profiles = folders.materialize(user_profiles(spark.read.parquet(args.history)), "profiles")
+    profiles = folders.materialize(user_profiles(_history(spark, args.history)), "profiles")
     deployment = Deployment(_model(spark, args.model) if args.model else None, profiles)
     return lambda: deployment
 
@@ -129,11 +139,15 @@ def watch(spark: SparkSession, args: Namespace, config: Config) -> StreamJob:
     return _WATCHERS[args.job](_payments(spark, args.source, config), _settings(args, config), **options)
 
 
+def assemble(spark: SparkSession, args: Namespace, config: Config) -> None:
+    """Store anonymised card data and the last week's feedback as one history under OUTPUT/history."""
+    cards = files.read_card_csv(spark, args.cards) if args.cards.endswith(".csv") else spark.read.parquet(args.cards)
+    training.assemble_history(cards, _feedback(spark, args.feedback), args.output)
+
+
 def retrain(spark: SparkSession, args: Namespace, config: Config) -> DataFrame:
     """Run the daily training job and publish the model under OUTPUT/model."""
-    has_feedback = args.feedback and folders.exists(spark, args.feedback)
-    feedback = spark.read.schema(schemas.FEEDBACK_SCHEMA).parquet(args.feedback) if has_feedback else None
-    training.retrain(spark.read.parquet(args.history), feedback, args.output, config.training)
+    training.retrain(_history(spark, args.history), _feedback(spark, args.feedback), args.output, config.training)
     return BatchLog(spark, f"{args.output}/metrics").read()
 
 
@@ -169,6 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
     switches.add_argument("--forget-ids", action="store_true", help="remember an id only while it can be redelivered")
     command(heuristics, stream)
     command(watch, stream).add_argument("job", choices=_WATCHERS)
+    command(assemble, ["cards", "output"], ["feedback"])
     command(retrain, ["history", "output"], ["feedback"])
     command(validate, ["model", "data"])
     command(query, ["data"]).add_argument("name")

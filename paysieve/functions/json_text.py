@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import ColumnLike, holds
+from paysieve.schemas import schema_of
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -25,8 +26,7 @@ def json_object(text: ColumnLike, fields: Mapping[str, str]) -> Column:
 
     A field that is absent or of the wrong type is null and leaves the other fields unharmed.
     """
-    schema = ", ".join(f"`{name}` {data_type}" for name, data_type in fields.items())
-    return F.when(is_json_object(text), F.from_json(text, schema, _STRICT))
+    return F.when(is_json_object(text), F.from_json(text, schema_of(fields), _STRICT))
 
 
 def json_record(*fields: ColumnLike) -> Column:

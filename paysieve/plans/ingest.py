@@ -58,7 +58,7 @@ def load_history_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     copy = Snapshot(spark, f"{output_folder(spark, out_dir)}/history_csv")
     with copy.publishing() as folder:
         files.write_csv(read_table(spark, data_dir, "labelled_history"), folder)
-    loaded = with_event_time(files.read_history_csv(spark, copy.folder()))
+    loaded = with_event_time(files.read_history_csv(spark, copy.folder(), multi_line=True))
     return loaded.withColumns({"hour_bucket": floor_time("event_time", HOUR), "time_label": time_label("event_time")})
 
 

@@ -60,7 +60,8 @@ def _blended(rows: str) -> str:
 
 
 # Shapley's formula, leaf by leaf, over all subsets of the inputs on the leaf's path. Subsets are bit masks.
-_CONTRIBUTIONS = f"""{MODEL_TABLES}, paths AS (
+# Follows the model tables and a table ``to_explain`` of ``transaction_id``, ``seq`` and the features.
+CONTRIBUTIONS = f"""paths AS (
     SELECT *, CAST([] AS STRUCT(
         feature BIGINT, split_value DOUBLE, default_left BOOLEAN, went_left BOOLEAN, cover_share DOUBLE)[]) AS steps
     FROM nodes WHERE node = 0 AND model_version = {NEWEST_VERSION}
@@ -85,7 +86,7 @@ _CONTRIBUTIONS = f"""{MODEL_TABLES}, paths AS (
     SELECT transaction_id, seq, [{FEATURE_LIST}] AS logged, {MODEL_INPUTS} AS inputs,
         base_margin + coalesce((SELECT sum(worth) FROM subsets WHERE known = 0), 0)
             + coalesce((SELECT sum(split_value) FROM paths WHERE node = 0 AND left_child < 0), 0) AS base_value
-    FROM {LATEST_INPUTS} JOIN models ON model_version = {NEWEST_VERSION}
+    FROM to_explain JOIN models ON model_version = {NEWEST_VERSION}
 ), failures AS MATERIALIZED (
     SELECT seq, leaf, bit_or(if({GOES_LEFT} = went_left, 0, 1 << place)) AS failed
     FROM explained JOIN steps ON true GROUP BY ALL
@@ -124,8 +125,7 @@ FROM feature_log LEFT JOIN scores ON seq = case_id
 
 ENSEMBLE_SCORES = f"WITH RECURSIVE {_blended(LATEST_INPUTS)} SELECT * FROM blended"
 
-TOP_CONTRIBUTIONS = f"""
-WITH RECURSIVE {_CONTRIBUTIONS}
+LARGEST_CONTRIBUTIONS = """
 SELECT transaction_id,
     CAST(row_number() OVER (PARTITION BY transaction_id ORDER BY abs(contribution) DESC, feature) AS INTEGER)
         AS feature_rank,
@@ -133,8 +133,12 @@ SELECT transaction_id,
 FROM contributions QUALIFY feature_rank <= 6
 """
 
+_LOGGED_CONTRIBUTIONS = f"WITH RECURSIVE {MODEL_TABLES}, to_explain AS {LATEST_INPUTS}, {CONTRIBUTIONS}"
+
+TOP_CONTRIBUTIONS = _LOGGED_CONTRIBUTIONS + LARGEST_CONTRIBUTIONS
+
 FEATURE_IMPORTANCE = f"""
-WITH RECURSIVE {_CONTRIBUTIONS}
+{_LOGGED_CONTRIBUTIONS}
 SELECT feature_name,
     CAST(row_number() OVER (ORDER BY avg(abs(contribution)) DESC, feature) AS INTEGER) AS importance_rank,
     count(*) AS tx_count, avg(abs(contribution)) AS mean_abs_contribution, avg(contribution) AS mean_contribution

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.sealing import SealingKeys
+from paysieve.ml.explain import explain_transactions
+from paysieve.ml.model import require_model
 from paysieve.operators import monitoring, verdicts, views
 from paysieve.plans.common import SAMPLE_KEYS, output_folder, publish, replayed, stored_deployment
+from paysieve.plans.features import serving_features
 from paysieve.sources.feedback_table import FeedbackTable
 from paysieve.sources.folders import materialize
 from paysieve.sources.outputs import Snapshot
-from paysieve.sources.tables import read_table
+from paysieve.sources.tables import read_optional_table, read_table
 from paysieve.streaming import scoring
 from paysieve.streaming.scorer import Scorer
 
@@ -37,6 +40,12 @@ def hybrid_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(spark, data_dir).select(*_PAYMENT, "event_time", *_VERDICT, *place)
 
 
+def explain_flagged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every live payment that the model flags, the six inputs that moved its score most."""
+    model = require_model(read_optional_table(spark, data_dir, "tree_models"))
+    return explain_transactions(model.score(serving_features(spark, data_dir)).where("prediction = 1"), model)
+
+
 def recent_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The published view of the 100 newest verdicts, after all verdicts have been merged into it."""
     view = Snapshot(spark, f"{output_folder(spark, out_dir)}/recent", "json")

@@ -2,6 +2,7 @@
 
 from paysieve.plans.common_sql import (
     DELIVERIES,
+    FEATURE_LIST,
     NEWEST_VERSION,
     TIMELY_DELIVERIES,
     TREE_SCORES,
@@ -14,6 +15,7 @@ from paysieve.plans.common_sql import (
 from paysieve.plans.entities_sql import center_distances, entity_risks
 from paysieve.plans.features_sql import payments_with_velocity, serving_inputs
 from paysieve.plans.ingest_sql import HYDRATED_NOTICES, PARSED_PAYLOADS
+from paysieve.plans.models_sql import CONTRIBUTIONS, LARGEST_CONTRIBUTIONS
 
 _VERDICT = "fraud_score, is_fraud, fraud_reason"
 
@@ -42,6 +44,13 @@ HYBRID_VERDICTS = f"""
 SELECT transaction_id, user_id, amount, event_time, {_VERDICT}, lat, lon, ip_address, distance_km FROM verdicts
 """
 
+FLAGGED_PAYMENT_CONTRIBUTIONS = f"""
+{_payment_verdicts(DELIVERIES)},
+to_explain AS (SELECT transaction_id, seq, {FEATURE_LIST} FROM verdicts WHERE fraud_score > 0.5),
+{CONTRIBUTIONS}
+{LARGEST_CONTRIBUTIONS}
+"""
+
 RECENT_VERDICTS = f"""
 {_payment_verdicts(DELIVERIES)}
 SELECT transaction_id, CAST(row_number() OVER (ORDER BY event_time DESC, transaction_id) AS INTEGER) AS feed_rank,

@@ -1,5 +1,7 @@
 """Column lists and message layouts that several jobs have to agree on."""
 
+from collections.abc import Mapping
+
 # The model inputs, in the order in which stored models index them.
 FEATURES = (
     "amount",
@@ -95,3 +97,17 @@ HISTORY_COLUMNS = {
     "time_text": "string",
     "target_fraud": "int",
 }
+
+# Columns of the anonymised card data and their types.
+CARD_COLUMNS = {
+    "row_no": "bigint",
+    "elapsed_seconds": "double",
+    **dict.fromkeys(COMPONENTS, "double"),
+    "amount": "double",
+    "class_label": "int",
+}
+
+
+def schema_of(types: Mapping[str, str]) -> str:
+    """Column names and types as a schema string."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())

@@ -80,6 +80,11 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> l
         return [future.result() for future in futures]
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A handful of rows, such as fitted parameters, as a table that needs no Python worker to read."""
     struct = StructType.fromDDL(schema)

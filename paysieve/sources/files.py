@@ -1,4 +1,4 @@
-"""CSV and JSON files: the labelled history, uploads for audit, and exported records."""
+"""CSV and JSON files: labelled payments, uploads for audit, and exported records."""
 
 import csv
 import re
@@ -14,17 +14,20 @@ from paysieve.functions.json_text import json_record
 from paysieve.functions.numbers import finite
 from paysieve.operators.ordered import with_rank
 from paysieve.operators.relational import union_all
-from paysieve.schemas import HISTORY_COLUMNS
+from paysieve.schemas import CARD_COLUMNS, HISTORY_COLUMNS, schema_of
+from paysieve.session import empty_table
 from paysieve.sources.folders import materialize
 
 # The terminal of payments from files that were written before terminals were recorded.
 LEGACY_TERMINAL_ID = 0
 
+# Header names under which other systems export these columns.
+_HEADER_ALIASES = {"timestamp": "time_text", "time": "elapsed_seconds", "class": "class_label"}
+
 # RFC 4180 quoting, with white space kept as it is.
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -35,20 +38,26 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, str], defaults: Mapping[str, Any] | None = None
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    defaults: Mapping[str, Any] | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read headered CSV files into the declared lower-case ``columns``, each file by its own header.
 
     Header names match in any case. A column that a file lacks takes its default, or null. Empty cells, and
-    cells that do not fit their type, are null.
+    cells that do not fit their type, are null. ``multi_line`` allows line breaks inside cells, at the price of
+    reading each file in a single task.
     """
     absent = {name: F.lit((defaults or {}).get(name)) for name in columns}
-    tables = [spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items()))]
+    tables = [empty_table(spark, schema_of(columns))]
     for header, files in _files_by_header(spark, path):
-        names = [name.lower() for name in next(csv.reader([header]))]
-        schema = ", ".join(f"_{index} {columns.get(name, 'string')}" for index, name in enumerate(names))
+        names = [_HEADER_ALIASES.get(name.lower(), name.lower()) for name in next(csv.reader([header]))]
+        schema = schema_of({f"_{index}": columns.get(name, "string") for index, name in enumerate(names)})
+        reader = spark.read.options(multiLine=multi_line, **_CSV_DIALECT).schema(schema)
         cells = absent | {name: F.col(f"_{names.index(name)}") for name in names}
-        table = spark.read.options(**_CSV_DIALECT).schema(schema).csv([_without_wildcards(file) for file in files])
+        table = reader.csv([_without_wildcards(file) for file in files])
         tables.append(table.select(*(cells[name].cast(kind).alias(name) for name, kind in columns.items())))
     return union_all(*tables)
 
@@ -66,8 +75,20 @@ def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str
     return headers.groupBy("header").agg(F.collect_list("file")).collect()
 
 
-def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, HISTORY_COLUMNS, {"terminal_id": LEGACY_TERMINAL_ID})
+def read_history_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Labelled payments, with the time under ``time_text`` or ``timestamp``."""
+    return _numbered(read_csv(spark, path, HISTORY_COLUMNS, {"terminal_id": LEGACY_TERMINAL_ID}, multi_line))
+
+
+def read_card_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Anonymised card data in its usual layout: ``Time``, ``V1`` to ``V28``, ``Amount`` and ``Class``."""
+    return _numbered(read_csv(spark, path, CARD_COLUMNS, {"amount": 0.0}))
+
+
+def _numbered(loaded: DataFrame) -> DataFrame:
+    """Store the rows, giving those without a ``row_no`` one in file order, below any that a file would hold."""
+    made_up = F.monotonically_increasing_id() - 2**62
+    return materialize(loaded.withColumn("row_no", F.coalesce("row_no", made_up)), "loaded")
 
 
 def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from paysieve.session import empty_table
 from paysieve.sources import folders
 
 _FORMAT_OPTIONS = {
@@ -115,7 +116,7 @@ class BatchLog:
         """All batches. Given a schema, which may include ``batch_id``, a log without batches has no rows."""
         if schema is None:
             return self._spark.read.parquet(self.path).drop("batch_id")
-        empty = self._spark.createDataFrame([], schema)
+        empty = empty_table(self._spark, schema)
         if self.last_batch() is None:
-            return empty.limit(0)
+            return empty
         return self._spark.read.schema(empty.schema).parquet(self.path).select(*empty.columns)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from paysieve.session import cached, temporary_settings
+from paysieve.session import cached, empty_table, shuffle_partitions, temporary_settings
 from paysieve.sources.outputs import BatchLog, Snapshot
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -83,12 +83,19 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Call ``handle`` with every batch that has rows.
 
-    The batch is computed once, so the state advances once. Spark turns adaptive execution off for stateful
-    streams; the handler's work is stateless and gets it back, to have its skewed joins split.
+    The batch is computed once, so the state advances once. For a stateful stream, Spark fixes the number of
+    partitions and turns adaptive execution off. The handler's work is stateless, so it may use all cores, and
+    gets adaptive execution back to have its skewed joins split.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), cached(batch):
+        spark = batch.sparkSession
+        stateless = {
+            "spark.sql.adaptive.enabled": "true",
+            "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+            "spark.sql.shuffle.partitions": str(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)),
+        }
+        with temporary_settings(spark, stateless), cached(batch):
             if batch.count():
                 handle(batch, batch_id)
 
@@ -113,11 +120,6 @@ def to_log(
             on_stored(stored, batch_id)
 
     def result() -> DataFrame:
-        return transform(no_rows(stream)) if log.last_batch() is None else log.read()
+        return transform(empty_table(spark, stream.schema)) if log.last_batch() is None else log.read()
 
     return StreamJob([for_each_batch(stream, settings, name, store, mode)], result)
-
-
-def no_rows(stream: DataFrame) -> DataFrame:
-    """An empty batch of the stream."""
-    return stream.sparkSession.createDataFrame([], stream.schema).limit(0)

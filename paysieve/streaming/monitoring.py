@@ -7,7 +7,8 @@ from paysieve.functions.numbers import is_finite
 from paysieve.functions.times import add_seconds, floor_time, utc_date
 from paysieve.operators.monitoring import (
     DriftPolicy,
-    amount_statistics,
+    add_up_counts,
+    mean_amount,
     running_verdict_totals,
     verdict_counts,
     with_drift,
@@ -16,11 +17,6 @@ from paysieve.streaming.clock import DUE, due_at, keep_rows, on_arrival_clock
 from paysieve.streaming.job import StreamJob, StreamSettings, to_files, to_log
 
 
-def add_up_counts(counts: DataFrame) -> DataFrame:
-    """One row with the sum of every ``*_count`` column."""
-    return counts.agg(*(F.sum(name).alias(name) for name in counts.columns if name.endswith("_count")))
-
-
 def start_drift_monitor(
     payments: DataFrame, settings: StreamSettings, policy: DriftPolicy = DriftPolicy(), interval_seconds: int = 10
 ) -> StreamJob:
@@ -29,7 +25,7 @@ def start_drift_monitor(
     clocked = on_arrival_clock(keep_rows(payments, is_finite("amount")), settings)
     intervals = clocked.withColumn("batch_start", floor_time("arrived_at", interval_seconds))
     closing = due_at(intervals, add_seconds("batch_start", interval_seconds))
-    means = closing.groupBy("batch_start", DUE).agg(*amount_statistics())
+    means = closing.groupBy("batch_start", DUE).agg(F.count("*").alias("tx_count"), mean_amount())
 
     def publish(health: DataFrame, batch_id: int) -> None:
         latest.publish(health.orderBy(F.desc("batch_start")).limit(1), batch_id)

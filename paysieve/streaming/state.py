@@ -22,31 +22,31 @@ from paysieve.streaming.job import StreamSettings
 _GROUPS_PER_PARTITION = 32
 
 
-def _one_per_key(rows: pa.Table, key: str, order: Sequence[str], direction: str) -> pa.Table:
+def _one_per_key(rows: pa.Table, keys: Sequence[str], order: Sequence[str], direction: str) -> pa.Table:
     ordered = rows.sort_by([(name, direction) for name in order])
-    positions = pa.table({"key": ordered[key], "position": np.arange(len(ordered))})
-    return ordered.take(positions.group_by("key", use_threads=False).aggregate([("position", "min")])["position_min"])
+    numbered = ordered.select(keys).append_column("_row", pa.array(np.arange(len(ordered))))
+    return ordered.take(numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])["_row_min"])
 
 
-def _thin(stream: DataFrame, key: str, order: Sequence[str], direction: str) -> DataFrame:
+def _thin(stream: DataFrame, keys: Sequence[str], order: Sequence[str], direction: str) -> DataFrame:
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _one_per_key(pa.Table.from_batches([batch]), key, order, direction).to_batches()
+            yield from _one_per_key(pa.Table.from_batches([batch]), keys, order, direction).to_batches()
 
     return stream.mapInArrow(thin, stream.schema)
 
 
-def first_in_batch(stream: DataFrame, key: str) -> DataFrame:
+def first_in_batch(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's row of lowest ``seq`` within every micro-batch.
 
     ``dropDuplicates`` keeps an arbitrary one of the rows that share a batch. After this step it keeps the first.
     """
     groups = _GROUPS_PER_PARTITION * shuffle_partitions(stream.sparkSession)
-    thinned = _thin(stream, key, ["seq"], "ascending").withColumn("_group", draw_index(groups, key))
+    thinned = _thin(stream, keys, ["seq"], "ascending").withColumn("_group", draw_index(groups, *keys))
     in_utc = to_arrow_schema(stream.schema)
 
     def finish(rows: pa.Table) -> pa.Table:
-        return _one_per_key(rows.drop_columns("_group"), key, ["seq"], "ascending").cast(in_utc)
+        return _one_per_key(rows.drop_columns("_group"), keys, ["seq"], "ascending").cast(in_utc)
 
     return thinned.groupBy("_group").applyInArrow(finish, stream.schema)
 
@@ -69,7 +69,7 @@ def with_remembered(
     columns = [key, *order, *values]
     times = [name for name in columns if stream.schema[name].dataType == TimestampType()]
     plain = stream.select(*columns).withColumns({name: F.unix_micros(name) for name in times})
-    newest = _thin(plain, key, order, "descending").withColumn("shard", draw_index(settings.state_shards, key))
+    newest = _thin(plain, [key], order, "descending").withColumn("shard", draw_index(settings.state_shards, key))
     forgets = forget_seconds is not None
     if forgets:
         clocked = newest.withColumn("clock", F.timestamp_micros("arrived_at"))

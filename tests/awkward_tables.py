@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 from paysieve import schemas
-from paysieve.schemas import COMPONENTS, FEATURES
+from paysieve.schemas import FEATURES
 from tests.helpers import at, write_table
 
 AMOUNTS = [0.0, 0.01, 4.99, 5.0, -20.5, 899.99, 900.0, 999.99, 1000.0, 1000.01, 4500.0, 4500.01, 9000.0, 50000.01]
@@ -27,10 +27,8 @@ LAYOUTS = {
     "sealed_messages": schemas.SEALED_MESSAGE_SCHEMA,
     "feedback_labels": schemas.FEEDBACK_SCHEMA,
     "feature_log": schemas.FEATURE_LOG_SCHEMA,
-    "labelled_history": ", ".join(f"{name} {kind}" for name, kind in schemas.HISTORY_COLUMNS.items()),
-    "card_dataset": (
-        f"row_no bigint, elapsed_seconds double, {' double, '.join(COMPONENTS)} double, amount double, class_label int"
-    ),
+    "labelled_history": schemas.schema_of(schemas.HISTORY_COLUMNS),
+    "card_dataset": schemas.schema_of(schemas.CARD_COLUMNS),
     "upload_lines": "upload_id bigint, line_no bigint, line_text string",
     "feedback_edits": (
         "edit_id bigint, transaction_id string, edit_kind string, amount double, confirmed_fraud int, "
@@ -84,7 +82,7 @@ class _Maker:
         return self.key(2**40, list(range(-2, 25)), [None])
 
     def transaction_id(self, spread: int = 300) -> str | None:
-        return self.key("t1", [f"t{number}" for number in range(spread)], [None, "", "T1", "t1 ", 'é,"😀"\\', "￿"])
+        return self.key("t1", [f"t{number}" for number in range(spread)], [None, "", "T1", "t1 ", 'é,"😀"\\', "\uffff"])
 
     def clock(self, index: int, step: int) -> datetime:
         return at(seconds=(index // 4) * 4 * step + self.pick([0, 0, 0, 10, 9.999999, -20, -400, -30 * step]))
@@ -144,8 +142,9 @@ class _Maker:
             )
             terminal, label = self.key(1, list(range(2, 9)), [None]), self.key(1, [0], [None])
             yield row_no, self.transaction_id(), self.user(), self.amount(), terminal, self.time_text(time), label
-        for row_no, amount in enumerate([10.1, 20.2, -30.3], start=9000):
-            yield row_no, f"two\nlines {row_no}", 30, amount, 1, "2025-03-03 00:00:00", 0
+        hard_ids = ["two\nlines", "two\r\nlines", "a\rb", "#\t", '""', "null"]
+        for row_no, (transaction_id, amount) in enumerate(zip(hard_ids, [10.1, 20.2, -30.3] * 2), start=9000):
+            yield row_no, transaction_id, 30, amount, 1, "2025-03-03 00:00:00", 0
 
     def card_dataset(self):
         for row_no in self.positions(300):

@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from paysieve.operators.ordered import MIN_PIECE_ROWS_SETTING
+from paysieve.plans import training
 from paysieve.session import build_session, temporary_settings
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
@@ -13,7 +15,7 @@ def spark(tmp_path_factory):
         "paysieve-tests",
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -46,6 +48,33 @@ def empty_data(spark, tmp_path_factory):
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def trained(spark, small_data, medium_data, tmp_path_factory):
+    """Gives a full-size training query's result and output folder. The runs go on in the background."""
+    inputs = {
+        training.feedback_loop_cycle: small_data,
+        training.serve_retrained_model_stream: medium_data,
+        training.retrain_daily: medium_data,
+        training.train_weighted_trees: medium_data,
+        training.train_balanced_trees: medium_data,
+        training.train_plain_trees: medium_data,
+        training.train_component_model: medium_data,
+        training.tune_model: medium_data,
+    }
+    folders = {query: str(tmp_path_factory.mktemp(query.__name__)) for query in inputs}
+    pool = ThreadPoolExecutor(max_workers=4)
+    runs = {query: pool.submit(query, spark.newSession(), data, folders[query]) for query, data in inputs.items()}
+    yield lambda query: (runs[query].result(), folders[query])
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def early_training(request):
+    """Boosting mostly waits on small jobs, so it starts first and overlaps with the other tests."""
+    if any("trained" in item.fixturenames for item in request.session.items):
+        request.getfixturevalue("trained")
+
+
 @pytest.fixture
 def tiny_pieces(spark):
     """Cut heavy keys even in tables of a few rows, as would happen to them at scale."""

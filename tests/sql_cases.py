@@ -83,6 +83,7 @@ SQL_OF_QUERY = {
     models.promote_model: models_sql.MODEL_COMPARISON,
     models.model_swap_stream: models_sql.SCHEDULED_MODEL_SCORES,
     scoring.hybrid_verdicts: scoring_sql.HYBRID_VERDICTS,
+    scoring.explain_flagged_payments: scoring_sql.FLAGGED_PAYMENT_CONTRIBUTIONS,
     scoring.recent_verdicts: scoring_sql.RECENT_VERDICTS,
     scoring.user_summary: scoring_sql.USER_SUMMARY,
     scoring.score_transaction_stream: scoring_sql.TIMELY_VERDICTS,

@@ -15,7 +15,7 @@ def test_each_history_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "old + 100%.csv").write_text(
         'Amount,ROW_NO,Branch,Transaction_ID\r\n1.5,1,x," a,""b"""\r\noops,2,y,\r\n'
     )
-    (tmp_path / "new[1].csv").write_text("﻿row_no,terminal_id,amount\n3,77,2.5\n4,,\n")
+    (tmp_path / "new[1].csv").write_text("\ufeffrow_no,terminal_id,amount\n3,77,2.5\n4,,\n")
     loaded = files.read_history_csv(spark, str(tmp_path)).select("row_no", "transaction_id", "amount", "terminal_id")
     assert sorted(loaded.collect()) == [
         (1, ' a,"b"', 1.5, files.LEGACY_TERMINAL_ID),
@@ -25,6 +25,18 @@ def test_each_history_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_files_of_other_systems_are_renamed_and_numbered_in_file_order(spark, tmp_path):
+    (tmp_path / "history.csv").write_text("transaction_id,timestamp\nb,2025-03-03 10:00:00\na,soon\n")
+    history = files.read_history_csv(spark, str(tmp_path / "history.csv"))
+    assert values(history, "time_text", "row_no") == ["2025-03-03 10:00:00", "soon"]
+
+    (tmp_path / "cards.csv").write_text('"Time","V2","Class"\n' + "".join(f'{n},-1.5,"1"\n' for n in range(900)))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        cards = files.read_card_csv(spark, str(tmp_path / "cards.csv"))
+    loaded = cards.orderBy("row_no").select("elapsed_seconds", "v1", "v2", "amount", "class_label")
+    assert loaded.collect() == [(n, None, -1.5, 0.0, 1) for n in range(900)]
+
+
 def test_upload_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, tiny_pieces):
     texts = [f"line {number}" if number % 7 else "" for number in range(1, 2000)]
     (tmp_path / "upload.csv").write_text("\n".join(texts))

@@ -226,3 +226,17 @@ def test_a_row_behind_the_watermark_is_dropped_whole(spark, tmp_path):
 
     counted = run_replay(start_without_tolerance, [replay], str(tmp_path))
     assert sorted(counted.select("seq", "tx_count_1h", "tx_count_24h").collect()) == [(0, 1, 1), (1, 2, 2), (3, 1, 3)]
+
+
+def test_a_scorer_that_forgets_ids_still_drops_redeliveries(spark, awkward_data, tmp_path):
+    times = [(at(), at()), (at(), at(seconds=30)), (at(hours=5), at(hours=5))]
+    payment = {"transaction_id": "x", "user_id": 7, "amount": 1.0}
+    rows = [{"seq": seq, "event_time": sent, "arrived_at": came, **payment} for seq, (sent, came) in enumerate(times)]
+    replay = Replay(table(spark, rows, TRANSACTION_SCHEMA), str(tmp_path / "source"), "arrived_at", cuts=[1])
+    deployment = stored_deployment(spark, awkward_data)
+    start = partial(scoring.start_transaction_scoring, scorer=Scorer(lambda: deployment, forget_ids=True))
+
+    assert values(run_replay(start, [replay], str(tmp_path)), "seq", "seq") == [0, 2]
+    assert values(FeedbackTable(spark, str(tmp_path / "output/feedback")).read(), "transaction_id") == ["x"]
+    for operator in (0, 1):
+        assert spark.read.format("statestore").load(str(tmp_path / "checkpoint/ledger"), operatorId=operator).isEmpty()

@@ -1,6 +1,7 @@
 """Training jobs: held-out accuracy, no leakage from the test period, and models that reload."""
 
-from concurrent.futures import ThreadPoolExecutor
+import math
+import random
 from dataclasses import replace
 from datetime import timedelta
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from paysieve.jobs import training as jobs
 from paysieve.jobs import tuning
 from paysieve.ml import metrics
-from paysieve.ml.boosting import WEIGHTED_TREES, fit_forest
+from paysieve.ml.boosting import BALANCED_TREES, PLAIN_TREES, WEIGHTED_TREES, fit_forest
 from paysieve.ml.deployment import ModelStore
 from paysieve.operators import features, history, verdicts
 from paysieve.operators.look_back import with_look_back
@@ -18,35 +19,16 @@ from paysieve.plans import feedback, training
 from paysieve.plans.common import timed_payments
 from paysieve.plans.feedback_sql import EXPANDED_RECENT_FEEDBACK, MERGED_HISTORY
 from paysieve.plans.training_sql import TIME_SPLIT
-from paysieve.schemas import COMPONENTS, LABEL
+from paysieve.schemas import CARD_COLUMNS, COMPONENTS, LABEL, schema_of
 from paysieve.sources.feedback_table import FeedbackTable
 from paysieve.sources.outputs import BatchLog, Snapshot
 from paysieve.sources.tables import read_table
 from paysieve.streaming.clock import is_timely
-from tests.helpers import assert_same_rows, at, finite_or, records, run_sql, values
+from tests.helpers import assert_same_rows, at, finite_or, records, run_sql, table, values
 
 FEW_TREES = replace(WEIGHTED_TREES, tree_count=4, max_depth=3)
 
 
-@pytest.fixture(scope="module")
-def trained(spark, small_data, medium_data, tmp_path_factory):
-    """Gives a full-size training query's result and output folder. Boosting mostly waits, so the runs overlap."""
-    inputs = {
-        training.serve_retrained_model_stream: medium_data,
-        training.retrain_daily: medium_data,
-        training.feedback_loop_cycle: small_data,
-        training.train_weighted_trees: medium_data,
-        training.train_balanced_trees: medium_data,
-        training.train_plain_trees: medium_data,
-        training.train_component_model: medium_data,
-        training.tune_model: medium_data,
-    }
-    folders = {query: str(tmp_path_factory.mktemp(query.__name__)) for query in inputs}
-    with ThreadPoolExecutor(len(inputs)) as pool:
-        runs = {query: pool.submit(query, spark.newSession(), data, folders[query]) for query, data in inputs.items()}
-        yield lambda query: (runs[query].result(), folders[query])
-
-
 @pytest.mark.parametrize(
     ("query", "least_lift"),
     [
@@ -138,6 +120,24 @@ def test_the_loop_scores_each_payment_once_and_serves_only_winners(spark, traine
     ) == sorted(set(known))
 
 
+def test_a_finished_loop_does_nothing_when_run_again(spark, trained, small_data):
+    report, folder = trained(training.feedback_loop_cycle)
+    assert_same_rows(training.feedback_loop_cycle(spark, small_data, folder), report)
+
+
+@pytest.mark.parametrize("settings", [WEIGHTED_TREES, BALANCED_TREES, PLAIN_TREES], ids=lambda each: each.weighting)
+def test_a_planted_pattern_is_learned_despite_odd_rows(spark, tmp_path, settings):
+    rng, rows = random.Random(6), []
+    for row_no in range(600):
+        is_fraud, odd = rng.random() < 0.15, rng.choice([None, math.nan, math.inf, 1.0])
+        signal = {"v7": rng.gauss(6 * is_fraud, 1), "class_label": 1 if is_fraud else rng.choice([0, None])}
+        rows.append({"row_no": row_no, "v1": odd, "v2": rng.random(), "amount": odd, **signal})
+    examples = jobs.component_examples(table(spark, rows, schema_of(CARD_COLUMNS)), str(tmp_path))
+    scores = jobs.train_model(examples, replace(settings, tree_count=3, max_depth=2), str(tmp_path))
+    assert values(scores, "row_no", "row_no") == list(range(480, 600))
+    assert scores.where("prediction = target_fraud").count() >= 114
+
+
 def test_no_test_label_influences_a_score(spark, small_data, tmp_path):
     timed = timed_payments(spark, small_data)
     honest = jobs.trailing_examples(timed, str(tmp_path))

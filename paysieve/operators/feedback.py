@@ -11,7 +11,7 @@ from paysieve.functions.numbers import draw_index, exact, finite_or, is_finite
 from paysieve.functions.times import DAY, add_seconds, utc_date
 from paysieve.operators import features
 from paysieve.operators.relational import attach, last_per_key, with_costly_column
-from paysieve.schemas import FEATURES, LABEL, SNAPSHOT_KEYS
+from paysieve.schemas import COMPONENTS, FEATURES, LABEL, SNAPSHOT_KEYS
 from paysieve.session import shuffle_partitions
 
 FEEDBACK_DAYS = 7
@@ -20,9 +20,15 @@ _LANES_PER_PARTITION = 16
 
 
 def snapshot_values(df: DataFrame) -> list[Column]:
-    """The snapshot's numbers, named by their keys. What is null, not finite or not in ``df`` is 0."""
-    present = set(df.columns)
-    return [(finite_or(key.lower(), 0.0) if key.lower() in present else F.lit(0.0)).alias(key) for key in SNAPSHOT_KEYS]
+    """The snapshot's numbers, named by their keys. What is null, not finite or not in ``df`` is 0.
+
+    The card components may be columns of their own, or be packed in an array ``components``.
+    """
+    sources = {name: F.col(name) for name in df.columns}
+    if "components" in sources:
+        sources |= {name: sources["components"][index] for index, name in enumerate(COMPONENTS)}
+    values = (finite_or(sources[key], 0.0) if key in sources else F.lit(0.0) for key in map(str.lower, SNAPSHOT_KEYS))
+    return [value.alias(key) for key, value in zip(SNAPSHOT_KEYS, values)]
 
 
 def with_snapshot(df: DataFrame) -> DataFrame:

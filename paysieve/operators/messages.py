@@ -11,8 +11,8 @@ from paysieve.functions.json_text import json_object, json_record
 from paysieve.functions.numbers import finite
 from paysieve.functions.sealing import SealingKeys, seal, token_bytes, unseal
 from paysieve.functions.times import add_seconds, iso_time, parse_time
-from paysieve.operators.relational import with_costly_column
-from paysieve.schemas import PAYLOAD_FIELDS, PAYMENT_FIELDS
+from paysieve.operators.relational import last_per_key, with_costly_column
+from paysieve.schemas import COMPONENTS, PAYLOAD_FIELDS, PAYMENT_FIELDS
 
 CACHE_TTL_SECONDS = 300
 ACCEPTED = "accepted"
@@ -38,6 +38,11 @@ def parse_payloads(df: DataFrame, fields: Iterable[str] = PAYLOAD_FIELDS) -> Dat
     return with_costly_column(typed, "event_time", parse_time("time_text")) if "timestamp" in types else typed
 
 
+def packed_components() -> Column:
+    """The parsed ``v1`` to ``v28`` as one array ``components``; null for the many payloads that have none."""
+    return F.when(F.coalesce(*COMPONENTS).isNotNull(), F.array(*COMPONENTS)).alias("components")
+
+
 def to_messages(payments: DataFrame, keys: SealingKeys | None, issued_at: int | None = None) -> DataFrame:
     """Each payment as ``(seq, msg_key, token)``, keyed by user. Without keys the token is the plain JSON."""
     values = {name: finite(name) if PAYLOAD_FIELDS[name] == "double" else F.col(name) for name in PAYMENT_FIELDS}
@@ -73,7 +78,7 @@ def refused_messages(opened: DataFrame) -> DataFrame:
 
 
 def cache_writes(opened: DataFrame, ttl_seconds: int = CACHE_TTL_SECONDS) -> DataFrame:
-    """One write to the payload cache per accepted message. Of a key's writes, the greatest ``seq`` holds."""
+    """One write to the payload cache per accepted message. See :func:`cache_content` for their effect."""
     return opened.where(F.col("status") == ACCEPTED).select(
         "seq",
         cache_key().alias("cache_key"),
@@ -83,6 +88,11 @@ def cache_writes(opened: DataFrame, ttl_seconds: int = CACHE_TTL_SECONDS) -> Dat
     )
 
 
+def cache_content(writes: DataFrame, at: Column) -> DataFrame:
+    """What the payload cache holds at a time: each key's last write until then, unless that has expired."""
+    return last_per_key(writes.where(F.col("stored_at") <= at), ["cache_key"], ["seq"]).where(F.col("expires_at") > at)
+
+
 def ready_notices(opened: DataFrame) -> DataFrame:
     """One notice per accepted message. It names the payment but carries neither amount nor location."""
     notice = json_record("transaction_id", F.col("time_text").alias("timestamp"), "user_id", F.lit(True).alias("ready"))

@@ -35,13 +35,19 @@ REPORT_COLUMNS = (
 )
 
 
+def _versions(rows: DataFrame, arrival: Sequence[str]) -> list[str]:
+    """Of two versions that arrived together, as when a payment is scored again, the one being merged is later."""
+    return [*arrival, "is_new"] if "is_new" in rows.columns else [*arrival]
+
+
 def flagged_only(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("is_fraud") == 1)
 
 
 def recent_verdicts(verdicts: DataFrame, arrival: Sequence[str] = ("seq",), limit: int = RECENT_ROWS) -> DataFrame:
     """The report columns of the newest verdicts by event time; an id's last version wins."""
-    latest = last_per_key(verdicts.select(*REPORT_COLUMNS, *arrival), ["transaction_id"], arrival)
+    versions = _versions(verdicts, arrival)
+    latest = last_per_key(verdicts.select(*REPORT_COLUMNS, *versions), ["transaction_id"], versions)
     return top_rows(latest, [F.desc("event_time"), "transaction_id"], limit, "feed_rank")
 
 
@@ -50,14 +56,15 @@ def priority_alerts(
 ) -> DataFrame:
     """The flagged payments above an amount that arrived last; an id's first version stays."""
     urgent = flagged_only(verdicts).where(finite("amount") > above)
-    first = first_per_key(urgent, ["transaction_id"], arrival)
+    first = first_per_key(urgent, ["transaction_id"], _versions(urgent, arrival))
     return top_rows(first, [F.desc(name) for name in arrival], limit, "alert_rank")
 
 
 def latest_features(log: DataFrame, arrival: Sequence[str] = ("seq",)) -> DataFrame:
     """Every transaction's last logged model inputs."""
-    inputs = log.select("transaction_id", *arrival, *(name for name in FEATURES if name in log.columns))
-    return last_per_key(inputs.where(F.col("transaction_id").isNotNull()), ["transaction_id"], arrival)
+    versions = _versions(log, arrival)
+    inputs = log.select("transaction_id", *versions, *(name for name in FEATURES if name in log.columns))
+    return last_per_key(inputs.where(F.col("transaction_id").isNotNull()), ["transaction_id"], versions)
 
 
 def trim_feature_log(log: DataFrame, arrival: Sequence[str] = ("seq",), limit: int = FEATURE_LOG_ROWS) -> DataFrame:

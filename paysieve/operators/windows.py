@@ -19,6 +19,9 @@ from paysieve.session import shuffle_partitions
 WINDOW_MINUTES = 60
 LATENESS_SECONDS = 60
 
+# Where nobody waits for a window, blocks are large enough that few payments fall into two.
+BACKFILL_BLOCK_WINDOWS = 240
+
 RUN_KEYS = ("user_id", "block", "first_window", "last_window")
 
 
@@ -86,9 +89,9 @@ def unroll_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def sliding_velocity(payments: DataFrame, last_seen: Sequence[str] = (), block_windows: int = 240) -> DataFrame:
+def sliding_velocity(payments: DataFrame, last_seen: Sequence[str] = ()) -> DataFrame:
     """All windows of the payments that have a user and a time, however late they arrived."""
-    runs = with_window_runs(payments.dropna(subset=["user_id", "event_time"]), block_windows)
+    runs = with_window_runs(payments.dropna(subset=["user_id", "event_time"]), BACKFILL_BLOCK_WINDOWS)
     return unroll_runs(runs.groupBy(*RUN_KEYS).agg(*run_totals(last_seen)))
 
 

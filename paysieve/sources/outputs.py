@@ -9,8 +9,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paysieve.operators.relational import union_all
 from paysieve.session import empty_table
 from paysieve.sources import folders
 
@@ -58,7 +60,7 @@ class Snapshot:
         while self._keep is not None and len(self._published) > self._keep:
             self._published.popleft().remove()
 
-    def covers(self, version: int | None) -> bool:
+    def _covers(self, version: int | None) -> bool:
         """Whether that version, or a later one, has been published."""
         current = None if version is None else self.version()
         return current is not None and current >= version
@@ -68,16 +70,17 @@ class Snapshot:
 
         A stream passes its batch id as ``version``, so that a replayed batch publishes nothing.
         """
-        if not self.covers(version):
+        if not self._covers(version):
             with self.publishing(version) as folder:
                 df.write.format(self._format).options(**_FORMAT_OPTIONS[self._format]).save(folder)
         return self.read(df.schema)
 
     def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], version: int | None = None) -> DataFrame:
-        """Publish what ``reduce`` makes of the current content and the new ``rows`` together."""
+        """Publish what ``reduce`` makes of the current content and the ``rows``, which it sees marked ``is_new``."""
         merged = reduce(rows)
         if self.version() is not None:
-            merged = reduce(rows.unionByName(self.read(merged.schema), allowMissingColumns=True))
+            stored = self.read(merged.schema).withColumn("is_new", F.lit(False))
+            merged = reduce(union_all(rows.withColumn("is_new", F.lit(True)), stored)).drop("is_new")
         return self.publish(merged, version)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:

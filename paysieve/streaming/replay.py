@@ -15,6 +15,7 @@ from paysieve.functions.columns import array_literal
 from paysieve.functions.times import MICROS
 from paysieve.operators.ordered import with_bin
 from paysieve.operators.relational import union_all
+from paysieve.operators.windows import BACKFILL_BLOCK_WINDOWS
 from paysieve.session import STATE_STORE_SETTINGS, shuffle_partitions, temporary_settings
 from paysieve.sources import folders
 from paysieve.sources.topics import read_folder
@@ -23,6 +24,7 @@ from paysieve.streaming.job import StreamJob, StreamSettings
 
 _PORTION_ROWS_PER_CORE = 250_000
 _MIN_PARTITION_ROWS = 5_000
+_MIN_SHARDS = 8
 _SHARD_ROWS = 1_000
 
 
@@ -43,50 +45,55 @@ class Replay:
     ):
         self.spark = log.sparkSession
         self.rows = log.count()
-        self._log, self._clock = log, clock
-        self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
-
-        cuts = sorted(self._even_cuts(order) if cuts is None else cuts)
-        self._portions = with_bin(log, "portion", order, array_literal(cuts, "bigint"), len(cuts))
+        self._schema = log.schema
+        self._clock = clock
+        self._folder = folder
+        self._waiting = f"{folder}/waiting"
+        self._inbox = f"{folder}/inbox"
         if not folders.exists(self.spark, self._waiting):
-            rows = self._portions
-            if clock:
-                rows = union_all(rows, self._end_marker().withColumn("portion", F.lit(len(cuts))))
-            with folders.staged(self.spark, self._waiting) as staging:
-                rows.write.partitionBy("portion").parquet(staging.path)
+            self._stage(log, order, self._even_cuts(log, order) if cuts is None else sorted(cuts))
         folders.create(self.spark, self._inbox)
 
+    def _even_cuts(self, log: DataFrame, order: str) -> list[int]:
+        portions = max(2, math.ceil(self.rows / (_PORTION_ROWS_PER_CORE * self.spark.sparkContext.defaultParallelism)))
+        fractions = array_literal((step / portions for step in range(1, portions)), "double")
+        return log.agg(F.percentile_approx(order, fractions, 100 * portions)).first()[0] or []
+
+    def _stage(self, log: DataFrame, order: str, cuts: Sequence[int]) -> None:
+        rows = with_bin(log, "portion", order, array_literal(cuts, "bigint"), len(cuts))
+        if self._clock:
+            rows = union_all(rows, self._end_marker().withColumn("portion", F.lit(len(cuts))))
+        with folders.staged(self.spark, self._waiting) as staging:
+            rows.write.partitionBy("portion").parquet(staging.path)
+
     def _end_marker(self) -> DataFrame:
         return self.spark.range(0, 1, numPartitions=1).select(end_of_log().alias(self._clock))
 
     def _waiting_portions(self) -> list[int]:
         return folders.numbered_children(self.spark, self._waiting, "portion")
 
-    def _even_cuts(self, order: str) -> list[int]:
-        portions = max(2, math.ceil(self.rows / (_PORTION_ROWS_PER_CORE * self.spark.sparkContext.defaultParallelism)))
-        fractions = [step / portions for step in range(1, portions)]
-        return self._log.agg(F.percentile_approx(order, fractions, 100 * portions)).first()[0] or []
-
     @cached_property
     def disorder_seconds(self) -> int:
         """How far the clock ever falls back from one portion to a later one, measured rather than assumed."""
         if self._clock is None:
             return 0
+        staged = self.spark.read.schema(self._schema).parquet(self._folder, recursiveFileLookup=True)
+        portion = F.regexp_extract("_metadata.file_path", r"portion=(\d+)/[^/]*$", 1).cast("int")
         micros = F.unix_micros(self._clock)
+        spans = staged.where(F.col(self._clock) < end_of_log()).groupBy(portion).agg(F.min(micros), F.max(micros))
         newest, worst = -math.inf, 0
-        spans = self._portions.groupBy("portion").agg(F.min(micros), F.max(micros)).collect()
-        for _, earliest, latest in sorted(spans):
+        for _, earliest, latest in sorted(spans.collect()):
             worst, newest = max(worst, newest - earliest), max(newest, latest)
         return math.ceil(worst / MICROS)
 
     def stream(self) -> DataFrame:
-        return read_folder(self.spark, self._inbox, self._log.schema)
+        return read_folder(self.spark, self._inbox, self._schema)
 
     def release(self, up_to: float = math.inf) -> bool:
         """Move the next portion into the inbox; False if none is left, or none with a number ``up_to`` that."""
         waiting = [portion for portion in self._waiting_portions() if portion <= up_to]
         if waiting:
-            folders.move(self.spark, f"{self._waiting}/portion={waiting[0]}", f"{self._inbox}/{waiting[0]}")
+            folders.move(self.spark, f"{self._waiting}/portion={waiting[0]}", f"{self._inbox}/portion={waiting[0]}")
         return bool(waiting)
 
     def repeat_end_marker(self) -> None:
@@ -105,8 +112,8 @@ def start_replay(start: Callable[..., StreamJob], replays: Sequence[Replay], fol
         checkpoint=f"{folder}/checkpoint",
         trigger_seconds=0,
         disorder_seconds=max(replay.disorder_seconds for replay in replays),
-        window_block=240,
-        state_shards=max(shuffle_partitions(spark), rows // _SHARD_ROWS),
+        window_block=BACKFILL_BLOCK_WINDOWS,
+        state_shards=_MIN_SHARDS + rows // _SHARD_ROWS,
     )
     # Every state partition commits files in every batch, and adaptive execution cannot merge them.
     most = min(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)

@@ -90,8 +90,10 @@ def test_gateway_refuses_stores_and_announces(spark, sealed_data):
     assert details[:3] == [("a", 7, "soon", False), ("a", None, None, True), ("A", None, None, True)]
     assert set(details[3:]) == {(None,) * 4}
 
-    write = records(spark.read.parquet(str(folder / "run/output/payloads")), "seq")[0]
-    assert (write["cache_key"], write["expires_at"]) == ("tx:a", at(seconds=300))
+    writes = spark.read.parquet(str(folder / "run/output/payloads"))
+    for second, held in {0: {"tx:a": 0}, 300: {"tx:a": 1, "tx:A": 2}, 301: {"tx:A": 2}}.items():
+        content = messages.cache_content(writes, F.lit(at(seconds=second)))
+        assert dict(content.select("cache_key", "seq").collect()) == held
     notice = values(spark.read.parquet(str(folder / "run/output/notices")), "notice", "seq")[0]
     assert json.loads(notice) == {"transaction_id": "a", "timestamp": "soon", "user_id": 7, "ready": True}
 

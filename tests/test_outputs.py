@@ -12,11 +12,11 @@ from paysieve.operators import views
 from paysieve.plans import feedback as feedback_plans
 from paysieve.plans import scoring, scoring_sql
 from paysieve.plans.features_sql import SERVING_FEATURES
-from paysieve.schemas import SNAPSHOT_KEYS
+from paysieve.schemas import SNAPSHOT_KEYS, TRANSACTION_SCHEMA
 from paysieve.sources import folders
 from paysieve.sources.outputs import BatchLog, Snapshot
 from paysieve.sources.tables import read_table
-from tests.helpers import assert_same_rows, finite_or, records, run_sql, values
+from tests.helpers import assert_same_rows, finite_or, records, run_sql, table, values
 
 
 def test_a_failed_write_leaves_the_last_version_readable(spark, tmp_path):
@@ -71,6 +71,16 @@ def test_merging_portions_into_a_view_equals_merging_all_at_once(spark, awkward_
     assert_same_rows(merged, view(log))
 
 
+def test_a_rescored_payment_replaces_its_recent_verdict_but_not_its_alert(spark, tmp_path):
+    schema = f"{TRANSACTION_SCHEMA}, is_fraud int, fraud_reason string, distance_km double"
+    for view, kept in [(views.recent_verdicts, "third"), (views.priority_alerts, "first")]:
+        stored = Snapshot(spark, str(tmp_path / kept), "json")
+        for reason in ("first", "second", "third"):
+            verdict = {"seq": 1, "transaction_id": "x", "amount": 60_000.0, "is_fraud": 1, "fraud_reason": reason}
+            merged = stored.merge(table(spark, [verdict], schema), view)
+        assert values(merged, "fraud_reason") == [kept]
+
+
 def test_feedback_insert_adds_absent_ids_once(spark, awkward_data, tmp_path):
     first = scoring.write_feedback(spark, awkward_data, str(tmp_path))
     kept = first.where("NOT is_new").drop("is_new")

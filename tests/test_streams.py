@@ -152,8 +152,9 @@ def test_the_scorer_keeps_feedback_views_and_totals_exact_through_crashes(spark,
 
 def test_a_payment_scored_in_many_windows_is_fed_back_once(spark, crashed):
     scored, _, folder = crashed("notice_scoring")
-    fed_back = values(FeedbackTable(spark, str(folder / "output/feedback")).read(), "transaction_id")
-    assert sorted(fed_back) == sorted(set(filter(None, values(scored, "transaction_id"))))
+    feedback = FeedbackTable(spark, str(folder / "output/feedback")).read()
+    assert sorted(values(feedback, "transaction_id")) == sorted(set(filter(None, values(scored, "transaction_id"))))
+    assert {json.loads(snapshot)["V3"] for snapshot in values(feedback, "features_json")} == {0, 1}
 
 
 def test_monitors_publish_their_latest_figures(spark, crashed):

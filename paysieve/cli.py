@@ -7,10 +7,12 @@ A message source or target is a folder or kafka://SERVERS/TOPIC.
 import argparse
 import importlib
 import logging
+import signal
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
+from threading import Event
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,8 +62,10 @@ def _payments(spark: SparkSession, location: str, config: Config) -> DataFrame:
     return topics.read_folder(spark, location, schemas.TRANSACTION_SCHEMA)
 
 
-def _history(spark: SparkSession, location: str) -> DataFrame:
-    return files.read_history_csv(spark, location) if location.endswith(".csv") else spark.read.parquet(location)
+def _labelled(spark: SparkSession, location: str, read_csv: Callable = files.read_history_csv) -> DataFrame:
+    if location.endswith(".csv"):
+        return folders.materialize(read_csv(spark, location), "loaded")
+    return spark.read.parquet(location)
 
 
 def _feedback(spark: SparkSession, location: str | None) -> DataFrame | None:
@@ -89,7 +93,7 @@ def _deployment(spark: SparkSession, args: Namespace) -> Callable[[], Deployment
         if args.model is None:
             raise ValueError("give --history, or as --model a model store that has its own user profiles")
         return ModelStore(spark, args.model).load
-    profiles = folders.materialize(user_profiles(_history(spark, args.history)), "profiles")
+    profiles = folders.materialize(user_profiles(_labelled(spark, args.history)), "profiles")
     deployment = Deployment(_model(spark, args.model) if args.model else None, profiles)
     return lambda: deployment
 
@@ -141,13 +145,13 @@ def watch(spark: SparkSession, args: Namespace, config: Config) -> StreamJob:
 
 def assemble(spark: SparkSession, args: Namespace, config: Config) -> None:
     """Store anonymised card data and the last week's feedback as one history under OUTPUT/history."""
-    cards = files.read_card_csv(spark, args.cards) if args.cards.endswith(".csv") else spark.read.parquet(args.cards)
+    cards = _labelled(spark, args.cards, files.read_card_csv)
     training.assemble_history(cards, _feedback(spark, args.feedback), args.output)
 
 
 def retrain(spark: SparkSession, args: Namespace, config: Config) -> DataFrame:
     """Run the daily training job and publish the model under OUTPUT/model."""
-    training.retrain(_history(spark, args.history), _feedback(spark, args.feedback), args.output, config.training)
+    training.retrain(_labelled(spark, args.history), _feedback(spark, args.feedback), args.output, config.training)
     return BatchLog(spark, f"{args.output}/metrics").read()
 
 
@@ -190,6 +194,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _stop_on_signal() -> Event:
+    stop = Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: stop.set())
+    return stop
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     config = load_config(args.config)
@@ -201,6 +212,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         outcome = args.run(spark, args, config)
         if isinstance(outcome, StreamJob):
             with outcome:
-                outcome.await_termination()
+                outcome.run_until(_stop_on_signal())
         elif outcome is not None:
             outcome.show(truncate=60)

@@ -2,19 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.jobs.training import Examples
+from paysieve.jobs.training import Examples, model_store
 from paysieve.ml import metrics
-from paysieve.ml.boosting import WEIGHTED_TREES, TreeSettings, fit_forest
-from paysieve.ml.deployment import Deployment, ModelStore
+from paysieve.ml.boosting import WEIGHTED_TREES, TreeSettings, fit_forests
+from paysieve.ml.deployment import Deployment
 from paysieve.ml.model import Model
 from paysieve.schemas import LABEL
-from paysieve.session import concurrently, literal_table
+from paysieve.session import literal_table
 from paysieve.sources.outputs import BatchLog, Snapshot
 
 DEFAULT_TRIALS = tuple(
@@ -31,8 +30,7 @@ def fit_trials(examples: Examples, trials: Sequence[TreeSettings]) -> list[Model
     longest: dict[TreeSettings, TreeSettings] = {}
     for trial in sorted(trials, key=lambda trial: trial.tree_count):
         longest[replace(trial, tree_count=0)] = trial
-    fits = [partial(fit_forest, examples.train, examples.features, trial) for trial in longest.values()]
-    forests = dict(zip(longest, concurrently(examples.table.sparkSession, fits)))
+    forests = dict(zip(longest, fit_forests(examples.train, examples.features, list(longest.values()))))
 
     def first_trees(trial: TreeSettings) -> Model:
         forest = forests[replace(trial, tree_count=0)]
@@ -67,5 +65,5 @@ def tune(examples: Examples, out_dir: str, trials: Sequence[TreeSettings] = DEFA
     best = Snapshot(spark, f"{out_dir}/best_settings", "json").publish(recorded.where("is_best")).first()
     if best is not None:
         winner = replace(models[best.trial_no - 1], threshold=best.threshold)
-        ModelStore(spark, f"{out_dir}/model").publish(Deployment(winner, examples.profiles, "trailing"))
+        model_store(spark, out_dir).publish(Deployment(winner, examples.profiles, "trailing"))
     return recorded

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from paysieve.ml.forest import Forest, Tree
 from paysieve.ml.splitting import class_balance
 from paysieve.schemas import LABEL
+from paysieve.session import concurrently
 from paysieve.sources.folders import enable_checkpoints, scratch_path
 
 # Every tree level is one job, so small inputs get few tasks and large ones get tasks that fit in memory.
@@ -54,27 +56,41 @@ def row_weight(weighting: str, balance: Row) -> Column:
     return F.when(F.col(LABEL) == 1, fraud).otherwise(other).cast("double")
 
 
-def fit_forest(training: DataFrame, features: Sequence[str], settings: TreeSettings) -> Forest:
-    """Boost on rows with finite ``features`` and a 0/1 ``target_fraud``."""
+def fit_forests(training: DataFrame, features: Sequence[str], settings: Sequence[TreeSettings]) -> list[Forest]:
+    """Boost one forest per setting, side by side, on rows with finite ``features`` and a 0/1 ``target_fraud``."""
     spark = training.sparkSession
     balance = class_balance(training).first()
-    rows = balance.train_rows
-    if rows == 0:
-        return Forest((), tuple(features))
+    if balance.train_rows == 0:
+        return [Forest((), tuple(features)) for _ in settings]
+    vectors = _as_vectors(training, features, balance.train_rows)
 
+    def fit(chosen: TreeSettings) -> Forest:
+        weighted = vectors.withColumn("weight", row_weight(chosen.weighting, balance))
+        return to_forest(spark, _learner(chosen).fit(weighted), features)
+
+    return concurrently(spark, [partial(fit, chosen) for chosen in settings])
+
+
+def _as_vectors(training: DataFrame, features: Sequence[str], rows: int) -> DataFrame:
+    """The rows as MLlib input, checkpointed in a fixed order so that a retried task samples the same rows.
+
+    Stored models compare 32-bit floats, so the trees are grown on the values that they will be given.
+    """
+    spark = training.sparkSession
     enable_checkpoints(spark)
     tasks = max(2, min(rows // _MIN_TASK_ROWS, spark.sparkContext.defaultParallelism), rows // _MAX_TASK_ROWS)
-    # Stored models compare 32-bit floats, so the trees are grown on the values that they will be given.
-    inputs = F.array(*(F.col(name).cast("float").cast("double") for name in features))
-    examples = (
+    inputs = F.array(*(F.col(name).cast("float") for name in features))
+    return (
         training.select(inputs.alias("inputs"), LABEL)
         .repartition(tasks)
         .sortWithinPartitions("inputs", LABEL)
         .select(array_to_vector("inputs").alias("features"), LABEL)
-        .withColumn("weight", row_weight(settings.weighting, balance))
         .checkpoint()
     )
-    learner = GBTClassifier(
+
+
+def _learner(settings: TreeSettings) -> GBTClassifier:
+    return GBTClassifier(
         labelCol=LABEL,
         weightCol="weight",
         maxIter=settings.tree_count,
@@ -86,7 +102,6 @@ def fit_forest(training: DataFrame, features: Sequence[str], settings: TreeSetti
         maxBins=settings.bins,
         seed=settings.seed,
     )
-    return to_forest(spark, learner.fit(examples), features)
 
 
 def to_forest(spark: SparkSession, fitted: GBTClassificationModel, features: Sequence[str]) -> Forest:

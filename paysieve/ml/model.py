@@ -122,7 +122,7 @@ def load_models(table: DataFrame, newest: int | None = None, feature_names: Sequ
             Model(
                 forests=tuple(Forest.from_json(member["model_json"], feature_names) for member in members),
                 weights=tuple(member.get("weight", 1.0) for member in members),
-                scaler=AmountScaler(members[0]["amount_median"], members[0]["amount_iqr"] or 1.0),
+                scaler=AmountScaler.from_row(members[0]),
                 threshold=members[0]["threshold"],
                 version=version,
             )

@@ -1,9 +1,10 @@
 """Scaling amounts by their median and interquartile range, which outliers cannot move."""
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import ColumnLike, column
@@ -20,6 +21,11 @@ class AmountScaler:
     median: float | None = 0.0
     iqr: float | None = 1.0
 
+    @classmethod
+    def from_row(cls, saved: Row | Mapping[str, float | None]) -> "AmountScaler":
+        """The scaler in a row of a saved scaler or of a model table. A range of 0 counts as 1."""
+        return cls(saved["amount_median"], saved["amount_iqr"] or 1.0)
+
     def columns(self) -> list[Column]:
         return [
             F.lit(self.median).cast("double").alias("amount_median"),

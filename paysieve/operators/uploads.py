@@ -14,34 +14,32 @@ from paysieve.functions.csv_text import cell_text, number_text, split_cells
 from paysieve.functions.numbers import exact, mean
 from paysieve.functions.times import HOUR, is_high_risk_hour, parse_time, time_label
 from paysieve.operators.look_back import LookBack, with_look_back
-from paysieve.operators.relational import attach, union_all, with_costly_column
+from paysieve.operators.relational import attach, with_costly_column
 from paysieve.schemas import LABEL
 
 REQUIRED_COLUMNS = ("transaction_id", "user_id", "amount", "timestamp")
 
+_ALL_REQUIRED = ",".join(REQUIRED_COLUMNS)
 _USER_IN_UPLOAD = ("upload_id", "user_id")
 
 
-def upload_headers(lines: DataFrame) -> DataFrame:
-    """Each header's column ``names``, and the required ones that it lacks as ``missing_columns``."""
+def _with_header(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the column ``names`` of each row's upload, its ``missing_columns``, and whether it ``is_accepted``.
+
+    An upload without a header lacks every column.
+    """
     names = F.transform(split_cells("line_text"), lambda name: F.coalesce(cell_text(name), F.lit("")))
-    missing = reason_text([(~F.array_contains("names", name), name) for name in REQUIRED_COLUMNS], ",")
+    lacking = reason_text([(~F.array_contains("names", name), name) for name in REQUIRED_COLUMNS], ",")
     headers = lines.where(F.col("line_no") == 0).select("upload_id", names.alias("names"))
-    return headers.withColumn("missing_columns", missing)
-
-
-def upload_verdicts(lines: DataFrame) -> DataFrame:
-    """Per upload, whether it can be audited. An upload without a header lacks every column."""
-    uploads = lines.select("upload_id").distinct().join(upload_headers(lines), "upload_id", "left")
-    missing = F.coalesce("missing_columns", F.lit(",".join(REQUIRED_COLUMNS)))
-    return uploads.select("upload_id", (missing == "").alias("is_accepted"), missing.alias("missing_columns"))
+    return (
+        attach(rows, headers.withColumn("missing_columns", lacking), ["upload_id"])
+        .fillna({"missing_columns": _ALL_REQUIRED})
+        .withColumn("is_accepted", F.col("missing_columns") == "")
+    )
 
 
-def refused_uploads(lines: DataFrame) -> DataFrame:
-    """The uploads that cannot be audited, each with a message for its sender."""
-    message = F.format_string(f"Missing columns: %s. Required: {','.join(REQUIRED_COLUMNS)}", "missing_columns")
-    refused = upload_verdicts(lines).where(~F.col("is_accepted"))
-    return refused.select("upload_id", "missing_columns", message.alias("message"))
+def _is_data_line() -> Column:
+    return (F.col("line_no") != 0) & (F.col("line_text") != "")
 
 
 def _cell(name: Column | str) -> Column:
@@ -49,14 +47,8 @@ def _cell(name: Column | str) -> Column:
     return F.get("cells", F.array_position("names", name).cast("int") - 1)
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
-    return lines.where((F.col("line_no") != 0) & (F.col("line_text") != ""))
-
-
-def _read_cells(lines: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
-    """The data lines of accepted uploads, with the text of the required and the ``optional`` cells."""
-    accepted = upload_headers(lines).where(F.col("missing_columns") == "").select("upload_id", "names")
-    named = attach(_data_lines(lines), accepted, ["upload_id"], "inner")
+def _with_cells(named: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
+    """Add the text of the required and the ``optional`` cells, and ``event_time``. A bad amount is null."""
     wanted = [*REQUIRED_COLUMNS, *optional]
     texts = (
         with_costly_column(named, "cells", split_cells("line_text"))
@@ -67,23 +59,23 @@ def _read_cells(lines: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
     return with_costly_column(texts, "event_time", parse_time("timestamp"))
 
 
+def refused_uploads(lines: DataFrame) -> DataFrame:
+    """The uploads that cannot be audited, each with a message for its sender."""
+    message = F.format_string(f"Missing columns: %s. Required: {_ALL_REQUIRED}", "missing_columns")
+    refused = _with_header(lines.select("upload_id").distinct(), lines).where(~F.col("is_accepted"))
+    return refused.select("upload_id", "missing_columns", message.alias("message"))
+
+
 def validate_uploads(lines: DataFrame) -> DataFrame:
-    """Per upload: its verdict, its number of data lines, and how many have an unusable time or amount."""
-    has_time = F.col("event_time").isNotNull()
-    faults = _read_cells(lines).select(
-        "upload_id", (~has_time).alias("bad_time"), (has_time & F.col("amount").isNull()).alias("bad_amount")
-    )
-    counted = _data_lines(lines).select("upload_id", F.lit(True).alias("is_data"))
-    is_accepted = F.max("is_accepted")
+    """Per upload: whether it can be audited, its data lines, and how many have an unusable time or amount."""
+    is_data, has_time, is_accepted = _is_data_line(), F.col("event_time").isNotNull(), F.col("is_accepted")
     return (
-        union_all(upload_verdicts(lines), counted, faults)
-        .groupBy("upload_id")
+        _with_cells(_with_header(lines, lines))
+        .groupBy("upload_id", "is_accepted", "missing_columns")
         .agg(
-            is_accepted.alias("is_accepted"),
-            F.max("missing_columns").alias("missing_columns"),
-            F.count_if("is_data").alias("data_lines"),
-            F.when(is_accepted, F.count_if("bad_time")).alias("bad_time_lines"),
-            F.when(is_accepted, F.count_if("bad_amount")).alias("bad_amount_lines"),
+            F.count_if(is_data).alias("data_lines"),
+            F.when(is_accepted, F.count_if(is_data & ~has_time)).alias("bad_time_lines"),
+            F.when(is_accepted, F.count_if(is_data & has_time & F.col("amount").isNull())).alias("bad_amount_lines"),
         )
     )
 
@@ -95,10 +87,11 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
     has no such column.
     """
     extra_names = F.array_except("names", F.lit([*REQUIRED_COLUMNS, ""]))
-    extra_cells = F.transform(extra_names, lambda name: F.struct(name, _cell(name)))
+    extra_cells = F.map_from_entries(F.transform(extra_names, lambda name: F.struct(name, _cell(name))))
     has_terminal = F.array_contains("names", "terminal_id")
+    accepted = _with_header(lines.where(_is_data_line()), lines).where("is_accepted")
     return (
-        _read_cells(lines, optional=("terminal_id", "notes"))
+        _with_cells(accepted, optional=("terminal_id", "notes"))
         .where(F.col("event_time").isNotNull())
         .select(
             "upload_id",
@@ -110,7 +103,7 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
             "event_time",
             F.when(has_terminal, F.col("terminal_id")).otherwise("0").alias("terminal_id"),
             "notes",
-            F.transform_values(F.map_from_entries(extra_cells), lambda _, cell: cell_text(cell)).alias("extra_cells"),
+            F.transform_values(extra_cells, lambda _, cell: cell_text(cell)).alias("extra_cells"),
         )
     )
 
@@ -130,15 +123,10 @@ def with_upload_features(parsed: DataFrame) -> DataFrame:
 
 def as_detections(hits: DataFrame, parsed: DataFrame) -> DataFrame:
     """Add the columns of the training layout to audit hits. The sender's own count is not trusted."""
-    return (
-        with_upload_average(hits, parsed)
-        .drop("avg_amount")
-        .withColumns(
-            {
-                "time_label": time_label("event_time"),
-                "tx_count_1h": F.col("batch_velocity"),
-                "is_high_risk_hr": flag(is_high_risk_hour("event_time")),
-                LABEL: F.lit(1),
-            }
-        )
-    )
+    training = {
+        "time_label": time_label("event_time"),
+        "tx_count_1h": F.col("batch_velocity"),
+        "is_high_risk_hr": flag(is_high_risk_hour("event_time")),
+        LABEL: F.lit(1),
+    }
+    return with_upload_average(hits, parsed).drop("avg_amount").withColumns(training)

@@ -86,9 +86,8 @@ def read_card_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _numbered(loaded: DataFrame) -> DataFrame:
-    """Store the rows, giving those without a ``row_no`` one in file order, below any that a file would hold."""
-    made_up = F.monotonically_increasing_id() - 2**62
-    return materialize(loaded.withColumn("row_no", F.coalesce("row_no", made_up)), "loaded")
+    """Give the rows that have no ``row_no`` one in file order, below any that a file would hold."""
+    return loaded.withColumn("row_no", F.coalesce("row_no", F.monotonically_increasing_id() - 2**62))
 
 
 def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:

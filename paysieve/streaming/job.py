@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -50,10 +51,11 @@ class StreamJob:
         for query in self.queries:
             query.processAllAvailable()
 
-    def await_termination(self) -> None:
-        """Wait until one of the queries stops, and raise its error if it failed."""
-        while not any(query.awaitTermination(1) for query in self.queries):
-            pass
+    def run_until(self, stop: Event) -> None:
+        """Wait until ``stop`` is set or one of the queries ends; a failed query raises its error."""
+        while not stop.is_set():
+            if any(query.awaitTermination(1) for query in self.queries):
+                return
 
     def stop(self) -> None:
         for query in self.queries:

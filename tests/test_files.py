@@ -32,9 +32,9 @@ def test_files_of_other_systems_are_renamed_and_numbered_in_file_order(spark, tm
 
     (tmp_path / "cards.csv").write_text('"Time","V2","Class"\n' + "".join(f'{n},-1.5,"1"\n' for n in range(900)))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        cards = files.read_card_csv(spark, str(tmp_path / "cards.csv"))
-    loaded = cards.orderBy("row_no").select("elapsed_seconds", "v1", "v2", "amount", "class_label")
-    assert loaded.collect() == [(n, None, -1.5, 0.0, 1) for n in range(900)]
+        cards = files.read_card_csv(spark, str(tmp_path / "cards.csv")).orderBy("row_no")
+        loaded = cards.select("elapsed_seconds", "v1", "v2", "amount", "class_label").collect()
+    assert loaded == [(n, None, -1.5, 0.0, 1) for n in range(900)]
 
 
 def test_upload_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, tiny_pieces):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paysieve.jobs import training as jobs
 from paysieve.jobs import tuning
 from paysieve.ml import metrics
-from paysieve.ml.boosting import BALANCED_TREES, PLAIN_TREES, WEIGHTED_TREES, fit_forest
+from paysieve.ml.boosting import BALANCED_TREES, PLAIN_TREES, WEIGHTED_TREES, fit_forests
 from paysieve.ml.deployment import ModelStore
 from paysieve.operators import features, history, verdicts
 from paysieve.operators.look_back import with_look_back
@@ -154,7 +154,7 @@ def test_a_trial_cut_from_a_longer_fit_equals_its_own_fit(spark, small_data, tmp
     examples = jobs.trailing_examples(timed_payments(spark, small_data), str(tmp_path))
     short = replace(FEW_TREES, tree_count=2)
     cut = tuning.fit_trials(examples, [short, FEW_TREES])[0]
-    own = replace(cut, forests=(fit_forest(examples.train, examples.features, short),))
+    own = replace(cut, forests=tuple(fit_forests(examples.train, examples.features, [short])))
     assert_same_rows(cut.score(examples.test), own.score(examples.test))
 
 

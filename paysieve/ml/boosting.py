@@ -1,5 +1,6 @@
 """Fitting gradient-boosted trees with MLlib, and converting them to the layout of stored models."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -62,7 +63,9 @@ def fit_forests(training: DataFrame, features: Sequence[str], settings: Sequence
     balance = class_balance(training).first()
     if balance.train_rows == 0:
         return [Forest((), tuple(features)) for _ in settings]
-    vectors = _as_vectors(training, features, balance.train_rows)
+    cores_per_fit = math.ceil(spark.sparkContext.defaultParallelism / len(settings))
+    tasks = max(2, min(balance.train_rows // _MIN_TASK_ROWS, cores_per_fit), balance.train_rows // _MAX_TASK_ROWS)
+    vectors = _as_vectors(training, features, tasks)
 
     def fit(chosen: TreeSettings) -> Forest:
         weighted = vectors.withColumn("weight", row_weight(chosen.weighting, balance))
@@ -71,14 +74,12 @@ def fit_forests(training: DataFrame, features: Sequence[str], settings: Sequence
     return concurrently(spark, [partial(fit, chosen) for chosen in settings])
 
 
-def _as_vectors(training: DataFrame, features: Sequence[str], rows: int) -> DataFrame:
+def _as_vectors(training: DataFrame, features: Sequence[str], tasks: int) -> DataFrame:
     """The rows as MLlib input, checkpointed in a fixed order so that a retried task samples the same rows.
 
     Stored models compare 32-bit floats, so the trees are grown on the values that they will be given.
     """
-    spark = training.sparkSession
-    enable_checkpoints(spark)
-    tasks = max(2, min(rows // _MIN_TASK_ROWS, spark.sparkContext.defaultParallelism), rows // _MAX_TASK_ROWS)
+    enable_checkpoints(training.sparkSession)
     inputs = F.array(*(F.col(name).cast("float") for name in features))
     return (
         training.select(inputs.alias("inputs"), LABEL)

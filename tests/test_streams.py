@@ -229,6 +229,20 @@ def test_a_row_behind_the_watermark_is_dropped_whole(spark, tmp_path):
     assert sorted(counted.select("seq", "tx_count_1h", "tx_count_24h").collect()) == [(0, 1, 1), (1, 2, 2), (3, 1, 3)]
 
 
+def test_the_scorer_leaves_earlier_feedback_alone_across_restarts(spark, awkward_data, tmp_path):
+    earlier = read_table(spark, awkward_data, "feedback_labels")
+    feedback = FeedbackTable(spark, str(tmp_path / "output/feedback"))
+    feedback.start_from(earlier)
+    start, logs, _ = stream_cases(spark, awkward_data)["scoring"]
+    scored = run_with_crashes(start, logs, tmp_path)
+
+    known, fresh = (set(values(side, "transaction_id")) for side in (earlier, scored))
+    stored = feedback.read().drop("batch_id")
+    assert known & fresh and sorted(values(stored, "transaction_id")) == sorted(known | fresh)
+    assert len(set(values(stored, "feedback_id"))) == len(known | fresh)
+    assert earlier.exceptAll(stored).isEmpty()
+
+
 def test_a_scorer_that_forgets_ids_still_drops_redeliveries(spark, awkward_data, tmp_path):
     times = [(at(), at()), (at(), at(seconds=30)), (at(hours=5), at(hours=5))]
     payment = {"transaction_id": "x", "user_id": 7, "amount": 1.0}

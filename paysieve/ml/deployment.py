@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from paysieve.ml.model import Model, NoModelError, require_model
 from paysieve.operators import features
 from paysieve.operators.look_back import LookBack
+from paysieve.operators.relational import require_columns
 from paysieve.sources.folders import exists
 from paysieve.sources.outputs import Snapshot
 
@@ -26,7 +27,11 @@ class Deployment:
         return features.TRAILING_LOOK_BACK if self.definition == "trailing" else features.SERVING_LOOK_BACK
 
     def with_features(self, velocity: DataFrame) -> DataFrame:
-        """Add the model's inputs to payments that have the :attr:`look_back` columns."""
+        """Add the model's inputs to payments that have the :attr:`look_back` columns.
+
+        A stream keeps the look-back that it was started with, so a model of another definition needs a new one.
+        """
+        require_columns(velocity, [each.name for each in self.look_back], f"the input of {self.definition} features")
         if self.profiles is None:
             raise ValueError("scoring payments needs user profiles, and this model was published without any")
         complete = features.complete_features if self.definition == "trailing" else features.serving_features

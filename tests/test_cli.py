@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from paysieve import cli
 from paysieve.config import Config, load_config
+from paysieve.jobs.training import TrainingConfig
 from paysieve.ml.boosting import TreeSettings
+from paysieve.operators.monitoring import DriftPolicy
 from paysieve.plans.common import SAMPLE_KEYS
 from paysieve.plans.scoring_sql import WINDOW_VERDICTS
 from paysieve.sources.tables import read_table, table_path
@@ -51,6 +53,27 @@ def test_a_ready_made_query_by_name(spark, small_data):
     assert run(spark, Config(), "query audits.audit_rule_backtest", data=small_data).count() == 7
 
 
+def test_retraining_from_a_csv_history_goes_on_without_feedback(spark, tmp_path):
+    lines = [f"t{n},{n % 7},{900 * (n % 5 == 0) + n},2025-03-03T10:{n:02}:00,{int(n % 5 == 0)}" for n in range(60)]
+    history = tmp_path / "history.csv"
+    history.write_text("\n".join(["transaction_id,user_id,amount,timestamp,target_fraud", *lines]))
+    training = TrainingConfig(oversample=False, members=(TreeSettings(tree_count=2, min_leaf_rows=2),), weights=(1.0,))
+    metrics = run(
+        spark, Config(training=training), "retrain", history=history, feedback=tmp_path / "none", output=tmp_path
+    )
+    assert metrics.select("tp", "fp", "fn", "tn").collect() == [(2, 0, 0, 10)]
+
+
+def test_a_watcher_takes_its_policy_from_the_configuration(spark, small_data, tmp_path):
+    read_table(spark, small_data, "card_transactions").write.parquet(str(tmp_path / "in"))
+    config = Config(drift=DriftPolicy(warning_above=1e6, critical_above=1e6), stream={"trigger_seconds": 0})
+    with run(
+        spark, config, "watch drift", source=tmp_path / "in", output=tmp_path, checkpoint=tmp_path / "state"
+    ) as job:
+        job.drain()
+    assert set(values(job.result(), "status")) == {"OK"}
+
+
 def test_the_gateway_feeds_the_notice_scorer(spark, small_data, tmp_path):
     config, key_file = Config(stream={"trigger_seconds": 0}), tmp_path / "key"
     key_file.write_bytes(base64.urlsafe_b64encode(SAMPLE_KEYS.signing + SAMPLE_KEYS.encryption))

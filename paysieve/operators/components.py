@@ -63,11 +63,11 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, first_seen, ends = np.unique(np.concatenate([src, dst]), return_index=True, return_inverse=True)
         by_priority = np.argsort(np.concatenate([src_priority, dst_priority])[first_seen])
         nodes, ends = nodes[by_priority], np.argsort(by_priority)[ends].reshape(2, -1)
-        centres = nodes[_least_connected(len(nodes), ends)]
+        centres = nodes[least_connected(len(nodes), ends)]
         yield pa.record_batch({"src": nodes[centres != nodes], "dst": centres[centres != nodes]})
 
 
-def _least_connected(size: int, ends: np.ndarray) -> np.ndarray:
+def least_connected(size: int, ends: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0, the least one that each is connected to: union-find on whole arrays."""
     root = np.arange(size)
     while (ends[0] != ends[1]).any():

@@ -78,17 +78,21 @@ def changes(values: np.ndarray) -> np.ndarray:
     return first
 
 
+def true_runs(marks: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal runs of true values. No run goes across one of the ``offsets``."""
+    boundary = np.append(changes(marks), True)
+    boundary[offsets] = True
+    return np.flatnonzero(boundary[:-1] & marks), np.flatnonzero(boundary[1:] & marks) + 1
+
+
 def split(texts: pa.Array, wanted: bytes, lower: bool = False) -> tuple[pa.Array, np.ndarray]:
     """The maximal runs of a :func:`byte_class` in all texts, and the offsets that divide them by text."""
     data, offsets = unpack(texts)
     if lower:
         data = translated(data, ASCII_LOWER)
     inside = translated(data, wanted).view(bool)
-    boundary = np.append(changes(inside), True)
-    boundary[offsets] = True
-    starts = np.flatnonzero(boundary[:-1] & inside)
-    lasts = np.flatnonzero(boundary[1:] & inside)
-    return pack(data[inside], offsets_of(lasts + 1 - starts)), np.searchsorted(starts, offsets)
+    starts, ends = true_runs(inside, offsets)
+    return pack(data[inside], offsets_of(ends - starts)), np.searchsorted(starts, offsets)
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:

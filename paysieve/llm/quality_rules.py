@@ -7,6 +7,7 @@ is the mean log ratio of the two over its n-grams. Fitting shuffles only bucket
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +16,8 @@ from pyspark.sql import functions as F
 from paysieve.llm.fitting import bounded_sample
 from paysieve.llm.frames import let, or_empty, with_fields
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _SYMBOL = r"[#*$%&|<>]"
-# A run of ASCII punctuation, or a run of anything else but white space.
-_TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
 # Log ratios are kept as whole multiples of this, so that a score does not depend on the order of summing.
 _RATIO_UNIT = 1e-4
 
@@ -75,7 +74,7 @@ def apply_quality_rules(docs: DataFrame, log_ratios: list[float], limits: Qualit
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-            "n_dup_lines": let(F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)), _surplus),
+            "n_dup_lines": let(F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHARACTER)), _surplus),
             "n_repeat_words": _repeated_words(words, limits.repeat_window),
         }
         return F.struct(
@@ -91,16 +90,23 @@ def apply_quality_rules(docs: DataFrame, log_ratios: list[float], limits: Qualit
         kept = ~failed & (measured["log_ratio"] >= limits.min_log_ratio)
         return {**counts, "base_failed": failed, "kept": kept, "log_ratio": measured["log_ratio"]}
 
-    return with_fields(docs, let(F.regexp_extract_all(text, F.lit(_WORD), 0), measure), judge)
+    return with_fields(docs, let(_words(text), measure), judge)
+
+
+def _words(text: Column) -> Column:
+    """Splitting at a single character is much faster than matching each word with a pattern."""
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def _ngram_hashes(text: Column) -> Column:
     def with_bigrams(unigrams: Column) -> Column:
         later = F.slice(unigrams, 2, F.size(unigrams))
-        return F.concat(unigrams, F.transform(later, lambda second, index: F.hash(unigrams[index], second)))
+        return F.concat(unigrams, F.transform(later, lambda second, index: unigrams[index] * 1_000_003 + second))
 
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    return let(F.transform(tokens, lambda token: F.hash(token)), with_bigrams)
+    tokens = _words(F.regexp_replace(text, r"\p{Punct}+", " $0 "))
+    return let(F.transform(tokens, F.crc32), with_bigrams)
 
 
 def _mean_ratio(hashes: Column, log_ratios: list[float]) -> Column:
@@ -116,22 +122,37 @@ def _surplus(values: Column) -> Column:
 
 
 def _repeated_words(words: Column, width: int) -> Column:
-    """Sorting brings equal windows together; only texts that repeat a window are sorted."""
+    """Windows are sorted by a checksum first; only those that share one are spelled out and compared."""
+
+    def stamped(sums: Column) -> Column:
+        """Per window, one number with the checksum in its upper half and the start in its lower half."""
+
+        def stamp(last: Column, start: Column) -> Column:
+            checksum = sum((sums[start + step] * (2 * step + 3) for step in range(width - 1)), last)
+            return F.shiftleft(checksum, 32) + start
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            before, after = (F.get(ordered, index + step)["words"] for step in (-1, 1))
-            return (entry["words"] == before) | (entry["words"] == after)
+        return F.transform(F.slice(sums, width, F.size(sums)), stamp)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(stamp: Column) -> Column:
+        start = stamp.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, width)).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(width)))
         return F.aggregate(gains, F.lit(0), lambda so_far, gain: so_far + gain)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
-        return F.when(_surplus(windows) == 0, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
+    suspects = _sharing(let(F.transform(words, F.crc32), stamped), lambda stamp: F.shiftright(stamp, 32))
+    repeated = _sharing(F.transform(suspects, spelled), lambda window: window["words"])
+    return let(F.sort_array(repeated["start"]), covered)
+
+
+def _sharing(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements whose ``key`` another element has too. Sorting the elements must sort their keys."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        def has_twin(value: Column, index: Column) -> Column:
+            return key(value).isin(key(F.get(ordered, index - 1)), key(F.get(ordered, index + 1)))
+
+        return F.filter(ordered, has_twin)
 
-    last_words = F.slice(words, width, F.size(words))
-    return let(F.transform(last_words, lambda _, start: F.concat_ws(" ", F.slice(words, start + 1, width))), count)
+    return let(F.sort_array(values), beside_a_twin)

@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.llm.decontamination import find_benchmark_overlap
+from paysieve.llm.frames import or_empty
 from paysieve.llm.language import identify_language, train_language_model
+from paysieve.llm.near_duplicates import similarity_join
 from paysieve.llm.quality_rules import apply_quality_rules, fit_log_ratios
+from paysieve.llm.repeated_spans import find_repeated_spans
 from paysieve.sources.tables import read_table
 
 
@@ -40,3 +43,20 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     trusted = read_table(spark, data_dir, "labels").where(F.col("quality") == 1)
     return apply_quality_rules(docs, fit_log_ratios(docs, trusted)).drop("text")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return similarity_join(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links", "copy_of")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what the removal of all repeated 200-byte strings takes away, and a digest of what it leaves."""
+    size = F.octet_length(or_empty("text")).cast("long")
+    return find_repeated_spans(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept_bytes")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )

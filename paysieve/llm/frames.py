@@ -15,17 +15,19 @@ Store = Callable[[DataFrame, str], DataFrame]
 BATCH_BYTES = 4 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-# A written table replaces the shuffle files that led to it, and a skewed join is split even if that adds a shuffle.
-_WRITE_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+# A written table replaces the shuffle files that led to it.
+_WRITE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Rows may hold megabytes, so sizes are checked from the first row on and row groups stay small.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Lower the session's Arrow batch size to ``BATCH_BYTES``; the kernels need a multiple of it as memory."""
+def tune_session(spark: SparkSession) -> None:
+    """Make two settings that must still hold when a lazy result is computed, and that change no result.
+
+    A skewed join is split even if that adds a shuffle. Arrow batches are lowered to ``BATCH_BYTES``, since the
+    kernels need a multiple of a batch as memory.
+    """
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     current = spark.conf.get(_BATCH_BYTES_SETTING).removesuffix("b")
     if not (current.isdigit() and int(current) <= BATCH_BYTES):
         spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
@@ -45,7 +47,7 @@ def unused_name(df: DataFrame, stem: str) -> str:
 
 def with_fields(df: DataFrame, value: Column, fields: Callable[[Column], dict[str, Column]] | None = None) -> DataFrame:
     """Compute ``value`` once per row and add the ``fields`` made from it, by default those of its struct."""
-    limit_batches(df.sparkSession)
+    tune_session(df.sparkSession)
     name = unused_name(df, "_value")
     df = with_costly_column(df, name, value)
     if fields is None:
@@ -54,16 +56,19 @@ def with_fields(df: DataFrame, value: Column, fields: Callable[[Column], dict[st
 
 
 def with_lookup(
-    df: DataFrame, key: Column, lookup: DataFrame, use: Callable[[DataFrame, Column], DataFrame]
+    df: DataFrame, key: Column | str, lookup: DataFrame, use: Callable[[DataFrame, Column], DataFrame]
 ) -> DataFrame:
     """Call ``use`` with ``df`` and a struct of the row of ``lookup`` whose first column equals ``key``, or null.
 
     No names can clash. ``lookup`` should be a stored table, so that Spark can split the partition of a hot key.
     """
-    key_name, row_name = unused_name(df, "_key"), unused_name(df, "_row")
-    rows = lookup.select(F.struct(*lookup.columns).alias(row_name))
-    joined = df.withColumn(key_name, key).join(rows, F.col(key_name) == F.col(row_name)[lookup.columns[0]], "left")
-    return use(joined, F.col(row_name)).drop(key_name, row_name)
+    if isinstance(key, Column):
+        name = unused_name(df, "_key")
+        return with_lookup(df.withColumn(name, key), name, lookup, use).drop(name)
+    tune_session(df.sparkSession)
+    name = unused_name(df, "_row")
+    rows = lookup.select(F.struct(*lookup.columns).alias(name))
+    return use(df.join(rows, F.col(key) == F.col(name)[lookup.columns[0]], "left"), F.col(name)).drop(name)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -82,7 +87,7 @@ def text_digest(text: Column | str) -> Column:
 
 def _written(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
-    limit_batches(spark)
+    tune_session(spark)
     with temporary_settings(spark, _WRITE_SETTINGS):
         df.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

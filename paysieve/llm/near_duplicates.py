@@ -44,17 +44,17 @@ def similarity_join(docs: DataFrame, forest: Forest = Forest(), tile_texts: int
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), tile_texts: int = _TILE_TEXTS) -> DataFrame:
     """One unchanged row of each class of :func:`similarity_join`: that with the least ``doc_id``.
 
-    If several texts have that id, the least digest stays; of rows with the same id and text, any one.
+    If several texts have that id, the one with the least digest stays. Rows that agree in both id and text, even
+    one without words, are reduced to any one of them.
     """
+    digest = unused_name(docs, "_digest")
 
     def keep(df: DataFrame, found: Column) -> DataFrame:
-        group = unused_name(df, "_group")
-        staying = df.where(found.isNull() | found["leads"] & F.col("doc_id").eqNullSafe(found["class_id"]))
-        marked = stored(staying.withColumn(group, found["digest"]), "kept")
-        leaders = marked.where(F.col(group).isNotNull()).dropDuplicates([group])
-        return marked.where(F.col(group).isNull()).union(leaders).drop(group)
+        stays = found.isNull() | (found["leads"] & F.col("doc_id").eqNullSafe(found["class_id"]))
+        return df.where(stays).dropDuplicates([digest, "doc_id"])
 
-    return with_lookup(docs, text_digest("text"), _linked_texts(docs, forest, tile_texts), keep)
+    linked = _linked_texts(docs, forest, tile_texts)
+    return with_lookup(docs.withColumn(digest, text_digest("text")), digest, linked, keep).drop(digest)
 
 
 def _linked_texts(docs: DataFrame, forest: Forest, tile_texts: int) -> DataFrame:

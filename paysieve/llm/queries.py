@@ -1,16 +1,32 @@
 """Ready-made corpus queries: each applies one operator to a whole table in ``data_dir``."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.llm.chat import ChatTemplate, audit_conversations, format_conversations
 from paysieve.llm.decontamination import find_benchmark_overlap
 from paysieve.llm.frames import or_empty
+from paysieve.llm.html_extraction import extract_main_text, infer_wrappers
 from paysieve.llm.language import identify_language, train_language_model
+from paysieve.llm.lm_scoring import score_texts
 from paysieve.llm.near_duplicates import similarity_join
+from paysieve.llm.piece_encoding import decode_pieces, encode_pieces
+from paysieve.llm.piece_vocabulary import PieceVocabulary
+from paysieve.llm.quality_classifier import score_quality, train_line_model
 from paysieve.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from paysieve.llm.repeated_spans import find_repeated_spans
 from paysieve.sources.tables import read_table
 
+PIECE_MODEL = "piece_bpe_32k.model"
+CHAT_TOKENIZER = "byte_bpe_50k.json"
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
 
 def _fold(folds: int) -> Column:
     """A document's fold. One without an id has none: it is neither learned from nor held out."""
@@ -60,3 +76,44 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, a digest of what they decode to, and whether that is the text again."""
+    vocabulary = PieceVocabulary.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    decoded = decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id",
+        "token_ids",
+        F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, and whether it reaches 0.7. The labels of one quarter are held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_quality(docs, train_line_model(docs, read_table(spark, data_dir, "labels").where(_fold(4) != 2)))
+    predicted = (F.col("score") >= 0.7).cast("int")
+    return scored.select("doc_id", _fold(4).eqNullSafe(2).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of nine tenths of them, and under a unigram one."""
+    scored = score_texts(read_table(spark, data_dir, "documents"), training=_fold(10) != 0)
+    held_out = _fold(10).eqNullSafe(0).alias("held_out")
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def chat_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format the conversations in ``turns`` and report what can be read back from each one's text and loss mask."""
+    template = ChatTemplate(tokenizer_file(CHAT_TOKENIZER, tokenizer_dir))
+    return audit_conversations(format_conversations(turns, template), template)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, extracted with the wrapper inferred for its host."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, infer_wrappers(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

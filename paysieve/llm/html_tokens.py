@@ -4,6 +4,7 @@ import html
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 from paysieve.llm.wrappers import TEXT, Term, element
 
@@ -106,7 +107,8 @@ def _tag(name: str, attributes: str) -> str:
 def read_page(page: str | None, with_text: bool) -> Term:
     """The expression of one page. Its texts are kept only ``with_text``."""
     stream = list(tokens(page or ""))
-    story = zlib.crc32(max((text for _, text, _ in stream), key=len, default="").encode())
+    headlines = [text for (tag, _, _), (_, text, _) in pairwise(stream) if tag.startswith("h1")]
+    story = zlib.crc32("".join([*headlines, max((text for _, text, _ in stream), key=len, default="")]).encode())
     opened = [("page", [])]
     for position, (tag, text, linked) in enumerate(stream):
         if tag == TEXT:

@@ -3,9 +3,10 @@
 from collections.abc import Iterator
 
 from paysieve.llm.html_tokens import FURNITURE
-from paysieve.llm.wrappers import PROSE, TEXT, Term, walk
+from paysieve.llm.wrappers import PROSE, RUN, TEXT, Term, walk
 
 _MIN_TEMPLATE_PAGES = 3
+_RUNNING_TEXT = PROSE - {"ol", "ul"} | {RUN}
 
 
 def article_blocks(page: Term) -> list[str]:
@@ -57,13 +58,14 @@ def _without_furniture(term: Term, page_chars: int, template_from: float, in_art
             children = [landmarks["h1"]] if is_header and in_article and "h1" in landmarks else []
     in_article |= term.name in ("article", "main")
     kept = [part for child in children if (part := _without_furniture(child, page_chars, template_from, in_article))]
-    chars, link_chars = sum(part.chars for part in kept), sum(part.link_chars for part in kept)
-    is_link_list = (term.name in ("ol", "ul") or term.name not in PROSE) and link_chars > 0.8 * chars
+    counted = kept + [child for child in children if term.tag == RUN and not child.own_chars]
+    chars, link_chars = sum(part.chars for part in counted), sum(part.link_chars for part in counted)
+    is_link_list = term.name not in _RUNNING_TEXT and link_chars > 0.8 * chars
     return None if not kept or is_link_list else term._replace(children=tuple(kept), chars=chars, link_chars=link_chars)
 
 
 def _is_paragraph(term: Term) -> bool:
-    return term.tag == TEXT or term.name in PROSE or (term.repeated and all(part.tag == TEXT for part in term.children))
+    return term.name in (TEXT, RUN, "h1") or (term.repeated and all(part.tag == TEXT for part in term.children))
 
 
 def _prose_chars(container: Term) -> int:

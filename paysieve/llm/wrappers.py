@@ -7,12 +7,14 @@ neighbours, and optional otherwise. Every term also sums up the text that it has
 
 import json
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from itertools import groupby
 from typing import NamedTuple
 
 TEXT = "#text"
+# A repeated group of prose elements in any order, with one child for each of their tags.
+RUN = "#run"
 # The elements in which running text is set.
 PROSE = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 _MAX_GROUP_TERMS = 4
@@ -24,8 +26,8 @@ class Term(NamedTuple):
     """An element with its content, or a text. A ``joined`` term is in one repeated group with the term before it.
 
     ``literal`` is the checksum of a text for as long as all its occurrences agree, and None once it is a slot;
-    ``story`` is the same for the longest text of the pages on which it occurred. ``own_chars`` and ``blocks``, the
-    (position, text) pairs, belong to the one page being extracted and are not stored.
+    ``story`` is the same for the headline and longest text of the pages on which it occurred. ``own_chars`` and
+    ``blocks``, the (position, text) pairs, belong to the one page being extracted and are not stored.
     """
 
     tag: str
@@ -50,20 +52,24 @@ def element(tag: str, children: Sequence[Term]) -> Term:
     """An element of one page. Its runs of prose and its evident lists are folded at once, which keeps it short."""
     terms = []
     for is_prose, run in groupby(children, lambda term: term.name in PROSE and term.name != "h1"):
-        if is_prose:
-            kinds = enumerate(groupby(sorted(run, key=_tag), _tag))
-            run = (_merge_all(list(same))._replace(repeated=True, joined=number > 0) for number, (_, same) in kinds)
-        terms.extend(run)
-    terms = _fold_squares(terms, lambda run, period: len(run) >= _EVIDENT_REPEATS * period)
+        terms.extend([_around(RUN, _one_per_tag(run))] if is_prose else run)
+    return _around(tag, _fold_squares(terms, lambda run, period: len(run) >= _EVIDENT_REPEATS * period))
+
+
+def _around(tag: str, terms: tuple[Term, ...]) -> Term:
     sums = {name: sum(getattr(term, name) for term in terms) for name in ("chars", "link_chars", "own_chars")}
     return Term(tag, terms, **sums)
 
 
 def merge(left: Term, right: Term) -> Term:
     """An expression that matches all that two expressions with the same tag match."""
+    if left.tag == RUN:
+        children = _one_per_tag(left.children + right.children)
+    else:
+        children = _merge_content(left.children, right.children)
     return Term(
         left.tag,
-        _merge_content(left.children, right.children),
+        children,
         left.optional or right.optional,
         left.repeated or right.repeated,
         left.joined or right.joined,
@@ -81,6 +87,8 @@ def pattern(term: Term) -> str:
     """The expression in the syntax of ``re``, over tokens such as ``<p>``, ``#text`` and ``</p>``."""
     if term.tag == TEXT:
         return TEXT
+    if term.tag == RUN:
+        return _loop_pattern(term.children)
     groups = []
     for child in term.children:
         if not (groups and child.joined):
@@ -89,9 +97,13 @@ def pattern(term: Term) -> str:
     return f"<{term.tag}>{''.join(map(_group_pattern, groups))}</{term.name}>"
 
 
+def _loop_pattern(group: Sequence[Term]) -> str:
+    return f"({''.join(f'({pattern(term)})?' for term in group)})+"
+
+
 def _group_pattern(group: list[Term]) -> str:
     if len(group) > 1:
-        return f"({''.join(f'({pattern(term)})?' for term in group)})+"
+        return _loop_pattern(group)
     quantifier = ("", "?", "+", "*")[group[0].optional + 2 * group[0].repeated]
     return f"({pattern(group[0])}){quantifier}" if quantifier else pattern(group[0])
 
@@ -119,7 +131,7 @@ def _tag(term: Term) -> str:
 
 def _outline(term: Term) -> tuple[str, ...]:
     """What tells a term from its siblings. A container without a class is known by what it contains."""
-    if "." in term.tag or term.tag in PROSE:
+    if "." in term.tag or term.tag == RUN:
         return (term.tag,)
     return term.tag, *dict.fromkeys(map(_tag, term.children))
 
@@ -129,6 +141,10 @@ def _merge_all(terms: Sequence[Term]) -> Term:
     return merge(_merge_all(terms[:half]), _merge_all(terms[half:])) if half else terms[0]
 
 
+def _one_per_tag(terms: Iterable[Term]) -> tuple[Term, ...]:
+    return tuple(_merge_all(list(same)) for _, same in groupby(sorted(terms, key=_tag), _tag))
+
+
 def _merge_content(left: tuple[Term, ...], right: tuple[Term, ...]) -> tuple[Term, ...]:
     if list(map(_tag, left)) == list(map(_tag, right)):
         return tuple(map(merge, left, right))

@@ -102,7 +102,20 @@ def train_line_model(docs: DataFrame, labels: DataFrame, config: LineModelConfig
     data, bounds = arrays.unpack(sample["features"])
     features, offsets = data.view(np.float32).reshape(-1, _FEATURES).astype(np.float64), bounds // (4 * _FEATURES)
     line_labels = np.repeat(sample["quality"].to_numpy().astype(np.int64), np.diff(offsets))
-    return fit_chains(features, offsets, line_labels, config.penalty, config.steps)
+    return _fit_standardised(features, offsets, line_labels, config)
+
+
+def _fit_standardised(features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, config: LineModelConfig):
+    """Fit to features of equal spread, so that the penalty treats them alike; a neighbour's count half as much."""
+    if not len(features):
+        return ChainModel(np.zeros(_FEATURES), np.zeros((2, 2)))
+    own = _FEATURES // 3
+    scales = np.append(1, np.outer([1, 0.5, 0.5], 1 / (features[:, 1 : 1 + own].std(axis=0) + 0.02)))
+    means = np.append(0, features[:, 1:].mean(axis=0))
+    fitted = fit_chains((features - means) * scales, offsets, labels, config.penalty, config.steps)
+    weights = fitted.weights * scales
+    weights[0] -= weights @ means
+    return ChainModel(weights, fitted.transitions)
 
 
 def score_quality(docs: DataFrame, model: ChainModel) -> DataFrame:

@@ -143,10 +143,13 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFra
     def digest_whole(contents: pa.Array) -> pa.Array:
         return pa.array([digest([content] if content.is_valid else []) for content in contents], digest_type)
 
+    def as_tuple(struct: pa.StructScalar) -> tuple:
+        return tuple(struct.as_py().values())
+
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_struct_array())
         finished = (
-            (conv_id, next(group)["digests"].as_py() if whole else digest(row["content"] for row in group))
+            (conv_id, as_tuple(next(group)["digests"]) if whole else digest(row["content"] for row in group))
             for (conv_id, whole), group in groupby(rows, lambda row: (row["conv_id"], row["digests"].is_valid))
         )
         for some in batched(finished, 4096):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from paysieve.llm import arrays
 from paysieve.llm.difference_cover import unique_windows
-from paysieve.llm.frames import Store, or_empty, per_batch, stored, text_digest, with_fields, with_lookup, workspace
+from paysieve.llm.frames import Store, per_batch, stored, text_digest, with_fields, with_lookup, workspace
 from paysieve.llm.minimizers import stretches
 
 _SPANS = "array<struct<start:int, end:int>>"

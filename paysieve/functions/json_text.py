@@ -14,11 +14,13 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def is_json_object(text: ColumnLike) -> Column:
     """True if the whole text is one JSON object.
 
-    The text is parsed as the first element of an array. The two that follow it are reached only if the
-    text is complete and has nothing left over.
+    The text is parsed as the first element of an array. The second is reached only if the text is complete and
+    has nothing left over. It holds the text's own digest, which no sender can put into the text.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null,{}]")), "array<struct<>>", _STRICT)
-    return holds(elements == F.array(F.struct(), F.lit(None), F.struct()))
+    seal = F.sha1(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    seals = F.from_json(wrapped, "array<struct<seal:string>>", _STRICT)["seal"]
+    return holds(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (F.slice(seals, 2, 2) == F.array(seal)))
 
 
 def json_object(text: ColumnLike, fields: Mapping[str, str]) -> Column:

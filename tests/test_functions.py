@@ -59,7 +59,7 @@ def test_money_adds_up_exactly(spark):
 
 
 def test_a_json_object_is_the_whole_text(check):
-    objects = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"_end": "reached"}']
+    objects = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"_end": "reached"}', '{"seal": [1]}']
     others = [
         None,
         "",
@@ -74,6 +74,8 @@ def test_a_json_object_is_the_whole_text(check):
         "{'a': 1}",
         '{"a": 1',
         '{"a": 01}',
+        '{"transaction_id":"x","amount":5},null,{}] junk',
+        '{},{"seal":""}] junk',
     ]
     check(is_json_object("x"), [(text, text in objects) for text in objects + others])
 

@@ -2,7 +2,8 @@
 
 Money is added as decimals. A floating-point sum depends on the order of its terms, so a rule at its limit
 could fire or not depending on how the rows happened to be partitioned. The decimals hold amounts below
-10**18, which leaves room for sums up to 10**26; anything larger is not money and counts as missing.
+10**18, which leaves room for sums up to 10**26. Larger amounts are added up beside them as doubles, so a *money*
+value is a struct of a decimal ``regular`` and a double ``huge``, either of which may be null.
 """
 
 import math
@@ -28,24 +29,46 @@ def finite_or(value: ColumnLike, default: float) -> Column:
     return F.when(is_finite(value), column(value)).otherwise(default)
 
 
+def _money(value: ColumnLike, decimal_type: str) -> Column:
+    regular = column(value).try_cast(decimal_type)
+    number = column(value).try_cast("double")
+    huge = F.when((F.abs(number) >= 1e18) & is_finite(number) & regular.isNull(), number)
+    return F.struct(regular.alias("regular"), huge.alias("huge"))
+
+
 def cents(value: ColumnLike) -> Column:
-    """The value rounded to cents, as a decimal; null unless finite."""
-    return column(value).try_cast("decimal(20,2)")
+    """The value as money rounded to cents; both parts are null unless it is finite."""
+    return _money(value, "decimal(20,2)")
 
 
 def exact(value: ColumnLike) -> Column:
-    """The value as a decimal of twelve places; null unless finite."""
-    return column(value).try_cast("decimal(30,12)")
+    """The value as money with twelve places; both parts are null unless it is finite."""
+    return _money(value, "decimal(30,12)")
+
+
+def combined(regular: ColumnLike, huge: ColumnLike) -> Column:
+    """The two parts of a money value as one double; null if both are."""
+    regular = column(regular).cast("double")
+    return F.coalesce(column(huge) + regular, regular, huge)
+
+
+def as_double(money: ColumnLike) -> Column:
+    return combined(column(money)["regular"], column(money)["huge"])
+
+
+def add_up(money: ColumnLike) -> Column:
+    """Aggregate: the sum of money values, as money."""
+    return F.struct(*(F.sum(column(money)[part]).alias(part) for part in ("regular", "huge")))
 
 
-def total(decimals: ColumnLike) -> Column:
-    """Aggregate: the sum of a decimal column as a double, 0 without values."""
-    return F.coalesce(F.sum(decimals).cast("double"), F.lit(0.0))
+def total(money: ColumnLike) -> Column:
+    """Aggregate: the sum of money values as a double, 0 without values."""
+    return F.coalesce(as_double(add_up(money)), F.lit(0.0))
 
 
-def mean(decimals: ColumnLike) -> Column:
-    """Aggregate: the mean of a decimal column as a double, null without values."""
-    return F.try_divide(F.sum(decimals).cast("double"), F.count(decimals))
+def mean(money: ColumnLike) -> Column:
+    """Aggregate: the mean of single amounts of money as a double, null without values."""
+    return F.try_divide(as_double(add_up(money)), F.count(column(money)["regular"]) + F.count(column(money)["huge"]))
 
 
 def share(part: ColumnLike, whole: ColumnLike) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import holds, reason_text
-from paysieve.functions.numbers import cents
+from paysieve.functions.numbers import add_up, as_double, cents
 from paysieve.functions.times import HOUR, floor_time, utc_hour
 from paysieve.ml.metrics import confusion_counts, error_cost, precision, recall
 from paysieve.operators.relational import attach, first_per_key
@@ -48,7 +48,8 @@ def standard_rules(limits: AuditLimits = AuditLimits()) -> list[Rule]:
     """The six standard rules, in the order in which their reasons are listed."""
     amount, count, hour = F.col("amount"), F.col("batch_velocity"), utc_hour("event_time")
     is_night = F.pmod(hour - limits.night_starts, F.lit(24)) <= (limits.night_ends - limits.night_starts) % 24
-    printed_sum = F.col("batch_sum").cast("decimal(38,2)").cast("string")
+    in_digits = F.coalesce("exact_sum.regular", F.lit(0)).cast("string")
+    printed_sum = F.when(F.col("exact_sum.huge").isNull(), in_digits).otherwise(F.format_string("%.2f", "batch_sum"))
     return [
         Rule("velocity", count > limits.hourly_count, F.format_string("High velocity (Batch: %d tx/hr)", count)),
         Rule(
@@ -76,17 +77,17 @@ def any_fires(rules: Sequence[Rule]) -> Column:
 
 
 def in_cents(payments: DataFrame) -> DataFrame:
-    """The payments that have a time, with ``amount`` rounded to cents and its decimal ``exact_amount``."""
+    """The payments that have a time, with ``amount`` rounded to cents and as money in ``exact_amount``."""
     rounded = payments.where(F.col("event_time").isNotNull()).withColumn("exact_amount", cents("amount"))
-    return rounded.withColumn("amount", F.col("exact_amount").cast("double"))
+    return rounded.withColumn("amount", as_double("exact_amount"))
 
 
 def hourly_bursts(payments: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """``batch_velocity`` and the decimal ``batch_sum`` of ``exact_amount``, per key and ``hour_bucket``."""
-    return payments.groupBy(*keys, floor_time("event_time", HOUR).alias("hour_bucket")).agg(
-        F.count("transaction_id").alias("batch_velocity"),
-        F.coalesce(F.sum("exact_amount"), F.lit(0)).alias("batch_sum"),
+    """Per key and ``hour_bucket``: ``batch_velocity``, and the spend as ``exact_sum`` and as double ``batch_sum``."""
+    bursts = payments.groupBy(*keys, floor_time("event_time", HOUR).alias("hour_bucket")).agg(
+        F.count("transaction_id").alias("batch_velocity"), add_up("exact_amount").alias("exact_sum")
     )
+    return bursts.withColumn("batch_sum", F.coalesce(as_double("exact_sum"), F.lit(0.0)))
 
 
 def with_hourly_bursts(payments: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
@@ -112,8 +113,7 @@ def audit(
         with_hourly_bursts(payments, [*scope, "user_id"])
         .where(any_fires(rules))
         .withColumn("fraud_reason", reason_text([(rule.fires, rule.reason) for rule in rules], ", "))
-        .withColumn("batch_sum", F.col("batch_sum").cast("double"))
-        .drop("exact_amount", "hour_bucket")
+        .drop("exact_amount", "exact_sum", "hour_bucket")
     )
     return first_per_key(hits.select(*columns), [*scope, "transaction_id"], ["event_time", tiebreak])
 

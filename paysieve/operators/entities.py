@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import flag, has_text, reason_text
-from paysieve.functions.numbers import exact, total
+from paysieve.functions.numbers import add_up, exact, total
 from paysieve.functions.times import floor_time
 from paysieve.operators.components import connected_components
 from paysieve.operators.relational import attach, union_all
@@ -62,19 +62,27 @@ def with_entity_risk(
     scope: Column | None = None,
     peers: DataFrame | None = None,
     merchant_prefix: str = RISKY_MERCHANT_PREFIX,
+    known_by: str | None = None,
 ) -> DataFrame:
     """Flag payments whose device or address has several users in their scope, or whose merchant is risky.
 
     ``scope`` defaults to the payment's time slot; a payment without one shares nothing. ``peers`` may give
-    the same payments from a table that is cheaper to read than ``payments``.
+    the same payments from a table that is cheaper to read than ``payments``, or these and more. With ``known_by``,
+    a payment sees only the peers whose value in that column is at most its own.
     """
     scope = time_slot() if scope is None else scope
     peers = (payments if peers is None else peers).withColumn("_scope", scope).dropna(subset="_scope")
     flagged = payments.withColumn("_scope", scope)
     for entity, name in (("device_id", "shared_device"), ("ip_address", "shared_ip")):
-        has_several_users = F.min("user_id") != F.max("user_id")
-        shared = peers.where(has_text(entity)).groupBy("_scope", entity).agg(has_several_users.alias(name))
-        flagged = attach(flagged, shared.where(name), ["_scope", entity]).withColumn(name, flag(F.col(name)))
+        keys, uses = ["_scope", entity], peers.where(has_text(entity))
+        if known_by is None:
+            shared = uses.groupBy(*keys).agg((F.min("user_id") != F.max("user_id")).alias(name)).where(name)
+            flagged = attach(flagged, shared, keys).withColumn(name, flag(F.col(name)))
+        else:
+            first_users = uses.groupBy(*keys).agg(F.min_by("user_id", known_by).alias("_first_user"))
+            others = attach(uses, first_users, keys).where("user_id != _first_user")
+            shared_from = others.groupBy(*keys).agg(F.min(known_by).alias(name))
+            flagged = attach(flagged, shared_from, keys).withColumn(name, flag(F.col(name) <= F.col(known_by)))
 
     reasons = {"shared_device": "Shared Device", "shared_ip": "Shared IP", "risky_merchant": "High Risk Merchant"}
     return (
@@ -122,7 +130,7 @@ def ring_exposure(payments: DataFrame, blocklist: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.count("*").alias("payments"),
-            F.sum(exact("amount")).alias("spend"),
+            add_up(exact("amount")).alias("spend"),
             F.count_if("is_blocklisted").alias("listed"),
         )
     )

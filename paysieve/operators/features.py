@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.numbers import exact, finite, finite_or, mean
+from paysieve.functions.numbers import combined, exact, finite, finite_or, mean
 from paysieve.functions.times import is_high_risk_hour, utc_date, utc_hour
 from paysieve.operators.look_back import COUNT_1H, COUNT_24H, SPEND_1H, with_look_back
 from paysieve.operators.ordered import with_running
 from paysieve.operators.relational import attach
-from paysieve.schemas import FEATURES, LABEL
+from paysieve.schemas import COMPONENTS, FEATURES, LABEL
 
 # Keeps the divisors of the deviation features away from zero.
 EPSILON = 1e-6
@@ -86,20 +86,25 @@ def with_deviation(df: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def with_terminal_rate(df: DataFrame, history: DataFrame) -> DataFrame:
-    rates = terminal_fraud_rates(history).select("terminal_id", "terminal_fraud_rate")
-    return attach(df, rates, ["terminal_id"])
+    return with_known_terminal_rate(df, terminal_fraud_rates(history) if "terminal_id" in history.columns else None)
+
+
+def with_known_terminal_rate(df: DataFrame, rates: DataFrame | None) -> DataFrame:
+    """Look up stored :func:`terminal_fraud_rates`. Without them, or without a ``terminal_id``, a rate is assumed."""
+    if rates is None or "terminal_id" not in df.columns:
+        return df.withColumn("terminal_fraud_rate", F.lit(ASSUMED_TERMINAL_FRAUD_RATE))
+    return attach(df, rates.select("terminal_id", "terminal_fraud_rate"), ["terminal_id"])
 
 
 def with_running_velocity(df: DataFrame, tiebreak: str = "row_no") -> DataFrame:
     """Add each payment's position in its user's history, the spend so far, and amount times position."""
-    sums = {"running_count": F.lit(1), "running_amount": exact("amount")}
-    amount = finite("amount")
-    return with_running(df, ["user_id"], ["event_time", tiebreak], sums=sums).withColumns(
-        {
-            "running_amount": F.when(amount.isNotNull(), F.col("running_amount").cast("double")),
-            "amount_x_tx_count": amount * F.col("running_count"),
-        }
-    )
+    amount, money = finite("amount"), exact("amount")
+    sums = {"running_count": F.lit(1), "running_amount": money["regular"], "_huge": money["huge"]}
+    results = {
+        "running_amount": F.when(amount.isNotNull(), combined("running_amount", "_huge")),
+        "amount_x_tx_count": amount * F.col("running_count"),
+    }
+    return with_running(df, ["user_id"], ["event_time", tiebreak], sums=sums).withColumns(results).drop("_huge")
 
 
 def running_features(history: DataFrame, tiebreak: str = "row_no") -> DataFrame:
@@ -162,6 +167,13 @@ def zero_filled(df: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
     return with_absent_as_zero(df, names).withColumns(filled)
 
 
+def with_components(df: DataFrame) -> DataFrame:
+    """Add the card components as zero-filled columns, from the array ``components`` if ``df`` has one."""
+    if "components" in df.columns:
+        df = df.withColumns({name: F.get("components", index) for index, name in enumerate(COMPONENTS)})
+    return zero_filled(df, COMPONENTS)
+
+
 def merge_feature_tables(base: DataFrame, tables: Sequence[DataFrame], key: str) -> DataFrame:
     """Add the columns of separately stored feature tables, each with one row per ``key``, to ``base``."""
     for table in tables:

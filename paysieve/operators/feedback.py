@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.columns import holds
 from paysieve.functions.json_text import json_object
-from paysieve.functions.numbers import draw_index, exact, finite_or, is_finite
+from paysieve.functions.numbers import draw_index, exact, finite_or, is_finite, total
 from paysieve.functions.times import DAY, add_seconds, utc_date
 from paysieve.operators import features
 from paysieve.operators.relational import attach, last_per_key, with_costly_column
@@ -48,7 +48,7 @@ def expand_snapshots(feedback: DataFrame, keys: Sequence[str] = SNAPSHOT_KEYS) -
 
 
 def snapshot_features(feedback: DataFrame) -> DataFrame:
-    """Rebuild all ``serving`` features of the verdicts that have a snapshot; five follow from the stored nine."""
+    """Rebuild all ``serving`` features of verdicts: five follow from the stored nine, and what is missing is 0."""
     unfolded = expand_snapshots(feedback, [key for key in SNAPSHOT_KEYS if key in FEATURES])
     usual = F.coalesce(F.try_divide("amount", "avg_diff_ratio"), F.lit(features.UNKNOWN_USER_MEAN))
     derived = {
@@ -58,7 +58,7 @@ def snapshot_features(feedback: DataFrame) -> DataFrame:
         "terminal_fraud_rate": F.lit(features.ASSUMED_TERMINAL_FRAUD_RATE),
         "amount_x_tx_count": F.col("amount") * F.col("tx_count_1h"),
     }
-    return features.zero_filled(unfolded.dropna(subset="tx_count_1h").withColumns(derived))
+    return features.zero_filled(unfolded.withColumns(derived))
 
 
 def last_scored_at(feedback: DataFrame | None) -> Column:
@@ -154,7 +154,7 @@ def apply_edits(feedback: DataFrame, edits: DataFrame) -> DataFrame:
         attach(changes.where(kind == "add").distinct(), present, ["transaction_id"], "inner")
         .where(is_after("turn", "assigned"))
         .groupBy("transaction_id")
-        .agg(F.sum(exact("turn.amount")).cast("double").alias("added"))
+        .agg(total(exact("turn.amount")).alias("added"))
     )
     outcome = (
         F.when(F.col("inserted").isNotNull(), "inserted")

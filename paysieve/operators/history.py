@@ -43,6 +43,22 @@ def merge_feedback(history: DataFrame, feedback: DataFrame | None, days: int = F
     return first_per_key(identified, ["transaction_id"], [F.col("origin") != "history", "row_no"]).drop("row_no")
 
 
+def add_detections(history: DataFrame, detections: DataFrame | None) -> DataFrame:
+    """Add, with origin ``audit``, the first audit hit of every id that a merged or assembled history lacks.
+
+    Uploads name users and terminals in text, so those of the history become text too.
+    """
+    if detections is None:
+        return history
+    identified = detections.where(F.col("transaction_id").isNotNull()).select(
+        "transaction_id", "user_id", "terminal_id", "amount", "time_label", LABEL, "upload_id", "line_no"
+    )
+    firsts = first_per_key(identified, ["transaction_id"], ["upload_id", "line_no"]).drop("upload_id", "line_no")
+    unseen = firsts.join(history, "transaction_id", "left_anti").withColumnRenamed("time_label", "time_text")
+    as_text = history.withColumns({name: F.col(name).cast("string") for name in ("user_id", "terminal_id")})
+    return union_all(as_text, with_event_time(unseen).withColumn("origin", F.lit("audit")))
+
+
 def adapt_card_dataset(cards: DataFrame, start: Column) -> DataFrame:
     """Give anonymised card payments an id from their position, a time from ``start`` and a stand-in user."""
     numbered = with_rank(lower_case_columns(cards), [], ["row_no"], "position")

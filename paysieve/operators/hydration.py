@@ -12,6 +12,7 @@ from paysieve.functions.times import add_seconds, interval_number, seconds_betwe
 from paysieve.operators.messages import CACHE_TTL_SECONDS
 from paysieve.operators.ordered import with_running
 from paysieve.operators.relational import attach, union_all
+from paysieve.sources.folders import materialize
 
 
 def _write() -> Column:
@@ -49,7 +50,7 @@ def hydrate_notices(notices: DataFrame, writes: DataFrame, ttl_seconds: int = CA
 
     A write is purged once it has been used, so it hydrates only the first notice that finds it.
     """
-    found = find_writes(notices, writes, ttl_seconds)
+    found = materialize(find_writes(notices, writes, ttl_seconds), "found")
     first_users = found.where(~F.col("is_expired")).groupBy("payload_seq").agg(F.min("seq").alias("used_by"))
     status = (
         F.when(F.col("transaction_id").isNull(), "bad_notice")
@@ -66,6 +67,27 @@ def hydrate_notices(notices: DataFrame, writes: DataFrame, ttl_seconds: int = CA
     return with_payloads(judged, writes).select("seq", "transaction_id", "status", "payload_seq", "payload")
 
 
+def write_fates(notices: DataFrame, writes: DataFrame, ttl_seconds: int = CACHE_TTL_SECONDS) -> DataFrame:
+    """``(seq, fate, removed_at)`` per write: the earliest of being ``purged``, ``expired`` and ``replaced``.
+
+    Of equal times, the one named first counts. A write that a later one precedes in time is replaced on arrival.
+    """
+    hydrating = find_writes(notices, writes, ttl_seconds).where(~F.col("is_expired"))
+    used = hydrating.groupBy(F.col("payload_seq").alias("seq")).agg(F.min_by("arrived_at", "seq").alias("used_at"))
+    earliest = {"negated": -F.unix_micros("stored_at")}
+    keyed = writes.select("seq", "cache_key", "stored_at")
+    followed = with_running(keyed, ["cache_key"], [F.bitwise_not("seq")], maxima=earliest, include_current=False)
+    successor = F.timestamp_micros(-F.col("negated"))
+    times = {
+        "purged": F.col("used_at"),
+        "expired": add_seconds("stored_at", ttl_seconds),
+        "replaced": F.when(successor.isNotNull(), F.greatest(successor, "stored_at")),
+    }
+    removed_at = F.least(*times.values())
+    fate = F.coalesce(*(F.when(time == removed_at, name) for name, time in times.items()))
+    return followed.join(used, "seq", "left").select("seq", fate.alias("fate"), removed_at.alias("removed_at"))
+
+
 def with_slots(events: DataFrame, slot_seconds: int, ttl_seconds: int = CACHE_TTL_SECONDS) -> DataFrame:
     """Put each notice of a :func:`timeline` in its time slot, and each write in every slot that it lives in."""
     if slot_seconds > ttl_seconds:

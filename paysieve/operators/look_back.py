@@ -8,12 +8,16 @@ The look-back is then the running sum of the entries, which can be split over ta
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.numbers import exact
+from paysieve.functions.numbers import combined, exact
 from paysieve.functions.times import DAY, HOUR, add_seconds
-from paysieve.operators.ordered import with_running
+from paysieve.operators.ordered import with_rank, with_running
+from paysieve.operators.relational import attach, union_all
+from paysieve.sources.folders import materialize
+
+_LEDGER_ORDER = ("entry_time", "enters", "entry_order")
 
 
 @dataclass(frozen=True)
@@ -24,6 +28,26 @@ class LookBack:
     seconds: int
     summed: str | None = None
 
+    @property
+    def accounts(self) -> tuple[str, ...]:
+        """The ledger's columns for this measure. Huge amounts are summed and counted beside the regular ones."""
+        return (self.name, f"{self.name}_huge", f"{self.name}_huge_count") if self.summed else (self.name,)
+
+    def bookings(self) -> dict[str, Column]:
+        """What one row adds to each account."""
+        if not self.summed:
+            return {self.name: F.lit(1).cast("bigint")}
+        money = exact(self.summed)
+        values = money["regular"], money["huge"], F.when(money["huge"].isNotNull(), 1).cast("bigint")
+        return dict(zip(self.accounts, values, strict=True))
+
+    def result(self) -> Column:
+        """The measure, from the balances. The rounding error of huge amounts is ignored once they have all left."""
+        if not self.summed:
+            return F.col(self.name)
+        regular, huge, huge_count = map(F.col, self.accounts)
+        return F.coalesce(combined(regular, F.when(huge_count > 0, huge)), F.lit(0.0))
+
 
 COUNT_1H = LookBack("tx_count_1h", HOUR)
 COUNT_24H = LookBack("tx_count_24h", DAY)
@@ -31,6 +55,10 @@ SPEND_1H = LookBack("amount_last_1h", HOUR, "amount")
 SPEND_24H = LookBack("amount_last_24h", DAY, "amount")
 
 
+def accounts_of(measures: Sequence[LookBack]) -> list[str]:
+    return [account for measure in measures for account in measure.accounts]
+
+
 def with_look_back(
     df: DataFrame, measures: Sequence[LookBack], keys: Sequence[str] = ("user_id",), tiebreak: str = "seq"
 ) -> DataFrame:
@@ -42,6 +70,35 @@ def with_look_back(
     return settle_ledger(ledger_entries(df, measures, keys, tiebreak), measures, keys)
 
 
+def with_look_back_so_far(rows: DataFrame, earlier: DataFrame, measures: Sequence[LookBack]) -> DataFrame:
+    """Like :func:`with_look_back` per user, but a row sees only the ``earlier`` table and rows up to its own ``seq``.
+
+    That is a condition on two orders. As in a binary indexed tree, a user's rows are halved again and again by
+    ``seq``. At each level the upper halves ask and the lower halves answer, which leaves a running sum over time
+    alone. A user with n rows thus costs n log n entries, and no pairs.
+    """
+    needed = ["seq", "user_id", "event_time", *{measure.summed for measure in measures} - {None}]
+    sizes = rows.groupBy("user_id").agg((F.count("*") - 1).alias("last"))
+    ranked = attach(with_rank(rows.select(*needed), ["user_id"], ["seq"], "rank"), sizes, ["user_id"])
+    levels = ranked.where("last > 0").withColumn("level", F.explode(F.sequence(F.lit(1), F.length(F.bin("last")))))
+    halves = levels.where("shiftleft(shiftright(rank - 1, level - 1) | 1, level - 1) <= last").selectExpr(
+        *needed, "level", "shiftright(rank - 1, level) AS node", "getbit(rank - 1, level - 1) = 1 AS asks"
+    )
+    against_earlier = (
+        side.selectExpr(*needed, "0 AS level", "0L AS node", f"{asks} AS asks")
+        for side, asks in ((rows, True), (earlier, False))
+    )
+    parts, keys, accounts = union_all(halves, *against_earlier), ["user_id", "level", "node"], accounts_of(measures)
+
+    entries = ledger_entries(parts, measures, [*keys, "asks"]).where("enters OR NOT asks").drop("entered")
+    answers = {account: F.when(~F.col("asks"), F.col(account)) for account in accounts}
+    balances = with_running(materialize(entries, "entries"), keys, _LEDGER_ORDER, sums=answers)
+    own = rows.withColumns({name: value for measure in measures for name, value in measure.bookings().items()})
+    seen = union_all(balances.where("asks").selectExpr("entry_order AS seq", *accounts), own.select("seq", *accounts))
+    totals = seen.groupBy("seq").agg(*(F.sum(account).alias(account) for account in accounts))
+    return rows.join(totals.select("seq", *(measure.result().alias(measure.name) for measure in measures)), "seq")
+
+
 def ledger_entries(
     df: DataFrame, measures: Sequence[LookBack], keys: Sequence[str] = ("user_id",), tiebreak: str = "seq"
 ) -> DataFrame:
@@ -51,13 +108,13 @@ def ledger_entries(
     """
     age = F.col("_age")
     enters = age == 0
-    decimals = {f"_exact_{measure.summed}": exact(measure.summed) for measure in measures if measure.summed}
-    changes = []
+    bookings, changes = {}, []
     for measure in measures:
-        value = F.col(f"_exact_{measure.summed}") if measure.summed else F.lit(1).cast("bigint")
-        changes.append(F.when(enters, value).when(age == measure.seconds, -value).alias(measure.name))
+        for account, booking in measure.bookings().items():
+            bookings[f"_{account}"], value = booking, F.col(f"_{account}")
+            changes.append(F.when(enters, value).when(age == measure.seconds, -value).alias(account))
     ages = sorted({0, *(measure.seconds for measure in measures)})
-    aged = df.withColumns(decimals).withColumn("_age", F.explode(F.lit(ages)))
+    aged = df.withColumns(bookings).withColumn("_age", F.explode(F.lit(ages)))
     return aged.select(
         *keys,
         add_seconds("event_time", age).alias("entry_time"),
@@ -75,7 +132,6 @@ def settle_ledger(
     outline: DataFrame | None = None,
 ) -> DataFrame:
     """The entered rows with the balance of each measure. At equal times, rows leave before others enter."""
-    changes = {measure.name: F.col(measure.name) for measure in measures}
-    balances = with_running(entries, keys, ["entry_time", "enters", "entry_order"], sums=changes, outline=outline)
-    amounts = {m.name: F.coalesce(F.col(m.name).cast("double"), F.lit(0.0)) for m in measures if m.summed}
-    return balances.where("enters").select(*keys, "entered.*", *changes).withColumns(amounts)
+    changes = {account: F.col(account) for account in accounts_of(measures)}
+    balances = with_running(entries, keys, _LEDGER_ORDER, sums=changes, outline=outline)
+    return balances.where("enters").select(*keys, "entered.*", *(each.result().alias(each.name) for each in measures))

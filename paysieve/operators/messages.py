@@ -55,21 +55,25 @@ def to_messages(payments: DataFrame, keys: SealingKeys | None, issued_at: int |
     return plain.withColumn("token", seal(F.col("token"), keys, issued_at, nonce=F.col("seq")))
 
 
+def with_plain_text(messages: DataFrame, keys: SealingKeys) -> DataFrame:
+    """Add whether each ``token`` ``is_opened``, and its plain ``payload`` if that is UTF-8."""
+    decoded, plain = messages.withColumn("_raw", token_bytes("token")), F.col("_plain")
+    texts = {"is_opened": plain.isNotNull(), "payload": F.try_validate_utf8(plain.cast("string"))}
+    return with_costly_column(decoded, "_plain", unseal(F.col("_raw"), keys)).withColumns(texts).drop("_raw", "_plain")
+
+
 def open_messages(messages: DataFrame, keys: SealingKeys, fields: Iterable[str] = PAYMENT_FIELDS) -> DataFrame:
     """Add each ``token``'s plain ``payload``, its parsed fields and a ``status``.
 
     The status is ``bad_token``, ``bad_json``, ``missing_id`` or ``accepted``.
     """
-    decoded = messages.withColumn("_raw", token_bytes("token"))
-    opened = with_costly_column(decoded, "_plain", unseal(F.col("_raw"), keys))
-    texts = opened.withColumn("payload", F.try_validate_utf8(F.col("_plain").cast("string")))
     status = (
-        F.when(F.col("_plain").isNull(), "bad_token")
+        F.when(~F.col("is_opened"), "bad_token")
         .when(~F.col("is_valid"), "bad_json")
         .when(~has_text("transaction_id"), "missing_id")
         .otherwise(ACCEPTED)
     )
-    return parse_payloads(texts, fields).withColumn("status", status).drop("_raw", "_plain")
+    return parse_payloads(with_plain_text(messages, keys), fields).withColumn("status", status).drop("is_opened")
 
 
 def refused_messages(opened: DataFrame) -> DataFrame:

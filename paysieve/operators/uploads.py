@@ -116,7 +116,7 @@ def with_upload_average(rows: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def with_upload_features(parsed: DataFrame) -> DataFrame:
     """Add the night flag, the user's average and the user's rolling hourly spend within the upload."""
-    hourly_sum = LookBack("hourly_sum", HOUR, "exact_amount")
+    hourly_sum = LookBack("hourly_sum", HOUR, "amount")
     rolling = with_look_back(parsed, [hourly_sum], _USER_IN_UPLOAD, tiebreak="line_no")
     return with_upload_average(rolling, parsed).withColumn("is_high_risk_hr", flag(is_high_risk_hour("event_time")))
 

@@ -86,10 +86,10 @@ def _stored_view(feedback: DataFrame) -> DataFrame:
     )
 
 
-def live_feed(feedback: DataFrame, limit: int = FEED_ROWS) -> DataFrame:
-    """The newest stored verdicts, each with ``view_rows``, the size of the recent view behind them."""
+def live_feed(feedback: DataFrame, limit: int = FEED_ROWS, oldest: bool = False) -> DataFrame:
+    """The newest, or the ``oldest``, verdicts of the recent view, each with that view's size as ``view_rows``."""
     sized = _stored_view(feedback).withColumn("view_rows", F.count("*").over(Window.partitionBy()))
-    return sized.where(F.col("feed_rank") <= limit)
+    return sized.where(F.col("feed_rank") > F.col("view_rows") - limit if oldest else F.col("feed_rank") <= limit)
 
 
 def fraud_feed(feedback: DataFrame, limit: int = FEED_ROWS) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.functions.numbers import exact
+from paysieve.functions.numbers import add_up, as_double, exact
 from paysieve.functions.times import MINUTE, add_seconds, interval_number, seconds_between
 from paysieve.operators.ordered import with_running
 from paysieve.session import shuffle_partitions
@@ -51,7 +51,7 @@ def with_window_runs(payments: DataFrame, block_windows: int, closed_until: Colu
 
 def run_totals(last_seen: Sequence[str] = ()) -> list[Column]:
     """Aggregates over the rows of one run; ``last_seen`` columns come from the row with the greatest ``seq``."""
-    totals = [F.count("*").alias("tx_count_1h"), F.sum(exact("amount")).alias("amount_last_1h")]
+    totals = [F.count("*").alias("tx_count_1h"), add_up(exact("amount")).alias("amount_last_1h")]
     if last_seen:
         totals.append(F.max(F.struct("seq", *last_seen)).alias("last_seen"))
     return totals
@@ -66,7 +66,7 @@ def unroll_runs(runs: DataFrame) -> DataFrame:
     first_edge = F.array_position("edges", F.col("first_window")).cast("int")
     stop_edge = F.array_position("edges", F.col("last_window") + 1).cast("int")
 
-    totals = [F.sum("tx_count_1h").alias("tx_count_1h"), F.sum("amount_last_1h").cast("double").alias("amount_last_1h")]
+    totals = [F.sum("tx_count_1h").alias("tx_count_1h"), as_double(add_up("amount_last_1h")).alias("amount_last_1h")]
     values = ["tx_count_1h", "amount_last_1h"]
     if "last_seen" in runs.columns:
         totals.append(F.max("last_seen").alias("last_seen"))

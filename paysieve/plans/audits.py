@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paysieve.jobs import upload_audit
 from paysieve.operators import audit, uploads
@@ -20,7 +19,7 @@ _HIT = (*_PAYMENT, "event_time", "batch_velocity", "batch_sum", "fraud_reason")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "upload_lines", spread=True)
+    return read_table(spark, data_dir, "upload_lines")
 
 
 def audit_transactions(spark: SparkSession, data_dir: str, rules: Sequence[Rule] | None = None) -> DataFrame:
@@ -32,7 +31,7 @@ def audit_transactions(spark: SparkSession, data_dir: str, rules: Sequence[Rule]
 def hourly_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's number and total of payments per clock hour."""
     payments = audit.in_cents(read_table(spark, data_dir, "card_transactions").dropna(subset="user_id"))
-    return audit.hourly_bursts(payments).withColumn("batch_sum", F.col("batch_sum").cast("double"))
+    return audit.hourly_bursts(payments).drop("exact_sum")
 
 
 def audit_rule_backtest(spark: SparkSession, data_dir: str, rules: Sequence[Rule] | None = None) -> DataFrame:

@@ -110,3 +110,9 @@ def test_snapshots_hold_37_finite_numbers(spark, awkward_data):
         expected = {key: finite_or(row.get(key), 0.0) for key in SNAPSHOT_KEYS}
         assert snapshot["snapshot_values"] == list(expected.values())
         assert json.loads(snapshot["features_json"]) == expected
+
+
+def test_the_live_feed_can_show_either_end_of_the_recent_view(spark, small_data):
+    stored = read_table(spark, small_data, "feedback_labels")
+    ranks = [values(views.live_feed(stored, 2, oldest), "feed_rank", "feed_rank") for oldest in (False, True)]
+    assert ranks == [[1, 2], [99, 100]]

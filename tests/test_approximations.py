@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve.ml import metrics
+from paysieve.ml.neighbour_graph import GraphSizes
 from paysieve.ml.neighbours import SearchSizes, nearest_neighbours
 from paysieve.ml.oversampling import balance_classes
 from paysieve.ml.scaling import approximate_quartiles
@@ -157,3 +158,17 @@ def test_approximate_scaler_uses_the_finite_training_amounts(spark, awkward_data
     for part, estimate in zip((0.25, 0.5, 0.75), quartiles):
         assert (amounts < estimate).sum() - 1 <= part * count <= (amounts <= estimate).sum() + 1
     assert training.robust_scale_approx(spark, empty_data).collect() == [(0, None, None, None, None)]
+
+
+def test_comparisons_per_point_stay_level_when_the_points_grow_fourfold(spark, caplog):
+    """A pass compares each point with a fixed number of others, so the passes measure the comparisons."""
+    sizes, passes = SearchSizes(graph=GraphSizes(trees=2, leaf_points=50, degree=16)), []
+    for points in (600, 2_400):
+        vectors = np.random.default_rng(points).normal(size=(points, 16))
+        caplog.clear()
+        with caplog.at_level("INFO", "paysieve.ml.neighbour_graph"):
+            found = nearest_neighbours(as_points(spark, vectors), 5, recall=0.92, sizes=sizes).toPandas()
+        passes.append(len(caplog.records))
+        assert len(found) == 5 * points
+        assert (found.distance <= np.sort(all_distances(vectors))[found.id, 4]).mean() >= 0.9
+    assert 1 < passes[0] <= passes[1] <= passes[0] + 1

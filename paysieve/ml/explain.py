@@ -11,8 +11,9 @@ their pattern of ``o``, and each pattern that occurs in a batch is worked out on
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from paysieve.ml.forest import Forest, Tree
 from paysieve.ml.model import Model, input_matrix
 from paysieve.operators.features import with_absent_as_zero
-from paysieve.operators.relational import top_rows
+from paysieve.operators.relational import top_rows, union_all
 
 
 @dataclass(frozen=True)
@@ -76,9 +77,9 @@ def shapley_values(forest: Forest, rows: np.ndarray) -> np.ndarray:
     return values.T
 
 
-def contributions(model: Model) -> Column:
-    """An array of each input's contribution to the margin of the model's main forest."""
-    forest = model.forests[0]
+def contributions(model: Model, member: int = 0) -> Column:
+    """An array of each input's contribution to the margin of one of the model's forests."""
+    forest = model.forests[member]
 
     @F.arrow_udf("array<double>")
     def forest_contributions(*columns: pa.Array) -> pa.Array:
@@ -88,8 +89,20 @@ def contributions(model: Model) -> Column:
     return forest_contributions(*model.inputs())
 
 
+def _per_member(model: Model, explain: Callable[[int], DataFrame]) -> DataFrame:
+    """An ensemble blends probabilities, so margins add up only per member: rows get ``member_no`` and ``weight``."""
+    if len(model.forests) == 1:
+        return explain(0)
+    labels = ({"member_no": F.lit(member), "weight": F.lit(weight)} for member, weight in enumerate(model.weights))
+    return union_all(*(explain(member).withColumns(label) for member, label in enumerate(labels)))
+
+
 def explain_transactions(features: DataFrame, model: Model, top: int = 6) -> DataFrame:
-    """For every transaction, the ``top`` inputs that moved its margin most. Absent inputs count as 0."""
+    """For every transaction and forest, the ``top`` inputs that moved its margin most. Absent inputs count as 0."""
+    return _per_member(model, partial(_largest_contributions, features, model, top))
+
+
+def _largest_contributions(features: DataFrame, model: Model, top: int, member: int) -> DataFrame:
     entries = ", ".join(
         f"struct(-abs(contributions[{index}]) AS size, {index} AS position, '{name}' AS feature_name, "
         f"double(`{name}`) AS feature_value, contributions[{index}] AS contribution)"
@@ -98,7 +111,7 @@ def explain_transactions(features: DataFrame, model: Model, top: int = 6) -> Dat
     largest = F.slice(F.sort_array(F.expr(f"array({entries})")), 1, top)
     return (
         with_absent_as_zero(features, model.feature_names)
-        .withColumn("contributions", contributions(model))
+        .withColumn("contributions", contributions(model, member))
         .select("transaction_id", F.posexplode(largest).alias("index", "entry"))
         .select(
             "transaction_id",
@@ -106,16 +119,20 @@ def explain_transactions(features: DataFrame, model: Model, top: int = 6) -> Dat
             "entry.feature_name",
             "entry.feature_value",
             "entry.contribution",
-            F.lit(expected_margin(model.forests[0])).alias("base_value"),
+            F.lit(expected_margin(model.forests[member])).alias("base_value"),
         )
     )
 
 
 def feature_importance(features: DataFrame, model: Model) -> DataFrame:
-    """The inputs ranked by their mean absolute contribution over all rows."""
+    """For every forest, the inputs ranked by their mean absolute contribution over all rows."""
+    return _per_member(model, partial(_ranked_inputs, features, model))
+
+
+def _ranked_inputs(features: DataFrame, model: Model, member: int) -> DataFrame:
     means = (
         with_absent_as_zero(features, model.feature_names)
-        .select(F.posexplode_outer(contributions(model)).alias("position", "contribution"))
+        .select(F.posexplode_outer(contributions(model, member)).alias("position", "contribution"))
         .groupBy("position")
         .agg(
             F.count("*").alias("tx_count"),

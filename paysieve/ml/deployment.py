@@ -10,17 +10,25 @@ from paysieve.ml.model import Model, NoModelError, require_model
 from paysieve.operators import features
 from paysieve.operators.look_back import LookBack
 from paysieve.operators.relational import require_columns
+from paysieve.schemas import COMPONENTS
 from paysieve.sources.folders import exists
 from paysieve.sources.outputs import Snapshot
 
+_LOOKED_UP = ("profiles", "terminal_rates")
+
 
 @dataclass(frozen=True, eq=False)
 class Deployment:
-    """A model, the user profiles that its inputs look up, and the feature definition it was trained with."""
+    """A model, the tables that its inputs look up, and the feature definition it was trained with.
+
+    One that ``is_published`` comes from a :class:`ModelStore`, and scorers then go by its tuned threshold.
+    """
 
     model: Model | None
     profiles: DataFrame | None = None
     definition: Literal["serving", "trailing"] = "serving"
+    terminal_rates: DataFrame | None = None
+    is_published: bool = False
 
     @property
     def look_back(self) -> tuple[LookBack, ...]:
@@ -34,12 +42,16 @@ class Deployment:
         require_columns(velocity, [each.name for each in self.look_back], f"the input of {self.definition} features")
         if self.profiles is None:
             raise ValueError("scoring payments needs user profiles, and this model was published without any")
-        complete = features.complete_features if self.definition == "trailing" else features.serving_features
-        return complete(velocity, self.profiles)
+        if self.definition == "serving":
+            return features.serving_features(velocity, self.profiles)
+        rated = features.with_known_terminal_rate(velocity, self.terminal_rates)
+        described = features.complete_features(rated, self.profiles)
+        uses_components = self.model is not None and COMPONENTS[0] in self.model.feature_names
+        return features.with_components(described) if uses_components else described
 
 
 class ModelStore:
-    """The active deployment. Forests, scaler, feature names, threshold and profiles change in one step."""
+    """The active deployment. Forests, scaler, feature names, threshold and looked-up tables change in one step."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -54,8 +66,9 @@ class ModelStore:
         with self._snapshot.publishing() as folder:
             table = deployment.model.to_table(self._spark).withColumn("definition", F.lit(deployment.definition))
             table.write.parquet(f"{folder}/model")
-            if deployment.profiles is not None:
-                deployment.profiles.write.parquet(f"{folder}/profiles")
+            for name in _LOOKED_UP:
+                if (rows := getattr(deployment, name)) is not None:
+                    rows.write.parquet(f"{folder}/{name}")
         return self.load()
 
     def load(self) -> Deployment:
@@ -65,7 +78,8 @@ class ModelStore:
         folder = self._snapshot.folder()
         if self._loaded is None or self._loaded[0] != folder:
             table = self._spark.read.parquet(f"{folder}/model")
-            has_profiles = exists(self._spark, f"{folder}/profiles")
-            profiles = self._spark.read.parquet(f"{folder}/profiles") if has_profiles else None
-            self._loaded = folder, Deployment(require_model(table), profiles, table.select("definition").first()[0])
+            stored = (name for name in _LOOKED_UP if exists(self._spark, f"{folder}/{name}"))
+            parts = {name: self._spark.read.parquet(f"{folder}/{name}") for name in stored}
+            definition = table.select("definition").first()[0]
+            self._loaded = folder, Deployment(require_model(table), definition=definition, is_published=True, **parts)
         return self._loaded[1]

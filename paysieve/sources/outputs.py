@@ -93,15 +93,16 @@ class BatchLog:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._appended: int | None = None
+        self._expiring: list[tuple[int, folders.NewFolder]] = []
         self.path = path
 
     def last_batch(self) -> int | None:
         return max(folders.numbered_children(self._spark, self.path, "batch_id"), default=None)
 
-    def append(self, df: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def append(self, df: DataFrame, batch_id: int | None = None, expiry: int | None = None) -> DataFrame:
         """Add ``df`` as the next batch and return that batch as read back.
 
-        A stream passes its own ``batch_id``, so that a replayed batch is stored once.
+        A stream passes its own ``batch_id``, so that a replayed batch is stored once. See :meth:`expire`.
         """
         last = self.last_batch() if self._appended is None else self._appended
         if batch_id is None:
@@ -112,9 +113,18 @@ class BatchLog:
         if batch_id != last:
             with folders.staged(self._spark, target) as folder:
                 df.write.parquet(folder.path)
+            if expiry is not None:
+                self._expiring.append((expiry, folder))
         self._appended = batch_id
         return self._spark.read.schema(df.schema).parquet(target)
 
+    def expire(self, now: int) -> None:
+        """Remove the batches that this object appended with an ``expiry`` of at most ``now``."""
+        for expiry, folder in self._expiring:
+            if expiry <= now:
+                folder.remove()
+        self._expiring = [(expiry, folder) for expiry, folder in self._expiring if expiry > now]
+
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """All batches. Given a schema, which may include ``batch_id``, a log without batches has no rows."""
         if schema is None:

@@ -19,11 +19,15 @@ _PARTITION_BITS = 16
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic. ``options`` go to Spark's connector as they are, for example ``kafka.ssl.*`` for TLS."""
+    """A topic. ``options`` go to Spark's connector as they are, for example ``kafka.ssl.*`` for TLS.
+
+    A micro-batch takes at most ``batch_records``, so a backlog is worked off in steps.
+    """
 
     servers: str
     topic: str
     starting_offsets: str = "earliest"
+    batch_records: int = 2_000_000
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def connection(self) -> dict[str, str]:
@@ -44,19 +48,27 @@ def from_kafka_records(records: DataFrame, value_column: str) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, source: KafkaTopic, value_column: str) -> DataFrame:
-    options = {"subscribe": source.topic, "startingOffsets": source.starting_offsets, **source.connection()}
+    pace = {"startingOffsets": source.starting_offsets, "maxOffsetsPerTrigger": source.batch_records}
+    options = {"subscribe": source.topic, **pace, **source.connection()}
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load(), value_column)
 
 
-def read_payments(spark: SparkSession, source: KafkaTopic) -> DataFrame:
-    """A topic of plain JSON payments as a stream of typed deliveries."""
-    parsed = parse_payloads(read_topic(spark, source, "payload"), PAYMENT_FIELDS)
-    return parsed.select(*StructType.fromDDL(TRANSACTION_SCHEMA).names)
+def as_deliveries(messages: DataFrame) -> DataFrame:
+    """Messages with a plain JSON ``payload`` as typed deliveries."""
+    return parse_payloads(messages, PAYMENT_FIELDS).select(*StructType.fromDDL(TRANSACTION_SCHEMA).names)
+
+
+def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """The columns of the Parquet files under ``path``; None while there is no file."""
+    if spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select("path").isEmpty():
+        return None
+    return spark.read.parquet(path, recursiveFileLookup=True).columns
 
 
-def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files under ``path`` as a stream of a fixed schema, from the earliest one."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+def read_folder(spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int | None = None) -> DataFrame:
+    """The Parquet files under ``path`` as a stream of a fixed schema, from the earliest, ``batch_bytes`` at a time."""
+    pace = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **pace).parquet(path)
 
 
 def write_folder(messages: DataFrame, path: str) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import flag
-from paysieve.functions.times import add_seconds, is_high_risk_hour
+from paysieve.functions.times import is_high_risk_hour
 from paysieve.operators import entities, travel, windows
 from paysieve.operators.messages import parse_payloads
-from paysieve.streaming.clock import DUE, due_at, is_timely, keep_rows, on_arrival_clock
+from paysieve.streaming.clock import DUE, Intake, due_at, is_timely
 from paysieve.streaming.job import StreamJob, StreamSettings, to_files, to_log
-from paysieve.streaming.state import with_remembered
-from paysieve.streaming.velocity import closed_window_runs
+from paysieve.streaming.memory import to_log_remembering
+from paysieve.streaming.velocity import closed_window_runs, first_window_closes, slot_is_final
 
 logger = logging.getLogger(__name__)
 
@@ -26,9 +26,14 @@ def start_heuristic_alerts(
 
     A user's window is suspicious if its latest payment is huge, or is made at night in a burst.
     """
-    payments = parse_payloads(messages, ["transaction_id", "user_id", "amount", "timestamp"])
-    usable = keep_rows(payments, F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    runs = closed_window_runs(on_arrival_clock(usable, settings), settings, ["transaction_id", "amount", "event_time"])
+    last_seen = ["transaction_id", "amount", "event_time"]
+
+    def payments(batch: DataFrame) -> DataFrame:
+        parsed = parse_payloads(batch, ["transaction_id", "user_id", "amount", "timestamp"])
+        return parsed.dropna(subset=["user_id", "event_time"]).select("seq", "user_id", *last_seen, "arrived_at")
+
+    intake = Intake(messages, settings, payments, first_window_closes())
+    runs = closed_window_runs(intake.clocked(), settings, last_seen)
 
     def alerts(batch: DataFrame) -> DataFrame:
         is_night_burst = is_high_risk_hour("event_time") & (F.col("tx_count_1h") > night_count)
@@ -37,24 +42,29 @@ def start_heuristic_alerts(
 
     def report(flagged: DataFrame, batch_id: int) -> None:
         examples = flagged.select("transaction_id", "user_id", "amount").take(_LOGGED_ALERTS)
-        logger.info("batch %d: %d windows flagged, among them %s", batch_id, flagged.count(), examples)
+        folder = f"{settings.output}/alerts/batch_id={batch_id}"
+        logger.info("%d windows flagged; all are in %s, among them %s", flagged.count(), folder, examples)
 
-    return to_log(runs, settings, "alerts", alerts, report)
+    return intake.start(to_log(runs, intake.later_settings, "alerts", alerts, report))
 
 
 def start_shared_entity_alerts(payments: DataFrame, settings: StreamSettings) -> StreamJob:
-    """Store an alert for every time slot in which several users pay from one device or address."""
-    uses = entities.with_entities(on_arrival_clock(keep_rows(payments, is_timely()), settings))
-    slotted = uses.withColumn("slot_start", entities.time_slot())
-    alerts = (
-        due_at(slotted, add_seconds("slot_start", entities.SLOT_SECONDS + windows.LATENESS_SECONDS))
-        .groupBy("slot_start", *entities.ENTITY_KEYS, DUE)
-        .agg(F.sort_array(F.collect_set("user_id")).alias("user_ids"), F.count("*").alias("tx_count"))
-        .withColumn("user_count", F.size("user_ids").cast("bigint"))
-        .where(F.col("user_count") > 1)
-        .select("slot_start", *entities.ENTITY_KEYS, "user_count", "user_ids", "tx_count")
-    )
-    return to_files(alerts, settings, "alerts")
+    """Store an alert for every time slot in which several users pay from one device or address.
+
+    Until the slot closes, the state is keyed by user too, so a carrier's address is spread over all partitions.
+    """
+    needed = payments.select("seq", "user_id", "event_time", "device_id", "ip_address", "arrived_at")
+    intake = Intake(needed, settings, lambda batch: batch.where(is_timely()), slot_is_final())
+    uses = entities.with_entities(intake.clocked()).withColumn("slot_start", entities.time_slot())
+    keys = ["slot_start", *entities.ENTITY_KEYS]
+    closed = due_at(uses, slot_is_final()).groupBy(DUE, *keys, "user_id").count().drop(DUE)
+
+    def alerts(batch: DataFrame) -> DataFrame:
+        users = F.sort_array(F.collect_list("user_id")).alias("user_ids")
+        shared = batch.groupBy(*keys).agg(F.count("*").alias("user_count"), users, F.sum("count").alias("tx_count"))
+        return shared.where(F.col("user_count") > 1)
+
+    return intake.start(to_log(closed, intake.later_settings, "alerts", alerts))
 
 
 def start_blocklist_marking(payments: DataFrame, settings: StreamSettings, blocklist: DataFrame) -> StreamJob:
@@ -71,10 +81,10 @@ def start_travel_alerts(
 
     A late payment is judged too, but does not displace a newer location.
     """
-    batches = with_remembered(travel.locations(payments), "user_id", ["event_time", "seq"], ["lat", "lon"], settings)
 
     def alerts(batch: DataFrame) -> DataFrame:
         impossible = travel.journeys(batch, ["seq"], max_kmh).where(F.col("is_impossible") & ~F.col("is_remembered"))
         return impossible.select("seq", "user_id", "previous_seq", "distance_km", "gap_seconds")
 
-    return to_log(batches, settings, "alerts", alerts)
+    located = travel.locations(payments)
+    return to_log_remembering(located, settings, "alerts", alerts, "user_id", ["event_time", "seq"], ["lat", "lon"])

@@ -1,70 +1,106 @@
 """Stream jobs that take messages in: the gateway, the payload lookup and the redelivery filter."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+from threading import Lock
+from time import monotonic
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import has_text
 from paysieve.functions.json_text import json_object
 from paysieve.functions.sealing import SealingKeys
-from paysieve.functions.times import MICROS
+from paysieve.functions.times import MICROS, add_seconds, floor_time
 from paysieve.operators import hydration, messages
 from paysieve.operators.deliveries import suppress_redeliveries
 from paysieve.operators.messages import CACHE_TTL_SECONDS
 from paysieve.operators.relational import attach, first_per_key, union_all
 from paysieve.schemas import CACHE_WRITE_SCHEMA, NOTICE_SCHEMA, PAYLOAD_FIELDS, SEALED_MESSAGE_SCHEMA
-from paysieve.streaming.clock import hold_until, is_end_marker, keep_rows, on_arrival_clock
-from paysieve.streaming.job import StreamJob, StreamSettings, for_each_batch, to_log
-from paysieve.streaming.state import with_remembered
+from paysieve.session import concurrently, empty_table
+from paysieve.sources import folders
+from paysieve.streaming.clock import Intake, hold_until
+from paysieve.streaming.job import StreamJob, StreamSettings, for_each_batch, to_log, when_idle
+from paysieve.streaming.memory import to_log_remembering
 
 _NOTICE_FIELDS = ("transaction_id", "user_id", "timestamp")
 
 
-def start_gateway(sealed: DataFrame, settings: StreamSettings, keys: SealingKeys) -> StreamJob:
-    """Open sealed messages into the tables ``payloads``, ``notices`` and ``refused``.
+class _PayloadStore:
+    """The gateway's table of plain text. A batch is removed ``grace_seconds`` after its last payload has expired."""
+
+    def __init__(self, spark: SparkSession, settings: StreamSettings, grace_seconds: int):
+        self._log, self._lifetime = settings.log(spark, "payloads"), (CACHE_TTL_SECONDS + grace_seconds) * MICROS
+        self._lock, self._clock, self._clock_read_at = Lock(), 0, monotonic()
+
+    def write(self, opened: DataFrame, batch_id: int) -> None:
+        newest = opened.agg(F.max(F.unix_micros("arrived_at"))).first()[0] or 0
+        with self._lock:
+            self._clock, self._clock_read_at = max(self._clock, newest), monotonic()
+            self._log.append(messages.cache_writes(opened), batch_id, expiry=newest + self._lifetime)
+            self._log.expire(self._clock)
+
+    def expire_while_idle(self, idle_at: float) -> None:
+        with self._lock:
+            self._log.expire(self._clock + int((idle_at - self._clock_read_at) * MICROS))
+
+
+def start_gateway(
+    sealed: DataFrame, settings: StreamSettings, keys: SealingKeys, grace_seconds: int = 600
+) -> StreamJob:
+    """Open sealed messages into ``payloads`` and ``notices``, and keep them sealed in ``accepted`` or ``refused``.
 
-    A batch's payloads are stored before its notices, so whoever reads a notice finds its payload.
+    A batch's payloads are stored before its notices, so whoever reads a notice finds its payload. Expired payloads
+    are deleted; readers may lag behind the gateway by ``grace_seconds`` of arrival time.
     """
     if keys is None:
         raise ValueError("the gateway does not start without keys")
     spark = sealed.sparkSession
-    payloads, notices, refused = (settings.log(spark, name) for name in ("payloads", "notices", "refused"))
+    payloads = _PayloadStore(spark, settings, grace_seconds)
+    notices, accepted, refused = (settings.log(spark, name) for name in ("notices", "accepted", "refused"))
 
     def store(opened: DataFrame, batch_id: int) -> None:
-        payloads.append(messages.cache_writes(opened), batch_id)
-        notices.append(messages.ready_notices(opened), batch_id)
-        refused.append(messages.refused_messages(opened), batch_id)
+        payloads.write(opened, batch_id)
+        originals = opened.where(F.col("status") == messages.ACCEPTED).select("seq", "msg_key", "token", "arrived_at")
+        writes = [
+            lambda: notices.append(messages.ready_notices(opened), batch_id),
+            lambda: accepted.append(originals, batch_id),
+            lambda: refused.append(messages.refused_messages(opened), batch_id),
+        ]
+        concurrently(spark, writes)
 
     def result() -> DataFrame:
         return gateway_report(
-            payloads.read(CACHE_WRITE_SCHEMA),
+            messages.with_plain_text(accepted.read(SEALED_MESSAGE_SCHEMA), keys),
             notices.read(NOTICE_SCHEMA),
             refused.read(f"{SEALED_MESSAGE_SCHEMA}, status string"),
         )
 
-    opened = messages.open_messages(sealed, keys, _NOTICE_FIELDS)
-    return StreamJob([for_each_batch(opened, settings, "gateway", store)], result)
+    query = for_each_batch(messages.open_messages(sealed, keys, _NOTICE_FIELDS), settings, "gateway", store)
+    return StreamJob([query], result, timers=when_idle(query, settings, payloads.expire_while_idle))
 
 
 def gateway_report(payloads: DataFrame, notices: DataFrame, refused: DataFrame) -> DataFrame:
-    """What became of each message, from the gateway's tables. ``is_stored`` marks the write that a key holds."""
+    """What became of each message, from the gateway's tables. ``is_stored`` marks the last write of a key."""
     notice = json_object("notice", {name: PAYLOAD_FIELDS[name] for name in _NOTICE_FIELDS})
-    current = payloads.groupBy("cache_key").agg(F.max("seq").alias("stored_seq"))
+    announced = notices.select("seq", F.inline(F.array(notice))).withColumnRenamed("timestamp", "time_text")
+    current = announced.groupBy("transaction_id").agg(F.max("seq").alias("stored_seq"))
     accepted = (
-        attach(payloads, current, ["cache_key"])
-        .join(notices.select("seq", notice.alias("notice")), "seq")
-        .select(
-            "seq",
-            F.lit(messages.ACCEPTED).alias("status"),
-            "notice.transaction_id",
-            "notice.user_id",
-            F.col("notice.timestamp").alias("time_text"),
-            "payload",
-            (F.col("seq") == F.col("stored_seq")).alias("is_stored"),
-        )
+        attach(announced, current, ["transaction_id"])
+        .join(payloads.select("seq", "payload"), "seq")
+        .withColumns({"status": F.lit(messages.ACCEPTED), "is_stored": F.col("seq") == F.col("stored_seq")})
+        .select("seq", "status", "transaction_id", "user_id", "time_text", "payload", "is_stored")
     )
     return union_all(accepted, refused.select("seq", "status"))
 
 
+def read_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """The cache writes that a running gateway holds now. It may delete expired ones while they are read."""
+    if not folders.exists(spark, path):
+        return empty_table(spark, CACHE_WRITE_SCHEMA)
+    options = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
+    return spark.read.schema(CACHE_WRITE_SCHEMA).options(**options).parquet(path)
+
+
 def start_hydration(
     notices: DataFrame, writes: DataFrame, settings: StreamSettings, slot_seconds: int = 100
 ) -> StreamJob:
@@ -73,25 +109,34 @@ def start_hydration(
     An interval join would pair every notice with every live write of its key. Instead, both streams wait
     in time slots until the slower of them has passed the slot's end; the slot is then matched and let go.
     """
-    named = on_arrival_clock(keep_rows(messages.parse_notices(notices), has_text("transaction_id")), settings)
-    stored = on_arrival_clock(writes.withColumn("arrived_at", F.col("stored_at")), settings).drop("arrived_at")
-    slotted = hydration.with_slots(hydration.timeline(named, stored), slot_seconds)
+
+    def named(batch: DataFrame) -> DataFrame:
+        return messages.parse_notices(batch).where(has_text("transaction_id"))
+
+    slot_ends = add_seconds(floor_time("arrived_at", slot_seconds), slot_seconds)
+    asked = Intake(notices, settings, named, slot_ends, suffix="_notices")
+    arriving = writes.withColumn("arrived_at", F.col("stored_at"))
+    stored = Intake(arriving, settings, lambda batch: batch, slot_ends, suffix="_writes")
+    events = hydration.timeline(asked.clocked(), stored.clocked().drop("arrived_at"))
+    slotted = hydration.with_slots(events, slot_seconds)
     complete = hold_until(slotted, F.timestamp_seconds((F.col("slot") + 1) * slot_seconds))
-    return to_log(complete, settings, "hydrated", lambda batch: hydration.match_live_writes(batch, slot_seconds))
+    match = partial(hydration.match_live_writes, slot_seconds=slot_seconds)
+    return asked.start(stored.start(to_log(complete, asked.later_settings, "hydrated", match)))
 
 
 def fetch_payloads(notices: DataFrame, cache: DataFrame) -> DataFrame:
-    """The live payloads that a batch of notices announces, each with its first notice; an end marker stays.
+    """The live payloads that a batch of notices announces, each with its first notice.
 
-    The cache is read only from the first write that can be alive for the batch.
+    The cache is read only from the first write that can be alive for the batch, and up to the last notice.
     """
+    span = notices.agg(*(end(F.unix_micros("arrived_at")) for end in (F.min, F.max))).first()
+    earliest, latest = (F.timestamp_micros(F.lit(micros or 0)) for micros in span)
+    so_far = cache.where(F.col("stored_at") <= latest)
+    alive = so_far.where(F.col("stored_at") > add_seconds(earliest, -CACHE_TTL_SECONDS))
+    writes = so_far.where(F.col("seq") >= F.lit(alive.agg(F.min("seq")).first()[0]))
     named = messages.parse_notices(notices).where(has_text("transaction_id"))
-    earliest = notices.where(~is_end_marker()).agg(F.min(F.unix_micros("arrived_at"))).first()[0] or 0
-    alive = cache.where(F.col("stored_at") > F.timestamp_micros(F.lit(earliest - CACHE_TTL_SECONDS * MICROS)))
-    writes = cache.where(F.col("seq") >= F.lit(alive.agg(F.min("seq")).first()[0]))
     found = first_per_key(hydration.find_writes(named, writes).where(~F.col("is_expired")), ["payload_seq"], ["seq"])
-    fetched = hydration.with_payloads(found, writes).select("seq", "arrived_at", "payload_seq", "expires_at", "payload")
-    return union_all(fetched, notices.where(is_end_marker()).select("arrived_at"))
+    return hydration.with_payloads(found, writes).select("seq", "arrived_at", "payload_seq", "expires_at", "payload")
 
 
 def start_redelivery_filter(
@@ -99,9 +144,10 @@ def start_redelivery_filter(
 ) -> StreamJob:
     """Store in ``passed`` the deliveries whose id had been quiet; ids are remembered only that long."""
     identified = deliveries.where(has_text("transaction_id"))
-    batches = with_remembered(identified, "transaction_id", ["seq"], ["arrived_at"], settings, quiet_seconds)
 
     def passing(batch: DataFrame) -> DataFrame:
         return suppress_redeliveries(batch, quiet_seconds).where(~F.col("is_remembered")).drop("is_remembered")
 
-    return to_log(batches, settings, "passed", passing)
+    return to_log_remembering(
+        identified, settings, "passed", passing, "transaction_id", ["seq"], ["arrived_at"], quiet_seconds
+    )

@@ -1,15 +1,21 @@
 """What all stream jobs share: their settings, their two kinds of sink, and the handle that they return."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from threading import Event
+from threading import Event, Thread
+from time import monotonic
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from paysieve.session import cached, empty_table, shuffle_partitions, temporary_settings
+from paysieve.sources import folders
 from paysieve.sources.outputs import BatchLog, Snapshot
 
+logger = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 _KEPT_VIEW_VERSIONS = 30
@@ -17,26 +23,34 @@ _KEPT_VIEW_VERSIONS = 30
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """Where a stream job writes, and how it trades delay against state. Only the trigger may change on a restart.
+    """Where a stream job writes, and how it trades delay against state.
 
     ``output`` and ``checkpoint`` belong together: batches are stored under the checkpoint's batch ids.
     ``disorder_seconds`` is how far a row's arrival time may lie behind that of a row that was read earlier.
+    Every ``idle_seconds``, a job whose source has nothing new moves its clock on; with None it waits for rows.
     ``window_block`` is how many sliding windows are closed at a time: 1 reports each at once, while 60 keeps
-    a thirtieth of the state. ``state_shards`` should leave at most a few thousand keys to a shard.
+    a thirtieth of the state. A checkpoint keeps the block that it was started with.
     """
 
     output: str
     checkpoint: str
     trigger_seconds: int = 10
     disorder_seconds: int = 5
+    idle_seconds: int | None = 5
     window_block: int = 1
-    state_shards: int = 1_048_576
+
+    def pinned(self, spark: SparkSession, name: str, value: int) -> int:
+        """``value`` on the job's first start, and from then on what it was then."""
+        folder = f"{self.checkpoint}/pinned"
+        if not folders.numbered_children(spark, folder, name):
+            folders.create(spark, f"{folder}/{name}={value}")
+        return folders.numbered_children(spark, folder, name)[0]
 
     def log(self, spark: SparkSession, name: str) -> BatchLog:
         return BatchLog(spark, f"{self.output}/{name}")
 
-    def view(self, spark: SparkSession, name: str) -> Snapshot:
-        return Snapshot(spark, f"{self.output}/{name}", "json", keep=_KEPT_VIEW_VERSIONS)
+    def view(self, spark: SparkSession, name: str, file_format: str = "json") -> Snapshot:
+        return Snapshot(spark, f"{self.output}/{name}", file_format, keep=_KEPT_VIEW_VERSIONS)
 
 
 @dataclass(frozen=True)
@@ -45,12 +59,23 @@ class StreamJob:
 
     queries: Sequence[StreamingQuery]
     result: Callable[[], DataFrame]
+    closers: Sequence[Callable[[], None]] = ()
+    timers: Sequence[Thread] = ()
 
     def drain(self) -> None:
         """Wait until everything that is available now has passed through all queries."""
         for query in self.queries:
             query.processAllAvailable()
 
+    def finish(self) -> None:
+        """Declare the input complete, and wait until all that was held back is stored too.
+
+        A job that holds rows back accepts no further ones under this checkpoint.
+        """
+        for close in self.closers:
+            close()
+        self.drain()
+
     def run_until(self, stop: Event) -> None:
         """Wait until ``stop`` is set or one of the queries ends; a failed query raises its error."""
         while not stop.is_set():
@@ -60,6 +85,8 @@ class StreamJob:
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
+        for timer in self.timers:
+            timer.join()
 
     def __enter__(self) -> "StreamJob":
         return self
@@ -68,6 +95,30 @@ class StreamJob:
         self.stop()
 
 
+def when_idle(query: StreamingQuery, settings: StreamSettings, action: Callable[[float], None]) -> list[Thread]:
+    """Start calling ``action`` with monotonic times up to which the query has read all that its source had."""
+
+    def watch() -> None:
+        while query.isActive:
+            try:
+                if not query.awaitTermination(settings.idle_seconds):
+                    asked_at = monotonic()
+                    query.processAllAvailable()
+                    if query.isActive:
+                        action(asked_at)
+            except StreamingQueryException:
+                return
+            except Exception:
+                if query.isActive:
+                    logger.exception("the work for an idle source failed and will be tried again")
+
+    if settings.idle_seconds is None:
+        return []
+    timer = Thread(target=watch, daemon=True)
+    timer.start()
+    return [timer]
+
+
 def _writer(stream: DataFrame, settings: StreamSettings, name: str) -> DataStreamWriter:
     triggered = stream.writeStream.trigger(processingTime=f"{settings.trigger_seconds} seconds")
     return triggered.option("checkpointLocation", f"{settings.checkpoint}/{name}")
@@ -113,15 +164,17 @@ def to_log(
     mode: str = "append",
 ) -> StreamJob:
     """Store what ``transform`` makes of each batch, once, in the table ``name``; then call ``on_stored``."""
-    spark = stream.sparkSession
-    log = settings.log(spark, name)
+    log = settings.log(stream.sparkSession, name)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         stored = log.append(transform(batch), batch_id)
         if on_stored:
             on_stored(stored, batch_id)
 
-    def result() -> DataFrame:
-        return transform(empty_table(spark, stream.schema)) if log.last_batch() is None else log.read()
+    query = for_each_batch(stream, settings, name, store, mode)
+    return StreamJob([query], lambda: stored_result(log, stream, transform))
+
 
-    return StreamJob([for_each_batch(stream, settings, name, store, mode)], result)
+def stored_result(log: BatchLog, stream: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of a log of transformed batches; before the first batch, no rows with the same columns."""
+    return transform(empty_table(stream.sparkSession, stream.schema)) if log.last_batch() is None else log.read()

@@ -3,34 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.numbers import is_finite
-from paysieve.functions.times import add_seconds, floor_time, utc_date
-from paysieve.operators.monitoring import (
-    DriftPolicy,
-    add_up_counts,
-    mean_amount,
-    running_verdict_totals,
-    verdict_counts,
-    with_drift,
-)
-from paysieve.streaming.clock import DUE, due_at, keep_rows, on_arrival_clock
+from paysieve.functions.numbers import add_up, cents, is_finite, total
+from paysieve.functions.times import floor_time, utc_date
+from paysieve.operators.monitoring import DriftPolicy, add_up_counts, running_verdict_totals, verdict_counts, with_drift
 from paysieve.streaming.job import StreamJob, StreamSettings, to_files, to_log
 
 
 def start_drift_monitor(
     payments: DataFrame, settings: StreamSettings, policy: DriftPolicy = DriftPolicy(), interval_seconds: int = 10
 ) -> StreamJob:
-    """Store the drift of the mean amount per interval of arrival, and publish the latest as ``latest_health``."""
-    latest = settings.view(payments.sparkSession, "latest_health")
-    clocked = on_arrival_clock(keep_rows(payments, is_finite("amount")), settings)
-    intervals = clocked.withColumn("batch_start", floor_time("arrived_at", interval_seconds))
-    closing = due_at(intervals, add_seconds("batch_start", interval_seconds))
-    means = closing.groupBy("batch_start", DUE).agg(F.count("*").alias("tx_count"), mean_amount())
+    """Measure the drift of the mean amount per interval of arrival, and publish the latest as ``latest_health``.
 
-    def publish(health: DataFrame, batch_id: int) -> None:
-        latest.publish(health.orderBy(F.desc("batch_start")).limit(1), batch_id)
+    Each batch stores its own sums in ``amounts``, and these are added up when read. So no row is waited for, and a
+    row counts however late it is read.
+    """
+    spark = payments.sparkSession
+    newest_sums, latest = settings.view(spark, "latest_amounts", "parquet"), settings.view(spark, "latest_health")
 
-    return to_log(means.drop(DUE), settings, "health", lambda batch: with_drift(batch, policy), publish)
+    def sums(batch: DataFrame) -> DataFrame:
+        intervals = batch.groupBy(floor_time("arrived_at", interval_seconds).alias("batch_start"))
+        return intervals.agg(F.count("*").alias("tx_count"), add_up(cents("amount")).alias("spend"))
+
+    def newest(parts: DataFrame) -> DataFrame:
+        merged = parts.groupBy("batch_start").agg(F.sum("tx_count").alias("tx_count"), add_up("spend").alias("spend"))
+        return merged.orderBy(F.desc("batch_start")).limit(1)
+
+    def health(parts: DataFrame) -> DataFrame:
+        mean = (total("spend") / F.sum("tx_count")).alias("current_mean")
+        return with_drift(parts.groupBy("batch_start").agg(F.sum("tx_count").alias("tx_count"), mean), policy)
+
+    def publish(stored: DataFrame, batch_id: int) -> None:
+        latest.publish(health(newest_sums.merge(stored, newest, batch_id)), batch_id)
+
+    summed = to_log(payments.where(is_finite("amount")), settings, "amounts", sums, publish)
+    return StreamJob(summed.queries, lambda: health(summed.result()))
 
 
 def start_verdict_totals(verdicts: DataFrame, settings: StreamSettings) -> StreamJob:

@@ -1,7 +1,7 @@
 """Running a stream job over a stored log, to backfill its outputs or to try out a change.
 
 The log is cut into portions by position, and these are released into an inbox folder one at a time. The job
-reads the inbox exactly as it would read a live source.
+reads the inbox exactly as it would read a live source, and is finished at the end as any job over finite input is.
 """
 
 import math
@@ -14,25 +14,21 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import array_literal
 from paysieve.functions.times import MICROS
 from paysieve.operators.ordered import with_bin
-from paysieve.operators.relational import union_all
 from paysieve.operators.windows import BACKFILL_BLOCK_WINDOWS
 from paysieve.session import STATE_STORE_SETTINGS, shuffle_partitions, temporary_settings
 from paysieve.sources import folders
 from paysieve.sources.topics import read_folder
-from paysieve.streaming.clock import end_of_log
 from paysieve.streaming.job import StreamJob, StreamSettings
 
 _PORTION_ROWS_PER_CORE = 250_000
-_MIN_PARTITION_ROWS = 5_000
-_MIN_SHARDS = 8
-_SHARD_ROWS = 1_000
 
 
 class Replay:
     """A log in ``order``, staged under ``folder``. A new replay of the same folder goes on where the last stopped.
 
-    ``clock`` names the arrival time of logs whose job waits for it; these get an end marker. ``cuts`` are the
-    positions at which portions start; by default there are two portions, or as many as keep every task small.
+    Rows that the log has gained at its end become further portions; a log whose earlier rows differ in number is
+    refused. ``clock`` names the arrival time of logs whose job waits for it. ``cuts`` are the positions at which
+    portions start; by default there are two portions, or as many as keep every task small.
     """
 
     def __init__(
@@ -44,30 +40,40 @@ class Replay:
         cuts: Sequence[int] | None = None,
     ):
         self.spark = log.sparkSession
-        self.rows = log.count()
         self._schema = log.schema
         self._clock = clock
         self._folder = folder
         self._waiting = f"{folder}/waiting"
         self._inbox = f"{folder}/inbox"
-        if not folders.exists(self.spark, self._waiting):
-            self._stage(log, order, self._even_cuts(log, order) if cuts is None else sorted(cuts))
         folders.create(self.spark, self._inbox)
+        portions = [*folders.numbered_children(self.spark, self._inbox, "portion"), *self._waiting_portions()]
+        if portions:
+            rows, last = self._staged().agg(F.count("*"), F.max(order)).first()
+            if log.where(F.col(order) <= last).count() != rows:
+                raise ValueError(f"the log is not a continuation of the one that was replayed in {folder}")
+            log = log.where(F.col(order) > last)
+        cuts = self._even_cuts(log, order) if cuts is None else sorted(cuts)
+        self._stage(log, order, cuts, first_portion=max(portions, default=-1) + 1)
 
     def _even_cuts(self, log: DataFrame, order: str) -> list[int]:
-        portions = max(2, math.ceil(self.rows / (_PORTION_ROWS_PER_CORE * self.spark.sparkContext.defaultParallelism)))
+        most_rows = _PORTION_ROWS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        portions = max(2, math.ceil(log.count() / most_rows))
         fractions = array_literal((step / portions for step in range(1, portions)), "double")
         return log.agg(F.percentile_approx(order, fractions, 100 * portions)).first()[0] or []
 
-    def _stage(self, log: DataFrame, order: str, cuts: Sequence[int]) -> None:
+    def _stage(self, log: DataFrame, order: str, cuts: Sequence[int], first_portion: int) -> None:
         rows = with_bin(log, "portion", order, array_literal(cuts, "bigint"), len(cuts))
-        if self._clock:
-            rows = union_all(rows, self._end_marker().withColumn("portion", F.lit(len(cuts))))
-        with folders.staged(self.spark, self._waiting) as staging:
-            rows.write.partitionBy("portion").parquet(staging.path)
-
-    def _end_marker(self) -> DataFrame:
-        return self.spark.range(0, 1, numPartitions=1).select(end_of_log().alias(self._clock))
+        staging = folders.NewFolder(self.spark, self._folder, "_staging")
+        try:
+            rows.repartition(_partitions(rows), order).write.partitionBy("portion").parquet(staging.path)
+            for number in folders.numbered_children(self.spark, staging.path, "portion"):
+                target = f"{self._waiting}/portion={first_portion + number}"
+                folders.move(self.spark, f"{staging.path}/portion={number}", target)
+        finally:
+            staging.remove()
+
+    def _staged(self) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(self._folder, recursiveFileLookup=True)
 
     def _waiting_portions(self) -> list[int]:
         return folders.numbered_children(self.spark, self._waiting, "portion")
@@ -77,10 +83,9 @@ class Replay:
         """How far the clock ever falls back from one portion to a later one, measured rather than assumed."""
         if self._clock is None:
             return 0
-        staged = self.spark.read.schema(self._schema).parquet(self._folder, recursiveFileLookup=True)
         portion = F.regexp_extract("_metadata.file_path", r"portion=(\d+)/[^/]*$", 1).cast("int")
         micros = F.unix_micros(self._clock)
-        spans = staged.where(F.col(self._clock) < end_of_log()).groupBy(portion).agg(F.min(micros), F.max(micros))
+        spans = self._staged().groupBy(portion).agg(F.min(micros), F.max(micros))
         newest, worst = -math.inf, 0
         for _, earliest, latest in sorted(spans.collect()):
             worst, newest = max(worst, newest - earliest), max(newest, latest)
@@ -96,30 +101,26 @@ class Replay:
             folders.move(self.spark, f"{self._waiting}/portion={waiting[0]}", f"{self._inbox}/portion={waiting[0]}")
         return bool(waiting)
 
-    def repeat_end_marker(self) -> None:
-        """Tell a restarted job again that the log has ended. A checkpoint has only the slowest source's watermark."""
-        if self._clock and not self._waiting_portions():
-            self._end_marker().write.mode("append").parquet(f"{self._inbox}/end")
+
+def _partitions(df: DataFrame) -> int:
+    """One per core at most: every state partition commits files in every batch, and Spark cannot merge them."""
+    return min(shuffle_partitions(df.sparkSession), df.sparkSession.sparkContext.defaultParallelism)
 
 
 def start_replay(start: Callable[..., StreamJob], replays: Sequence[Replay], folder: str) -> StreamJob:
-    """Call ``start(*streams, settings)`` with settings that suit the logs, and with outputs under ``folder``."""
-    spark, rows = replays[0].spark, sum(replay.rows for replay in replays)
-    for replay in replays:
-        replay.repeat_end_marker()
+    """Call ``start(*streams, settings)`` with the settings of a backfill, and with outputs under ``folder``."""
+    streams = [replay.stream() for replay in replays]
     settings = StreamSettings(
         output=f"{folder}/output",
         checkpoint=f"{folder}/checkpoint",
         trigger_seconds=0,
+        idle_seconds=None,
         disorder_seconds=max(replay.disorder_seconds for replay in replays),
         window_block=BACKFILL_BLOCK_WINDOWS,
-        state_shards=_MIN_SHARDS + rows // _SHARD_ROWS,
     )
-    # Every state partition commits files in every batch, and adaptive execution cannot merge them.
-    most = min(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
-    partitions = max(2, min(most, rows // _MIN_PARTITION_ROWS))
-    with temporary_settings(spark, {**STATE_STORE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
-        return start(*(replay.stream() for replay in replays), settings)
+    state = {**STATE_STORE_SETTINGS, "spark.sql.shuffle.partitions": str(_partitions(streams[0]))}
+    with temporary_settings(replays[0].spark, state):
+        return start(*streams, settings)
 
 
 def run_replay(start: Callable[..., StreamJob], replays: Sequence[Replay], folder: str) -> DataFrame:
@@ -128,4 +129,5 @@ def run_replay(start: Callable[..., StreamJob], replays: Sequence[Replay], folde
         job.drain()
         while any([replay.release() for replay in replays]):
             job.drain()
+        job.finish()
     return job.result()

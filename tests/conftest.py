@@ -80,3 +80,10 @@ def tiny_pieces(spark):
     """Cut heavy keys even in tables of a few rows, as would happen to them at scale."""
     with temporary_settings(spark, {MIN_PIECE_ROWS_SETTING: "4"}):
         yield
+
+
+@pytest.fixture
+def two_partitions(spark):
+    """Every state partition commits files in every batch, which is most of the work on a few rows."""
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield

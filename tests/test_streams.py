@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from paysieve.operators import messages, views
 from paysieve.plans import dashboard_sql, entities_sql, feedback_sql, ingest_sql, scoring_sql, velocity_sql
 from paysieve.plans.common import SAMPLE_KEYS, stored_deployment
+from paysieve.plans.entities import travel_alert_stream
+from paysieve.plans.ingest import payload_cache_stream, suppress_redelivery_stream
 from paysieve.plans.scoring import score_sealed_stream, shadow_score_stream
 from paysieve.schemas import FEATURES, TRANSACTION_SCHEMA
 from paysieve.sources.feedback_table import FeedbackTable
 from paysieve.sources.outputs import BatchLog, Snapshot
 from paysieve.sources.tables import read_table
 from paysieve.streaming import alerts, ingest, monitoring, scoring, velocity
+from paysieve.streaming.arrival_scoring import start_arrival_scoring
+from paysieve.streaming.payload_cache import start_payload_cache
 from paysieve.streaming.replay import Replay, run_replay, start_replay
 from paysieve.streaming.scorer import Scorer
 from tests.helpers import assert_same_rows, at, records, run_sql, table, values
@@ -62,6 +66,8 @@ def stream_cases(spark, data_dir):
     return {
         "scoring": (partial(scoring.start_transaction_scoring, scorer=scorer), payments, scoring_sql.TIMELY_VERDICTS),
         "notice_scoring": (each_minute(score_notices), [notices], scoring_sql.WINDOW_VERDICTS),
+        "arrival_scoring": (partial(start_arrival_scoring, scorer=scorer), payments, scoring_sql.VERDICTS_ON_ARRIVAL),
+        "cache": (start_payload_cache, [writes, notices], ingest_sql.WRITE_FATES),
         "hydration": (ingest.start_hydration, [notices, writes], ingest_sql.LIVE_PAYLOADS),
         "look_back": (velocity.start_trailing_velocity, payments, velocity_sql.TIMELY_TRAILING_VELOCITY),
         "windows": (each_minute(velocity.start_window_state), payments, velocity_sql.WINDOW_STATE),
@@ -78,7 +84,7 @@ def stream_cases(spark, data_dir):
 
 JOBS = (
     "scoring notice_scoring hydration look_back windows redeliveries travel heuristics sharing blocklist drift totals "
-    "archive"
+    "archive arrival_scoring cache"
 ).split()
 
 
@@ -87,7 +93,9 @@ def crashed(spark, awkward_data, tmp_path_factory):
     """Gives a job's result, SQL and folder after a run with crashes. The runs mostly wait, so they overlap."""
 
     def run(name, folder):
-        start, logs, sql = stream_cases(spark.newSession(), awkward_data)[name]
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", "2")
+        start, logs, sql = stream_cases(session, awkward_data)[name]
         return run_with_crashes(start, logs, folder), sql, folder
 
     pool = ThreadPoolExecutor(max_workers=5)
@@ -104,7 +112,7 @@ def published(spark, folder: Path, name: str) -> list[dict]:
 def test_cuts_restarts_and_replayed_batches_change_nothing(crashed, awkward_data, name):
     result, sql, _ = crashed(name)
     expected = run_sql(sql, awkward_data)
-    if name == "notice_scoring":
+    if name in ("notice_scoring", "arrival_scoring"):
         result = result.withColumn("tx_count_1h", F.col("tx_count_1h").cast("bigint"))
     assert_same_rows(result.select(*expected.column_names), expected)
 
@@ -125,8 +133,8 @@ def test_quiet_ids_are_forgotten(spark, small_data, tmp_path):
     with start_replay(ingest.start_redelivery_filter, [replay], str(tmp_path)) as job:
         replay.release()
         job.drain()
-    shards = spark.read.format("statestore").load(str(tmp_path / "checkpoint/passed"))
-    assert 0 < sum(values(shards.select(F.size("value.groupState.seq").alias("ids")), "ids")) < 10
+    remembered = spark.read.format("statestore").load(str(tmp_path / "checkpoint/passed"))
+    assert 0 < remembered.select("key.transaction_id").distinct().count() < 10
 
 
 def test_the_scorer_keeps_feedback_views_and_totals_exact_through_crashes(spark, crashed):
@@ -175,7 +183,7 @@ def test_the_archive_has_one_folder_per_date(crashed):
     assert names == {f"archive_date={date}" for date in values(archived, "archive_date")}
 
 
-def test_shadow_mode_raises_no_alerts_and_teaches_nothing(spark, awkward_data, tmp_path):
+def test_shadow_mode_raises_no_alerts_and_teaches_nothing(spark, awkward_data, tmp_path, two_partitions):
     shadow = shadow_score_stream(spark, awkward_data, str(tmp_path))
     (totals,) = published(spark, tmp_path, "totals")
     assert totals["suppressed_count"] == shadow.where("fraud_score > 0.5").count() > 0
@@ -183,7 +191,7 @@ def test_shadow_mode_raises_no_alerts_and_teaches_nothing(spark, awkward_data, t
     assert not (tmp_path / "output/feedback").exists()
 
 
-def test_sealed_messages_are_scored_like_their_payments(spark, awkward_data, tmp_path):
+def test_sealed_messages_are_scored_like_their_payments(spark, awkward_data, tmp_path, two_partitions):
     payments = read_table(spark, awkward_data, "card_transactions")
     sealed = messages.to_messages(payments, SAMPLE_KEYS).join(payments.select("seq", "arrived_at"), "seq")
     # Tokens cut short for the test.
@@ -214,7 +222,7 @@ def test_a_newly_published_model_takes_over_without_a_restart(spark, small_data,
     assert versions[-1] == max(values(models, "model_version"))
 
 
-def test_a_row_behind_the_watermark_is_dropped_whole(spark, tmp_path):
+def test_a_row_whose_state_has_closed_is_set_aside_whole(spark, tmp_path, two_partitions):
     """If it were only kept from entering, it would still leave an hour later and unbalance its user for good."""
     rows = [
         {"seq": seq, "user_id": 7, "amount": 1.0, "event_time": at(0, minute), "arrived_at": at(0, minute)}
@@ -227,9 +235,10 @@ def test_a_row_behind_the_watermark_is_dropped_whole(spark, tmp_path):
 
     counted = run_replay(start_without_tolerance, [replay], str(tmp_path))
     assert sorted(counted.select("seq", "tx_count_1h", "tx_count_24h").collect()) == [(0, 1, 1), (1, 2, 2), (3, 1, 3)]
+    assert records(BatchLog(spark, str(tmp_path / "output/late")).read()) == [rows[2]]
 
 
-def test_the_scorer_leaves_earlier_feedback_alone_across_restarts(spark, awkward_data, tmp_path):
+def test_the_scorer_leaves_earlier_feedback_alone_across_restarts(spark, awkward_data, tmp_path, two_partitions):
     earlier = read_table(spark, awkward_data, "feedback_labels")
     feedback = FeedbackTable(spark, str(tmp_path / "output/feedback"))
     feedback.start_from(earlier)
@@ -243,7 +252,7 @@ def test_the_scorer_leaves_earlier_feedback_alone_across_restarts(spark, awkward
     assert earlier.exceptAll(stored).isEmpty()
 
 
-def test_a_scorer_that_forgets_ids_still_drops_redeliveries(spark, awkward_data, tmp_path):
+def test_a_scorer_that_forgets_ids_still_drops_redeliveries(spark, awkward_data, tmp_path, two_partitions):
     times = [(at(), at()), (at(), at(seconds=30)), (at(hours=5), at(hours=5))]
     payment = {"transaction_id": "x", "user_id": 7, "amount": 1.0}
     rows = [{"seq": seq, "event_time": sent, "arrived_at": came, **payment} for seq, (sent, came) in enumerate(times)]
@@ -255,3 +264,27 @@ def test_a_scorer_that_forgets_ids_still_drops_redeliveries(spark, awkward_data,
     assert values(FeedbackTable(spark, str(tmp_path / "output/feedback")).read(), "transaction_id") == ["x"]
     for operator in (0, 1):
         assert spark.read.format("statestore").load(str(tmp_path / "checkpoint/ledger"), operatorId=operator).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [(travel_alert_stream, entities_sql.TRAVEL_ALERTS), (suppress_redelivery_stream, ingest_sql.PASSED_DELIVERIES)],
+    ids=["travel", "redeliveries"],
+)
+def test_a_resume_on_a_grown_log_equals_a_clean_run(spark, awkward_data, tmp_path, two_partitions, query, sql):
+    log = read_table(spark, awkward_data, "card_transactions")
+    log.where("seq < 700").write.parquet(str(tmp_path / "card_transactions.parquet"))
+    earlier = query(spark, str(tmp_path), str(tmp_path / "job")).count()
+    resumed = query(spark, awkward_data, str(tmp_path / "job"))
+    assert 0 < earlier < resumed.count()
+    assert_same_rows(resumed, run_sql(sql, awkward_data))
+    with pytest.raises(ValueError, match="not a continuation"):
+        query(spark, str(tmp_path), str(tmp_path / "job"))
+
+
+def test_the_cache_job_keeps_no_text_but_that_of_live_payloads(spark, awkward_data, tmp_path, two_partitions):
+    fates = payload_cache_stream(spark, awkward_data, str(tmp_path))
+    stores = [str(path) for path in [tmp_path / "output", *tmp_path.glob("checkpoint/*-handover")]]
+    texts = spark.read.schema("seq bigint, payload string").parquet(*stores, recursiveFileLookup=True).dropna()
+    assert set(values(fates, "fate")) >= {"purged", "expired", "replaced"}
+    assert_same_rows(texts, fates.where("fate = 'live'").select("seq", "payload"))

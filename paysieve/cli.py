@@ -6,6 +6,7 @@ A message source or target is a folder or kafka://SERVERS/TOPIC.
 
 import argparse
 import importlib
+import inspect
 import logging
 import signal
 from argparse import Namespace
@@ -26,13 +27,20 @@ from paysieve.ml.model import Model, read_model_file, require_model
 from paysieve.operators.audit import standard_rules
 from paysieve.operators.features import user_profiles
 from paysieve.operators.messages import to_messages
+from paysieve.operators.relational import MissingColumnsError, require_columns
+from paysieve.plans.training import feedback_loop_cycle
 from paysieve.session import build_session
 from paysieve.sources import files, folders, topics
-from paysieve.sources.outputs import BatchLog
+from paysieve.sources.outputs import BatchLog, Snapshot
+from paysieve.sources.verdict_store import VerdictStore
 from paysieve.streaming import alerts, ingest, monitoring, scoring, velocity
+from paysieve.streaming.arrival_scoring import start_arrival_scoring
 from paysieve.streaming.job import StreamJob, StreamSettings
 from paysieve.streaming.scorer import Scorer
 
+# A micro-batch takes at most so much from a folder, so that a backlog is worked off in steps.
+_BATCH_BYTES = 1 << 30
+
 # The stream jobs that need nothing but the payments.
 _WATCHERS = {
     "drift": monitoring.start_drift_monitor,
@@ -49,23 +57,37 @@ def _topic(location: str, config: Config) -> topics.KafkaTopic | None:
     return topics.KafkaTopic(url.netloc, url.path.lstrip("/"), options=config.kafka) if url.scheme == "kafka" else None
 
 
+def _folder_stream(spark: SparkSession, location: str, schema: str, required: Sequence[str]) -> DataFrame:
+    """A fixed schema reads absent columns as null, so the files that are there already are checked first."""
+    stored = topics.stored_columns(spark, location)
+    if missing := [name for name in required if stored is not None and name not in stored]:
+        raise MissingColumnsError(f"the files in {location} lack {', '.join(missing)}; they have {', '.join(stored)}")
+    return topics.read_folder(spark, location, schema, _BATCH_BYTES)
+
+
 def _messages(spark: SparkSession, location: str, config: Config, value_column: str) -> DataFrame:
     if topic := _topic(location, config):
         return topics.read_topic(spark, topic, value_column)
     schema = f"seq bigint, msg_key string, {value_column} string, arrived_at timestamp"
-    return topics.read_folder(spark, location, schema)
+    return _folder_stream(spark, location, schema, ["seq", value_column, "arrived_at"])
 
 
 def _payments(spark: SparkSession, location: str, config: Config) -> DataFrame:
-    if topic := _topic(location, config):
-        return topics.read_payments(spark, topic)
-    return topics.read_folder(spark, location, schemas.TRANSACTION_SCHEMA)
+    """Plain JSON messages, or, in a folder, also typed deliveries. An empty folder may come to hold either."""
+    stored = ["payload"] if _topic(location, config) else topics.stored_columns(spark, location)
+    if stored is not None and "payload" in stored:
+        return topics.as_deliveries(_messages(spark, location, config, "payload"))
+    required = ["seq", "transaction_id", "user_id", "amount", "event_time", "arrived_at"]
+    rows = _folder_stream(spark, location, f"{schemas.TRANSACTION_SCHEMA}, payload string", required)
+    typed = rows.where("payload IS NULL").drop("payload")
+    return typed if stored else typed.union(topics.as_deliveries(rows.where("payload IS NOT NULL")))
 
 
 def _labelled(spark: SparkSession, location: str, read_csv: Callable = files.read_history_csv) -> DataFrame:
     if location.endswith(".csv"):
         return folders.materialize(read_csv(spark, location), "loaded")
-    return spark.read.parquet(location)
+    published = Snapshot(spark, location)
+    return spark.read.parquet(location) if published.version() is None else published.read()
 
 
 def _feedback(spark: SparkSession, location: str | None) -> DataFrame | None:
@@ -73,6 +95,11 @@ def _feedback(spark: SparkSession, location: str | None) -> DataFrame | None:
     return spark.read.schema(schemas.FEEDBACK_SCHEMA).parquet(location) if is_there else None
 
 
+def _detections(spark: SparkSession, location: str | None) -> DataFrame | None:
+    log = None if location is None else BatchLog(spark, location)
+    return None if log is None or log.last_batch() is None else log.read()
+
+
 def _keys(args: Namespace) -> SealingKeys | None:
     return SealingKeys.from_fernet_key(Path(args.key_file).read_text().strip()) if args.key_file else None
 
@@ -110,7 +137,7 @@ def publish(spark: SparkSession, args: Namespace, config: Config) -> None:
     if topic := _topic(args.target, config):
         topics.write_topic(messages, topic)
     else:
-        topics.write_folder(messages, args.target)
+        topics.write_folder(messages if args.key_file else messages.withColumnRenamed("token", "payload"), args.target)
 
 
 def gateway(spark: SparkSession, args: Namespace, config: Config) -> StreamJob:
@@ -120,16 +147,19 @@ def gateway(spark: SparkSession, args: Namespace, config: Config) -> StreamJob:
 
 def score(spark: SparkSession, args: Namespace, config: Config) -> StreamJob:
     """Score a stream: of payments, of sealed messages (--key-file) or of notices (--cache)."""
+    if args.on_arrival and (args.key_file or args.cache or args.forget_ids):
+        raise ValueError("--on-arrival scores plain payments and remembers all their ids")
     settings = _settings(args, config)
     scorer = Scorer(_deployment(spark, args), config.verdict, args.shadow, config.drift, forget_ids=args.forget_ids)
     if args.key_file:
         sealed = _messages(spark, args.source, config, "token")
         return scoring.start_sealed_scoring(sealed, settings, scorer, _keys(args))
     if args.cache:
-        read_cache = partial(BatchLog(spark, args.cache).read, schemas.CACHE_WRITE_SCHEMA)
+        read_cache = partial(ingest.read_payloads, spark, args.cache)
         notices = _messages(spark, args.source, config, "notice")
         return scoring.start_notice_scoring(notices, settings, scorer, read_cache)
-    return scoring.start_transaction_scoring(_payments(spark, args.source, config), settings, scorer)
+    start = start_arrival_scoring if args.on_arrival else scoring.start_transaction_scoring
+    return start(_payments(spark, args.source, config), settings, scorer)
 
 
 def heuristics(spark: SparkSession, args: Namespace, config: Config) -> StreamJob:
@@ -150,8 +180,15 @@ def assemble(spark: SparkSession, args: Namespace, config: Config) -> None:
 
 
 def retrain(spark: SparkSession, args: Namespace, config: Config) -> DataFrame:
-    """Run the daily training job and publish the model under OUTPUT/model."""
-    training.retrain(_labelled(spark, args.history), _feedback(spark, args.feedback), args.output, config.training)
+    """Train on a labelled history, or on what assemble has stored, and publish the model under OUTPUT/model."""
+    history, detections = _labelled(spark, args.history), _detections(spark, args.detections)
+    if "time_text" in history.columns:
+        training.retrain(history, _feedback(spark, args.feedback), args.output, config.training, detections)
+    else:
+        require_columns(history, ["origin", "event_time", *schemas.COMPONENTS], "a history without time_text")
+        if args.feedback:
+            raise ValueError("an assembled history has its feedback already; give --feedback to assemble")
+        training.retrain_assembled(history, detections, args.output, config.training)
     return BatchLog(spark, f"{args.output}/metrics").read()
 
 
@@ -160,10 +197,24 @@ def validate(spark: SparkSession, args: Namespace, config: Config) -> DataFrame:
     return evaluation.validate_model(_model(spark, args.model), spark.read.parquet(args.data))
 
 
+def loop(spark: SparkSession, args: Namespace, config: Config) -> DataFrame:
+    """Score a stored log day by day, retraining each day with the daily job's settings and promoting winners."""
+    return feedback_loop_cycle(spark, args.data, args.output, config.training)
+
+
+def lookup(spark: SparkSession, args: Namespace, config: Config) -> DataFrame:
+    """Fetch transactions' verdicts or users' totals from the store that scoring.lookup_verdicts has written."""
+    store = VerdictStore(spark, args.store)
+    return store.transactions(args.transactions) if args.transactions else store.users(args.users)
+
+
 def query(spark: SparkSession, args: Namespace, config: Config) -> DataFrame:
     """Run a ready-made query, such as entities.fraud_rings, on a folder of the standard tables."""
     module, _, name = args.name.partition(".")
-    return getattr(importlib.import_module(f"paysieve.plans.{module}"), name)(spark, args.data)
+    run = getattr(importlib.import_module(f"paysieve.plans.{module}"), name)
+    if ("out_dir" in inspect.signature(run).parameters) != (args.output is not None):
+        raise ValueError(f"{args.name} {'stores nothing' if args.output else 'stores its outputs: give --output'}")
+    return run(spark, args.data, args.output) if args.output else run(spark, args.data)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -176,6 +227,8 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         for name in [*required, *optional]:
             options.add_argument(f"--{name}", required=name in required)
+        if "checkpoint" in required:
+            options.add_argument("--finish", action="store_true", help="the source is complete: flush all and end")
         return options
 
     stream = ["source", "output", "checkpoint"]
@@ -185,12 +238,17 @@ def build_parser() -> argparse.ArgumentParser:
     switches = command(score, stream, ["model", "history", "key-file", "cache"])
     switches.add_argument("--shadow", action="store_true", help="allow every payment, but record the signals")
     switches.add_argument("--forget-ids", action="store_true", help="remember an id only while it can be redelivered")
+    switches.add_argument("--on-arrival", action="store_true", help="judge at once, from the payments read so far")
     command(heuristics, stream)
     command(watch, stream).add_argument("job", choices=_WATCHERS)
     command(assemble, ["cards", "output"], ["feedback"])
-    command(retrain, ["history", "output"], ["feedback"])
+    command(retrain, ["history", "output"], ["feedback", "detections"])
     command(validate, ["model", "data"])
-    command(query, ["data"]).add_argument("name")
+    command(loop, ["data", "output"])
+    ids = command(lookup, ["store"]).add_mutually_exclusive_group(required=True)
+    ids.add_argument("--transactions", nargs="+")
+    ids.add_argument("--users", nargs="+", type=int)
+    command(query, ["data"], ["output"]).add_argument("name")
     return parser
 
 
@@ -212,6 +270,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         outcome = args.run(spark, args, config)
         if isinstance(outcome, StreamJob):
             with outcome:
-                outcome.run_until(_stop_on_signal())
+                if args.finish:
+                    outcome.finish()
+                else:
+                    outcome.run_until(_stop_on_signal())
         elif outcome is not None:
             outcome.show(truncate=60)

@@ -39,7 +39,7 @@ def priority_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def system_summary(spark: SparkSession, data_dir: str, keys: SealingKeys = SAMPLE_KEYS) -> DataFrame:
     """One row: the latest drift health, the verdict totals and the number of refused messages."""
-    opened = open_messages(read_table(spark, data_dir, "sealed_messages", spread=True), keys, ["transaction_id"])
+    opened = open_messages(read_table(spark, data_dir, "sealed_messages"), keys, ["transaction_id"])
     return monitoring.system_summary(read_table(spark, data_dir, "feedback_labels"), refused_messages(opened))
 
 
@@ -83,7 +83,7 @@ def flagged_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_drift_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The live stream's mean amount and drift status for every ten seconds."""
     log = read_table(spark, data_dir, "card_transactions").select("seq", "amount", "arrived_at")
-    return replayed(log, start_drift_monitor, out_dir, "arrived_at")
+    return replayed(log, start_drift_monitor, out_dir)
 
 
 def verdict_totals_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

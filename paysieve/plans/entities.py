@@ -10,8 +10,8 @@ from paysieve.sources.tables import read_table
 from paysieve.streaming import alerts
 
 
-def _payments(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, data_dir, "card_transactions", spread)
+def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "card_transactions")
 
 
 def entity_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def travel_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_entity_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Live alerts for several users paying from one device or address within the same ten seconds."""
-    return replayed(_payments(spark, data_dir, spread=True), alerts.start_shared_entity_alerts, out_dir, "arrived_at")
+    return replayed(_payments(spark, data_dir), alerts.start_shared_entity_alerts, out_dir, "arrived_at")
 
 
 def blocklisted_ip_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,4 +64,4 @@ def blocklisted_ip_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def travel_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Live alerts for payments too far from the user's last known location for the time that has passed."""
-    return replayed(_payments(spark, data_dir, spread=True), alerts.start_travel_alerts, out_dir)
+    return replayed(_payments(spark, data_dir), alerts.start_travel_alerts, out_dir)

@@ -9,11 +9,11 @@ def _uses(rows: str) -> str:
     ) WHERE user_id IS NOT NULL AND entity_value <> '')"""
 
 
-def entity_risks(rows: str, scope: str) -> str:
+def entity_risks(rows: str, scope: str, order: str = "") -> str:
     """The rows with their sharing and merchant flags, and ``ring_reason``."""
     device, address = (
         f"""CAST(coalesce({entity} <> '' AND {scope} IS NOT NULL, false)
-            AND count(DISTINCT user_id) OVER (PARTITION BY {scope}, {entity}) > 1 AS INTEGER)"""
+            AND count(DISTINCT user_id) OVER (PARTITION BY {scope}, {entity} {order}) > 1 AS INTEGER)"""
         for entity in ("device_id", "ip_address")
     )
     return f"""(SELECT *, concat_ws('; ', if(shared_device = 1, 'Shared Device', NULL),

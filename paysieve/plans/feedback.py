@@ -11,13 +11,13 @@ from paysieve.sources.tables import read_optional_table, read_table
 from paysieve.streaming.monitoring import start_archive
 
 
-def _feedback(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, data_dir, "feedback_labels", spread)
+def _feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feedback_labels")
 
 
 def feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged row of model inputs as the 37-number snapshot that the feedback table stores."""
-    log = read_table(spark, data_dir, "feature_log", spread=True)
+    log = read_table(spark, data_dir, "feature_log")
     values = F.array(*feedback.snapshot_values(log)).alias("snapshot_values")
     return feedback.with_snapshot(log).select("seq", "transaction_id", values, "features_json")
 
@@ -25,7 +25,7 @@ def feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def expand_recent_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last seven days of feedback with their snapshots unfolded into training columns."""
     as_of = feedback.last_scored_at(_feedback(spark, data_dir))
-    unfolded = feedback.expand_snapshots(feedback.recent_feedback(_feedback(spark, data_dir, spread=True), as_of))
+    unfolded = feedback.expand_snapshots(feedback.recent_feedback(_feedback(spark, data_dir), as_of))
     return unfolded.select("transaction_id", LABEL, *(key.lower() for key in SNAPSHOT_KEYS))
 
 

@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.functions.json_text import json_record
 from paysieve.functions.sealing import SealingKeys
 from paysieve.functions.times import HOUR, floor_time, time_label
 from paysieve.operators import deliveries, hydration, messages
 from paysieve.operators.history import with_event_time
+from paysieve.operators.relational import union_all
 from paysieve.plans.common import SAMPLE_KEYS, output_folder, replayed
 from paysieve.schemas import PAYLOAD_FIELDS
 from paysieve.sources import files, topics
@@ -18,13 +18,14 @@ from paysieve.sources.outputs import Snapshot
 from paysieve.sources.tables import read_table
 from paysieve.streaming import ingest
 from paysieve.streaming.alerts import start_heuristic_alerts
+from paysieve.streaming.payload_cache import start_payload_cache
 from paysieve.streaming.replay import Replay, run_replay
 
 
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cached JSON payloads as typed columns."""
     columns = ("event_time" if name == "timestamp" else name.lower() for name in PAYLOAD_FIELDS)
-    parsed = messages.parse_payloads(read_table(spark, data_dir, "cached_payloads", spread=True))
+    parsed = messages.parse_payloads(read_table(spark, data_dir, "cached_payloads"))
     return parsed.select("seq", "is_valid", *columns)
 
 
@@ -32,7 +33,7 @@ def publish_sealed_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, keys: SealingKeys | None = SAMPLE_KEYS
 ) -> DataFrame:
     """Write every payment as a message, sealed unless ``keys`` is None, and show what each one opens to."""
-    payments = read_table(spark, data_dir, "card_transactions", spread=True)
+    payments = read_table(spark, data_dir, "card_transactions")
     written = topics.write_folder(messages.to_messages(payments, keys), f"{output_folder(spark, out_dir)}/messages")
     fields = ["transaction_id", "amount", "timestamp"]
     if keys is None:
@@ -54,32 +55,44 @@ def hydrate_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_history_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the labelled history as headered CSV files, and load these with their types and normalised times."""
-    copy = Snapshot(spark, f"{output_folder(spark, out_dir)}/history_csv")
+    """Store the labelled history as headered CSV files, and load these with their types and normalised times.
+
+    Rows with a line break in a cell get files of their own, so that all other files can be read in splits.
+    """
+    history = read_table(spark, data_dir, "labelled_history")
+    has_break = F.concat_ws("", "transaction_id", "time_text").rlike(r"[\r\n]")
+    copy, layouts = Snapshot(spark, f"{output_folder(spark, out_dir)}/history_csv"), {"plain": False, "broken": True}
     with copy.publishing() as folder:
-        files.write_csv(read_table(spark, data_dir, "labelled_history"), folder)
-    loaded = with_event_time(files.read_history_csv(spark, copy.folder(), multi_line=True))
+        for name, multi_line in layouts.items():
+            files.write_csv(history.where(has_break == multi_line), f"{folder}/{name}")
+    parts = (files.read_history_csv(spark, f"{copy.folder()}/{name}", layouts[name]) for name in layouts)
+    loaded = with_event_time(union_all(*parts))
     return loaded.withColumns({"hour_bucket": floor_time("event_time", HOUR), "time_label": time_label("event_time")})
 
 
-def json_records_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the payments as JSON lines and as JSON arrays; show each line's record beside the arrays' values."""
-    payments = read_table(spark, data_dir, "card_transactions", spread=True).drop("arrived_at")
+def json_records_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_bytes: int = files.ARRAY_BYTES
+) -> DataFrame:
+    """Export the payments as JSON lines and as JSON arrays; show the lines, once the arrays prove to agree."""
+    payments = read_table(spark, data_dir, "card_transactions").drop("arrived_at")
     records = payments.withColumn("event_time", time_label("event_time")).withColumnRenamed("event_time", "time_label")
     export = Snapshot(spark, f"{output_folder(spark, out_dir)}/json_records")
     with export.publishing() as folder:
         files.write_json_records(records, f"{folder}/lines")
-        files.write_json_records(records, f"{folder}/arrays", as_arrays=True)
-    lines = files.read_json_records(spark, f"{export.folder()}/lines", records.schema)
+        files.write_json_records(records, f"{folder}/arrays", as_arrays=True, file_bytes=file_bytes)
+    lines = files.read_json_lines(spark, f"{export.folder()}/lines", records.schema)
     arrays = files.read_json_records(spark, f"{export.folder()}/arrays", records.schema, as_arrays=True)
-    return lines.select("seq", json_record(*lines.columns).alias("json_record")).join(arrays, "seq")
+    fingerprint = F.count("*"), F.bit_xor(F.xxhash64(*records.columns))
+    if lines.agg(*fingerprint).first() != arrays.agg(*fingerprint).first():
+        raise ValueError(f"the two layouts in {export.folder()} hold different records")
+    return lines.select("seq", "json_record", *records.drop("seq").columns)
 
 
 def gateway_ingest_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, keys: SealingKeys = SAMPLE_KEYS
 ) -> DataFrame:
     """What the gateway makes of every sealed message: refused with a reason, or stored and announced."""
-    sealed = read_table(spark, data_dir, "sealed_messages", spread=True)
+    sealed = read_table(spark, data_dir, "sealed_messages")
     return replayed(sealed, partial(ingest.start_gateway, keys=keys), out_dir)
 
 
@@ -91,14 +104,22 @@ def hydrate_notices_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     return run_replay(ingest.start_hydration, [notices, writes], folder)
 
 
+def payload_cache_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The fate of every cache write: purged by its notice, expired, replaced, or live and still with its text."""
+    folder = output_folder(spark, out_dir)
+    writes = Replay(read_table(spark, data_dir, "cached_payloads"), f"{folder}/writes", "stored_at")
+    notices = Replay(read_table(spark, data_dir, "ready_notices"), f"{folder}/notices", "arrived_at")
+    return run_replay(start_payload_cache, [writes, notices], folder)
+
+
 def suppress_redelivery_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The live deliveries without the quick repeats of an id."""
-    payments = read_table(spark, data_dir, "card_transactions", spread=True)
+    payments = read_table(spark, data_dir, "card_transactions")
     log = payments.select("seq", "transaction_id", "user_id", "amount", "arrived_at")
     return replayed(log, ingest.start_redelivery_filter, out_dir, "arrived_at")
 
 
 def heuristic_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The rules-only job on raw JSON messages: sliding windows with a huge amount or a night burst."""
-    log = read_table(spark, data_dir, "cached_payloads", spread=True).withColumnRenamed("stored_at", "arrived_at")
+    log = read_table(spark, data_dir, "cached_payloads").withColumnRenamed("stored_at", "arrived_at")
     return replayed(log, start_heuristic_alerts, out_dir, "arrived_at")

@@ -52,6 +52,24 @@ SELECT seq, transaction_id, status, if(status = 'hydrated', write_seq, NULL) AS
 FROM judged
 """
 
+WRITE_FATES = f"""
+WITH used AS (
+    SELECT payload_seq AS write_seq, arrived_at AS purged_at FROM ({HYDRATED_NOTICES}) JOIN {_NOTICES} USING (seq)
+), followed AS (
+    SELECT *, stored_at + INTERVAL 300 SECOND AS expired_at, min(stored_at) OVER (PARTITION BY cache_key
+        ORDER BY write_seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS successor_at
+    FROM {_WRITES}
+), timed AS (
+    SELECT *, least(purged_at, expired_at, if(successor_at < stored_at, stored_at, successor_at)) AS ends_at,
+        ends_at > greatest((SELECT max(stored_at) FROM followed), (SELECT max(arrived_at) FROM {_NOTICES})) AS is_live
+    FROM followed LEFT JOIN used USING (write_seq)
+)
+SELECT write_seq AS seq, cache_key, CASE WHEN is_live THEN 'live' WHEN ends_at = purged_at THEN 'purged'
+    WHEN ends_at = expired_at THEN 'expired' ELSE 'replaced' END AS fate,
+    if(is_live, NULL, ends_at) AS removed_at, if(is_live, payload, NULL) AS payload
+FROM timed
+"""
+
 LIVE_PAYLOADS = f"""
 SELECT seq, transaction_id, write_seq AS payload_seq, payload,
     (epoch_us(arrived_at) - epoch_us(stored_at)) / 1e6 AS wait_seconds

@@ -47,7 +47,7 @@ def _reviewed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin, probability and prediction of the newest stored model for every logged row."""
-    model, log = _deployed_model(spark, data_dir), read_table(spark, data_dir, "feature_log", spread=True)
+    model, log = _deployed_model(spark, data_dir), read_table(spark, data_dir, "feature_log")
     model.check_inputs(log)
     version = F.lit(model.version).cast("bigint").alias("model_version")
     return (

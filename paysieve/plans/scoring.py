@@ -15,7 +15,9 @@ from paysieve.sources.feedback_table import FeedbackTable
 from paysieve.sources.folders import materialize
 from paysieve.sources.outputs import Snapshot
 from paysieve.sources.tables import read_optional_table, read_table
+from paysieve.sources.verdict_store import VerdictStore
 from paysieve.streaming import scoring
+from paysieve.streaming.arrival_scoring import start_arrival_scoring
 from paysieve.streaming.scorer import Scorer
 
 _PAYMENT = ("transaction_id", "user_id", "amount")
@@ -54,11 +56,19 @@ def recent_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def user_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every user's payments, spend and flagged payments, stored in user order so that lookups skip row groups."""
+    """Every user's payments, spend and flagged payments, published as a table."""
     summary = monitoring.user_summary(_verdicts(spark, data_dir))
     return publish(summary.sortWithinPartitions("user_id"), out_dir, "user_summary")
 
 
+def lookup_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store all verdicts for lookups, and fetch the verdict and user totals of every id that analysts touched."""
+    store = VerdictStore(spark, f"{output_folder(spark, out_dir)}/verdicts")
+    store.publish(hybrid_verdicts(spark, data_dir))
+    found = store.transactions(read_table(spark, data_dir, "feedback_edits"))
+    return found.drop("lat", "lon", "ip_address", "distance_km")
+
+
 def write_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The feedback table after inserting the verdicts that it lacked; these are marked ``is_new``."""
     table = FeedbackTable(spark, f"{output_folder(spark, out_dir)}/feedback")
@@ -71,14 +81,22 @@ def write_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def score_transaction_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The live scorer's verdict on every timely payment."""
     start = partial(scoring.start_transaction_scoring, scorer=_scorer(spark, data_dir))
-    scored = replayed(read_table(spark, data_dir, "card_transactions", spread=True), start, out_dir, "arrived_at")
+    scored = replayed(read_table(spark, data_dir, "card_transactions"), start, out_dir, "arrived_at")
     return scored.select(*_PAYMENT, "event_time", *_VERDICT)
 
 
+def score_on_arrival_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every timely payment's verdict in the batch that reads it, from the payments up to it in the log."""
+    start = partial(start_arrival_scoring, scorer=_scorer(spark, data_dir))
+    scored = replayed(read_table(spark, data_dir, "card_transactions"), start, out_dir)
+    count = F.col("tx_count_1h").cast("bigint")
+    return scored.select("transaction_id", "seq", "user_id", "amount", count, "amount_last_1h", *_VERDICT)
+
+
 def shadow_score_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The live scorer in shadow mode: every payment is allowed, with the signals that would have stopped it."""
     start = partial(scoring.start_transaction_scoring, scorer=_scorer(spark, data_dir, shadow=True))
-    scored = replayed(read_table(spark, data_dir, "card_transactions", spread=True), start, out_dir, "arrived_at")
+    scored = replayed(read_table(spark, data_dir, "card_transactions"), start, out_dir, "arrived_at")
     return scored.select(*_PAYMENT, "fraud_score", "is_fraud", "would_flag", "fraud_reason")
 
 
@@ -87,7 +105,7 @@ def score_sealed_stream(
 ) -> DataFrame:
     """The live scorer's verdicts straight from sealed messages."""
     start = partial(scoring.start_sealed_scoring, scorer=_scorer(spark, data_dir), keys=keys)
-    scored = replayed(read_table(spark, data_dir, "sealed_messages", spread=True), start, out_dir, "arrived_at")
+    scored = replayed(read_table(spark, data_dir, "sealed_messages"), start, out_dir, "arrived_at")
     return scored.select(*_PAYMENT, "event_time", *_VERDICT)
 
 

@@ -20,10 +20,10 @@ from paysieve.plans.models_sql import CONTRIBUTIONS, LARGEST_CONTRIBUTIONS
 _VERDICT = "fraud_score, is_fraud, fraud_reason"
 
 
-def _verdicts(velocity: str, scope: str, case_id: str) -> str:
+def _verdicts(velocity: str, scope: str, case_id: str, order: str = "") -> str:
     return f"""WITH RECURSIVE to_score AS MATERIALIZED (
         SELECT *, {case_id} AS case_id, {NEWEST_VERSION} AS model_version
-        FROM {center_distances(entity_risks(serving_inputs(velocity), scope))}
+        FROM {center_distances(entity_risks(serving_inputs(velocity), scope, order))}
     ), {TREE_SCORES}, verdicts AS (
         SELECT *, concat_ws(', ',
             if(fraud_score > 0.5, 'Model Flagged', NULL),
@@ -70,6 +70,25 @@ TIMELY_VERDICTS = f"""
 SELECT transaction_id, user_id, amount, event_time, {_VERDICT} FROM verdicts
 """
 
+_VELOCITY_SO_FAR = f"""(
+    WITH paid AS (SELECT * EXCLUDE (payments_1h, amount_last_1h) FROM {payments_with_velocity(TIMELY_DELIVERIES)})
+    SELECT paid.*, count(*) AS payments_1h, {to_double(f"sum({exact('past.amount')})")} AS amount_last_1h
+    FROM paid JOIN paid AS past ON past.user_id = paid.user_id AND past.seq <= paid.seq
+        AND epoch_us(paid.event_time) - epoch_us(past.event_time) BETWEEN 0 AND 3599999999
+    GROUP BY ALL)"""
+
+VERDICTS_ON_ARRIVAL = f"""
+{_verdicts(_VELOCITY_SO_FAR, time_slot("event_time"), "seq", "ORDER BY seq")}
+SELECT transaction_id, seq, user_id, amount, payments_1h AS tx_count_1h, amount_last_1h, {_VERDICT} FROM verdicts
+"""
+
+EDITED_TRANSACTION_LOOKUPS = f"""
+SELECT transaction_id, user_id IS NOT NULL AS is_found, user_id, amount, event_time, {_VERDICT},
+    total_transactions, total_amount, avg_amount, fraud_count
+FROM (SELECT DISTINCT transaction_id FROM feedback_edits WHERE transaction_id IS NOT NULL)
+LEFT JOIN ({HYBRID_VERDICTS}) USING (transaction_id) LEFT JOIN ({USER_SUMMARY}) USING (user_id)
+"""
+
 SHADOW_VERDICTS = f"""
 {_payment_verdicts(TIMELY_DELIVERIES)}
 SELECT transaction_id, user_id, amount, fraud_score, 0 AS is_fraud, verdicts.is_fraud AS would_flag,

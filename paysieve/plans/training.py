@@ -1,5 +1,6 @@
 """Preparing training data, and training, tuning and retraining models."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,16 @@ from paysieve.functions.numbers import finite, is_finite
 from paysieve.jobs import training, tuning
 from paysieve.jobs.feedback_loop import FeedbackLoop
 from paysieve.jobs.training import TrainingConfig
+from paysieve.jobs.upload_audit import append_detections
 from paysieve.ml import scaling, splitting
 from paysieve.ml.boosting import BALANCED_TREES, PLAIN_TREES, WEIGHTED_TREES, TreeSettings
 from paysieve.ml.model import require_model
 from paysieve.ml.neighbours import nearest_neighbours
 from paysieve.ml.oversampling import NEIGHBOURS, interpolate
 from paysieve.operators.relational import union_all
-from paysieve.operators.verdicts import VerdictPolicy
 from paysieve.plans.common import output_folder, publish, replayed, timed_history, timed_payments
 from paysieve.schemas import COMPONENTS, LABEL
+from paysieve.sources.outputs import BatchLog
 from paysieve.sources.tables import read_optional_table, read_table
 from paysieve.streaming.scorer import Scorer
 from paysieve.streaming.scoring import start_transaction_scoring
@@ -25,6 +27,11 @@ from paysieve.streaming.scoring import start_transaction_scoring
 # The share of true neighbours that the approximate search aims at.
 NEIGHBOUR_RECALL = 0.96
 
+# The daily ensemble, boosted in few large steps, so that many days can be rehearsed in one go.
+REHEARSAL = TrainingConfig(
+    members=tuple(replace(member, tree_count=10, learning_rate=0.3) for member in TrainingConfig().members)
+)
+
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every past payment's rank in time, and whether it belongs to the training past or the test future."""
@@ -70,7 +77,7 @@ def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minority_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near frauds of every fraud in the card data, from its nearest cells only."""
+    """Five near frauds of every fraud in the card data, from a bounded number of comparisons."""
     return _fraud_neighbours(spark, data_dir, NEIGHBOUR_RECALL)
 
 
@@ -139,6 +146,17 @@ def retrain_daily(
     return training.retrain(labelled, feedback, output_folder(spark, out_dir), config)
 
 
+def retrain_assembled_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: TrainingConfig = TrainingConfig()
+) -> DataFrame:
+    """Assemble card data, feedback and audit hits, train on them as stored, and return the ensemble's test scores."""
+    folder = output_folder(spark, out_dir)
+    feedback, lines = (read_optional_table(spark, data_dir, name) for name in ("feedback_labels", "upload_lines"))
+    assembled = training.assemble_history(read_table(spark, data_dir, "card_dataset"), feedback, folder)
+    detections = None if lines is None else append_detections(lines, BatchLog(spark, f"{folder}/detections"))
+    return training.retrain_assembled(assembled, detections, folder, config)
+
+
 def serve_retrained_model_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: TreeSettings = WEIGHTED_TREES
 ) -> DataFrame:
@@ -150,16 +168,21 @@ def serve_retrained_model_stream(
     store = training.model_store(spark, f"{folder}/training")
     if store.is_empty():
         training.train_live_model(read_table(spark, data_dir, "labelled_history"), f"{folder}/training", settings)
-    start = partial(start_transaction_scoring, scorer=Scorer(store.load, VerdictPolicy(use_model_threshold=True)))
-    scored = replayed(read_table(spark, data_dir, "card_transactions", spread=True), start, folder, "arrived_at")
+    start = partial(start_transaction_scoring, scorer=Scorer(store.load))
+    scored = replayed(read_table(spark, data_dir, "card_transactions"), start, folder, "arrived_at")
     threshold = F.lit(store.load().model.threshold).alias("threshold")
     is_fraud = F.col("is_model_hit").cast("int").alias("is_fraud")
     return scored.select("transaction_id", "amount", "fraud_score", threshold, is_fraud)
 
 
-def feedback_loop_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score, learn and promote day by day; one row per day tells how the models did."""
+def feedback_loop_cycle(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: TrainingConfig = REHEARSAL
+) -> DataFrame:
+    """Score, learn and promote day by day; one row per day tells how the models did.
+
+    With ``TrainingConfig()``, every day of the log costs a full run of the daily job.
+    """
     first_model = require_model(read_optional_table(spark, data_dir, "tree_models"))
     deliveries = read_table(spark, data_dir, "card_transactions")
-    loop = FeedbackLoop(read_table(spark, data_dir, "labelled_history"), output_folder(spark, out_dir))
+    loop = FeedbackLoop(read_table(spark, data_dir, "labelled_history"), output_folder(spark, out_dir), config)
     return loop.run(deliveries, read_table(spark, data_dir, "feedback_labels"), first_model)

@@ -6,7 +6,7 @@ from paysieve.schemas import COMPONENTS
 
 def _scaled(amount: str) -> str:
     lower, median, upper = (f"quantile_cont({amount}, {part}) FILTER (is_train) OVER ()" for part in (0.25, 0.5, 0.75))
-    return f"""(SELECT * EXCLUDE (spread), if(spread = 0, 1, spread) AS amount_iqr,
+    return f"""(SELECT * EXCLUDE (spread), if(spread = 0, 1) AS amount_iqr,
         ({amount} - amount_median) / amount_iqr AS scaled_amount
     FROM (SELECT *, {median} AS amount_median, {upper} - {lower} AS spread FROM {SPLIT_HISTORY}))"""
 

@@ -30,12 +30,12 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_velocity_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every timely live payment with its one-hour and 24-hour look-back."""
-    payments = read_table(spark, data_dir, "card_transactions", spread=True)
+    payments = read_table(spark, data_dir, "card_transactions")
     counted = replayed(payments, start_trailing_velocity, out_dir, "arrived_at")
     return counted.select("seq", "user_id", "event_time", "tx_count_1h", "tx_count_24h", "amount_last_1h")
 
 
 def window_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every user's sliding-window count, spend and last-seen values, with one minute of lateness."""
-    payments = read_table(spark, data_dir, "card_transactions", spread=True)
+    payments = read_table(spark, data_dir, "card_transactions")
     return replayed(payments, start_window_state, out_dir, "arrived_at")

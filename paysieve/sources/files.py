@@ -3,6 +3,7 @@
 import csv
 import re
 from collections.abc import Iterator, Mapping
+from itertools import chain, islice
 from typing import Any
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from paysieve.functions.numbers import finite
 from paysieve.operators.ordered import with_rank
 from paysieve.operators.relational import union_all
 from paysieve.schemas import CARD_COLUMNS, HISTORY_COLUMNS, schema_of
-from paysieve.session import empty_table
+from paysieve.session import empty_table, temporary_settings
 from paysieve.sources.folders import materialize
 
 # The terminal of payments from files that were written before terminals were recorded.
@@ -32,6 +33,9 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_ONE_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+ARRAY_BYTES = 32 << 20
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_CSV_DIALECT).csv(path)
@@ -67,12 +71,17 @@ def _without_wildcards(path: str) -> str:
 
 
 def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
-    """The files under ``path``, grouped by their first line. Only each file's first block is scanned."""
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''")
+    """The files under ``path``, grouped by their first line. Each task takes one file and stops at that line."""
+
+    def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.slice(0, 1) for batch in islice(batches, 1))
+
     file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    numbered = lines.select(file.alias("file"), "value", F.monotonically_increasing_id().alias("position"))
-    headers = numbered.groupBy("file").agg(F.min_by("value", "position").alias("header"))
-    return headers.groupBy("header").agg(F.collect_list("file")).collect()
+    lines = spark.read.text(path).where("value != ''").select("value", file.alias("file"))
+    with temporary_settings(spark, _ONE_FILE_PER_TASK):
+        headers = lines.mapInArrow(first_line, lines.schema).toArrow()
+    grouped = headers.group_by("value").aggregate([("file", "list")])
+    return sorted(zip(grouped["value"].to_pylist(), grouped["file_list"].to_pylist(), strict=True))
 
 
 def read_history_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -111,17 +120,29 @@ def json_records(df: DataFrame) -> DataFrame:
     return df.select(json_record(*fields).alias("json_record"))
 
 
-def write_json_records(df: DataFrame, path: str, as_arrays: bool = False) -> None:
-    """Write JSON lines, or files that each hold one JSON array of at most one Arrow batch of records."""
+def write_json_records(df: DataFrame, path: str, as_arrays: bool = False, file_bytes: int = ARRAY_BYTES) -> None:
+    """Write JSON lines, or files of one JSON array each, which ends with the batch that reaches ``file_bytes``."""
     if as_arrays:
-        json_records(df).mapInArrow(_bracket, "value string").write.option("maxRecordsPerFile", 1).text(path)
+        arrays = json_records(df).mapInArrow(lambda batches: _bracket(batches, file_bytes), "value string")
+        arrays.write.option("maxRecordsPerFile", 1).text(path)
     else:
         json_records(df).write.text(path)
 
 
-def _bracket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch({"value": [f"[{','.join(batch.column(0).to_pylist())}]"]})
+def _bracket(batches: Iterator[pa.RecordBatch], file_bytes: int) -> Iterator[pa.RecordBatch]:
+    parts = []
+    for batch in chain(batches, [None]):
+        if parts and (batch is None or sum(map(len, parts)) >= file_bytes):
+            yield pa.record_batch({"value": [f"[{','.join(parts)}]"]})
+            parts = []
+        if batch is not None:
+            parts.append(",".join(batch.column(0).to_pylist()))
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Every line as it was written, in ``json_record``, and its fields by a declared schema."""
+    lines = spark.read.text(path).toDF("json_record")
+    return lines.select("json_record", F.inline(F.array(F.from_json("json_record", schema))))
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType | str, as_arrays: bool = False) -> DataFrame:

@@ -4,25 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.sources import folders
 
-# Between these sizes a table is worth several tasks, yet may be a single Parquet row group.
-_SPREAD_BYTES = range(256 * 1024, 512 * 1024 * 1024)
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table.
-
-    ``spread`` is for queries that do much work per row. It deals a table that is too small to be split
-    by the scan over all cores; larger tables are never shuffled for this.
-    """
-    path = table_path(data_dir, name)
-    table = spark.read.parquet(path)
-    if spread and folders.size_in_bytes(spark, path) in _SPREAD_BYTES:
-        return table.repartition(spark.sparkContext.defaultParallelism)
-    return table
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:

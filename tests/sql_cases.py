@@ -69,6 +69,7 @@ SQL_OF_QUERY = {
     ingest.hydrate_notices: ingest_sql.HYDRATED_NOTICES,
     ingest.load_history_files: ingest_sql.LOADED_HISTORY,
     ingest.hydrate_notices_stream: ingest_sql.LIVE_PAYLOADS,
+    ingest.payload_cache_stream: ingest_sql.WRITE_FATES,
     ingest.suppress_redelivery_stream: ingest_sql.PASSED_DELIVERIES,
     ingest.heuristic_alert_stream: ingest_sql.HEURISTIC_ALERTS,
     models.score_stored_model: models_sql.STORED_MODEL_SCORES,
@@ -87,6 +88,8 @@ SQL_OF_QUERY = {
     scoring.recent_verdicts: scoring_sql.RECENT_VERDICTS,
     scoring.user_summary: scoring_sql.USER_SUMMARY,
     scoring.score_transaction_stream: scoring_sql.TIMELY_VERDICTS,
+    scoring.score_on_arrival_stream: scoring_sql.VERDICTS_ON_ARRIVAL,
+    scoring.lookup_verdicts: scoring_sql.EDITED_TRANSACTION_LOOKUPS,
     scoring.shadow_score_stream: scoring_sql.SHADOW_VERDICTS,
     scoring.score_notice_stream: scoring_sql.WINDOW_VERDICTS,
     training.time_split: training_sql.TIME_SPLIT,

@@ -1,6 +1,7 @@
 """The command line and its configuration file. The key here is made up for the test."""
 
 import base64
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,11 +10,21 @@ from paysieve import cli
 from paysieve.config import Config, load_config
 from paysieve.jobs.training import TrainingConfig
 from paysieve.ml.boosting import TreeSettings
+from paysieve.ml.deployment import ModelStore
 from paysieve.operators.monitoring import DriftPolicy
+from paysieve.operators.relational import MissingColumnsError
 from paysieve.plans.common import SAMPLE_KEYS
 from paysieve.plans.scoring_sql import WINDOW_VERDICTS
+from paysieve.schemas import TRANSACTION_SCHEMA
+from paysieve.sources.folders import scratch_scope
+from paysieve.sources.outputs import Snapshot
 from paysieve.sources.tables import read_table, table_path
-from tests.helpers import assert_same_rows, run_sql, values
+from tests.helpers import assert_same_rows, records, run_sql, values, write_table
+
+QUICK = Config(
+    training=TrainingConfig(oversample=False, members=(TreeSettings(tree_count=2, max_depth=3),), weights=(1.0,)),
+    stream={"trigger_seconds": 0},
+)
 
 
 def run(spark, config, command, **options):
@@ -53,6 +64,50 @@ def test_a_ready_made_query_by_name(spark, small_data):
     assert run(spark, Config(), "query audits.audit_rule_backtest", data=small_data).count() == 7
 
 
+def test_a_query_that_stores_something_needs_a_place_that_lasts(spark, small_data, tmp_path):
+    with pytest.raises(ValueError, match="give --output"):
+        run(spark, Config(), "query audits.append_detections", data=small_data)
+    with scratch_scope(spark):
+        rows = run(spark, Config(), "query audits.append_detections", data=small_data, output=tmp_path).count()
+    assert spark.read.parquet(str(tmp_path / "detections")).count() == rows > 0
+
+
+def test_each_job_takes_what_the_one_before_has_stored(spark, small_data, tmp_path, two_partitions):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text("transaction_id,user_id,amount,timestamp\nhit,u,950,03/03/2030 12:00:00\n")
+    run(spark, QUICK, "audit", uploads=tmp_path / "in", detections=tmp_path / "found", report=tmp_path)
+    run(spark, QUICK, "assemble", cards=table_path(small_data, "card_dataset"), output=tmp_path)
+    for name, history in {"a": tmp_path / "history", "b": table_path(small_data, "labelled_history")}.items():
+        run(spark, QUICK, "retrain", history=history, detections=tmp_path / "found", output=tmp_path / name)
+        assert "hit" in values(Snapshot(spark, str(tmp_path / name / "scores")).read(), "transaction_id")
+
+    now = datetime.now(UTC)
+    paid = [{"seq": n, "transaction_id": f"t{n}", "user_id": n, "amount": 30.0**n, "event_time": now} for n in range(4)]
+    write_table(tmp_path, "payments", paid, TRANSACTION_SCHEMA)
+    run(spark, QUICK, "publish", payments=table_path(tmp_path, "payments"), target=tmp_path / "topic")
+
+    def finished(command, name, **options):
+        locations = {"source": tmp_path / "topic", "output": tmp_path / name, "checkpoint": tmp_path / f"{name}-state"}
+        with run(spark, QUICK, command, **locations, **options) as job:
+            job.finish()
+        return records(job.result(), "transaction_id")
+
+    assert {row["transaction_id"] for row in finished("heuristics", "alerts")} == {"t3"}
+    for name, command in {"a": "score", "b": "score --on-arrival"}.items():
+        threshold = ModelStore(spark, str(tmp_path / name / "model")).load().model.threshold
+        verdicts = finished(command, f"{name}-verdicts", model=tmp_path / name / "model")
+        assert [row["amount"] for row in verdicts] == [1, 30, 900, 27_000] and threshold != 0.5
+        assert all(row["is_model_hit"] == (row["fraud_score"] >= threshold) for row in verdicts)
+        assert {row["terminal_fraud_rate"] for row in verdicts} == {0.05}
+
+
+def test_a_source_with_the_wrong_layout_is_refused(spark, small_data, tmp_path):
+    read_table(spark, small_data, "sealed_messages").write.parquet(str(tmp_path / "in"))
+    for command in ("heuristics", "watch drift"):
+        with pytest.raises(MissingColumnsError):
+            run(spark, QUICK, command, source=tmp_path / "in", output=tmp_path, checkpoint=tmp_path / "state")
+
+
 def test_retraining_from_a_csv_history_goes_on_without_feedback(spark, tmp_path):
     lines = [f"t{n},{n % 7},{900 * (n % 5 == 0) + n},2025-03-03T10:{n:02}:00,{int(n % 5 == 0)}" for n in range(60)]
     history = tmp_path / "history.csv"
@@ -74,19 +129,10 @@ def test_a_watcher_takes_its_policy_from_the_configuration(spark, small_data, tm
     assert set(values(job.result(), "status")) == {"OK"}
 
 
-def test_the_gateway_feeds_the_notice_scorer(spark, small_data, tmp_path):
+def test_the_gateway_feeds_the_notice_scorer(spark, small_data, tmp_path, two_partitions):
     config, key_file = Config(stream={"trigger_seconds": 0}), tmp_path / "key"
     key_file.write_bytes(base64.urlsafe_b64encode(SAMPLE_KEYS.signing + SAMPLE_KEYS.encryption))
     read_table(spark, small_data, "sealed_messages").write.parquet(str(tmp_path / "topic/earlier"))
-    # These arrive now, long after their event times: too late to count, but they close all earlier windows.
-    run(
-        spark,
-        config,
-        "publish",
-        payments=table_path(small_data, "card_transactions"),
-        target=tmp_path / "topic",
-        key_file=key_file,
-    )
 
     def locations(source, name):
         return {"source": tmp_path / source, "output": tmp_path / name, "checkpoint": tmp_path / f"{name}-checkpoint"}
@@ -97,7 +143,7 @@ def test_the_gateway_feeds_the_notice_scorer(spark, small_data, tmp_path):
     with run(
         spark, config, "score", cache=tmp_path / "gateway/payloads", **inputs, **locations("gateway/notices", "scorer")
     ) as scorer:
-        scorer.drain()
+        scorer.finish()
 
     tables = {
         "ready_notices": spark.read.parquet(str(tmp_path / "gateway/notices")),

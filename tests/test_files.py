@@ -73,9 +73,10 @@ def test_json_records_round_trip_in_both_layouts(spark, awkward_data, tmp_path):
         )
 
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
-        scanned = records(json_records_export(spark, awkward_data, str(tmp_path)), "seq")
+        scanned = records(json_records_export(spark, awkward_data, str(tmp_path), file_bytes=60_000), "seq")
     assert [json.loads(row.pop("json_record")) for row in scanned] == expected
     assert scanned == expected
     arrays = [json.loads(path.read_text()) for path in tmp_path.glob("**/arrays/part-*")]
-    assert max(map(len, arrays)) <= 100
+    _, *sizes = sorted(path.stat().st_size for path in tmp_path.glob("**/arrays/part-*"))
+    assert sizes and all(60_000 <= size < 120_000 for size in sizes)
     assert sorted((record for array in arrays for record in array), key=lambda record: record["seq"]) == expected

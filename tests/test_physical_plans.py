@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from paysieve.plans import audits, dashboard, entities, features, feedback, ingest, velocity
+from paysieve.plans import audits, dashboard, entities, features, feedback, ingest, models, velocity
 
 
 @pytest.fixture
@@ -49,3 +49,20 @@ def test_a_message_is_decrypted_once_even_when_its_status_is_filtered_on(plan_of
 def test_feeds_do_not_sort_the_table(plan_of):
     plan = plan_of(dashboard.live_feed)
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+
+
+def test_a_small_table_gets_the_plan_of_a_large_one(plan_of):
+    assert "Exchange" not in plan_of(ingest.parse_payloads)
+
+
+def test_exported_lines_come_back_without_a_join(plan_of):
+    assert not re.search("Join|Exchange", plan_of(ingest.json_records_export))
+
+
+def test_shared_steps_are_computed_once(plan_of):
+    assert "feedback_labels" not in plan_of(models.ranking_metrics)
+    assert "Window" not in plan_of(ingest.hydrate_notices)
+
+
+def test_the_scores_of_one_day_are_binned_in_many_lanes(plan_of):
+    assert re.search(r"Left keys .*score_date.*lane", plan_of(models.ranking_metrics_approx))

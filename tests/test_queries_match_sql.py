@@ -16,6 +16,8 @@ def results(request, spark):
     def run(query, data_dir):
         session = spark.newSession()
         session.conf.set(MIN_PIECE_ROWS_SETTING, "8")
+        if query.__name__.endswith("_stream"):
+            session.conf.set("spark.sql.shuffle.partitions", "2")
         return query(session, data_dir).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]

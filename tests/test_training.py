@@ -10,16 +10,28 @@ from pyspark.sql import functions as F
 
 from paysieve.jobs import training as jobs
 from paysieve.jobs import tuning
+from paysieve.jobs.feedback_loop import FeedbackLoop
 from paysieve.ml import metrics
 from paysieve.ml.boosting import BALANCED_TREES, PLAIN_TREES, WEIGHTED_TREES, fit_forests
 from paysieve.ml.deployment import ModelStore
+from paysieve.ml.forest import Forest
+from paysieve.ml.model import Model
 from paysieve.operators import features, history, verdicts
 from paysieve.operators.look_back import with_look_back
 from paysieve.plans import feedback, training
 from paysieve.plans.common import timed_payments
 from paysieve.plans.feedback_sql import EXPANDED_RECENT_FEEDBACK, MERGED_HISTORY
 from paysieve.plans.training_sql import TIME_SPLIT
-from paysieve.schemas import CARD_COLUMNS, COMPONENTS, LABEL, schema_of
+from paysieve.schemas import (
+    CARD_COLUMNS,
+    COMPONENTS,
+    FEATURES,
+    FEEDBACK_SCHEMA,
+    HISTORY_COLUMNS,
+    LABEL,
+    TRANSACTION_SCHEMA,
+    schema_of,
+)
 from paysieve.sources.feedback_table import FeedbackTable
 from paysieve.sources.outputs import BatchLog, Snapshot
 from paysieve.sources.tables import read_table
@@ -92,7 +104,8 @@ def test_the_stream_serves_the_published_model_with_its_training_features(spark,
     served, folder = trained(training.serve_retrained_model_stream)
     deployment = ModelStore(spark, f"{folder}/training/model").load()
     paid = verdicts.payments(read_table(spark, medium_data, "card_transactions").where(is_timely()))
-    inputs = features.complete_features(with_look_back(paid, features.TRAILING_LOOK_BACK), deployment.profiles)
+    counted = with_look_back(paid, features.TRAILING_LOOK_BACK).withColumn("terminal_fraud_rate", F.lit(0.05))
+    inputs = features.complete_features(counted, deployment.profiles)
     threshold = F.lit(deployment.model.threshold)
     expected = deployment.model.score(inputs).withColumns(
         {"threshold": threshold, "is_fraud": (F.col("fraud_score") >= threshold).cast("int")}
@@ -120,6 +133,40 @@ def test_the_loop_scores_each_payment_once_and_serves_only_winners(spark, traine
     ) == sorted(set(known))
 
 
+def test_the_loop_promotes_a_better_challenger_and_refuses_an_equal_one(spark, tmp_path, two_partitions):
+    """The first model flags nothing, and every challenger learns perfectly that large amounts are fraud."""
+    labels = enumerate(int(n % 5 == 0) for n in range(98))
+    past = [(n, f"h{n}", n % 3, 900.0 if label else 9.0, 1, f"{at(n - 200):%F %T}", label) for n, label in labels]
+    past += [{"row_no": -1, LABEL: 0}, {"row_no": -2, "user_id": 1}]
+    verdict = {"amount": 900.0, "is_fraud": 0, "confirmed_fraud": 1, "scored_at": at()}
+    stored = [{"feedback_id": n, "transaction_id": name, **verdict} for n, name in enumerate(["no snapshot", "h97"])]
+    live = {"user_id": 1, "amount": 9.0}
+    days = [{"seq": n, "transaction_id": f"t{n}", "event_time": at(n), "arrived_at": at(n), **live} for n in (1, 25)]
+
+    config = jobs.TrainingConfig(members=(replace(FEW_TREES, min_leaf_rows=2, feature_share=1.0),), weights=(1.0,))
+    loop = FeedbackLoop(table(spark, past, schema_of(HISTORY_COLUMNS)), str(tmp_path), config)
+    blind = Model((Forest((), FEATURES),), threshold=0.9, version=1)
+    report = loop.run(table(spark, days, TRANSACTION_SCHEMA), table(spark, stored, FEEDBACK_SCHEMA), blind)
+    columns = ["serving_version", "training_rows", "champion_f2", "challenger_f2", "is_promoted"]
+    assert report.orderBy("cycle_date").select(*columns).collect() == [(1, 81, 0, 1, True), (2, 83, 1, 1, False)]
+
+
+def test_training_on_the_assembled_history_drops_no_row(spark, awkward_data, tmp_path):
+    config = jobs.TrainingConfig(members=(FEW_TREES,) * 3)
+    scores = training.retrain_assembled_history(spark, awkward_data, str(tmp_path), config)
+    rows = records(Snapshot(spark, str(tmp_path / "training_rows")).read(), "event_time", "transaction_id")
+    stages = Snapshot(spark, str(tmp_path / "history")), BatchLog(spark, str(tmp_path / "detections"))
+    ids = {name for stage in stages for name in values(stage.read(), "transaction_id")} - {None}
+    assert len(rows) == len(ids) and {row["origin"] for row in rows} == {"history", "feedback", "audit"}
+    later = [(row["transaction_id"], row["origin"]) for row in rows[len(rows) * 4 // 5 :]]
+    assert sorted(scores.select("transaction_id", "origin").collect()) == sorted(later)
+
+    model = ModelStore(spark, str(tmp_path / "model")).load().model
+    held_out = Snapshot(spark, str(tmp_path / "features")).read().where("NOT is_train")
+    assert model.feature_names == (*FEATURES, *COMPONENTS)
+    assert_same_rows(*(side.select("transaction_id", "fraud_score") for side in (model.score(held_out), scores)))
+
+
 def test_a_finished_loop_does_nothing_when_run_again(spark, trained, small_data):
     report, folder = trained(training.feedback_loop_cycle)
     assert_same_rows(training.feedback_loop_cycle(spark, small_data, folder), report)

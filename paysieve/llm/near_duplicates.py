@@ -4,6 +4,9 @@ No pair of documents ever becomes a row. Copies of a text are reduced to one. Te
 another are packed into tiles of bounded size, similar ones together, and two tiles meet if they share a node. A
 meeting verifies its candidates as one matrix product and reports only link counts and a spanning forest. A huge
 group of near copies thus becomes many small meetings, and a text moves once per meeting instead of once per pair.
+
+Counting the links in such a group takes a meeting for every two of its tiles. Deduplication needs only the classes,
+so there each tile meets the next one, and further meetings are held only for the texts that this leaves apart.
 """
 
 import numpy as np
@@ -15,6 +18,7 @@ from paysieve.llm import arrays
 from paysieve.llm.frames import Store, per_batch, stored, text_digest, unused_name, with_fields, with_lookup, workspace
 from paysieve.llm.lsh_forest import LABEL_BYTES, Forest
 from paysieve.operators.components import connected_components, least_connected
+from paysieve.operators.ordered import with_running
 
 _TILE_TEXTS = 512
 # A text takes one place in a tile, and a further one for every so many bytes.
@@ -38,7 +42,7 @@ def similarity_join(docs: DataFrame, forest: Forest = Forest(), tile_texts: int
         ids = {name: F.coalesce(found[name], "doc_id") for name in ("class_id", "copy_of")}
         return df.withColumns({"n_links": F.coalesce(found["n_links"], F.lit(0)), **ids})
 
-    return with_lookup(docs, text_digest("text"), _linked_texts(docs, forest, tile_texts), add)
+    return with_lookup(docs, text_digest("text"), _linked_texts(docs, forest, tile_texts, all_links=True), add)
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), tile_texts: int = _TILE_TEXTS) -> DataFrame:
@@ -53,22 +57,34 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), tile_texts:
         stays = found.isNull() | (found["leads"] & F.col("doc_id").eqNullSafe(found["class_id"]))
         return df.where(stays).dropDuplicates([digest, "doc_id"])
 
-    linked = _linked_texts(docs, forest, tile_texts)
+    linked = _linked_texts(docs, forest, tile_texts, all_links=False)
     return with_lookup(docs.withColumn(digest, text_digest("text")), digest, linked, keep).drop(digest)
 
 
-def _linked_texts(docs: DataFrame, forest: Forest, tile_texts: int) -> DataFrame:
-    """One row per distinct text that has a link. The text that ``leads`` a class stands for it."""
+def _linked_texts(docs: DataFrame, forest: Forest, tile_texts: int, all_links: bool) -> DataFrame:
+    """One row per distinct text that has a link. The text that ``leads`` a class stands for it.
+
+    The classes are complete either way, but ``n_links`` only with ``all_links``.
+    """
     with workspace(docs.sparkSession) as store:
         texts = store(_signed_texts(docs, forest), "texts")
         members = store(_shared_nodes(texts, forest, store), "members")
         tiles = store(_tiles(texts, members, tile_texts, store), "tiles")
-        meetings = store(_meetings(members, tiles, store), "meetings")
-        links = store(_verify(_candidate_texts(docs, texts, tiles, store), meetings, forest), "links")
+        visits = store(members.join(tiles, "lot").groupBy("node", "tile").count(), "visits")
+        candidates = _candidate_texts(docs, texts, tiles, store)
+
+        meetings = store(_meetings_with(visits, visits) if all_links else _meetings_in_a_row(visits), "meetings")
+        links = store(_verify(candidates, meetings, forest), "links")
+        components = _components(links)
+        if not all_links:
+            guests = _apart_from_anchor(members, texts, components, store).join(tiles, "lot")
+            further = store(_meetings_with(visits, guests).subtract(meetings), "meetings")
+            if not further.isEmpty():
+                links = links.union(store(_verify(candidates, further, forest), "links"))
+                components = _components(links)
 
-        components = connected_components(links.selectExpr("text_no AS src", "root AS dst"))
         counts = links.groupBy("text_no").agg(F.sum("links").alias("links"))
-        linked = texts.join(counts, "text_no", "left").join(components, F.col("text_no") == F.col("node"), "left")
+        linked = texts.join(counts, "text_no", "left").join(components, "text_no", "left")
         linked = linked.select(
             "digest",
             "copy_of",
@@ -117,11 +133,33 @@ def _tiles(texts: DataFrame, members: DataFrame, tile_texts: int, store: Store)
     return followers.join(shares, "anchor").select("lot", F.xxhash64("anchor", F.pmod("lot", "tiles")).alias("tile"))
 
 
-def _meetings(members: DataFrame, tiles: DataFrame, store: Store) -> DataFrame:
-    """(tile, other) in both directions, for tiles that share a node; a tile meets itself if two of its texts do."""
-    visits = store(members.join(tiles, "lot").groupBy("node", "tile").count(), "visits")
-    pairs = visits.join(visits.select("node", F.col("tile").alias("other")), "node")
-    return pairs.where("tile != other OR count > 1").select("tile", "other").distinct()
+def _meetings_with(visits: DataFrame, guests: DataFrame) -> DataFrame:
+    """Each guest's tile meets every tile at the same node."""
+    return _both_ways(visits.join(guests.select("node", F.col("tile").alias("other")).distinct(), "node"))
+
+
+def _meetings_in_a_row(visits: DataFrame) -> DataFrame:
+    """Each tile meets itself and the one before it at the same node."""
+    after = with_running(visits, ["node"], ["tile"], maxima={"before": F.col("tile")}, include_current=False)
+    return _both_ways(after.withColumn("other", F.explode(F.array_compact(F.array("tile", "before")))))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """The distinct (tile, other) in both directions. A tile meets itself only if two of its texts share the node."""
+    needed = pairs.where("tile != other OR count > 1")
+    return needed.selectExpr("stack(2, tile, other, other, tile) AS (tile, other)").distinct()
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("text_no AS src", "root AS dst")).withColumnRenamed("node", "text_no")
+
+
+def _apart_from_anchor(members: DataFrame, texts: DataFrame, components: DataFrame, store: Store) -> DataFrame:
+    """(node, lot) of the texts that no link leads to from their node's anchor yet."""
+    known = texts.join(components, "text_no", "left").select("lot", F.coalesce("component", "text_no").alias("own"))
+    known = store(known, "classes")
+    both = members.join(known, "lot").join(known.toDF("anchor", "anchors"), "anchor")
+    return both.where("own != anchors").select("node", "lot")
 
 
 def _candidate_texts(docs: DataFrame, texts: DataFrame, tiles: DataFrame, store: Store) -> DataFrame:

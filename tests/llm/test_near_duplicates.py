@@ -10,7 +10,7 @@ from paysieve.llm.lsh_forest import Forest
 from paysieve.llm.near_duplicates import drop_near_duplicates, similarity_join
 from paysieve.llm.queries import similar_documents
 from paysieve.sources.tables import read_table
-from tests.helpers import records
+from tests.helpers import records, values
 from tests.llm.corpus import ODD_TEXTS, assert_clashing_kept, documents, words
 
 
@@ -56,6 +56,12 @@ def test_links_and_classes_equal_brute_force(spark, corpus, tile_texts):
     assert [found[row] for row in corpus] == brute_force(corpus)
 
 
+def test_deduplication_finds_the_same_classes_with_fewer_meetings(spark, corpus):
+    numbered = corpus[:-4]
+    kept = drop_near_duplicates(documents(spark, [text for _, text in numbered]), tile_texts=2)
+    assert values(kept, "doc_id", "doc_id") == sorted({class_id for _, class_id in brute_force(numbered)})
+
+
 def test_one_row_of_each_class_stays(spark):
     text = " ".join(words(1, 50))
     docs = documents(spark, [text + " more", text, text, text + " else", "other", None, ""], [5, 3, 3, None, 3, 8, 9])

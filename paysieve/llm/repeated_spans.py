@@ -152,7 +152,10 @@ def _in_batch(lists: pa.Array, offsets: np.ndarray, field: str) -> np.ndarray:
 
 
 def _pieces(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return arrays.pack(data[arrays.spread(starts, lengths)], arrays.offsets_of(lengths))
+    """Pieces overlap and may be many times the batch, so they are gathered by row and not by an index per byte."""
+    longest = lengths.max(initial=1)
+    rows = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(longest, np.uint8)), longest)[starts]
+    return arrays.pack(rows[np.arange(longest) < lengths[:, None]], arrays.offsets_of(lengths))
 
 
 def _cut_out(texts: pa.Array, lists: pa.Array, width: int) -> pa.Array:

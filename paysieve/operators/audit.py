@@ -48,7 +48,7 @@ def standard_rules(limits: AuditLimits = AuditLimits()) -> list[Rule]:
     """The six standard rules, in the order in which their reasons are listed."""
     amount, count, hour = F.col("amount"), F.col("batch_velocity"), utc_hour("event_time")
     is_night = F.pmod(hour - limits.night_starts, F.lit(24)) <= (limits.night_ends - limits.night_starts) % 24
-    in_digits = F.coalesce("exact_sum.regular", F.lit(0)).cast("string")
+    in_digits = F.coalesce("exact_sum.regular", F.lit(0)).cast("decimal(38,2)").cast("string")
     printed_sum = F.when(F.col("exact_sum.huge").isNull(), in_digits).otherwise(F.format_string("%.2f", "batch_sum"))
     return [
         Rule("velocity", count > limits.hourly_count, F.format_string("High velocity (Batch: %d tx/hr)", count)),

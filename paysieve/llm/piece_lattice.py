@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.llm.frames import let, per_batch
+from paysieve.llm.frames import per_batch
 from paysieve.llm.piece_vocabulary import Piece, PieceVocabulary
 
 # The fold takes time quadratic in a word's length, so the rare longer words take the same steps in Python.
@@ -29,9 +29,9 @@ def segment_words(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     # The piece table has the fixed size of the model. A character that it lacks stays, as an edge without an id.
     matched = substrings.join(F.broadcast(spark.createDataFrame(vocabulary.table)), "piece", "left")
     edge = F.struct(
-        "start",
         (F.col("start") + F.col("size")).alias("end"),
-        F.when(F.col("seam") > 0, F.col("start") + F.col("seam")).otherwise(0).alias("seam"),
+        "start",
+        F.when(F.col("seam") > 0, F.col("start") + F.col("seam")).alias("seam"),
         "id",
         F.coalesce("score", F.lit(vocabulary.fallback_score).cast("float")).alias("score"),
         *(F.coalesce(name, F.array(F.lit(-math.inf).cast("float"))).alias(name) for name in Piece._fields[-2:]),
@@ -45,41 +45,39 @@ def segment_words(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
 
 
 def _best_path(edges: Column, first_byte_id: int) -> Column:
-    """Fold over the positions. The best path to each keeps its ``rivals``: merges that could reach across its end."""
+    """Fold over the edges in the order of their ends.
+
+    The state has the best of the ``paths`` to each position so far, and the ``rivals``: merges across the end of such
+    a path that would come before its last piece is complete. An edge that loses to a rival is barred.
+    """
 
     def ids_of(edge: Column) -> Column:
         digits = F.regexp_extract_all(F.hex(F.substring("word", edge["end"], 1)), F.lit(".."), 0)
         in_bytes = F.transform(digits, lambda byte: F.conv(byte, 16, 10).cast("int") + first_byte_id)
         return F.when(edge["id"].isNull(), in_bytes).otherwise(F.array(edge["id"]))
 
-    def advance(paths: Column, end: Column) -> Column:
-        def is_open(edge: Column) -> Column:
-            def wins(rival: Column) -> Column:
-                return rival["score"] >= F.get(edge["left_spine"], rival["end"] - edge["start"] - 1)
-
-            return (edge["end"] == end) & ~F.exists(paths[edge["start"]]["rivals"], wins).eqNullSafe(True)
+    def relax(state: Column, edge: Column) -> Column:
+        paths, rivals, start = state["paths"], state["rivals"], edge["start"]
 
-        def continued(edge: Column) -> Column:
-            return F.struct((paths[edge["start"]]["score"] + edge["score"]).alias("score"), edge.alias("edge"))
+        def wins(rival: Column) -> Column:
+            return (rival["seam"] == start) & (rival["score"] >= edge["left_spine"][rival["end"] - start - 1])
 
-        def settled(best: Column) -> Column:
-            edge = best["edge"]
-
-            def is_rival(other: Column) -> Column:
-                return (other["seam"] == end) & (other["score"] > F.get(edge["right_spine"], end - other["start"] - 1))
-
-            return _path(best["score"], F.concat(paths[edge["start"]]["ids"], ids_of(edge)), F.filter(edges, is_rival))
-
-        best = F.array_max(F.transform(F.filter(edges, is_open), continued))
-        return F.concat(paths, F.array(let(best, settled)))
+        score = paths[start]["score"] + edge["score"]
+        path = _path(score, F.concat(paths[start]["ids"], ids_of(edge)), edge["right_spine"])
+        stays = F.exists(rivals, wins) | (F.get(paths, edge["end"])["score"] > score)
+        is_rival = F.get(paths[edge["seam"]]["right_spine"], edge["seam"] - start - 1) < edge["score"]
+        return F.struct(
+            F.when(stays, paths).otherwise(F.array_append(F.slice(paths, 1, edge["end"]), path)).alias("paths"),
+            F.when(is_rival, F.array_append(rivals, edge)).otherwise(rivals).alias("rivals"),
+        )
 
-    start = _path(F.lit(0.0), F.array().cast("array<int>"), F.slice(edges, 1, 0))
-    positions = F.sequence(F.lit(1), F.length("word"))
-    return F.aggregate(positions, F.array(start), advance, lambda paths: F.element_at(paths, -1)["ids"])
+    origin = _path(F.lit(0.0), F.array().cast("array<int>"), F.array().cast("array<float>"))
+    initial = F.struct(F.array(origin).alias("paths"), F.slice(edges, 1, 0).alias("rivals"))
+    return F.aggregate(F.sort_array(edges), initial, relax, lambda state: F.element_at(state["paths"], -1)["ids"])
 
 
-def _path(score: Column, ids: Column, rivals: Column) -> Column:
-    return F.struct(score.alias("score"), ids.alias("ids"), rivals.alias("rivals"))
+def _path(score: Column, ids: Column, right_spine: Column) -> Column:
+    return F.struct(score.alias("score"), ids.alias("ids"), right_spine.alias("right_spine"))
 
 
 def _segment_long(words: pa.Array, vocabulary: PieceVocabulary) -> pa.Array:

@@ -15,19 +15,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.llm import arrays
-from paysieve.llm.frames import per_batch, stored, unused_name, with_fields, with_lookup, workspace
+from paysieve.llm.frames import per_batch, stored, text_digest, unused_name, with_fields, with_lookup, workspace
 from paysieve.llm.piece_lattice import segment_words
 from paysieve.llm.piece_vocabulary import PieceVocabulary
 
 _COMMON_WORD_BYTES = 32
+# Follows the ids of each rare word of a text.
+_WORD_END = -1
 
 
-def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, common_words: int = 400_000) -> DataFrame:
-    """Add ``token_ids``, the encoding of the whole ``text``, without start or end markers.
+def encode_pieces(
+    docs: DataFrame, vocabulary: PieceVocabulary, verify: bool = False, common_words: int = 400_000
+) -> DataFrame:
+    """Add ``token_ids``, the encoding of the whole ``text`` without start or end markers, and ``n_tokens``.
 
+    With ``verify``, the ids are decoded again at once, and ``round_trip`` says whether that gives the text.
     The ids are those of the SentencePiece library, except that a literal U+2581 is spelled in bytes and so survives
     decoding. At most ``common_words`` words of up to 32 bytes are broadcast; the result does not depend on it.
-    Null gives null and the empty text no ids. Of paths with equal scores, that with the shortest last piece wins.
+    Null gives null ids and the empty text none. Of paths with equal scores, that with the shortest last piece wins.
     Repeated rows are each encoded, and no rows give no rows.
     """
     with workspace(docs.sparkSession) as store:
@@ -40,31 +45,39 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, common_words: in
             rare = np.flatnonzero(~np.asarray(pc.is_in(words, common["word"])))
             return arrays.as_lists(words.take(rare), np.searchsorted(rare, offsets))
 
-        # Texts whose hashes collide only get some entries that they do not need.
-        needs = docs.select(F.xxhash64("text"), F.explode(per_batch(rare_words, "array<binary>", "text")))
-        entries = needs.toDF("text_hash", "word").join(lexicon, "word").groupBy("text_hash")
-        entries = stored(entries.agg(F.collect_set(F.struct("word", "ids")).alias("entries")), "rare-words")
+        # In one select with the generator, the digest would be computed again for every word.
+        named = docs.select(text_digest("text").alias("digest"), per_batch(rare_words, "array<binary>", "text"))
+        needs = named.toDF("digest", "words").select("digest", F.posexplode("words").alias("place", "word"))
+        by_text = needs.join(lexicon, "word").groupBy("digest")
+        in_order = F.sort_array(F.collect_set(F.struct("place", F.array_append("ids", _WORD_END).alias("ids"))))
+        rare_ids = stored(by_text.agg(F.flatten(in_order["ids"]).alias("ids")), "rare-words")
 
     def assemble(packed: pa.Array, rare: pa.Array) -> pa.StructArray:
-        texts, rare = _converted(packed, zstandard.ZstdDecompressor().decompress), rare.flatten()
+        texts, rare = _converted(packed, zstandard.ZstdDecompressor().decompress), rare.flatten().to_numpy()
         words, offsets = vocabulary.words(texts)
-        known = pa.concat_tables([common, pa.table(rare.flatten(), common.column_names).cast(common.schema)])
-        encodings = known["ids"].combine_chunks().take(pc.index_in(words, known["word"]))
-        if encodings.null_count:
+        entries = pc.index_in(words, common["word"]).fill_null(-1).to_numpy().copy()
+        ends = np.flatnonzero(rare == _WORD_END)
+        if len(ends) != np.count_nonzero(entries < 0):
             raise ValueError("the documents changed while they were being encoded")
-        bounds = encodings.offsets.take(offsets)
-        token_ids = pa.ListArray.from_arrays(bounds, encodings.values, mask=texts.is_null())
-        return arrays.as_struct(text=texts.view(pa.string()), token_ids=token_ids)
+        entries[entries < 0] = len(common) + np.arange(len(ends))
+        own = arrays.as_lists(rare[rare != _WORD_END], np.append(0, ends - np.arange(len(ends))))
+        encodings = pa.concat_arrays([*common["ids"].chunks, own.cast(common["ids"].type)]).take(entries)
+        token_ids = pa.ListArray.from_arrays(encodings.offsets.take(offsets), encodings.values, mask=texts.is_null())
+        fields = {"text": texts.view(pa.string()), "token_ids": token_ids, "n_tokens": np.diff(token_ids.offsets)}
+        if verify:
+            fields["round_trip"] = pc.equal(vocabulary.spell(token_ids), texts).fill_null(True)
+        return arrays.as_struct(**fields)
 
     def compress(texts: pa.Array) -> pa.Array:
         return _converted(texts, zstandard.ZstdCompressor(level=1).compress)
 
     def encode(df: DataFrame, found: Column) -> DataFrame:
-        return with_fields(df, per_batch(assemble, "text string, token_ids array<int>", "text", found["entries"]))
+        layout = "text string, token_ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")
+        return with_fields(df, per_batch(assemble, layout, "text", found["ids"]))
 
-    key = unused_name(docs, "_text_hash")
-    packed = docs.withColumns({key: F.xxhash64("text"), "text": per_batch(compress, "binary", "text")})
-    return with_lookup(packed, key, entries, encode).drop(key)
+    key = unused_name(docs, "_digest")
+    packed = docs.withColumns({key: text_digest("text"), "text": per_batch(compress, "binary", "text")})
+    return with_lookup(packed, key, rare_ids, encode).drop(key)
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
@@ -72,17 +85,7 @@ def decode_pieces(encoded: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
 
     Null gives null. Null, control and unknown ids spell nothing, and bytes that are no UTF-8 become U+FFFD.
     """
-    spellings = pa.concat_arrays([vocabulary.spellings, pa.array([b""])])
-
-    def spell(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        data, offsets = arrays.unpack(spellings.take(np.minimum(ids.astype(np.uint64), len(spellings) - 1)))
-        offsets = offsets[arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
-        texts = arrays.pack(data, offsets)
-        texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
-        return pc.if_else(lists.is_null(), None, texts)
-
-    spelled = per_batch(spell, "binary", "token_ids")
+    spelled = per_batch(vocabulary.spell, "binary", "token_ids")
     return with_fields(encoded, spelled, lambda text: {"decoded": F.make_valid_utf8(text.cast("string"))})
 
 

@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from paysieve.llm import arrays
@@ -43,7 +44,7 @@ _PIECE_SCHEMA = pa.schema(
 
 @dataclass
 class PieceVocabulary:
-    """``table`` has the fields of :class:`Piece`; ``spellings`` has the bytes of every id."""
+    """``table`` has the fields of :class:`Piece`; ``spellings`` has the bytes of every id, then none."""
 
     table: pa.Table
     spellings: pa.Array
@@ -72,7 +73,7 @@ class PieceVocabulary:
     def of(cls, pieces: list[Piece], first_byte_id: int) -> "PieceVocabulary":
         spellings = {piece.id: piece.piece.encode() for piece in pieces}
         spellings |= {first_byte_id + value: bytes([value]) for value in range(256)}
-        by_id = pa.array([spellings.get(number, b"") for number in range(max(spellings) + 1)])
+        by_id = pa.array([spellings.get(number, b"") for number in range(max(spellings) + 2)])
         return cls(pa.Table.from_pylist([piece._asdict() for piece in pieces], _PIECE_SCHEMA), by_id, first_byte_id)
 
     @property
@@ -104,6 +105,14 @@ class PieceVocabulary:
         bounds = np.flatnonzero(boundary)
         return arrays.pack(data, bounds), np.searchsorted(bounds, offsets)
 
+    def spell(self, token_ids: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for, without the leading space."""
+        ids = token_ids.flatten().fill_null(-1).to_numpy().astype(np.uint64)
+        data, offsets = arrays.unpack(self.spellings.take(np.minimum(ids, len(self.spellings) - 1)))
+        texts = arrays.pack(data, offsets[arrays.offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())])
+        texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        return pc.if_else(token_ids.is_null(), None, texts)
+
 
 def _with_merges(piece: Piece, scores: dict[str, float]) -> Piece | None:
     """Replay the merges that build a piece from its characters; None if they never arrive at it."""

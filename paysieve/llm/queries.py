@@ -12,7 +12,7 @@ from paysieve.llm.html_extraction import extract_main_text, infer_wrappers
 from paysieve.llm.language import identify_language, train_language_model
 from paysieve.llm.lm_scoring import score_texts
 from paysieve.llm.near_duplicates import similarity_join
-from paysieve.llm.piece_encoding import decode_pieces, encode_pieces
+from paysieve.llm.piece_encoding import encode_pieces
 from paysieve.llm.piece_vocabulary import PieceVocabulary
 from paysieve.llm.quality_classifier import score_quality, train_line_model
 from paysieve.llm.quality_rules import apply_quality_rules, fit_log_ratios
@@ -79,16 +79,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document's SentencePiece ids, a digest of what they decode to, and whether that is the text again."""
+    """Every document's SentencePiece ids, and whether decoding them gives the text back."""
     vocabulary = PieceVocabulary.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    decoded = decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
-    return decoded.select(
-        "doc_id",
-        "token_ids",
-        F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), vocabulary, verify=True)
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

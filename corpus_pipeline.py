@@ -12,7 +12,7 @@ from paysieve.llm.decontamination import drop_contaminated
 from paysieve.llm.frames import stored, workspace
 from paysieve.llm.language import keep_identified, train_language_model
 from paysieve.llm.near_duplicates import drop_near_duplicates
-from paysieve.llm.piece_encoding import decode_pieces, encode_pieces
+from paysieve.llm.piece_encoding import encode_pieces
 from paysieve.llm.piece_vocabulary import PieceVocabulary
 from paysieve.llm.queries import PIECE_MODEL, tokenizer_file
 from paysieve.llm.repeated_spans import remove_repeated_spans
@@ -45,11 +45,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, with ``n_tokens`` and whether decoding gives the text back."""
     vocabulary = PieceVocabulary.load(tokenizer_file(PIECE_MODEL))
-    checks = {
-        "n_tokens": F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"),
-        "round_trip": F.col("decoded").eqNullSafe(F.col("text")),
-    }
-    return decode_pieces(encode_pieces(docs, vocabulary), vocabulary).withColumns(checks).drop("text", "decoded")
+    return encode_pieces(docs, vocabulary, verify=True).drop("text")
 
 
 STAGES = [

@@ -6,8 +6,12 @@ shuffled. Texts make their one shuffle compressed.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -22,6 +26,45 @@ from paysieve.llm.piece_vocabulary import PieceVocabulary
 _COMMON_WORD_BYTES = 32
 # Follows the ids of each rare word of a text.
 _WORD_END = -1
+# Compressed text takes some sixty times its size to encode and decode, so a batch is worked off in slices.
+_SLICE_BYTES = 1 << 18
+
+
+@dataclass
+class _Encoder:
+    """What every task gets: the vocabulary, and the ``ids`` of the common ``words``."""
+
+    vocabulary: PieceVocabulary
+    words: pa.Array
+    ids: pa.Array
+
+    @cached_property
+    def _by_hash(self) -> tuple[pd.Index, np.ndarray]:
+        hashes, entries = np.unique(arrays.hash_strings(self.words), return_index=True)
+        return pd.Index(hashes), np.append(entries, -1)
+
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """Each word's place among the common ones, or -1."""
+        index, entries = self._by_hash
+        found = entries[index.get_indexer(arrays.hash_strings(words))]
+        same = pc.equal(self.words.take(pa.array(found, mask=found < 0)), words)
+        return np.where(same.fill_null(False), found, -1)
+
+    def rare_words(self, texts: pa.Array) -> pa.Array:
+        words, offsets = self.vocabulary.words(texts)
+        rare = np.flatnonzero(self._entries(words) < 0)
+        return arrays.as_lists(words.take(rare), np.searchsorted(rare, offsets))
+
+    def token_ids(self, texts: pa.Array, rare: np.ndarray) -> pa.Array:
+        """The texts' ids, given those of their :meth:`rare_words`, end to end."""
+        words, offsets = self.vocabulary.words(texts)
+        entries, ends = self._entries(words), np.flatnonzero(rare == _WORD_END)
+        if len(ends) != np.count_nonzero(entries < 0):
+            raise ValueError("the documents changed while they were being encoded")
+        entries[entries < 0] = len(self.ids) + np.arange(len(ends))
+        own = arrays.as_lists(rare[rare != _WORD_END], np.append(0, ends - np.arange(len(ends))))
+        encodings = pa.concat_arrays([self.ids, own.cast(self.ids.type)]).take(entries)
+        return pa.ListArray.from_arrays(encodings.offsets.take(offsets), encodings.values, mask=texts.is_null())
 
 
 def encode_pieces(
@@ -38,42 +81,34 @@ def encode_pieces(
     with workspace(docs.sparkSession) as store:
         lexicon = store(segment_words(store(_word_counts(docs, vocabulary), "words"), vocabulary), "lexicon")
         lexicon = lexicon.withColumn("word", F.col("word").cast("binary"))
-        common = _most_frequent(lexicon, common_words)
-
-        def rare_words(texts: pa.Array) -> pa.Array:
-            words, offsets = vocabulary.words(texts)
-            rare = np.flatnonzero(~np.asarray(pc.is_in(words, common["word"])))
-            return arrays.as_lists(words.take(rare), np.searchsorted(rare, offsets))
+        encoder = _Encoder(vocabulary, *_most_frequent(lexicon, common_words))
 
         # In one select with the generator, the digest would be computed again for every word.
-        named = docs.select(text_digest("text").alias("digest"), per_batch(rare_words, "array<binary>", "text"))
+        named = docs.select(text_digest("text").alias("digest"), per_batch(encoder.rare_words, "array<binary>", "text"))
         needs = named.toDF("digest", "words").select("digest", F.posexplode("words").alias("place", "word"))
         by_text = needs.join(lexicon, "word").groupBy("digest")
         in_order = F.sort_array(F.collect_set(F.struct("place", F.array_append("ids", _WORD_END).alias("ids"))))
         rare_ids = stored(by_text.agg(F.flatten(in_order["ids"]).alias("ids")), "rare-words")
 
     def assemble(packed: pa.Array, rare: pa.Array) -> pa.StructArray:
-        texts, rare = _converted(packed, zstandard.ZstdDecompressor().decompress), rare.flatten().to_numpy()
-        words, offsets = vocabulary.words(texts)
-        entries = pc.index_in(words, common["word"]).fill_null(-1).to_numpy().copy()
-        ends = np.flatnonzero(rare == _WORD_END)
-        if len(ends) != np.count_nonzero(entries < 0):
-            raise ValueError("the documents changed while they were being encoded")
-        entries[entries < 0] = len(common) + np.arange(len(ends))
-        own = arrays.as_lists(rare[rare != _WORD_END], np.append(0, ends - np.arange(len(ends))))
-        encodings = pa.concat_arrays([*common["ids"].chunks, own.cast(common["ids"].type)]).take(entries)
-        token_ids = pa.ListArray.from_arrays(encodings.offsets.take(offsets), encodings.values, mask=texts.is_null())
+        texts = _converted(packed, zstandard.ZstdDecompressor().decompress)
+        token_ids = encoder.token_ids(texts, rare.flatten().to_numpy())
         fields = {"text": texts.view(pa.string()), "token_ids": token_ids, "n_tokens": np.diff(token_ids.offsets)}
         if verify:
             fields["round_trip"] = pc.equal(vocabulary.spell(token_ids), texts).fill_null(True)
         return arrays.as_struct(**fields)
 
+    def assemble_in_slices(packed: pa.Array, rare: pa.Array) -> pa.StructArray:
+        starts = np.flatnonzero(arrays.changes(arrays.unpack(packed)[1][:-1] // _SLICE_BYTES)).tolist()
+        slices = (slice(*ends) for ends in pairwise([*starts, len(packed)]))
+        return pa.concat_arrays([assemble(packed[rows], rare[rows]) for rows in slices])
+
     def compress(texts: pa.Array) -> pa.Array:
         return _converted(texts, zstandard.ZstdCompressor(level=1).compress)
 
     def encode(df: DataFrame, found: Column) -> DataFrame:
         layout = "text string, token_ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")
-        return with_fields(df, per_batch(assemble, layout, "text", found["ids"]))
+        return with_fields(df, per_batch(assemble_in_slices, layout, "text", found["ids"]))
 
     key = unused_name(docs, "_digest")
     packed = docs.withColumns({key: text_digest("text"), "text": per_batch(compress, "binary", "text")})
@@ -99,13 +134,13 @@ def _word_counts(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _most_frequent(lexicon: DataFrame, limit: int) -> pa.Table:
+def _most_frequent(lexicon: DataFrame, limit: int) -> list[pa.Array]:
     """(word, ids) of the top frequency bands that together hold at most ``limit`` words. There are under 512 bands."""
     short, band = lexicon.where(F.length("word") <= _COMMON_WORD_BYTES), F.floor(8 * F.log2("count"))
     bands = sorted(short.groupBy(band).count().collect(), reverse=True)
     taken = np.searchsorted(np.cumsum([words for _, words in bands]), limit, "right")
     common = short.where(band.isin([number for number, _ in bands[:taken]]))
-    return common.select("word", "ids").toArrow().combine_chunks()
+    return [column.combine_chunks() for column in common.select("word", "ids").toArrow().columns]
 
 
 def _converted(values: pa.Array, convert) -> pa.Array:

@@ -84,8 +84,9 @@ def encode_pieces(
         encoder = _Encoder(vocabulary, *_most_frequent(lexicon, common_words))
 
         # In one select with the generator, the digest would be computed again for every word.
-        named = docs.select(text_digest("text").alias("digest"), per_batch(encoder.rare_words, "array<binary>", "text"))
-        needs = named.toDF("digest", "words").select("digest", F.posexplode("words").alias("place", "word"))
+        rare = per_batch(encoder.rare_words, "array<binary>", "text")
+        named = with_fields(docs.select("text"), rare, lambda words: {"digest": text_digest("text"), "words": words})
+        needs = named.select("digest", F.posexplode("words").alias("place", "word"))
         by_text = needs.join(lexicon, "word").groupBy("digest")
         in_order = F.sort_array(F.collect_set(F.struct("place", F.array_append("ids", _WORD_END).alias("ids"))))
         rare_ids = stored(by_text.agg(F.flatten(in_order["ids"]).alias("ids")), "rare-words")

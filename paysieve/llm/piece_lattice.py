@@ -6,8 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.llm.frames import per_batch
+from paysieve.llm.frames import let, per_batch
 from paysieve.llm.piece_vocabulary import Piece, PieceVocabulary
+from paysieve.operators.relational import with_costly_column
 
 # The fold takes time quadratic in a word's length, so the rare longer words take the same steps in Python.
 _FOLDED_CHARS = 128
@@ -36,48 +37,60 @@ def segment_words(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
         F.coalesce("score", F.lit(vocabulary.fallback_score).cast("float")).alias("score"),
         *(F.coalesce(name, F.array(F.lit(-math.inf).cast("float"))).alias(name) for name in Piece._fields[-2:]),
     )
-    by_word = matched.where("id IS NOT NULL OR size = 1").groupBy(*words.columns)
-    lattices = by_word.agg(F.collect_list(edge).alias("edges"))
-    folded = lattices.select(*words.columns, _best_path(F.col("edges"), vocabulary.first_byte_id).alias("ids"))
+    by_word = with_costly_column(matched.where("id IS NOT NULL OR size = 1"), "edge", edge).groupBy(*words.columns)
+    lattices = by_word.agg(F.collect_list("edge").alias("edges"))
+    ids = let(F.sort_array("edges"), lambda edges: _best_path(edges, vocabulary.first_byte_id))
+    folded = lattices.select(*words.columns, ids.alias("ids"))
 
     stepwise = per_batch(lambda batch: _segment_long(batch, vocabulary), "array<int>", "word")
     return folded.union(words.where(length > _FOLDED_CHARS).withColumn("ids", stepwise))
 
 
 def _best_path(edges: Column, first_byte_id: int) -> Column:
-    """Fold over the edges in the order of their ends.
+    """Fold over the edges, which are in the order of their ends, and follow the back pointers.
 
-    The state has the best of the ``paths`` to each position so far, and the ``rivals``: merges across the end of such
-    a path that would come before its last piece is complete. An edge that loses to a rival is barred.
+    For each position so far, the state has the ``scores`` of the best path and the number of its ``last`` edge. It
+    also has the ``rivals``: merges across the end of such a path that would come before its last piece is complete.
+    An edge that loses to a rival is barred. Spark copies the state in every step, so it holds only numbers.
     """
 
-    def ids_of(edge: Column) -> Column:
+    def relax(state: Column, number: Column) -> Column:
+        scores, last, rivals, edge = state["scores"], state["last"], state["rivals"], edges[number]
+        start, end, score = edge["start"], edge["end"], scores[edge["start"]] + edge["score"]
+
+        def wins(other: Column) -> Column:
+            rival = edges[other]
+            return (rival["seam"] == start) & (rival["score"] >= edge["left_spine"][rival["end"] - start - 1])
+
+        is_rival = F.get(edges[last[edge["seam"]]]["right_spine"], edge["seam"] - start - 1) < edge["score"]
+        more_rivals = F.array_append(rivals, number)
+        better = [F.array_append(F.slice(values, 1, end), new) for values, new in ((scores, score), (last, number))]
+        is_beaten = (F.get(scores, end) > score) | F.exists(rivals, wins)
+        as_rival = F.when(is_beaten, _state(scores, last, more_rivals)).otherwise(_state(*better, more_rivals))
+        # A merged piece that is no rival at its own seam is never formed.
+        changes_nothing = edge["seam"].isNotNull() | is_beaten
+        return F.when(is_rival, as_rival).when(changes_nothing, state).otherwise(_state(*better, rivals))
+
+    def ids_of(number: Column) -> Column:
+        edge = edges[number]
         digits = F.regexp_extract_all(F.hex(F.substring("word", edge["end"], 1)), F.lit(".."), 0)
         in_bytes = F.transform(digits, lambda byte: F.conv(byte, 16, 10).cast("int") + first_byte_id)
         return F.when(edge["id"].isNull(), in_bytes).otherwise(F.array(edge["id"]))
 
-    def relax(state: Column, edge: Column) -> Column:
-        paths, rivals, start = state["paths"], state["rivals"], edge["start"]
+    def trace_back(state: Column) -> Column:
+        def step(path: Column, number: Column) -> Column:
+            precedes = edges[number]["end"] == edges[path[0]]["start"]
+            return F.when(precedes, F.array_prepend(path, number)).otherwise(path)
 
-        def wins(rival: Column) -> Column:
-            return (rival["seam"] == start) & (rival["score"] >= edge["left_spine"][rival["end"] - start - 1])
-
-        score = paths[start]["score"] + edge["score"]
-        path = _path(score, F.concat(paths[start]["ids"], ids_of(edge)), edge["right_spine"])
-        stays = F.exists(rivals, wins) | (F.get(paths, edge["end"])["score"] > score)
-        is_rival = F.get(paths[edge["seam"]]["right_spine"], edge["seam"] - start - 1) < edge["score"]
-        return F.struct(
-            F.when(stays, paths).otherwise(F.array_append(F.slice(paths, 1, edge["end"]), path)).alias("paths"),
-            F.when(is_rival, F.array_append(rivals, edge)).otherwise(rivals).alias("rivals"),
-        )
+        backwards = F.reverse(F.slice(state["last"], 2, F.size(edges)))
+        return F.flatten(F.transform(F.aggregate(backwards, F.slice(state["last"], -1, 1), step), ids_of))
 
-    origin = _path(F.lit(0.0), F.array().cast("array<int>"), F.array().cast("array<float>"))
-    initial = F.struct(F.array(origin).alias("paths"), F.slice(edges, 1, 0).alias("rivals"))
-    return F.aggregate(F.sort_array(edges), initial, relax, lambda state: F.element_at(state["paths"], -1)["ids"])
+    initial = _state(F.array(F.lit(0.0)), F.array(F.lit(0)), F.array().cast("array<int>"))
+    return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), initial, relax, trace_back)
 
 
-def _path(score: Column, ids: Column, right_spine: Column) -> Column:
-    return F.struct(score.alias("score"), ids.alias("ids"), right_spine.alias("right_spine"))
+def _state(scores: Column, last: Column, rivals: Column) -> Column:
+    return F.struct(scores.alias("scores"), last.alias("last"), rivals.alias("rivals"))
 
 
 def _segment_long(words: pa.Array, vocabulary: PieceVocabulary) -> pa.Array:

@@ -5,8 +5,8 @@ strand is generalised shape by shape, and the strands are generalised into the w
 and the fixed order of merging makes the wrapper the same for any partitioning.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, reduce
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -23,14 +23,13 @@ from paysieve.llm.wrappers import Term
 _LAYOUT = "host string, pattern string, pages long, wrapper binary"
 _STRANDS = 64
 _SHAPES_PER_TASK = 2_000
-_MAX_WRAPPER_TERMS = 2_000
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """From rows (url, html), a stored table (host, pattern, pages, wrapper); ``pattern`` is the readable form.
 
-    A wrapper stops taking in new shapes at 2,000 terms. Pages of such shapes lose nothing, since extraction aligns
-    every page with its wrapper anew. Rows without a host or a page are ignored.
+    A host has one wrapper, which takes in all its pages and grows with the variety of their markup. Rows without a
+    host or a page are ignored.
     """
     usable = pages.select(_host().alias("host"), "html").where("host IS NOT NULL AND html IS NOT NULL")
     shapes = usable.mapInArrow(_merge_equal_shapes, _LAYOUT)
@@ -47,11 +46,11 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame) -> DataFrame:
     """
 
     def extract(sources: pa.Array, stored_wrappers: pa.Array) -> pa.Array:
-        known = {value: wrappers.load(value) for value in stored_wrappers.drop_null().unique().to_pylist()}
+        known = {value: _page_merger(value) for value in stored_wrappers.drop_null().unique().to_pylist()}
         texts = []
         for source, wrapper in zip(sources.to_pylist(), stored_wrappers.to_pylist(), strict=True):
             page = read_page(source, with_text=True)
-            texts.append("\n\n".join(article_blocks(wrappers.merge(known[wrapper], page) if wrapper else page)))
+            texts.append("\n\n".join(article_blocks(known[wrapper](page) if wrapper else page)))
         return pa.array(texts, pa.string())
 
     def add(df: DataFrame, found: Column) -> DataFrame:
@@ -60,6 +59,12 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame) -> DataFrame:
     return with_lookup(pages, _host(), host_wrappers.select("host", "wrapper"), add)
 
 
+@lru_cache(maxsize=16)
+def _page_merger(wrapper: bytes) -> Callable[[Term], Term]:
+    """Kept between batches, since few rows with a large wrapper fill a batch."""
+    return wrappers.page_merger(wrappers.load(wrapper))
+
+
 def _host() -> Column:
     host = F.regexp_extract("url", r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
     return F.nullif(F.lower(host), F.lit(""))
@@ -90,17 +95,11 @@ def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 def _generalised(expressions: DataFrame, strand: Column) -> DataFrame:
     """One expression per host and strand, merged from a sorted stream."""
 
-    def widen(wrapper: Term, shape: Term) -> Term:
-        wider = wrappers.merge(wrapper, shape)
-        if sum(1 for _ in wrappers.walk(wider)) <= _MAX_WRAPPER_TERMS:
-            return wider
-        return max(wrapper, shape, key=lambda term: term.occurrences)
-
     def of_shape(rows: Iterable[dict]) -> Term:
         return reduce(wrappers.merge, (wrappers.load(row["wrapper"]) for row in rows))
 
     def of_strand(rows: Iterable[dict]) -> Term:
-        return reduce(widen, (of_shape(same) for _, same in groupby(rows, itemgetter("pattern"))))
+        return wrappers.merge_stream(of_shape(same) for _, same in groupby(rows, itemgetter("pattern")))
 
     def generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strands = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("host", "strand"))

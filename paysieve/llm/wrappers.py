@@ -9,6 +9,7 @@ import json
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
+from functools import cache, reduce
 from itertools import groupby
 from typing import NamedTuple
 
@@ -83,6 +84,44 @@ def merge(left: Term, right: Term) -> Term:
     )
 
 
+def merge_stream(terms: Iterable[Term]) -> Term:
+    """Merge in pairs, then pairs of pairs, so that a growing expression is not aligned again for each small one."""
+    pending = []
+    for count, term in enumerate(terms, 1):
+        while count % 2 == 0:
+            term, count = merge(pending.pop(), term), count // 2
+        pending.append(term)
+    return reduce(merge, pending)
+
+
+def page_merger(wrapper: Term) -> Callable[[Term], Term]:
+    """Gives a function that merges a page into a wrapper, passing over the terms that the page cannot meet."""
+    narrowed = _narrowing(wrapper)
+    return lambda page: merge(narrowed({term.tag for term in walk(page)}), page)
+
+
+def _narrowing(term: Term) -> Callable[[set[str]], Term]:
+    """Gives a function that reduces every stretch of terms with none of some tags to its two ends.
+
+    Such terms find no partner in a page with these tags, and only those at the ends can be in a group with one.
+    """
+    if all(len(part.children) <= 2 * _MAX_GROUP_TERMS for part in walk(term)):
+        return lambda tags: term
+    children, places = term.children, {}
+    for place, child in enumerate(children):
+        places.setdefault(child.tag, []).append(place)
+    reach = len(children) if term.tag == RUN else _MAX_GROUP_TERMS
+    inner = cache(lambda place: _narrowing(children[place]))
+
+    def narrowed(tags: set[str]) -> Term:
+        shared = {place for tag in places.keys() & tags for place in places[tag]}
+        near = {place + step for place in (-1, *shared, len(children)) for step in range(-reach, reach + 1)}
+        kept = sorted(place for place in near if 0 <= place < len(children))
+        return term._replace(children=tuple(inner(at)(tags) if at in shared else children[at] for at in kept))
+
+    return narrowed
+
+
 def pattern(term: Term) -> str:
     """The expression in the syntax of ``re``, over tokens such as ``<p>``, ``#text`` and ``</p>``."""
     if term.tag == TEXT:

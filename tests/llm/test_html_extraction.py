@@ -66,6 +66,15 @@ def wrapper_of(pages):
     return reduce(wrappers.merge, (read_page(page, with_text=False) for page in pages))
 
 
+def widgets(seed, count):
+    """Links in containers whose classes differ from seed to seed."""
+    return "".join(f"<div class='widget {word}'><a href=/>{word}</a></div>" for word in words(seed, count))
+
+
+def wrongly_extracted(pages, inferred):
+    return [row["url"] for row in records(extract_main_text(pages, inferred)) if row["text"] != row["expected"]]
+
+
 def test_mismatches_become_slots_options_and_repetitions():
     row = "<div class=k>a</div><div class=v>b</div>"
     wrapper = wrapper_of([f"<h1>One</h1>{row}<center>Bye</center>", f"<h1>Two</h1><nav>x</nav>{row * 3}<center>Bye"])
@@ -125,6 +134,32 @@ def test_articles_are_extracted_whole_from_every_layout(spark):
     assert_same_rows(infer_wrappers(pages.coalesce(1)), inferred)
 
 
+@pytest.mark.parametrize(("count", "per_page"), [(150, 20), (6, 1_100)], ids=["varied pages", "large pages"])
+def test_a_wrapper_of_thousands_of_terms_takes_in_every_page(spark, count, per_page):
+    site = (site_page("opaque", number) for number in range(count))
+    rows = [(url, html + widgets(url, per_page), expected) for url, html, expected in site]
+    pages = table(spark, rows, PAGES)
+
+    inferred = infer_wrappers(pages.repartition(4))
+    assert (values(inferred, "pages"), wrongly_extracted(pages, inferred)) == ([count], [])
+    wrapper, whole = wrappers.load(*values(inferred, "wrapper")), wrapper_of(html for _, html, _ in rows)
+    assert len(list(wrappers.walk(wrapper))) > 2_000 and wrapper.chars == whole.chars
+    assert {term.tag for term in wrappers.walk(wrapper)} == {term.tag for term in wrappers.walk(whole)}
+    assert_same_rows(infer_wrappers(pages.coalesce(1)), inferred)
+
+
+def test_passing_over_foreign_terms_leaves_a_page_all_its_evidence():
+    def evidence(merged):
+        return [term._replace(children=()) for term in wrappers.walk(merged) if term.own_chars]
+
+    sources = [site_page(layout, number) for layout in LAYOUTS for number in range(8)]
+    sources = [html.replace("<h1>", widgets(html, 9) + "<h1>") + widgets(url, 9) for url, html, _ in sources]
+    wrapper = wrapper_of(sources)
+    merger = wrappers.page_merger(wrapper)
+    for page in (read_page(source, with_text=True) for source in sources):
+        assert evidence(merger(page)) == evidence(wrappers.merge(wrapper, page))
+
+
 def test_an_empty_table(spark):
     pages = table(spark, [], PAGES)
     assert extract_main_text(pages, infer_wrappers(pages)).count() == 0

@@ -62,7 +62,7 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame) -> DataFrame:
 @lru_cache(maxsize=16)
 def _page_merger(wrapper: bytes) -> Callable[[Term], Term]:
     """Kept between batches, since few rows with a large wrapper fill a batch."""
-    return wrappers.page_merger(wrappers.load(wrapper))
+    return wrappers.page_merger(wrappers.pooled(wrappers.load(wrapper)))
 
 
 def _host() -> Column:

@@ -112,7 +112,7 @@ def read_page(page: str | None, with_text: bool) -> Term:
     opened = [("page", [])]
     for position, (tag, text, linked) in enumerate(stream):
         if tag == TEXT:
-            term = Term(TEXT, chars=len(text), link_chars=linked, literal=zlib.crc32(text.encode()), story=story)
+            term = Term(TEXT, chars=len(text), link_chars=linked, literal=zlib.crc32(text.encode()), stories=(story,))
             opened[-1][1].append(term._replace(own_chars=len(text), blocks=((position, text),)) if with_text else term)
         elif tag != END:
             opened.append((tag, []))

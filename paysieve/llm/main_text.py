@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 from paysieve.llm.html_tokens import FURNITURE
-from paysieve.llm.wrappers import PROSE, RUN, TEXT, Term, walk
+from paysieve.llm.wrappers import PROSE, RUN, TELLING_STORIES, TEXT, Term, walk
 
 _MIN_TEMPLATE_PAGES = 3
 _RUNNING_TEXT = PROSE - {"ol", "ul"} | {RUN}
@@ -15,8 +15,7 @@ def article_blocks(page: Term) -> list[str]:
     The body is the container whose slots, over the whole host, hold the most text per occurrence that is neither
     linked nor literal. The article is the ``article`` element around it, or else the body and its headline.
     """
-    template_from = max(_MIN_TEMPLATE_PAGES, page.occurrences / 2)
-    content = _without_furniture(page, page.own_chars, template_from, in_article=False)
+    content = _without_furniture(page, page, page.occurrences, in_article=False)
     if content is None:
         return []
     path = max(_containers((content,)), key=_weight)
@@ -41,23 +40,36 @@ def _blocks(term: Term) -> Iterator[tuple[int, str]]:
     return (block for part in walk(term) for block in part.blocks)
 
 
-def _without_furniture(term: Term, page_chars: int, template_from: float, in_article: bool) -> Term | None:
-    """What the page has of a term, less template text, lists of links and what the markup declares as furniture."""
+def _is_template(text: Term, host_pages: int, layout_pages: int) -> bool:
+    """Whether a text is the same beside different stories, on half the pages of its layout.
+
+    Two stories may share a text by chance, so they are held against the whole host, however often they repeat it.
+    """
+    expected = layout_pages if len(text.stories) >= TELLING_STORIES else host_pages * len(text.blocks)
+    return len(text.stories) > 1 and text.occurrences >= max(_MIN_TEMPLATE_PAGES, expected / 2)
+
+
+def _without_furniture(term: Term, page: Term, layout_pages: int, in_article: bool) -> Term | None:
+    """What the page has of a term, less template text, lists of links and what the markup declares as furniture.
+
+    The pages of a term's layout are those that have the optional groups around it.
+    """
     if not term.own_chars:
         return None
+    if term.optional or term.repeated:
+        layout_pages = min(layout_pages, term.occurrences)
     if term.tag == TEXT:
-        is_template = term.literal is not None and term.story is None and term.occurrences >= template_from
-        return None if is_template else term
+        return None if _is_template(term, page.occurrences, layout_pages) else term
 
     children, is_header = term.children, "header" in term.tag.split(".")
     if is_header or term.tag.endswith(FURNITURE):
         landmarks = {part.name: part for part in walk(term) if part.own_chars}
         # A form around the whole page, or a class such as "with-sidebar", does not make the article furniture.
-        is_large = not is_header and 3 * term.own_chars > page_chars
+        is_large = not is_header and 3 * term.own_chars > page.own_chars
         if not ("main" in landmarks or ("h1" in landmarks and ("article" in landmarks or is_large))):
             children = [landmarks["h1"]] if is_header and in_article and "h1" in landmarks else []
     in_article |= term.name in ("article", "main")
-    kept = [part for child in children if (part := _without_furniture(child, page_chars, template_from, in_article))]
+    kept = [part for child in children if (part := _without_furniture(child, page, layout_pages, in_article))]
     counted = kept + [child for child in children if term.tag == RUN and not child.own_chars]
     chars, link_chars = sum(part.chars for part in counted), sum(part.link_chars for part in counted)
     is_link_list = term.name not in _RUNNING_TEXT and link_chars > 0.8 * chars

@@ -18,6 +18,8 @@ TEXT = "#text"
 RUN = "#run"
 # The elements in which running text is set.
 PROSE = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+# A text that stands beside so many different stories is not there by chance.
+TELLING_STORIES = 3
 _MAX_GROUP_TERMS = 4
 # Within one page, so many repetitions are taken for a list without waiting for another page to differ.
 _EVIDENT_REPEATS = 6
@@ -27,8 +29,9 @@ class Term(NamedTuple):
     """An element with its content, or a text. A ``joined`` term is in one repeated group with the term before it.
 
     ``literal`` is the checksum of a text for as long as all its occurrences agree, and None once it is a slot;
-    ``story`` is the same for the headline and longest text of the pages on which it occurred. ``own_chars`` and
-    ``blocks``, the (position, text) pairs, belong to the one page being extracted and are not stored.
+    ``stories`` are the lowest ``TELLING_STORIES`` checksums of the headline and longest text of a literal's pages.
+    ``rank`` counts the earlier siblings with the same tag in a page, and is None once occurrences differ in that.
+    ``own_chars`` and ``blocks``, the (position, text) pairs, belong to the one page being extracted and are not stored.
     """
 
     tag: str
@@ -39,8 +42,9 @@ class Term(NamedTuple):
     occurrences: int = 1
     chars: int = 0
     link_chars: int = 0
+    rank: int | None = 0
     literal: int | None = None
-    story: int | None = None
+    stories: tuple[int, ...] = ()
     own_chars: int = 0
     blocks: tuple[tuple[int, str], ...] = ()
 
@@ -54,6 +58,11 @@ def element(tag: str, children: Sequence[Term]) -> Term:
     terms = []
     for is_prose, run in groupby(children, lambda term: term.name in PROSE and term.name != "h1"):
         terms.extend([_around(RUN, _one_per_tag(run))] if is_prose else run)
+    ranks = {}
+    for place, term in enumerate(terms):
+        if rank := ranks.get(term.tag, 0):
+            terms[place] = term._replace(rank=rank)
+        ranks[term.tag] = rank + 1
     return _around(tag, _fold_squares(terms, lambda run, period: len(run) >= _EVIDENT_REPEATS * period))
 
 
@@ -68,6 +77,7 @@ def merge(left: Term, right: Term) -> Term:
         children = _one_per_tag(left.children + right.children)
     else:
         children = _merge_content(left.children, right.children)
+    literal = left.literal if left.literal == right.literal else None
     return Term(
         left.tag,
         children,
@@ -77,8 +87,9 @@ def merge(left: Term, right: Term) -> Term:
         left.occurrences + right.occurrences,
         left.chars + right.chars,
         left.link_chars + right.link_chars,
-        left.literal if left.literal == right.literal else None,
-        left.story if left.story == right.story else None,
+        left.rank if left.rank == right.rank else None,
+        literal,
+        () if literal is None else tuple(sorted({*left.stories, *right.stories})[:TELLING_STORIES]),
         left.own_chars + right.own_chars,
         left.blocks + right.blocks,
     )
@@ -94,6 +105,26 @@ def merge_stream(terms: Iterable[Term]) -> Term:
     return reduce(merge, pending)
 
 
+def pooled(term: Term) -> Term:
+    """The expression in which every copy of an element sums up what all its copies have matched.
+
+    Expressions that list the same layouts in different orders are merged into one that lists some of them twice.
+    """
+    keys = [
+        (_outline(child), child.rank) if child.rank is not None and child.tag not in (TEXT, RUN) else place
+        for place, child in enumerate(term.children)
+    ]
+    copies = {}
+    for key, child in zip(keys, term.children, strict=True):
+        copies.setdefault(key, []).append(child)
+    sums = {key: pooled(_merge_all(same)) for key, same in copies.items()}
+    children = [
+        sums[key]._replace(optional=child.optional, repeated=child.repeated, joined=child.joined)
+        for key, child in zip(keys, term.children, strict=True)
+    ]
+    return term._replace(children=tuple(children))
+
+
 def page_merger(wrapper: Term) -> Callable[[Term], Term]:
     """Gives a function that merges a page into a wrapper, passing over the terms that the page cannot meet."""
     narrowed = _narrowing(wrapper)
@@ -159,7 +190,7 @@ def dump(term: Term) -> bytes:
 
 def load(stored: bytes) -> Term:
     def build(fields: list) -> Term:
-        return Term(fields[0], tuple(map(build, fields[1])), *fields[2:-2])
+        return Term(fields[0], tuple(map(build, fields[1])), *fields[2:-3], tuple(fields[-3]))
 
     return build(json.loads(zlib.decompress(stored)))
 

@@ -160,6 +160,43 @@ def test_passing_over_foreign_terms_leaves_a_page_all_its_evidence():
         assert evidence(merger(page)) == evidence(wrappers.merge(wrapper, page))
 
 
+def test_every_layout_of_a_host_has_its_own_template(spark):
+    hosts = {
+        "equal": {"opaque": 25, "semantic": 25, "classes": 25},
+        "rare": {"opaque": 3, "semantic": 40, "table": 40},
+        **{f"small{count}": dict.fromkeys(LAYOUTS, count) for count in range(3, 12)},
+    }
+    rows = [
+        (f"//{host}.example.org/{layout}/{number}", *site_page(layout, number)[1:])
+        for host, layouts in hosts.items()
+        for layout, count in layouts.items()
+        for number in range(count)
+    ]
+    pages = table(spark, rows, PAGES)
+    assert wrongly_extracted(pages, infer_wrappers(pages)) == []
+
+
+def test_a_layout_is_judged_by_all_its_pages_in_whatever_order_they_are_merged(spark):
+    rows = []
+    for number in range(144):
+        url, html, expected = site_page("opaque", number)
+        html = widgets(url, 2) + html.replace("class=", f"class={'abc'[number % 3]}")
+        rows.append((f"//site{number // 18}.example.org/{number}", html, expected))
+    pages = table(spark, rows, PAGES)
+    assert wrongly_extracted(pages, infer_wrappers(pages)) == []
+
+
+@pytest.mark.parametrize("numbers", [[0], [0, 1], [0] * 5], ids=["one story", "two stories", "copies"])
+def test_a_text_that_few_stories_share_is_no_template(numbers):
+    def page(number, extra=""):
+        return f"<article><h1>Story {number}</h1><p>What happened on day {number}.</p>{extra}</article>"
+
+    sharing = [page(number, "<div class=verse>Refrain</div>" * 6) for number in numbers]
+    wrapper = wrapper_of(sharing + [page(number) for number in range(10, 40)])
+    blocks = article_blocks(wrappers.merge(wrapper, read_page(sharing[0], with_text=True)))
+    assert blocks == ["Story 0", "What happened on day 0.", *["Refrain"] * 6]
+
+
 def test_an_empty_table(spark):
     pages = table(spark, [], PAGES)
     assert extract_main_text(pages, infer_wrappers(pages)).count() == 0

@@ -3,8 +3,11 @@
 import html
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import pairwise
+from dataclasses import dataclass
+from itertools import accumulate, pairwise
+from operator import indexOf
 
 from paysieve.llm.wrappers import TEXT, Term, element
 
@@ -45,17 +48,22 @@ _FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo related replies share sidebar social sponsor sponsored subscribe".split()
 )
+_LANDMARKS = frozenset({"article", "h1", "main"})
+# Expressions are merged by recursion, so a deeper page is flattened between its outer and its inner levels.
 _MAX_DEPTH = 100
+_OUTER_LEVELS = 40
 
+Token = tuple[str, str, int]
 
-def tokens(page: str) -> Iterator[tuple[str, str, int]]:
+
+def tokens(page: str) -> Iterator[Token]:
     """(tag, "", 0) where a block opens, (END, "", 0) where it ends, and (TEXT, text, characters in links).
 
     A tag is the element's name and the first words that label it. Inline markup, comments, scripts and styles leave
-    no token, and two line breaks end a text. Beyond a depth of 100, elements still divide texts but are not nested.
+    no token, and two line breaks end a text.
     """
     opened, fragments, linked, position = [], [], 0, 0
-    in_link, muted_by, after_break = False, None, False
+    in_link, muted_by, after_break, open_counts = False, None, False, defaultdict(int)
     for markup in _MARKUP.finditer(page):
         if markup.start() > position and not muted_by:
             fragments.append(html.unescape(_OVERLONG_REFERENCE.sub("�", page[position : markup.start()])))
@@ -79,18 +87,21 @@ def tokens(page: str) -> Iterator[tuple[str, str, int]]:
         if text := " ".join("".join(fragments).split()):
             yield TEXT, text, min(linked, len(text))
         fragments, linked, muted_by, in_link = [], 0, None, in_link and not closes
+        if closes and not open_counts[name]:
+            continue
         for _ in range(_ended(opened, name, closes) if name else len(opened)):
-            opened.pop()
+            open_counts[opened.pop()] -= 1
             yield END, "", 0
-        if name and not closes and name not in _VOID and not markup[0].endswith("/>") and len(opened) < _MAX_DEPTH:
+        if name and not closes and name not in _VOID and not markup[0].endswith("/>"):
             opened.append(name)
+            open_counts[name] += 1
             yield _tag(name, markup["attributes"]), "", 0
 
 
 def _ended(opened: list[str], name: str, closes: bool) -> int:
     """How many of the open elements a tag ends."""
     if closes:
-        return opened[::-1].index(name) + 1 if name in opened else 0
+        return indexOf(reversed(opened), name) + 1
     implied = _IMPLIED_ENDS.get(name, ())
     for count, other in enumerate(reversed(opened)):
         if name in _VOID or not (other == "p" or other in _HEADINGS or other in implied):
@@ -104,11 +115,78 @@ def _tag(name: str, attributes: str) -> str:
     return ".".join([name, *words[:2]]) + (FURNITURE if is_furniture else "")
 
 
+def is_large_part(chars: int, page_chars: int) -> bool:
+    return 3 * chars > page_chars
+
+
+@dataclass
+class _Extent:
+    """What an element holds. Children without text do not count."""
+
+    landmarks: frozenset[str] = frozenset()
+    chars: int = 0
+    children: int = 0
+    height: int = 0
+
+
+def _extents(stream: list[Token]) -> Iterator[_Extent]:
+    """That of the page, then those of its elements in the order in which they open."""
+    extents = [_Extent()]
+    opened = extents.copy()
+    for tag, text, _ in stream:
+        if tag not in (TEXT, END):
+            extents.append(_Extent(_LANDMARKS & {tag.partition(".")[0]}))
+            opened.append(extents[-1])
+        elif (child := opened.pop() if tag == END else _Extent(chars=len(text))).chars:
+            parent = opened[-1]
+            parent.landmarks |= child.landmarks
+            parent.chars += child.chars
+            parent.children += 1
+            parent.height = max(parent.height, child.height + 1)
+    return iter(extents)
+
+
+def _role(tag: str, extent: _Extent, page: _Extent) -> tuple | None:
+    """All that decides whether a marked element makes its content article or furniture; None for a plain one."""
+    words = tag.split(".")
+    marks = _LANDMARKS & {words[0]}, "header" in words, tag.endswith(FURNITURE)
+    return (*marks, extent.landmarks, is_large_part(extent.chars, page.chars)) if any(marks) else None
+
+
+def _flattened(stream: list[Token]) -> Iterator[Token]:
+    """Every text of a deep page, under fewer levels of tags.
+
+    Chains of elements that only wrap each other give way first, then the middle levels. A marked element stays at
+    any depth, unless one around it has the same role and so says the same about its texts.
+    """
+    extents = _extents(stream)
+    page = next(extents)
+    opened, roles = [(page, True)], []
+    for token in stream:
+        if token[0] == TEXT:
+            yield token
+        elif token[0] != END:
+            extent, (parent, parent_stays) = next(extents), opened[-1]
+            fits = len(roles) + extent.height <= _MAX_DEPTH
+            in_chain = parent.children == extent.children == 1 and extent.height > 1
+            has_room = (fits and parent_stays) if in_chain else (fits or len(roles) < _OUTER_LEVELS)
+            role = _role(token[0], extent, page)
+            if stays := has_room or (role is not None and role not in roles):
+                roles.append(role)
+                yield token
+            opened.append((extent, stays))
+        elif opened.pop()[1]:
+            roles.pop()
+            yield token
+
+
 def read_page(page: str | None, with_text: bool) -> Term:
     """The expression of one page. Its texts are kept only ``with_text``."""
     stream = list(tokens(page or ""))
     headlines = [text for (tag, _, _), (_, text, _) in pairwise(stream) if tag.startswith("h1")]
     story = zlib.crc32("".join([*headlines, max((text for _, text, _ in stream), key=len, default="")]).encode())
+    if max(accumulate(-1 if tag == END else 1 for tag, _, _ in stream if tag != TEXT), default=0) > _MAX_DEPTH:
+        stream = _flattened(stream)
     opened = [("page", [])]
     for position, (tag, text, linked) in enumerate(stream):
         if tag == TEXT:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from paysieve.llm.html_tokens import FURNITURE
+from paysieve.llm.html_tokens import FURNITURE, is_large_part
 from paysieve.llm.wrappers import PROSE, RUN, TELLING_STORIES, TEXT, Term, walk
 
 _MIN_TEMPLATE_PAGES = 3
@@ -65,7 +65,7 @@ def _without_furniture(term: Term, page: Term, layout_pages: int, in_article: bo
     if is_header or term.tag.endswith(FURNITURE):
         landmarks = {part.name: part for part in walk(term) if part.own_chars}
         # A form around the whole page, or a class such as "with-sidebar", does not make the article furniture.
-        is_large = not is_header and 3 * term.own_chars > page.own_chars
+        is_large = not is_header and is_large_part(term.own_chars, page.own_chars)
         if not ("main" in landmarks or ("h1" in landmarks and ("article" in landmarks or is_large))):
             children = [landmarks["h1"]] if is_header and in_article and "h1" in landmarks else []
     in_article |= term.name in ("article", "main")

@@ -117,6 +117,32 @@ def test_a_single_page(html, blocks):
     assert article_blocks(read_page(html, with_text=True)) == blocks
 
 
+@pytest.mark.parametrize("depth", [99, 100, 150, 3_000])
+@pytest.mark.parametrize(
+    ("frame", "level"),
+    [
+        ("{open}<nav>Home</nav>{story}<div class=ad>Buy</div><footer>Bye</footer>", "<div>"),
+        ("{open}{story}<footer>Bye</footer>", "<div><div class=ad>Buy</div>"),
+        ("{open}<form><article>{story}<aside>More</aside></article></form>", "<div class=has-sidebar><nav>Home</nav>"),
+        ("<div class=sidebar>{open}Links{close}More links</div>{story}", "<div>"),
+        ("{open}<article>{story}<div id=comments>{open}Nice{close}Thanks</div>", "<div><nav>Home</nav>"),
+        ("<article>{story}{open}", "<div class=comment><p>Nice</p>"),
+    ],
+    ids=["nested", "unclosed", "around the article", "closing tags", "in the middle", "thread"],
+)
+def test_furniture_is_known_at_any_depth(frame, level, depth):
+    html = frame.format(open=level * depth, close="</div>" * depth, story="<h1>Title</h1><p>One</p><p>Two</p>")
+    page = read_page(html, with_text=True)
+    merger = wrappers.page_merger(wrappers.pooled(wrappers.load(wrappers.dump(wrapper_of([html, html])))))
+    assert article_blocks(page) == article_blocks(merger(page)) == ["Title", "One", "Two"]
+
+
+def test_deeply_nested_layouts_give_their_articles(spark):
+    site = (site_page(layout, number) for layout in LAYOUTS for number in range(25))
+    pages = table(spark, [(url, "<div>" * 150 + html, expected) for url, html, expected in site], PAGES)
+    assert wrongly_extracted(pages, infer_wrappers(pages)) == []
+
+
 def test_articles_are_extracted_whole_from_every_layout(spark):
     rows = [site_page(layout, number) for layout in LAYOUTS for number in range(25)]
     long = words(1, 30_000)

@@ -8,8 +8,8 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from paysieve.jobs import feedback_loop, tuning
 from paysieve.jobs import training as jobs
-from paysieve.jobs import tuning
 from paysieve.jobs.feedback_loop import FeedbackLoop
 from paysieve.ml import metrics
 from paysieve.ml.boosting import BALANCED_TREES, PLAIN_TREES, WEIGHTED_TREES, fit_forests
@@ -151,6 +151,17 @@ def test_the_loop_promotes_a_better_challenger_and_refuses_an_equal_one(spark, t
     assert report.orderBy("cycle_date").select(*columns).collect() == [(1, 81, 0, 1, True), (2, 83, 1, 1, False)]
 
 
+def test_the_loop_parses_a_snapshot_once_however_many_days_learn_from_it(spark, tmp_path, monkeypatch):
+    parsed, parse = [], feedback_loop.snapshot_features
+    monkeypatch.setattr(feedback_loop, "snapshot_features", lambda rows: parsed.append(rows.count()) or parse(rows))
+    loop = FeedbackLoop(table(spark, [{"row_no": 0, "transaction_id": "h"}], schema_of(HISTORY_COLUMNS)), str(tmp_path))
+    for day in (["a", "b", "h"], ["c"]):
+        stored = [{"feedback_id": ord(name), "transaction_id": name, "scored_at": at()} for name in day]
+        BatchLog(spark, str(tmp_path / "output/feedback")).append(table(spark, stored, FEEDBACK_SCHEMA))
+        learned = loop._unfolded_feedback()
+    assert parsed == [2, 1] and sorted(map(chr, values(learned, "feedback_id"))) == ["a", "b", "c"]
+
+
 def test_training_on_the_assembled_history_drops_no_row(spark, awkward_data, tmp_path):
     config = jobs.TrainingConfig(members=(FEW_TREES,) * 3)
     scores = training.retrain_assembled_history(spark, awkward_data, str(tmp_path), config)

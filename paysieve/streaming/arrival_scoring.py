@@ -26,7 +26,8 @@ class _Past:
 
     def add(self, paid: DataFrame, batch_id: int) -> None:
         rows = paid.select(*self._empty.columns, F.lit(batch_id).cast("bigint").alias("batch_id"), self._hour())
-        rows.hint("rebalance", "hour").write.mode("append").partitionBy("hour").parquet(self._path)
+        writer = rows.hint("rebalance", "hour").write.mode("append").partitionBy("hour")
+        writer.parquet(self._path, **folders.PARQUET_OPTIONS)
 
     def before(self, paid: DataFrame, batch_id: int) -> DataFrame:
         """What earlier batches added near the payments' times. A batch that was replayed is in it twice."""
@@ -55,7 +56,9 @@ def start_arrival_scoring(deliveries: DataFrame, settings: StreamSettings, score
 
     def first_deliveries(batch: DataFrame) -> DataFrame:
         firsts = batch.select(F.col("first_seq").alias("seq")).dropna()
-        return batch.drop("first_seq").join(firsts, "seq", "left_semi")
+        delivered = batch.drop("first_seq").dropna(subset="seq")
+        repeats = folders.materialize_lookup(delivered.select("seq").join(firsts, "seq", "left_anti"), "repeats")
+        return delivered.join(repeats, "seq", "left_anti")
 
     def verdicts(paid: DataFrame, batch_id: int) -> DataFrame:
         earlier = past.before(paid, batch_id)

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from paysieve.operators.feedback import as_feedback
 from paysieve.plans import audits, dashboard, entities, features, feedback, ingest, models, velocity
 
 
@@ -66,3 +68,10 @@ def test_shared_steps_are_computed_once(plan_of):
 
 def test_the_scores_of_one_day_are_binned_in_many_lanes(plan_of):
     assert re.search(r"Left keys .*score_date.*lane", plan_of(models.ranking_metrics_approx))
+
+
+def test_snapshots_are_built_after_the_feedback_is_shuffled(spark, capsys):
+    columns = ["string(id) AS transaction_id", "double(id) AS amount", "0 AS is_fraud", "0.5D AS fraud_score"]
+    as_feedback(spark.range(9).selectExpr(*columns), 0, F.current_timestamp()).explain()
+    after, before = capsys.readouterr().out.split("Exchange")
+    assert "features_json" in after and "features_json" not in before

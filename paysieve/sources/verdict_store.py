@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.numbers import draw_index
 from paysieve.operators.monitoring import user_summary
 from paysieve.session import concurrently, literal_table
-from paysieve.sources.folders import materialize
+from paysieve.sources.folders import PARQUET_OPTIONS, materialize, materialize_lookup
 from paysieve.sources.outputs import Snapshot
 
 _MIN_BUCKETS, _MAX_BUCKETS, _BUCKET_ROWS = 16, 65_536, 2_000_000
@@ -32,7 +32,8 @@ class VerdictStore:
 
             def write(rows: DataFrame, key: str) -> None:
                 dealt = rows.withColumn("bucket", _bucket(key, buckets)).repartition("bucket")
-                dealt.sortWithinPartitions("bucket", key).write.partitionBy("bucket").parquet(f"{folder}/{key}/rows")
+                writer = dealt.sortWithinPartitions("bucket", key).write.partitionBy("bucket")
+                writer.parquet(f"{folder}/{key}/rows", **PARQUET_OPTIONS)
                 layout = literal_table(self._spark, [(buckets, dealt.schema.toDDL())], "buckets int, columns string")
                 layout.write.parquet(f"{folder}/{key}/layout")
 
@@ -58,6 +59,8 @@ class VerdictStore:
         stored = self._spark.read.schema(columns).parquet(f"{table}/rows").where(F.col("bucket").isin(wanted))
         if len(few := requests.take(_PUSHED_IDS + 1)) <= _PUSHED_IDS:
             stored = stored.where(F.col(key).isin([each for (each,) in few]))
+        else:
+            stored = stored.join(materialize_lookup(requests, "requests"), key, "left_semi")
         joined = requests.join(stored, key, "left")
         values = (name for name in stored.columns if name not in (key, "bucket"))
         return joined.select(key, F.col("bucket").isNotNull().alias("is_found"), *values)

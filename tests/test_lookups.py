@@ -28,3 +28,10 @@ def test_a_lookup_of_one_user_prunes_folders_and_row_groups(store, capsys):
     store.users([8]).explain("formatted")
     plan = capsys.readouterr().out
     assert re.search(r"PartitionFilters: .*\(bucket#\d+ = \d+\)", plan) and "EqualTo(user_id,8)" in plan
+
+
+def test_a_lookup_of_many_users_drops_the_other_rows_before_any_shuffle(store, capsys):
+    found = store.users(range(50, 250))
+    found.explain()
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", capsys.readouterr().out)
+    assert sorted(found.select("user_id", "is_found").collect()) == [(user, user < 100) for user in range(50, 250)]

@@ -11,7 +11,7 @@ from paysieve.jobs.training import Examples, model_store
 from paysieve.ml import metrics
 from paysieve.ml.boosting import WEIGHTED_TREES, TreeSettings, fit_forests
 from paysieve.ml.deployment import Deployment
-from paysieve.ml.model import Model
+from paysieve.ml.model import Model, probabilities_of
 from paysieve.schemas import LABEL
 from paysieve.session import literal_table
 from paysieve.sources.outputs import BatchLog, Snapshot
@@ -43,7 +43,7 @@ def tune(examples: Examples, out_dir: str, trials: Sequence[TreeSettings] = DEFA
     """Judge every trial at its best threshold, record all in ``trials``, and publish the best with its settings."""
     spark = examples.table.sparkSession
     models = fit_trials(examples, trials)
-    scores = examples.test.select(LABEL, F.array(*(model.probability() for model in models)).alias("scores"))
+    scores = examples.test.select(LABEL, probabilities_of(models).alias("scores"))
     cases = scores.select(LABEL, F.posexplode_outer("scores").alias("trial", "fraud_score"))
     settings = literal_table(
         spark,
